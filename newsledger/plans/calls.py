@@ -51,10 +51,8 @@ def _waves(answers: AnswerLog, pending: DataFrame, service: SearchService) -> It
     if waves <= 1:
         yield prepared
         return
-    dealt = prepared.withColumn("wave", F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(waves)))
-    staged = answers.stage(dealt.repartition("wave"), partition_by="wave")
-    for wave in range(waves):
-        yield answers.load(answers.partition(staged, "wave", wave))
+    wave = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(waves))
+    yield from map(answers.load, answers.stage_split(prepared.repartition(wave), wave, range(waves)).values())
 
 
 def deciding_order() -> list[Column | str]:

@@ -14,6 +14,7 @@ from newsledger.operators.skew import Sample
 from newsledger.schemas import BIGINT, COMMITTED, START_VERSION, VERSION, schema
 from newsledger.sources.feature_table import FeatureTable
 from newsledger.sources.history_table import HistoryTable, StagedHistory
+from newsledger.sources.inputs import records_table
 from newsledger.sources.versioned import Commit, Part
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,7 @@ GROWTH_LOG = schema(
     unique_features=BIGINT,
 )
 _MERGE = "MERGE"
+_MIN_ROWS_PER_FILE = 50_000
 
 
 def follow(history: HistoryTable, source: FeatureTable, close_deleted: bool = True) -> Commit:
@@ -72,9 +74,10 @@ def stage_extension(
     if up_to is None or (processed is not None and up_to <= processed):
         return None
     changes = versions_after(feed, processed, up_to).where(of_type(*EVENT_TYPES if close_deleted else NEW_VALUE_TYPES))
-    merged = versions.merge(
-        history.open_rows(base), changes, base.info["max_surrogate_key"], base.info["current_records"]
-    )
+    open_count = base.info["current_records"]
+    # Untouched open rows are not shuffled, so without this every run would leave more files than it found.
+    open_rows = history.open_rows(base).coalesce(open_count // _MIN_ROWS_PER_FILE + 1)
+    merged = versions.merge(open_rows, changes, base.info["max_surrogate_key"], open_count)
     return history.stage_increment(base, merged, up_to)
 
 
@@ -118,11 +121,10 @@ def catch_up(history: HistoryTable, feed: DataFrame) -> None:
     batch_ends = day_ends.agg(F.sort_array(F.collect_set(VERSION))).first()[0]
     if not batch_ends:
         return
-    batch = F.coalesce(*(F.when(F.col(VERSION) <= end, number) for number, end in enumerate(batch_ends)))
+    batch_end = F.coalesce(*(F.when(F.col(VERSION) <= end, end) for end in batch_ends))
     changes = versions_after(backlog, None, batch_ends[-1]).where(of_type(*EVENT_TYPES))
-    staged = history.stage(changes.withColumn("batch", batch), partition_by="batch")
-    for number, end in enumerate(batch_ends):
-        extend(history, history.load(history.partition(staged, "batch", number)), end)
+    for end, part in history.stage_split(changes, batch_end, batch_ends).items():
+        extend(history, history.load(part), end)
 
 
 def growth_log(history: HistoryTable) -> DataFrame:
@@ -130,18 +132,16 @@ def growth_log(history: HistoryTable) -> DataFrame:
     commits = list(history.commits())[::-1]
     merges = [(old.info, new.info) for old, new in zip(commits, commits[1:]) if new.operation == _MERGE]
     rows = [
-        (
-            number,
-            new["source_version"],
-            new["total_records"] - old["total_records"],
-            new["historical_records"] - old["historical_records"],
-            new["total_records"],
-            new["current_records"],
-            new["unique_features"],
-        )
+        {
+            "batch_no": number,
+            "to_version": new["source_version"],
+            "rows_opened": new["total_records"] - old["total_records"],
+            "rows_closed": new["historical_records"] - old["historical_records"],
+            **new,
+        }
         for number, (old, new) in enumerate(merges, start=1)
     ]
-    return history.spark.createDataFrame(rows, GROWTH_LOG)
+    return records_table(history.spark, GROWTH_LOG, rows)
 
 
 def _reported(commit: Commit) -> Commit:

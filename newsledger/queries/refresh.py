@@ -27,7 +27,7 @@ from newsledger.services.base import SearchService
 from newsledger.services.fan_out import ERROR, OK, REQUEST_KEY
 from newsledger.services.recorded import REQUEST_ORDER, RecordedService
 from newsledger.sources.answer_log import IMPORTED_ATTEMPT
-from newsledger.sources.inputs import empty_table, read_table, read_tables, table_path
+from newsledger.sources.inputs import read_table, read_tables, records_table, table_path
 from newsledger.sources.run_log import SUCCESS
 from newsledger.sources.warehouse import Warehouse
 
@@ -134,7 +134,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     unfinished = runs.where(~F.col("result_state").eqNullSafe(SUCCESS))
     stopped = unfinished.orderBy(F.desc("started_at"), F.desc("run_id")).first()
     if stopped is None:
-        return empty_table(spark, _RESUMED)
+        return records_table(spark, _RESUMED)
     warehouse, own = _warehouse_with_features(spark, data_dir), F.col("run_id") == stopped.run_id
     answers = warehouse.answers(stopped.run_id)
     answers.import_responses(log.where(own))

@@ -94,5 +94,4 @@ class HistoryTable(VersionedTable):
 
     def _stage_by_state(self, rows: DataFrame) -> dict[str, Part]:
         state = F.when(F.col(HISTORY_CHANGE) == PREIMAGE, _REPLACED).when(F.col(IS_CURRENT), _OPEN)
-        staged = self.stage(rows.withColumn("state", state.otherwise(_CLOSED)), partition_by="state")
-        return {name: self.partition(staged, "state", name) for name in (_OPEN, _CLOSED, _REPLACED)}
+        return self.stage_split(rows, state.otherwise(_CLOSED), (_OPEN, _CLOSED, _REPLACED))

@@ -1,8 +1,10 @@
 """Reading the input tables under their declared schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newsledger.schemas import INPUT_TABLES, UPLOADS
@@ -30,14 +32,16 @@ def read_files(
 ) -> DataFrame:
     """The rows of all ``paths``; an empty table without any. Columns that a file lacks are null."""
     if not paths:
-        return empty_table(spark, schema)
+        return records_table(spark, schema)
     return spark.read.load(list(paths), file_format, schema, **STRICT_READ)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.range(1).selectExpr(*nulls).limit(0)
+def records_table(spark: SparkSession, schema: StructType, records: Sequence[Mapping] = ()) -> DataFrame:
+    """A few records, such as commits, as a table. Without any, the optimizer knows that it is empty."""
+    if not records:
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+        return spark.range(1).selectExpr(*nulls).limit(0)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
 def write_upload_files(uploads: DataFrame, path: str) -> None:

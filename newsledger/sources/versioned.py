@@ -7,9 +7,9 @@ Nothing is overwritten or deleted, so a job that stops anywhere can simply run a
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +20,10 @@ from newsledger.sources.inputs import read_files
 
 ROWS = "rows"
 QUARANTINE = "quarantine"
+# The commit record is what marks a write as complete.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+Label = TypeVar("Label", str, int)
 
 
 class CommitConflict(RuntimeError):
@@ -107,7 +111,7 @@ class VersionedTable:
     def stage(self, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet") -> Part:
         """Write rows to a new folder that readers do not see yet."""
         folder = f"{self.path}/data/{unique_name()}"
-        rows.write.save(folder, file_format, partitionBy=partition_by)
+        rows.write.save(folder, file_format, partitionBy=partition_by, **_NO_SUCCESS_FILE)
         return Part(rows.schema.jsonValue(), [folder], file_format)
 
     def stage_measured(self, rows: DataFrame, /, **aggregates: Column) -> tuple[Part, dict[str, Any]]:
@@ -116,7 +120,12 @@ class VersionedTable:
         part = self.stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
         return part, observation.get
 
-    def partition(self, staged: Part, column: str, value: object) -> Part:
+    def stage_split(self, rows: DataFrame, label: Column, labels: Iterable[Label]) -> dict[Label, Part]:
+        """Stage one part for each of the values that ``label`` can take, in a single write."""
+        staged = self.stage(rows.withColumn("part", label), partition_by="part")
+        return {name: self.partition(staged, "part", name) for name in labels}
+
+    def partition(self, staged: Part, column: str, value: Label) -> Part:
         """The rows of a staged, partitioned part whose partition ``column`` has a simple ``value``."""
         (root,) = staged.folders
         folder = f"{root}/{column}={value}"

@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType
 from newsledger.operators.feed import update_pairs
 from newsledger.schemas import BIGINT, COMMITTED, ID, NEWS, TEXT, VERSION, schema
 from newsledger.sources.versioned import ROWS, Commit
-from newsledger.streaming.sink import StreamSink, cached, unseen
+from newsledger.streaming.sink import StreamSink, unseen
 
 _PAIRED, _WAITING = "paired", "waiting"
 _UPDATE_KEY = schema(core_feature_id=BIGINT, _commit_version=BIGINT)
@@ -43,13 +43,13 @@ class UpdateDigest(StreamSink):
             *(F.first(side, ignorenulls=True).alias(side) for side in ("before", "after"))
         )
         complete = F.col("before").isNotNull() & F.col("after").isNotNull()
-        with cached(joined) as updates:
-            alerts = updates.where(complete & ~F.col("before.news").eqNullSafe(F.col("after.news"))).select(
-                ID,
-                F.col("after.day").alias("alert_day"),
-                F.lit(1).alias("news_changes"),
-                F.struct(VERSION, "before.news").alias("old"),
-                F.struct(VERSION, "after.news").alias("new"),
-            )
-            added = {ROWS: self.stage(self.fold(alerts)), _PAIRED: self.stage(updates.where(complete).select(ID, VERSION))}
-            return self.commit(base, added, replaced={_WAITING: self.stage(updates.where(~complete))})
+        parts = self.stage_split(joined, F.when(complete, _PAIRED).otherwise(_WAITING), (_PAIRED, _WAITING))
+        alerts = self.load(parts[_PAIRED]).where("before.news IS DISTINCT FROM after.news").select(
+            ID,
+            F.col("after.day").alias("alert_day"),
+            F.lit(1).alias("news_changes"),
+            F.struct(VERSION, "before.news").alias("old"),
+            F.struct(VERSION, "after.news").alias("new"),
+        )
+        added = {ROWS: self.stage(self.fold(alerts)), _PAIRED: parts[_PAIRED]}
+        return self.commit(base, added, replaced={_WAITING: parts[_WAITING]})

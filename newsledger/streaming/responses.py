@@ -23,9 +23,9 @@ from newsledger.schemas import (
     schema,
 )
 from newsledger.sources.versioned import ROWS, Commit
-from newsledger.streaming.sink import StreamSink, cached, matching, unseen
+from newsledger.streaming.sink import StreamSink, matching, unseen
 
-_SEEN, _START, _UNKNOWN, _CALLS = "seen", "start", "unknown", "calls"
+_SEEN, _START, _FRESH, _UNKNOWN, _CALLS = "seen", "start", "fresh", "unknown", "calls"
 _RESPONSE_IDS = schema(response_id=BIGINT)
 _ANSWERS = schema(_RESPONSE_IDS, run_id=BIGINT, core_feature_id=BIGINT, finished_at=TIME, outcome=TEXT, text=TEXT)
 _TASKS = schema(task_id=BIGINT, run_id=BIGINT, item_param=TEXT, started_at=TIME)
@@ -40,7 +40,7 @@ class LiveFeatureTable(StreamSink):
     layout = {
         ROWS: schema(FEATURES, response_id=BIGINT, fresh_answers=BIGINT),
         _START: FEATURES,
-        _SEEN: _RESPONSE_IDS,
+        _FRESH: _RESPONSE_IDS,
         _UNKNOWN: _ANSWERS,
     }
 
@@ -65,19 +65,18 @@ class LiveFeatureTable(StreamSink):
 
     def merge(self, batch: DataFrame) -> Commit:
         base = self.head()
-        answers = unseen(judged(batch).select(*_ANSWERS.names, "accepted").distinct(), self.written(base, _SEEN), ["response_id"])
+        answers = judged(batch).select(*_ANSWERS.names, "accepted").distinct()
+        seen = self.written(base, _FRESH).union(self.written(base, _UNKNOWN).select("response_id"))
+        new_answers = unseen(answers, seen, ["response_id"])
         features = self.written(base, _START).withColumn("known", F.lit(True))
-        finished = F.col("finished_at")
-        is_fresh = F.col("known") & F.col("accepted") & F.coalesce(finished > F.col(NEWS_UPDATED), F.lit(True))
-        is_unknown = F.col("known").isNull()
-        with cached(lookup_join(answers, features, ID, ["response_id"], sample=Sample.of(batch)).where(is_fresh | is_unknown)) as used:
-            updates = used.where("known").withColumns({NEWS: F.col("text"), NEWS_UPDATED: finished})
-            added = {
-                ROWS: self.fold(updates.select(*FEATURE_COLUMNS, "response_id", F.lit(1).alias("fresh_answers"))),
-                _UNKNOWN: used.where(is_unknown).select(*_ANSWERS.names),
-                _SEEN: used.select("response_id"),
-            }
-            return self.commit(base, {name: self.stage(rows) for name, rows in added.items()})
+        matched = lookup_join(new_answers, features, ID, ["response_id"], sample=Sample.of(batch))
+        is_fresh = F.col("accepted") & F.coalesce(F.col("finished_at") > F.col(NEWS_UPDATED), F.lit(True))
+        use = F.when(F.col("known").isNull(), _UNKNOWN).when(is_fresh, _FRESH)
+        used = self.stage_split(matched.where(use.isNotNull()), use, (_UNKNOWN, _FRESH))
+
+        updates = self.load(used[_FRESH]).withColumns({NEWS: F.col("text"), NEWS_UPDATED: F.col("finished_at")})
+        rows = self.stage(self.fold(updates.select(*FEATURE_COLUMNS, "response_id", F.lit(1).alias("fresh_answers"))))
+        return self.commit(base, {ROWS: rows, _UNKNOWN: used[_UNKNOWN], _FRESH: used[_FRESH]})
 
 
 class CallHealth(StreamSink):
