@@ -46,12 +46,13 @@ def first_rows(features: DataFrame, start_version: Column, sample: Sample | None
     )
 
 
-def replay(feed: DataFrame, last_key: int = 0) -> DataFrame:
+def replay(feed: DataFrame, last_key: int = 0, event_count: int | None = None) -> DataFrame:
     """The history that a feed describes, with gapless surrogate keys that continue from ``last_key``.
 
     Every event ends the id's row before it. A delete opens no row, so a later insert leaves a gap.
+    A known ``event_count`` saves counting the feed.
     """
-    sample = Sample.of(feed.where(of_type(*EVENT_TYPES)))
+    sample = Sample.of(feed.where(of_type(*EVENT_TYPES)), event_count)
     dated = OrderedGroups(sample, [VERSION], key=ID).scan(events(feed), ends_at=Next(COMMITTED))
     return numbered(dated.where(~of_type(DELETE)), KEY_ORDER, SURROGATE_KEY, sample, after=last_key).select(
         *FEATURE_COLUMNS,
@@ -67,7 +68,9 @@ def surrogate_keys(feed: DataFrame, last_key: int = 0) -> DataFrame:
     return numbered(versions.distinct(), KEY_ORDER, SURROGATE_KEY, Sample.of(versions), after=last_key)
 
 
-def merge(open_rows: DataFrame, feed: DataFrame, last_key: int, open_count: int | None = None) -> DataFrame:
+def merge(
+    open_rows: DataFrame, feed: DataFrame, last_key: int, open_count: int | None = None, event_count: int | None = None
+) -> DataFrame:
     """Continue a history from its open rows alone; closed rows are neither needed nor touched.
 
     Returns the open rows and the feed's new rows. ``history_change`` tells what happened to each: null for
@@ -83,7 +86,7 @@ def merge(open_rows: DataFrame, feed: DataFrame, last_key: int, open_count: int
     stored = matched.withColumn(HISTORY_CHANGE, F.explode_outer(images)).withColumns(
         {END: F.when(closed, F.col("closed_at")).otherwise(F.col(END)), IS_CURRENT: ~closed}
     )
-    return as_inserts(replay(feed, last_key)).unionByName(stored.drop("closed_at"))
+    return as_inserts(replay(feed, last_key, event_count)).unionByName(stored.drop("closed_at"))
 
 
 def as_inserts(rows: DataFrame) -> DataFrame:

@@ -29,19 +29,28 @@ def versions_of(history: DataFrame, feature_id: int) -> DataFrame:
 
 def summary(history: DataFrame) -> DataFrame:
     """One row of counts, and the highest surrogate key. A null flag is neither current nor historical."""
-    per_feature = history.groupBy(ID).agg(
+    return rows_per_feature(history).agg(*(total.alias(name) for name, total in summary_totals().items()))
+
+
+def rows_per_feature(history: DataFrame) -> DataFrame:
+    """Each id's number of rows, of current and of historical rows, and its highest key."""
+    return history.groupBy(ID).agg(
         F.count("*").alias("rows"),
         F.count_if(IS_CURRENT).alias("current"),
         F.count_if(~F.col(IS_CURRENT)).alias("historical"),
         F.max(SURROGATE_KEY).alias("key"),
     )
-    return per_feature.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("total_records"),
-        F.count(ID).alias("unique_features"),
-        F.sum("current").alias("current_records"),
-        F.sum("historical").alias("historical_records"),
-        F.coalesce(F.max("key"), F.lit(0)).alias("max_surrogate_key"),
-    )
+
+
+def summary_totals() -> dict[str, Column]:
+    """The aggregates that turn ``rows_per_feature`` into the summary."""
+    return {
+        "total_records": F.coalesce(F.sum("rows"), F.lit(0)),
+        "unique_features": F.count(ID),
+        "current_records": F.sum("current"),
+        "historical_records": F.sum("historical"),
+        "max_surrogate_key": F.coalesce(F.max("key"), F.lit(0)),
+    }
 
 
 def last_key(history: DataFrame) -> int:

@@ -64,6 +64,7 @@ def response_texts(responses: DataFrame) -> DataFrame:
 
 
 def length_or_zero(values: Column | str) -> Column:
+    """The length of a list; 0 for null."""
     return F.coalesce(F.array_size(values), F.lit(0)).cast("bigint")
 
 
@@ -72,18 +73,35 @@ def classify(responses: DataFrame) -> DataFrame:
     return judged(responses).select("response_id", *RUN_ITEM, "outcome", "accepted").distinct()
 
 
+def deciding_order() -> list[Column | str]:
+    """Of the attempts at an item the last good one decides, and without any the last."""
+    return [(~call_failed()).alias("good"), "attempt", *ANSWER_ORDER]
+
+
+def final_answers(answers: DataFrame) -> DataFrame:
+    """Each item's deciding answer: its attempt, response_id, whether it failed, and its news ``text``, if any."""
+    answer = F.struct("attempt", "response_id", "failed", F.when(F.col("accepted"), F.col("text")).alias("text"))
+    deciding = F.max_by(answer, F.struct(*deciding_order())).alias("answer")
+    return judged(answers).groupBy(*RUN_ITEM).agg(deciding).select(*RUN_ITEM, "answer.*")
+
+
 def status_records(responses: DataFrame, order: Sequence[Column | str] = ANSWER_ORDER) -> DataFrame:
     """The completion record of each feature in each run, decided by its last response in ``order``."""
     deciding = F.max_by(F.struct("accepted", "finished_at"), F.struct(*order)).alias("last")
-    return judged(responses).groupBy(*RUN_ITEM).agg(deciding).select(
+    last_responses = judged(responses).groupBy(*RUN_ITEM).agg(deciding)
+    return last_responses.select(
         *RUN_ITEM,
-        F.concat(F.lit(STATUS_KEY_PREFIX), F.col(ID).cast("string")).alias("status_key"),
         F.lit(True).alias("processed"),
         F.col("last.accepted").alias("updated"),
         iso_text(F.col("last.finished_at")).alias("timestamp"),
     )
 
 
+def status_key() -> Column:
+    """The name under which later tasks look up a feature's completion record."""
+    return F.concat(F.lit(STATUS_KEY_PREFIX), F.col(ID).cast("string")).alias("status_key")
+
+
 def failed_items(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """The items whose calls in a run all failed, with the ``next_step``: 'retry' or 'give_up'."""
     calls = responses.select(*RUN_ITEM, *ANSWER_ORDER, "error_message").where(call_failed()).distinct()

@@ -2,14 +2,15 @@
 
 import logging
 import math
+import time
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.functions.answers import call_failed
 from newsledger.limits import Limits
-from newsledger.operators.responses import ANSWER_ORDER, MAX_ATTEMPTS, RUN_ITEM, failed_items, judged
+from newsledger.operators.responses import MAX_ATTEMPTS, RUN_ITEM, failed_items, final_answers
 from newsledger.services.base import SearchService
 from newsledger.services.fan_out import REQUEST_KEY, call_service
 from newsledger.sources.answer_log import AnswerLog
@@ -17,6 +18,13 @@ from newsledger.sources.versioned import ROWS, VersionedTable
 
 log = logging.getLogger(__name__)
 
+# Each wave is a commit. Beyond this many, the waves grow instead.
+_MAX_WAVES = 500
+
+
+class RunTimeout(TimeoutError):
+    """The run has used up its time. Its answers are stored, so it can be resumed."""
+
 
 def ask(
     answers: AnswerLog,
@@ -29,16 +37,26 @@ def ask(
     """Make the numbered ``attempts``, each for the items that have no good answer yet, and store the answers.
 
     ``requests`` has task_id, run_id, core_feature_id and prompt, with one row per ``item``. What is stored is
-    never asked again, so after a stop the same call goes on where it left off.
+    never asked again, so after a stop the same call goes on where it left off. No wave of paid calls begins
+    after ``limits.run_seconds``.
     """
+    deadline = time.monotonic() + limits.run_seconds
     for attempt in attempts:
-        done = answers.read().where(~call_failed() | (F.col("attempt") >= attempt)).select(*item).distinct()
-        pending = requests.join(done, list(item), "left_anti").withColumn("attempt", F.lit(attempt).cast("bigint"))
-        resumed = answers.totals()["attempt"] >= attempt
+        stored, number = answers.read(), F.col("attempt")
+        pending, resumed = requests, answers.totals()["attempt"] >= attempt
+        if attempt > attempts.start:
+            pending = pending.join(stored.where(call_failed() & (number == attempt - 1)), list(item), "left_semi")
+        if resumed or attempt == attempts.start:
+            done = stored.where(~call_failed() | (number >= attempt)).select(*item).distinct()
+            pending = pending.join(done, list(item), "left_anti")
         if resumed and pending.isEmpty():
             continue
-        waves = _waves(answers, pending, service)
-        failed = sum(answers.append(call_service(wave, service, limits), attempt) for wave in waves)
+
+        failed = 0
+        for wave in _waves(answers, pending.withColumn("attempt", F.lit(attempt).cast("bigint")), service):
+            if service.calls_per_wave and time.monotonic() > deadline:
+                raise RunTimeout(f"the calls have taken more than {limits.run_seconds} seconds")
+            failed += answers.append(call_service(wave, service, limits), attempt)
         log.info("attempt %d: %d calls failed", attempt, failed)
         if not failed and not resumed:
             return
@@ -47,7 +65,7 @@ def ask(
 def _waves(answers: AnswerLog, pending: DataFrame, service: SearchService) -> Iterator[DataFrame]:
     """The prepared requests in portions. They are written once, so that each wave reads only its own."""
     prepared = service.prepare(pending)
-    waves = math.ceil(pending.count() / service.calls_per_wave) if service.calls_per_wave else 1
+    waves = min(_MAX_WAVES, math.ceil(pending.count() / service.calls_per_wave)) if service.calls_per_wave else 1
     if waves <= 1:
         yield prepared
         return
@@ -55,18 +73,6 @@ def _waves(answers: AnswerLog, pending: DataFrame, service: SearchService) -> It
     yield from map(answers.load, answers.stage_split(prepared.repartition(wave), wave, range(waves)).values())
 
 
-def deciding_order() -> list[Column | str]:
-    """Of an item's answers the last good one decides, and without any the last."""
-    return [(~call_failed()).alias("good"), "attempt", *ANSWER_ORDER]
-
-
-def final_answers(answers: DataFrame) -> DataFrame:
-    """Each item's deciding answer: its attempt, response_id, whether it failed, and its news, if any."""
-    answer = F.struct("attempt", "response_id", "failed", F.when(F.col("accepted"), F.col("text")).alias("text"))
-    deciding = F.max_by(answer, F.struct(*deciding_order())).alias("answer")
-    return judged(answers).groupBy(*RUN_ITEM).agg(deciding).select(*RUN_ITEM, "answer.*")
-
-
 def settle(
     answers: AnswerLog,
     outcomes: VersionedTable,
@@ -95,5 +101,6 @@ def publish_retry_queue(table: VersionedTable, responses: DataFrame, max_attempt
 def _publish_split(table: VersionedTable, rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     base = table.latest()
     staged = table.stage(rows, partition_by=column)
-    table.publish(base, "REPLACE", {ROWS: staged, **{value: table.partition(staged, column, value) for value in values}})
+    parts = {value: table.partition(staged, column, value) for value in values}
+    table.publish(base, "REPLACE", {ROWS: staged, **parts})
     return table.load(staged)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from newsledger.operators import history as versions
 from newsledger.operators.exports import export_history, without_id
-from newsledger.operators.feed import EVENT_TYPES, NEW_VALUE_TYPES, last_version, of_type, versions_after
+from newsledger.operators.feed import EVENT_TYPES, NEW_VALUE_TYPES, extent, of_type, versions_after
 from newsledger.operators.quality import history_checks, require_passed
 from newsledger.operators.repair import kept_rows, left_out, mend
-from newsledger.operators.skew import Sample
 from newsledger.schemas import BIGINT, COMMITTED, START_VERSION, VERSION, schema
 from newsledger.sources.feature_table import FeatureTable
 from newsledger.sources.history_table import HistoryTable, StagedHistory
@@ -68,23 +67,24 @@ def stage_extension(
 ) -> StagedHistory | None:
     """The writing half of ``extend``; None if there is nothing new. Readers see nothing until it is committed."""
     base = history.create()
-    processed = base.info["source_version"]
+    processed, event_count = base.info["source_version"], None
     if up_to is None:
-        up_to = last_version(versions_after(feed, processed))
+        up_to, event_count = extent(versions_after(feed, processed))
     if up_to is None or (processed is not None and up_to <= processed):
         return None
     changes = versions_after(feed, processed, up_to).where(of_type(*EVENT_TYPES if close_deleted else NEW_VALUE_TYPES))
     open_count = base.info["current_records"]
     # Untouched open rows are not shuffled, so without this every run would leave more files than it found.
     open_rows = history.open_rows(base).coalesce(open_count // _MIN_ROWS_PER_FILE + 1)
-    merged = versions.merge(open_rows, changes, base.info["max_surrogate_key"], open_count)
+    merged = versions.merge(open_rows, changes, base.info["max_surrogate_key"], open_count, event_count)
     return history.stage_increment(base, merged, up_to)
 
 
 def rebuild(history: HistoryTable, feed: DataFrame) -> Commit:
     """Replace the history by a replay of the whole feed. ``extend`` can follow on from it."""
-    base, up_to = history.latest(), last_version(feed)
-    rows = versions.replay(versions_after(feed, None, up_to))
+    base = history.latest()
+    up_to, event_count = extent(feed)
+    rows = versions.replay(versions_after(feed, None, up_to), event_count=event_count)
     return _reported(history.commit(history.stage_whole(base, rows, up_to), "REPLAY"))
 
 
@@ -106,7 +106,7 @@ def repair(history: HistoryTable) -> Commit:
     mended = mend(kept, base.info["max_surrogate_key"], base.info["total_records"])
     staged = history.stage_whole(base, mended, base.info["source_version"])
     require_passed(history_checks(history.read(staged)))
-    key_changes = sum(staged.parts.values(), Part.of(mended.drop(START_VERSION).schema))
+    key_changes = Part.of(mended.drop(START_VERSION).schema, *staged.row_folders)
     quarantine = history.stage(left_out(stored, kept))
     return _reported(history.commit(staged, "REPAIR", quarantine=quarantine, **{KEY_CHANGES: key_changes}))
 
@@ -129,17 +129,10 @@ def catch_up(history: HistoryTable, feed: DataFrame) -> None:
 
 def growth_log(history: HistoryTable) -> DataFrame:
     """One row per merge: how many rows it opened and closed, and the history's size after it."""
-    commits = list(history.commits())[::-1]
-    merges = [(old.info, new.info) for old, new in zip(commits, commits[1:]) if new.operation == _MERGE]
+    merges = [commit.info for commit in history.commits() if commit.operation == _MERGE]
     rows = [
-        {
-            "batch_no": number,
-            "to_version": new["source_version"],
-            "rows_opened": new["total_records"] - old["total_records"],
-            "rows_closed": new["historical_records"] - old["historical_records"],
-            **new,
-        }
-        for number, (old, new) in enumerate(merges, start=1)
+        {"batch_no": number, "to_version": info["source_version"], **info}
+        for number, info in enumerate(reversed(merges), start=1)
     ]
     return records_table(history.spark, GROWTH_LOG, rows)
 

@@ -13,8 +13,8 @@ from newsledger.operators.calendars import run_calendar
 from newsledger.operators.feed import of_type
 from newsledger.operators.items import requests, work_list
 from newsledger.operators.quality import QualityFailure
-from newsledger.operators.responses import latest_news, news_updates, status_records
-from newsledger.plans.calls import ask, deciding_order, final_answers
+from newsledger.operators.responses import deciding_order, final_answers, latest_news, news_updates, status_records
+from newsledger.plans.calls import ask
 from newsledger.plans.history import follow
 from newsledger.schemas import ID, NEWS, POSTIMAGE, VERSION
 from newsledger.services.base import SearchService
@@ -144,7 +144,7 @@ def backfill(warehouse: Warehouse, runs: DataFrame, responses: DataFrame) -> Dat
     table = warehouse.features
     follow(warehouse.history, table)
     base = table.head()
-    earlier = next((commit.parts[BACKFILLED_RUNS] for commit in table.commits() if BACKFILLED_RUNS in commit.parts), None)
+    earlier = next(filter(None, (commit.parts.get(BACKFILLED_RUNS) for commit in table.commits())), None)
     if earlier:
         runs = runs.join(table.load(earlier), "run_id", "left_anti")
     versions = run_calendar(runs).select("run_id", "started_at", (F.col("slot") + base.version).alias(VERSION))

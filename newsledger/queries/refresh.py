@@ -24,8 +24,8 @@ from newsledger.schemas import (
     schema,
 )
 from newsledger.services.base import SearchService
-from newsledger.services.fan_out import ERROR, OK, REQUEST_KEY
-from newsledger.services.recorded import REQUEST_ORDER, RecordedService
+from newsledger.services.fan_out import ERROR, OK
+from newsledger.services.recorded import RecordedService, ReplayService, logged_requests
 from newsledger.sources.answer_log import IMPORTED_ATTEMPT
 from newsledger.sources.inputs import read_table, read_tables, records_table, table_path
 from newsledger.sources.run_log import SUCCESS
@@ -33,7 +33,9 @@ from newsledger.sources.warehouse import Warehouse
 
 RUN_TIME = datetime(2025, 3, 15, 2)
 
-_RESUMED = schema(core_feature_id=BIGINT, run_id=BIGINT, origin=TEXT, response_id=BIGINT, updated=FLAG, core_feature_news=TEXT)
+_RESUMED = schema(
+    core_feature_id=BIGINT, run_id=BIGINT, origin=TEXT, response_id=BIGINT, updated=FLAG, core_feature_news=TEXT
+)
 
 
 def _warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -63,11 +65,9 @@ def bounded_fan_out(
     spark: SparkSession, data_dir: str, service: SearchService | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Make one call per logged task within the limits, and tell from the stored answers how each ended."""
-    log = read_table(spark, data_dir, "search_responses")
-    tasks = log.groupBy("task_id").agg(F.min_by(F.struct(*REQUEST_KEY), F.struct(*REQUEST_ORDER)).alias("first"))
-    service = service or RecordedService.in_order(log, ["task_id"], timed=True)
+    tasks = logged_requests(read_table(spark, data_dir, "search_responses"), ["task_id"], timed=True)
     answers = Warehouse.scratch(spark).answers("tasks")
-    calls.ask(answers, tasks.select("first.*"), service, limits, item=["task_id"])
+    calls.ask(answers, tasks, service or ReplayService(), limits, item=["task_id"])
     status = F.col("call_status")
     return answers.read().select(
         "task_id",
@@ -93,7 +93,9 @@ def task_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completion record of each feature in each run, published by run as JSON for later tasks."""
     records = responses.status_records(read_table(spark, data_dir, "search_responses"))
     stored = Warehouse.scratch(spark).table("statuses").replace(records, partition_by="run_id", file_format="json")
-    return stored.withColumnRenamed("timestamp", "status_time")
+    return stored.select(
+        *responses.RUN_ITEM, responses.status_key(), "processed", "updated", F.col("timestamp").alias("status_time")
+    )
 
 
 def retry_queue(spark: SparkSession, data_dir: str, max_attempts: int = responses.MAX_ATTEMPTS) -> DataFrame:
@@ -104,12 +106,11 @@ def retry_queue(spark: SparkSession, data_dir: str, max_attempts: int = response
 
 def retry_until_settled(spark: SparkSession, data_dir: str, max_attempts: int = responses.MAX_ATTEMPTS) -> DataFrame:
     """Call for every logged item, then again only for those that failed; how each item ended."""
-    log = read_table(spark, data_dir, "search_responses")
-    requests = log.groupBy(*responses.RUN_ITEM).agg(F.min("task_id").alias("task_id"))
     warehouse = Warehouse.scratch(spark)
-    service = RecordedService.in_order(log, responses.RUN_ITEM, max_attempts).stored_in(warehouse.table("recordings"))
+    logged = logged_requests(read_table(spark, data_dir, "search_responses"), responses.RUN_ITEM, max_attempts)
+    requests = warehouse.table("requests").replace(logged)
     answers, outcomes = warehouse.answers("items"), warehouse.table("outcomes")
-    return calls.settle(answers, outcomes, requests, service, max_attempts=max_attempts)
+    return calls.settle(answers, outcomes, requests, ReplayService(), max_attempts=max_attempts)
 
 
 def refresh_feature_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def daily_refresh_workflow(spark: SparkSession, data_dir: str, run_time: datetim
     """The whole history after one nightly run over the feature table and the stored history."""
     warehouse = _warehouse_with_features(spark, data_dir)
     warehouse.history.adopt(table_path(data_dir, "feature_history"), warehouse.features.head().version)
-    refresh.run_nightly(warehouse, RecordedService.latest(read_table(spark, data_dir, "search_responses")), run_time)
+    refresh.run_nightly(warehouse, RecordedService(read_table(spark, data_dir, "search_responses")), run_time)
     return warehouse.history.read().select(*HISTORY_COLUMNS)
 
 
@@ -138,14 +139,14 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, own = _warehouse_with_features(spark, data_dir), F.col("run_id") == stopped.run_id
     answers = warehouse.answers(stopped.run_id)
     answers.import_responses(log.where(own))
-    refresh.run_nightly(warehouse, RecordedService.latest(log.where(~own)), stopped.started_at, stopped.run_id)
+    refresh.run_nightly(warehouse, RecordedService(log.where(~own)), stopped.started_at, stopped.run_id)
 
     origin = (
         F.when(F.col("attempt") == IMPORTED_ATTEMPT, "stored")
         .when(F.col("response_id").isNotNull(), "called")
         .otherwise("unanswered")
     )
-    used = calls.final_answers(answers.read()).withColumns({"origin": origin, "updated": F.col("text").isNotNull()})
+    used = responses.final_answers(answers.read()).withColumns({"origin": origin, "updated": F.isnotnull("text")})
     return warehouse.features.read().join(used, ID).select(*_RESUMED.names)
 
 

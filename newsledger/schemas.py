@@ -58,11 +58,11 @@ FEATURES = schema(
     news_updated=TIME,
 )
 CHANGES = schema(FEATURES, _change_type=TEXT, _commit_version=BIGINT, _commit_timestamp=TIME)
-HISTORY = schema(
-    FEATURES, effective_start_date=TIME, effective_end_date=TIME, is_current=FLAG, surrogate_key=BIGINT
-)
+HISTORY = schema(FEATURES, effective_start_date=TIME, effective_end_date=TIME, is_current=FLAG, surrogate_key=BIGINT)
 EXPORTS = schema(FEATURES, exported_at=TIME)
 COMMITS = schema(commit_version=BIGINT, committed_at=TIME, operation=TEXT, run_id=BIGINT)
+BLOCKS = ArrayType(schema(type=TEXT, text=TEXT, url=TEXT))
+USAGE = schema(input_tokens=INT, output_tokens=INT, searches=INT)
 RESPONSES = schema(
     response_id=BIGINT,
     task_id=BIGINT,
@@ -70,14 +70,12 @@ RESPONSES = schema(
     core_feature_id=BIGINT,
     requested_at=TIME,
     finished_at=TIME,
-    blocks=ArrayType(schema(type=TEXT, text=TEXT, url=TEXT)),
+    blocks=BLOCKS,
     error_message=TEXT,
-    call_usage=schema(input_tokens=INT, output_tokens=INT, searches=INT),
+    call_usage=USAGE,
 )
 ANSWERS = schema(RESPONSES, call_status=TEXT, attempt=BIGINT)
-TASKS = schema(
-    task_id=BIGINT, run_id=BIGINT, item_param=TEXT, started_at=TIME, ended_at=TIME, result_state=TEXT
-)
+TASKS = schema(task_id=BIGINT, run_id=BIGINT, item_param=TEXT, started_at=TIME, ended_at=TIME, result_state=TEXT)
 RUNS = schema(run_id=BIGINT, trigger_kind=TEXT, started_at=TIME, ended_at=TIME, result_state=TEXT)
 CATALOG = schema(entry_id=BIGINT, car_manufacturer=TEXT, models=ArrayType(TEXT), features=ArrayType(TEXT))
 UPLOADS = schema(upload_id=BIGINT, received_at=TIME, payload=TEXT)

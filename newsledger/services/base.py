@@ -2,34 +2,31 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType
 
 from newsledger.limits import Limits
+from newsledger.schemas import BIGINT, BLOCKS, TEXT, USAGE, schema
 
+# What a call returns, as a dict or as JSON text. Every field may be left out. A service may report a failure
+# in ``error_message`` or simply raise. ``seconds`` replaces the measured duration, for answers from a recording.
+REPLY = schema(response_id=BIGINT, blocks=BLOCKS, call_usage=USAGE, error_message=TEXT, seconds=DoubleType())
 
-class Answer(NamedTuple):
-    """The outcome of one call. A service may report a failure here or simply raise.
+Caller = Callable[[Mapping[str, Any], Limits], Mapping[str, Any] | str]
 
-    ``blocks`` are dicts with type, text and url; ``call_usage`` has input_tokens, output_tokens and searches.
-    ``seconds`` replaces the measured duration, for services that answer from a recording.
-    """
 
-    blocks: list[dict | None] | None = None
-    call_usage: dict | None = None
-    response_id: int | None = None
-    error_message: str | None = None
-    seconds: float | None = None
-
-
-Caller = Callable[[Mapping[str, Any], Limits], Answer]
+def text_reply(text: str) -> dict:
+    """The reply of a service that answers with plain text."""
+    return {"blocks": [{"type": "text", "text": text}]}
 
 
 class SearchService(ABC):
     """A service that is asked about one feature at a time."""
 
-    #: Answers are stored after this many calls, which bounds what a stop or a lost executor makes one pay again.
+    # Answers are stored after about this many calls, which bounds what a stop or a lost executor makes one
+    # pay again. None for a service whose calls cost nothing.
     calls_per_wave: int | None = 1_000
 
     def prepare(self, requests: DataFrame) -> DataFrame:
@@ -41,7 +38,7 @@ class SearchService(ABC):
         """The function that makes one call. It is sent to the executors and may run in several threads.
 
         It gets the request (task_id, run_id, core_feature_id, attempt, prompt and the prepared columns) and the
-        limits, and must give up after ``limits.item_seconds``, for instance by raising ``TimeoutError``.
+        limits. It should give up after ``limits.item_seconds``, since from then on nobody waits for its reply.
         """
 
 

@@ -1,24 +1,31 @@
 """Calling a service once per request from the executors, with a cluster-wide limit on calls at once."""
 
+import json
 import time
+from collections import deque
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime, timedelta
-from itertools import chain
+from threading import Thread
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 
 import newsledger
+from newsledger.functions.times import seconds
 from newsledger.limits import Limits
-from newsledger.schemas import ANSWERS, ID
-from newsledger.services.base import Answer, Caller, SearchService
+from newsledger.schemas import ANSWERS, FLAG, ID, TEXT, schema
+from newsledger.services.base import REPLY, Caller, SearchService
 
 OK, ERROR, TIMEOUT = "ok", "error", "timeout"
 REQUEST_KEY = ("run_id", "task_id", ID)
 
+_CALL_KEY = (*REQUEST_KEY, "attempt")
+_CALLS = ", ".join([*(f"{name} bigint" for name in _CALL_KEY), "requested_at timestamp_ntz, took double, reply string"])
+_OUTCOME_TYPES = {"requested_at": pa.timestamp("us"), "took": pa.float64(), "reply": pa.string()}
+_TIMED_OUT = b'{"timed_out": true}'
+_WATCH_SECONDS = 0.1
+
 # The few functions that run on executors travel with their task, so the library need not be installed there.
 cloudpickle.register_pickle_by_value(newsledger)
 
@@ -30,44 +37,84 @@ def call_service(prepared: DataFrame, service: SearchService, limits: Limits) ->
     executors there are. Every action on the result calls the service again: write it once and read that.
     """
     context = prepared.sparkSession.sparkContext
-    if context.getConf().get("spark.speculation", "false").lower() == "true" and service.calls_per_wave:
+    if service.calls_per_wave and context.getConf().get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("speculative tasks would repeat paid calls and exceed the limit; turn them off")
-    partitions = min(limits.calls_at_once, context.defaultParallelism)
-    call, answer_schema = service.caller(), to_arrow_schema(ANSWERS)
+    partitions, call = min(limits.calls_at_once, context.defaultParallelism), service.caller()
 
-    def answer_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         threads = len(range(TaskContext.get().partitionId(), limits.calls_at_once, partitions))
+        return (_call_batch(batch, call, limits, threads) for batch in batches if batch.num_rows)
+
+    return _decoded(prepared.repartition(partitions, *REQUEST_KEY).mapInArrow(call_partition, _CALLS), limits)
 
-        def drain(queue: Iterator[dict]) -> list[dict]:
-            return [_answer(call, request, limits) for request in queue]
-
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                answers = chain.from_iterable(pool.map(drain, [iter(batch.to_pylist())] * threads))
-                yield pa.RecordBatch.from_pylist(list(answers), answer_schema)
-
-    return prepared.repartition(partitions, *REQUEST_KEY).mapInArrow(answer_partition, ANSWERS)
-
-
-def _answer(call: Caller, request: dict, limits: Limits) -> dict:
-    requested_at, began = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
-    timed_out = False
-    try:
-        answer = call(request, limits)
-    except Exception as error:
-        answer, timed_out = Answer(error_message=str(error)), isinstance(error, TimeoutError)
-    seconds = time.monotonic() - began if answer.seconds is None else answer.seconds
-
-    status, error_message = OK if answer.error_message is None else ERROR, answer.error_message
-    if timed_out or seconds >= limits.item_seconds:
-        status, error_message = TIMEOUT, f"no answer within {limits.item_seconds} seconds"
-    return {
-        **{name: request[name] for name in (*REQUEST_KEY, "attempt")},
-        "response_id": answer.response_id,
-        "requested_at": requested_at,
-        "finished_at": requested_at + timedelta(seconds=seconds),
-        "blocks": answer.blocks if status == OK else None,
-        "error_message": error_message,
-        "call_usage": answer.call_usage,
+
+def _decoded(calls: DataFrame, limits: Limits) -> DataFrame:
+    """Python hands over each reply as text. Spark parses it, so one of the wrong shape only fails its own item."""
+    fields = schema(REPLY, timed_out=FLAG, unreadable=TEXT)
+    reply = F.from_json("reply", fields, {"columnNameOfCorruptRecord": "unreadable"})
+    took = F.coalesce("seconds", "took")
+    late = F.col("timed_out") | (took >= limits.item_seconds)
+    error = F.when(F.col("unreadable").isNotNull(), "unreadable reply").otherwise(F.col("error_message"))
+    status = F.when(late, TIMEOUT).when(error.isNotNull(), ERROR).otherwise(OK)
+    outcome = {
         "call_status": status,
+        "finished_at": F.col("requested_at") + took * seconds(1),
+        "blocks": F.when(status == OK, F.col("blocks")),
+        "error_message": F.when(late, f"no answer within {limits.item_seconds} seconds").otherwise(error),
     }
+    return calls.withColumn("reply", reply).select("*", "reply.*").withColumns(outcome).select(*ANSWERS.names)
+
+
+def _call_batch(batch: pa.RecordBatch, call: Caller, limits: Limits, threads: int) -> pa.RecordBatch:
+    """Make a batch's calls in ``threads`` lanes. A lane whose call hangs is left behind and replaced."""
+    queue, outcomes = enumerate(batch.to_pylist()), {}
+    lanes = deque(_Lane(queue, outcomes, call, limits) for _ in range(threads))
+    while lanes:
+        lane = lanes.popleft()
+        if lane.is_busy():
+            lanes.append(_Lane(queue, outcomes, call, limits) if lane.abandon_if_overdue() else lane)
+    results = batch.select(_CALL_KEY)
+    for (name, kind), values in zip(_OUTCOME_TYPES.items(), zip(*map(outcomes.get, range(batch.num_rows)))):
+        results = results.append_column(name, pa.array(values, kind))
+    return results
+
+
+class _Lane:
+    """A thread that takes requests from a shared queue. The first outcome recorded for a request counts."""
+
+    def __init__(self, queue: Iterator[tuple[int, dict]], outcomes: dict[int, tuple], call: Caller, limits: Limits):
+        self._outcomes, self._call, self._limits = outcomes, call, limits
+        self._current: tuple[int, int, float] | None = None
+        self._thread = Thread(target=self._work, args=(queue,), daemon=True)
+        self._thread.start()
+
+    def is_busy(self) -> bool:
+        self._thread.join(_WATCH_SECONDS)
+        return self._thread.is_alive()
+
+    def abandon_if_overdue(self) -> bool:
+        """Record a timeout if the present call has used up its time; the lane then takes no further request."""
+        if self._current is None:
+            return False
+        position, requested_at, began = self._current
+        overdue = time.monotonic() - began >= self._limits.item_seconds
+        return overdue and self._record(position, requested_at, began, _TIMED_OUT)
+
+    def _work(self, queue: Iterator[tuple[int, dict]]) -> None:
+        for position, request in queue:
+            self._current = position, time.time_ns() // 1_000, time.monotonic()
+            if not self._record(*self._current, self._reply(request)):
+                return
+
+    def _record(self, position: int, requested_at: int, began: float, reply: bytes) -> bool:
+        outcome = requested_at, time.monotonic() - began, reply
+        return self._outcomes.setdefault(position, outcome) is outcome
+
+    def _reply(self, request: dict) -> bytes:
+        try:
+            reply = self._call(request, self._limits)
+            return (reply if isinstance(reply, str) else json.dumps(reply)).encode()
+        except TimeoutError:
+            return _TIMED_OUT
+        except Exception as error:
+            return json.dumps({"error_message": str(error)}).encode()

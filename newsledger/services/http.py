@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from newsledger.limits import Limits
-from newsledger.services.base import Answer, Caller, SearchService
+from newsledger.services.base import Caller, SearchService
 
 KEY_VARIABLE = "NEWSLEDGER_SEARCH_KEY"
 _CHUNK_BYTES = 65_536
@@ -62,7 +62,8 @@ class HttpSearchService(SearchService):
     def caller(self) -> Caller:
         return self.ask
 
-    def ask(self, request: Mapping[str, Any], limits: Limits) -> Answer:
+    def ask(self, request: Mapping[str, Any], limits: Limits) -> dict:
+        """Send one request with the limits on searches and tokens, and return its reply."""
         key = os.environ.get(self.key_variable, "").strip()
         if not key or not key.isprintable():
             raise PermissionError(f"the environment variable {self.key_variable} holds no key")
@@ -74,7 +75,11 @@ class HttpSearchService(SearchService):
         }
         headers = {"content-type": "application/json", **self.headers, self.key_header: key}
         reply = json.loads(self.transport(self.endpoint, headers, json.dumps(body).encode(), limits.item_seconds))
-        return Answer(_blocks(reply.get("content") or []), _usage(reply.get("usage") or {}), secrets.randbits(63))
+        return {
+            "response_id": secrets.randbits(63),
+            "blocks": _blocks(reply.get("content") or []),
+            "call_usage": _usage(reply.get("usage") or {}),
+        }
 
 
 def _blocks(content: list[dict]) -> list[dict]:

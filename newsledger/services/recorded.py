@@ -1,4 +1,7 @@
-"""A search service that answers from the log of earlier calls, for runs without network or cost."""
+"""Search services that answer from the log of earlier calls, for runs without network or cost.
+
+Each recorded answer travels in the row of its request, so the log is never gathered or broadcast.
+"""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -11,60 +14,70 @@ from newsledger.limits import Limits
 from newsledger.operators.responses import ANSWER_ORDER
 from newsledger.operators.skew import last_per_key
 from newsledger.schemas import ID
-from newsledger.services.base import Answer, Caller, SearchService
-from newsledger.sources.versioned import VersionedTable
+from newsledger.services.base import Caller, SearchService
+from newsledger.services.fan_out import REQUEST_KEY
 
 REQUEST_ORDER = ("requested_at", "response_id")
 
 
 class RecordedService(SearchService):
-    """Each request is joined to its recorded answer, so the log is never gathered or broadcast."""
+    """Answers each feature with its last logged response, failed or not. Without one the call fails."""
 
     calls_per_wave = None
 
-    def __init__(self, recordings: DataFrame, keys: Sequence[str]):
-        """``recordings`` has one row per key with ``recorded``: its answers by attempt; the last one repeats."""
-        self.recordings = recordings
-        self.keys = list(keys)
-
-    @classmethod
-    def latest(cls, responses: DataFrame) -> "RecordedService":
-        """Answer each feature with its last response, failed or not."""
-        answers = responses.select(ID, *ANSWER_ORDER, F.array(_recorded_answer(timed=False)).alias("recorded"))
-        return cls(last_per_key(answers, [ID], ANSWER_ORDER).select(ID, "recorded"), [ID])
-
-    @classmethod
-    def in_order(
-        cls, responses: DataFrame, keys: Sequence[str], attempts: int = 1, timed: bool = False
-    ) -> "RecordedService":
-        """Answer a key's k-th attempt with its k-th response. If ``timed``, calls last as long as they did."""
-        answers = responses.select(*keys, *REQUEST_ORDER, _recorded_answer(timed).alias("answer"))
-        if attempts > 1:
-            answers = answers.dropDuplicates(["response_id"])
-        # Spark applies the limit on the rank before the shuffle, so a hot key sends only a few rows per task.
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*REQUEST_ORDER))
-        firsts = answers.withColumn("rank", rank).where(F.col("rank") <= attempts)
-        in_order = F.sort_array(F.collect_list(F.struct("rank", "answer")))["answer"]
-        return cls(firsts.groupBy(*keys).agg(in_order.alias("recorded")), keys)
-
-    def stored_in(self, table: VersionedTable) -> "RecordedService":
-        """The same service with its recordings written once, so that each attempt need not search the log."""
-        return RecordedService(table.replace(self.recordings), self.keys)
+    def __init__(self, responses: DataFrame):
+        self._responses = responses
+
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        replies = self._responses.select(ID, *ANSWER_ORDER, _logged_reply(timed=False))
+        latest = last_per_key(replies, [ID], ANSWER_ORDER).select(ID, F.to_json("reply").alias("recorded"))
+        return requests.join(latest, ID, "left")
+
+    def caller(self) -> Caller:
+        return _replay
+
+
+class ReplayService(SearchService):
+    """Answers the k-th attempt at one of the ``logged_requests`` with its k-th reply; the last one repeats."""
+
+    calls_per_wave = None
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         position = F.least(F.col("attempt").cast("int"), F.array_size("recorded")) - 1
-        return requests.join(self.recordings, self.keys, "left").withColumn("recorded", F.get("recorded", position))
+        return requests.withColumn("recorded", F.get("recorded", position))
 
     def caller(self) -> Caller:
         return _replay
 
 
-def _recorded_answer(timed: bool) -> Column:
-    seconds = seconds_between(F.col("requested_at"), F.col("finished_at")) if timed else F.lit(0.0)
-    return F.struct("blocks", "call_usage", "response_id", "error_message", seconds.alias("seconds"))
+def logged_requests(responses: DataFrame, item: Sequence[str], attempts: int = 1, timed: bool = False) -> DataFrame:
+    """The first request of each ``item`` in the log, with the replies ``recorded`` for its first ``attempts``.
+
+    If ``timed``, a replayed call counts as lasting as long as the logged one did.
+    """
+    calls = responses.select(*REQUEST_KEY, *REQUEST_ORDER, _logged_reply(timed))
+    if attempts > 1:
+        calls = calls.dropDuplicates(["response_id"])
+    # Spark applies the limit on the rank before the shuffle, so a hot item sends only a few rows per task.
+    rank = F.row_number().over(Window.partitionBy(*item).orderBy(*REQUEST_ORDER))
+    firsts = calls.withColumn("rank", rank).where(F.col("rank") <= attempts)
+
+    def of_rank(number: int, value: Column) -> Column:
+        return F.max(F.when(F.col("rank") == number, value))
+
+    replies = F.array(*(of_rank(number, F.to_json("reply")) for number in range(1, attempts + 1)))
+    return firsts.groupBy(*item).agg(
+        *(of_rank(1, F.col(name)).alias(name) for name in REQUEST_KEY if name not in item),
+        F.array_compact(replies).alias("recorded"),
+    )
+
+
+def _logged_reply(timed: bool) -> Column:
+    took = seconds_between(F.col("requested_at"), F.col("finished_at")) if timed else F.lit(0.0)
+    return F.struct("response_id", "blocks", "call_usage", "error_message", took.alias("seconds")).alias("reply")
 
 
-def _replay(request: Mapping[str, Any], limits: Limits) -> Answer:
+def _replay(request: Mapping[str, Any], limits: Limits) -> str:
     if request["recorded"] is None:
         raise LookupError("no answer was recorded for this request")
-    return Answer(**request["recorded"])
+    return request["recorded"]

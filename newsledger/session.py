@@ -10,6 +10,8 @@ SETTINGS = {
     # A speculative copy of a task would call the paid search service a second time.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

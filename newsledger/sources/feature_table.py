@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,6 +26,9 @@ from newsledger.sources.files import Folder
 from newsledger.sources.versioned import ROWS, Commit, Part, VersionedTable
 
 _FEED = "feed"
+# The rows are written anew once this share of them has changed, or after this many commits.
+_REWRITE_SHARE = 0.1
+_REWRITE_COMMITS = 16
 
 
 class ConstraintViolation(ValueError):
@@ -34,7 +36,10 @@ class ConstraintViolation(ValueError):
 
 
 class FeatureTable(VersionedTable):
-    """One row per feature id. Jobs commit changes, and the rows follow from them, so the two always agree."""
+    """One row per feature id. Jobs commit changes, and the rows follow from them, so the two always agree.
+
+    A small commit writes only its changes, which readers apply to the rows that were last written whole.
+    """
 
     def create(self, not_null: bool = True, at: datetime | None = None) -> Commit:
         """Create the table empty. Rows of an earlier table are deleted through the feed, so followers keep up."""
@@ -61,7 +66,7 @@ class FeatureTable(VersionedTable):
             version = latest
         elif version > latest:
             raise ValueError(f"version {version} does not exist; the latest is {latest}")
-        stored = next((c for c in self.commits() if c.version <= version and ROWS in c.parts), None)
+        stored = self._last_written(version)
         if stored is None:
             return apply_changes(self.load(Part.of(FEATURES)), self.changes(up_to=version))
         rows = self.load(stored.parts[ROWS])
@@ -69,14 +74,12 @@ class FeatureTable(VersionedTable):
 
     def changes(self, after: int | None = None, up_to: int | None = None) -> DataFrame:
         """The feed above version ``after`` and up to ``up_to``. Earlier commits' files are not even listed."""
-        later = takewhile(lambda commit: after is None or commit.version > after, self.commits())
-        feed = sum((commit.parts[_FEED] for commit in later if _FEED in commit.parts), Part.of(CHANGES))
-        return versions_after(self.load(feed), after, up_to)
+        feeds = (commit.parts[_FEED] for commit in self.commits(after) if _FEED in commit.parts)
+        return versions_after(self.load(sum(feeds, Part.of(CHANGES))), after, up_to)
 
-    def commit_of_run(self, run_id: int, after: int | None = None) -> Commit | None:
-        """The commit that a refresh run made after version ``after``, if it got that far."""
-        later = takewhile(lambda commit: after is None or commit.version > after, self.commits())
-        return next((commit for commit in later if commit.info.get("run_id") == run_id), None)
+    def commit_of_run(self, run_id: int) -> Commit | None:
+        """The commit that a refresh run made, if it got that far."""
+        return next((commit for commit in self.commits() if commit.info.get("run_id") == run_id), None)
 
     def commit(
         self,
@@ -87,7 +90,10 @@ class FeatureTable(VersionedTable):
         info: Mapping[str, Any] | None = None,
         **parts: Part,
     ) -> Commit:
-        """Publish ``changes`` (feature columns and ``_change_type``) as the version after ``base``."""
+        """Publish ``changes`` (feature columns and ``_change_type``) as the version after ``base``.
+
+        They must fit the rows of ``base``: no copies, inserts only of new ids, and other changes only of known ones.
+        """
         version = base.version + 1
         stamps = {VERSION: F.lit(version).cast("bigint"), COMMITTED: time_literal(at or utc_now())}
         return self.commit_versions(base, changes.withColumns(stamps), version, operation, info, **parts)
@@ -101,7 +107,7 @@ class FeatureTable(VersionedTable):
         info: Mapping[str, Any] | None = None,
         **parts: Part,
     ) -> Commit:
-        """Publish a ``feed`` of the versions from ``base`` to ``last_version`` and the rows it leads to."""
+        """Like ``commit``, for a ``feed`` of all the versions from ``base`` to ``last_version``."""
         staged, counts = self.stage_measured(
             feed.select(*CHANGE_COLUMNS),
             inserted=F.count_if(of_type(INSERT)),
@@ -109,16 +115,27 @@ class FeatureTable(VersionedTable):
             deleted=F.count_if(of_type(DELETE)),
             incomplete=F.count_if(of_type(*NEW_VALUE_TYPES) & ~is_complete(F.struct(*FEATURE_COLUMNS))),
         )
+        incomplete = counts.pop("incomplete")
         info = {"not_null": base.info["not_null"], **counts, **(info or {})}
-        if info.pop("incomplete") and info["not_null"]:
-            raise ConstraintViolation(f"{counts['incomplete']} rows have nulls, which {self.path} refuses")
-
-        if not any(counts.values()) and ROWS in base.parts:
-            rows, info["rows"] = base.parts[ROWS], base.info["rows"]
-        elif base.info["rows"] == 0 and not counts["updated"] and not counts["deleted"]:
-            rows, info["rows"] = Part.of(FEATURES) + staged, counts["inserted"]
-        else:
-            changed = apply_changes(self.read(base.version), self.load(staged))
-            rows, size = self.stage_measured(changed, rows=F.count("*"))
-            info.update(size)
-        return self.publish(base, operation, {ROWS: rows, _FEED: staged, **parts}, info, last_version)
+        if incomplete and info["not_null"]:
+            raise ConstraintViolation(f"{incomplete} rows have nulls, which {self.path} refuses")
+        rows, sizes = self._rows_after(base, staged, **counts)
+        return self.publish(base, operation, {**rows, _FEED: staged, **parts}, {**info, **sizes}, last_version)
+
+    def _last_written(self, version: int) -> Commit | None:
+        return next((commit for commit in self.commits() if commit.version <= version and ROWS in commit.parts), None)
+
+    def _rows_after(
+        self, base: Commit, feed: Part, inserted: int, updated: int, deleted: int
+    ) -> tuple[dict[str, Part], dict[str, int]]:
+        """The next commit's rows part, if it gets one, and its number of rows and of unwritten changes."""
+        if ROWS in base.parts and not updated and not deleted:
+            appended = base.parts[ROWS] + feed if inserted else base.parts[ROWS]
+            return {ROWS: appended}, {"rows": base.info["rows"] + inserted}
+        stored = self._last_written(base.version)
+        if stored and base.sequence - stored.sequence < _REWRITE_COMMITS:
+            unwritten = base.info.get("unwritten", 0) + inserted + updated + deleted
+            if unwritten < _REWRITE_SHARE * stored.info["rows"]:
+                return {}, {"rows": base.info["rows"] + inserted - deleted, "unwritten": unwritten}
+        rows, size = self.stage_measured(apply_changes(self.read(base.version), self.load(feed)), rows=F.count("*"))
+        return {ROWS: rows}, size

@@ -6,8 +6,19 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsledger.operators.history_reads import summary
-from newsledger.schemas import BIGINT, HISTORY, HISTORY_CHANGE, IS_CURRENT, PREIMAGE, TEXT, schema
+from newsledger.operators.history_reads import rows_per_feature, summary_totals
+from newsledger.schemas import (
+    BIGINT,
+    HISTORY,
+    HISTORY_CHANGE,
+    ID,
+    INSERT,
+    IS_CURRENT,
+    PREIMAGE,
+    SURROGATE_KEY,
+    TEXT,
+    schema,
+)
 from newsledger.sources.files import Folder
 from newsledger.sources.versioned import Commit, Part, VersionedTable
 
@@ -15,8 +26,14 @@ STORED_HISTORY = schema(HISTORY, start_version=BIGINT)
 HISTORY_FEED = schema(HISTORY, history_change=TEXT)
 COUNTS = ("total_records", "unique_features", "current_records", "historical_records", "max_surrogate_key")
 
-_OPEN, _CLOSED, _REPLACED, _CHANGES = "open", "closed", "replaced", "changes"
+_OPEN, _CLOSED, _REPLACED, _CHANGES, _IDS = "open", "closed", "replaced", "changes", "ids"
 _CREATE = "CREATE"
+_NO_PARTS = {
+    _OPEN: Part.of(STORED_HISTORY),
+    _CLOSED: Part.of(STORED_HISTORY),
+    _IDS: Part.of(schema(core_feature_id=BIGINT)),
+}
+_NO_COUNTS = dict.fromkeys(COUNTS, 0)
 
 
 @dataclass(frozen=True)
@@ -25,27 +42,31 @@ class StagedHistory:
 
     base: Commit | None
     parts: dict[str, Part]
-    source_version: int | None
+    info: dict[str, Any]
+
+    @property
+    def row_folders(self) -> list[str]:
+        return self.parts[_OPEN].folders + self.parts[_CLOSED].folders
 
 
 class HistoryTable(VersionedTable):
-    """Closed rows are written once and kept; only the open rows are written anew by each run.
+    """Closed rows are written once, and no later run reads them. A run's cost follows its feed and the open rows.
 
-    Each commit's ``info`` holds the table's counts and ``source_version``, the last version of the source
+    Each commit's ``info`` holds the table's ``COUNTS`` and ``source_version``, the last version of the source
     table that the history covers. Rows and progress therefore move together or not at all.
     """
 
     def create(self) -> Commit:
         """Create the empty table, unless it exists."""
-        if commit := self.latest():
-            return commit
-        parts = dict.fromkeys((_OPEN, _CLOSED), Part.of(STORED_HISTORY))
-        return self.publish(None, _CREATE, parts, {"source_version": None, **dict.fromkeys(COUNTS, 0)})
+        return self.latest() or self.publish(None, _CREATE, _NO_PARTS, {"source_version": None, **_NO_COUNTS})
 
     def adopt(self, path: str, source_version: int | None = None) -> Commit:
         """Start from a history that other jobs left as Parquet at ``path``, without copying or changing it."""
         stored = Part.of(STORED_HISTORY, Folder(self.spark, path).path)
-        return self.commit(StagedHistory(None, {_OPEN: stored, _CLOSED: stored}, source_version), "ADOPT")
+        ids, totals = self.stage_measured(rows_per_feature(self.load(stored)), **summary_totals())
+        parts = {_OPEN: stored, _CLOSED: stored, _IDS: _NO_PARTS[_IDS] + ids}
+        counts = {name: value or 0 for name, value in totals.items()}
+        return self.publish(None, "ADOPT", parts, {"source_version": source_version, **counts})
 
     def is_loaded(self) -> bool:
         """Whether a run has filled the table, even if with no rows."""
@@ -53,6 +74,7 @@ class HistoryTable(VersionedTable):
         return commit is not None and commit.operation != _CREATE
 
     def read(self, state: Commit | StagedHistory | None = None) -> DataFrame:
+        """All rows of a published or staged state, by default the newest."""
         state = state or self.head()
         closed = self.load(state.parts[_CLOSED]).where(~F.col(IS_CURRENT).eqNullSafe(True))
         return closed.unionByName(self.open_rows(state))
@@ -61,37 +83,59 @@ class HistoryTable(VersionedTable):
         """The current rows, read without touching the closed ones."""
         return self.load((state or self.head()).parts[_OPEN]).where(IS_CURRENT)
 
-    def changes(self, commit: Commit | None = None) -> DataFrame:
-        """The history's own change feed for one commit, by default the newest."""
-        commit = commit or self.head()
-        if _CHANGES not in commit.parts:
-            raise ValueError(f"version {commit.version} ({commit.operation}) has no feed; read the table anew")
-        return self.load(commit.parts[_CHANGES]).where(F.col(HISTORY_CHANGE).isNotNull())
+    def changes(self, after: int = 0) -> DataFrame:
+        """The history's own change feed above version ``after``, for downstream copies."""
+        feed = Part.of(HISTORY_FEED)
+        for commit in self.commits(after):
+            if _CHANGES not in commit.parts:
+                raise ValueError(f"version {commit.version} ({commit.operation}) replaced the table; read it anew")
+            feed += commit.parts[_CHANGES]
+        return self.load(feed).where(F.col(HISTORY_CHANGE).isNotNull())
 
     def stage_increment(self, base: Commit, merged: DataFrame, source_version: int | None) -> StagedHistory:
         """Write what becomes of the open rows. One write serves both the table and its feed."""
-        written = self._stage_by_state(merged)
-        parts = {
-            _OPEN: Part.of(STORED_HISTORY) + written[_OPEN],
-            _CLOSED: base.parts[_CLOSED] + written[_CLOSED],
-            _CHANGES: sum(written.values(), Part.of(HISTORY_FEED)),
-        }
-        return StagedHistory(base, parts, source_version)
+        parts, counts = self._stage_onto(base.parts, base.info, merged)
+        return StagedHistory(base, parts, {"source_version": source_version, **counts})
 
     def stage_whole(self, base: Commit | None, rows: DataFrame, source_version: int | None) -> StagedHistory:
         """Write rows that are to replace the table."""
-        written = self._stage_by_state(rows.withColumn(HISTORY_CHANGE, F.lit(None).cast("string")))
-        parts = {state: Part.of(STORED_HISTORY) + written[state] for state in (_OPEN, _CLOSED)}
-        return StagedHistory(base, parts, source_version)
-
-    def commit(
-        self, staged: StagedHistory, operation: str, info: dict[str, Any] | None = None, **parts: Part
-    ) -> Commit:
-        """Count a staged history and publish it, with further ``info`` and ``parts`` such as a quarantine."""
-        counts = {name: value or 0 for name, value in summary(self.read(staged)).first().asDict().items()}
-        info = {"source_version": staged.source_version, **counts, **(info or {})}
-        return self.publish(staged.base, operation, {**staged.parts, **parts}, info)
-
-    def _stage_by_state(self, rows: DataFrame) -> dict[str, Part]:
-        state = F.when(F.col(HISTORY_CHANGE) == PREIMAGE, _REPLACED).when(F.col(IS_CURRENT), _OPEN)
-        return self.stage_split(rows, state.otherwise(_CLOSED), (_OPEN, _CLOSED, _REPLACED))
+        parts, counts = self._stage_onto(_NO_PARTS, _NO_COUNTS, rows.withColumn(HISTORY_CHANGE, F.lit(INSERT)))
+        del parts[_CHANGES]
+        return StagedHistory(base, parts, {"source_version": source_version, **counts})
+
+    def commit(self, staged: StagedHistory, operation: str, **parts: Part) -> Commit:
+        """Publish a staged history, with further ``parts`` such as a quarantine."""
+        return self.publish(staged.base, operation, {**staged.parts, **parts}, staged.info)
+
+    def _stage_onto(
+        self, parts: dict[str, Part], counts: dict[str, Any], rows: DataFrame
+    ) -> tuple[dict[str, Part], dict[str, int]]:
+        """The parts and counts that follow if ``rows`` take the place of the open rows."""
+        change = F.col(HISTORY_CHANGE)
+        state = F.when(change == PREIMAGE, _REPLACED).when(F.col(IS_CURRENT), _OPEN).otherwise(_CLOSED)
+        staged, seen = self.stage_measured(
+            rows.withColumn("state", state),
+            "state",
+            opened=F.count_if(change == INSERT),
+            current=F.count_if(state == _OPEN),
+            closed=F.count_if(state == _CLOSED),
+            last_key=F.greatest(F.max(SURROGATE_KEY), F.lit(counts["max_surrogate_key"])),
+        )
+        written = {name: self.partition(staged, "state", name) for name in (_OPEN, _CLOSED, _REPLACED)}
+        all_ids = self.load(parts[_IDS] + written[_OPEN] + written[_CLOSED]).distinct()
+        ids, unique = self.stage_measured(all_ids, unique_features=F.count("*"))
+        new_parts = {
+            _OPEN: _NO_PARTS[_OPEN] + written[_OPEN],
+            _CLOSED: parts[_CLOSED] + written[_CLOSED],
+            _CHANGES: sum(written.values(), Part.of(HISTORY_FEED)),
+            _IDS: ids,
+        }
+        return new_parts, {
+            "rows_opened": seen["opened"],
+            "rows_closed": seen["closed"],
+            "total_records": counts["total_records"] + seen["opened"],
+            **unique,
+            "current_records": seen["current"],
+            "historical_records": counts["historical_records"] + seen["closed"],
+            "max_surrogate_key": seen["last_key"],
+        }

@@ -9,6 +9,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import chain, takewhile
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -90,13 +91,14 @@ class VersionedTable:
             raise TableNotFound(f"no table has been published at {self.path}")
         return commit
 
-    def commits(self) -> Iterator[Commit]:
-        """All commits, newest first, read as they are asked for."""
-        if commit := self.latest():
-            yield commit
-            yield from map(self._commit, reversed(range(commit.sequence)))
+    def commits(self, after: int | None = None) -> Iterator[Commit]:
+        """The commits above version ``after``, or all, newest first. They are read as they are asked for."""
+        latest = self.latest()
+        commits = chain([latest], map(self._commit, reversed(range(latest.sequence)))) if latest else ()
+        return takewhile(lambda commit: after is None or commit.version > after, commits)
 
     def read(self) -> DataFrame:
+        """The rows of the newest commit."""
         return self.read_part(ROWS)
 
     def read_part(self, name: str) -> DataFrame:
@@ -114,11 +116,13 @@ class VersionedTable:
         rows.write.save(folder, file_format, partitionBy=partition_by, **_NO_SUCCESS_FILE)
         return Part(rows.schema.jsonValue(), [folder], file_format)
 
-    def stage_measured(self, rows: DataFrame, /, **aggregates: Column) -> tuple[Part, dict[str, Any]]:
+    def stage_measured(
+        self, rows: DataFrame, partition_by: str | None = None, /, **aggregates: Column
+    ) -> tuple[Part, dict[str, Any]]:
         """Like ``stage``, and compute ``aggregates`` over the rows as they are written."""
         observation = Observation()
-        part = self.stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-        return part, observation.get
+        observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+        return self.stage(observed, partition_by), observation.get
 
     def stage_split(self, rows: DataFrame, label: Column, labels: Iterable[Label]) -> dict[Label, Part]:
         """Stage one part for each of the values that ``label`` can take, in a single write."""
