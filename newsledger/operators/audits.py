@@ -37,12 +37,13 @@ def feed_breaks(feed: DataFrame) -> DataFrame:
         return F.max_by(image(), F.when(of_type(preferred), 2).when(of_type(fallback), 1))
 
     changes = feed.where(of_type(*EVENT_TYPES, PREIMAGE))
-    steps = changes.groupBy(ID, VERSION).agg(
+    by_version = OrderedGroups(Sample.of(changes), [VERSION], key=ID)
+    steps = by_version.ties(changes).agg(
         image_of(DELETE, PREIMAGE).alias("before"),
         image_of(INSERT, POSTIMAGE).alias("after"),
         *(F.bool_or(of_type(kind)).alias(kind) for kind in (INSERT, PREIMAGE, POSTIMAGE)),
     )
-    chained = OrderedGroups(Sample.of(changes), [VERSION], key=ID).scan(steps, previous=Previous(F.struct("after")))
+    chained = by_version.scan(steps, previous=Previous(F.struct("after")))
     before, previous = F.col("before"), F.col("previous.after")
     findings = {
         "lone_preimage": F.col(PREIMAGE) & ~F.col(POSTIMAGE),

@@ -6,10 +6,11 @@ edges never grows, and the number of steps grows with the logarithm of a chain's
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.operators.skew import Sample, lookup_join
+from newsledger.sources.files import written
 
 
 def component_roots(edges: DataFrame, scratch_path: str) -> DataFrame:
@@ -23,11 +24,12 @@ def component_roots(edges: DataFrame, scratch_path: str) -> DataFrame:
     )
     links, settled_steps = downward.withColumn("moved", F.lit(True)), 0
     for step in count():
-        edges, edge_count, moved = _store(links, f"{scratch_path}/step-{step}")
-        settled_steps = 0 if moved else settled_steps + 1
-        if settled_steps == 2 or edge_count == 0:
+        distinct = links.groupBy("node", "neighbour").agg(F.bool_or("moved").alias("moved"))
+        stored, counts = written(distinct, f"{scratch_path}/step-{step}", edges=F.count("*"), moved=F.count_if("moved"))
+        edges, settled_steps = stored.drop("moved"), 0 if counts["moved"] else settled_steps + 1
+        if settled_steps == 2 or counts["edges"] == 0:
             return edges.withColumnRenamed("neighbour", "root")
-        links = (_large_star if step % 2 else _small_star)(edges, Sample.of(edges, edge_count))
+        links = (_large_star if step % 2 else _small_star)(edges, Sample.of(edges, counts["edges"]))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -50,13 +52,3 @@ def _small_star(edges: DataFrame, sample: Sample) -> DataFrame:
         F.col("lowest").alias("neighbour"),
         moved.alias("moved"),
     )
-
-
-def _store(links: DataFrame, path: str) -> tuple[DataFrame, int, int]:
-    """Write the distinct edges. Returns them as read back, their number and how many of them moved."""
-    observation = Observation()
-    distinct = links.groupBy("node", "neighbour").agg(F.bool_or("moved").alias("moved"))
-    edges = distinct.observe(observation, F.count("*").alias("edges"), F.count_if("moved").alias("moved")).drop("moved")
-    edges.write.parquet(path)
-    stored = links.sparkSession.read.schema(edges.schema).parquet(path)
-    return stored, observation.get["edges"], observation.get["moved"]

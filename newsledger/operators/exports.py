@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from newsledger.functions.images import change_rows, image
 from newsledger.operators.calendars import calendar
-from newsledger.operators.history import validity
-from newsledger.operators.ordered import numbered
-from newsledger.operators.skew import Sample
+from newsledger.operators.history import unique_key, validity
 from newsledger.schemas import (
     CHANGE_COLUMNS,
     COMMITTED,
-    HISTORY_COLUMNS,
+    FEATURE_COLUMNS,
     ID,
     NEWS_UPDATED,
     SURROGATE_KEY,
@@ -72,8 +70,9 @@ def export_history(exports: DataFrame) -> DataFrame:
     ends_previous = F.when(F.col("begins"), F.col("exported_at")).otherwise(F.col("next_time"))
     end = F.when(F.col("vanishes"), F.col("next_time")).otherwise(F.lead(ends_previous).over(_by_export()))
     stretches = edges.withColumn("end", end).where("begins").select(ID, "image.*", "exported_at", "end")
-    keyed = numbered(stretches, ["exported_at", ID], SURROGATE_KEY, Sample.of(exports))
-    return keyed.select("*", *validity(F.col("exported_at"), F.col("end"))).select(*HISTORY_COLUMNS)
+    return stretches.select(
+        *FEATURE_COLUMNS, *validity(F.col("exported_at"), F.col("end")), unique_key().alias(SURROGATE_KEY)
+    )
 
 
 def upsert_changes(features: DataFrame, exports: DataFrame) -> DataFrame:

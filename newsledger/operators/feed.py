@@ -133,5 +133,5 @@ def change_sequence(feed: DataFrame) -> DataFrame:
     """The inserts and postimages, numbered per id by commit time, then version, then insert first."""
     new_values = feed.where(of_type(*NEW_VALUE_TYPES)).select(*CHANGE_KEY, COMMITTED, NEWS)
     by_time = OrderedGroups(Sample.of(new_values), [COMMITTED, *EVENT_ORDER], key=ID)
-    sequence = by_time.scan(new_values.distinct(), change_no=RowNumber())
+    sequence = by_time.scan(by_time.distinct(new_values), change_no=RowNumber())
     return sequence.select(ID, "change_no", CHANGE_TYPE, VERSION, COMMITTED, NEWS)

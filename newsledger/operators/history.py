@@ -1,12 +1,14 @@
 """Building a Type 2 history: one row per version of a feature, with the time during which it held."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.functions.times import time_literal
-from newsledger.operators.feed import EVENT_TYPES, NEW_VALUE_TYPES, events, of_type
+from newsledger.operators.feed import EVENT_TYPES, NEW_VALUE_TYPES, of_type
 from newsledger.operators.ordered import Next, OrderedGroups, Previous, RowNumber, Total, numbered
-from newsledger.operators.skew import Sample, lookup_join
+from newsledger.operators.skew import Sample, lookup_join, pairs_fit_broadcast
 from newsledger.schemas import (
     CHANGE_TYPE,
     COMMITTED,
@@ -27,18 +29,47 @@ from newsledger.schemas import (
     VERSION,
 )
 
-# Keys are given out in this order, so batches of whole versions get the same keys as one replay of them all.
+# Gapless keys are given out in this order, so batches of whole versions get the same keys as one replay of them all.
 KEY_ORDER = (VERSION, ID)
 
 
+@dataclass(frozen=True)
+class Rules:
+    """How a history is kept.
+
+    With ``close_deleted`` off, deletes are ignored and a deleted feature stays current. With ``gapless_keys``,
+    surrogate keys count up by version and id, for one more shuffle; otherwise they are only unique.
+    """
+
+    close_deleted: bool = True
+    gapless_keys: bool = False
+
+    def counted(self, feed: DataFrame) -> DataFrame:
+        """The feed rows that can open or close a history row."""
+        return feed.where(of_type(*EVENT_TYPES if self.close_deleted else NEW_VALUE_TYPES))
+
+
 def validity(start: Column, end: Column) -> list[Column]:
     """The three columns that say when a row held."""
     return [start.alias(START), end.alias(END), end.isNull().alias(IS_CURRENT)]
 
 
-def first_rows(features: DataFrame, start_version: Column, sample: Sample | None = None) -> DataFrame:
+def unique_key(last_key: int = 0) -> Column:
+    """A surrogate key above ``last_key`` that needs no shuffle, because each task draws from a range of its own.
+
+    Use it in the stage that writes the rows. There a task that runs again has the same rows and the same range,
+    and only one attempt is kept. 64 bits hold the ranges of a billion tasks over the life of a table.
+    """
+    return F.monotonically_increasing_id() + (last_key + 1)
+
+
+def first_rows(features: DataFrame, start_version: Column, rules: Rules = Rules()) -> DataFrame:
     """One open row for each of the distinct ``features``, starting when its news was written."""
-    return numbered(features, [ID], SURROGATE_KEY, sample).select(
+    if rules.gapless_keys:
+        keyed = numbered(features, [ID], SURROGATE_KEY)
+    else:
+        keyed = features.withColumn(SURROGATE_KEY, unique_key())
+    return keyed.select(
         *FEATURE_COLUMNS,
         *validity(F.col(NEWS_UPDATED), time_literal(None)),
         SURROGATE_KEY,
@@ -46,15 +77,22 @@ def first_rows(features: DataFrame, start_version: Column, sample: Sample | None
     )
 
 
-def replay(feed: DataFrame, last_key: int = 0, event_count: int | None = None) -> DataFrame:
-    """The history that a feed describes, with gapless surrogate keys that continue from ``last_key``.
+def replay(feed: DataFrame, last_key: int = 0, rules: Rules = Rules(), event_count: int | None = None) -> DataFrame:
+    """The history that a feed describes, with surrogate keys above ``last_key``. The rows are shuffled once.
 
     Every event ends the id's row before it. A delete opens no row, so a later insert leaves a gap.
     A known ``event_count`` saves counting the feed.
     """
-    sample = Sample.of(feed.where(of_type(*EVENT_TYPES)), event_count)
-    dated = OrderedGroups(sample, [VERSION], key=ID).scan(events(feed), ends_at=Next(COMMITTED))
-    return numbered(dated.where(~of_type(DELETE)), KEY_ORDER, SURROGATE_KEY, sample, after=last_key).select(
+    changes = rules.counted(feed)
+    sample = Sample.of(changes, event_count)
+    by_version = OrderedGroups(sample, [VERSION], key=ID)
+    dated = by_version.scan(by_version.last_of_ties(changes, CHANGE_TYPE), ends_at=Next(COMMITTED))
+    opened = dated.where(~of_type(DELETE))
+    if rules.gapless_keys:
+        keyed = numbered(opened, KEY_ORDER, SURROGATE_KEY, sample, after=last_key)
+    else:
+        keyed = opened.withColumn(SURROGATE_KEY, unique_key(last_key))
+    return keyed.select(
         *FEATURE_COLUMNS,
         *validity(F.col(COMMITTED), F.col("ends_at")),
         SURROGATE_KEY,
@@ -62,31 +100,39 @@ def replay(feed: DataFrame, last_key: int = 0, event_count: int | None = None) -
     )
 
 
-def surrogate_keys(feed: DataFrame, last_key: int = 0) -> DataFrame:
-    """The key that ``replay`` gives each id and version, without reading the rows' values."""
+def gapless_keys(feed: DataFrame, last_key: int = 0) -> DataFrame:
+    """The gapless key that ``replay`` gives each id and version, without reading the rows' values."""
     versions = feed.where(of_type(*NEW_VALUE_TYPES)).select(ID, VERSION)
     return numbered(versions.distinct(), KEY_ORDER, SURROGATE_KEY, Sample.of(versions), after=last_key)
 
 
 def merge(
-    open_rows: DataFrame, feed: DataFrame, last_key: int, open_count: int | None = None, event_count: int | None = None
+    open_rows: DataFrame,
+    feed: DataFrame,
+    last_key: int,
+    rules: Rules = Rules(),
+    open_count: int | None = None,
+    event_count: int | None = None,
 ) -> DataFrame:
     """Continue a history from its open rows alone; closed rows are neither needed nor touched.
 
     Returns the open rows and the feed's new rows. ``history_change`` tells what happened to each: null for
     nothing, 'insert' for a new row, and a preimage and a postimage for a row that the feed closed.
+    While ``event_count`` shows the feed to be small, the open rows are not shuffled.
     """
     lowest_version_first = F.struct(F.bitwise_not(VERSION), CHANGE_TYPE)
-    first_events = feed.where(of_type(*EVENT_TYPES)).groupBy(ID)
-    closings = first_events.agg(F.max_by(COMMITTED, lowest_version_first).alias("closed_at"))
-    matched = lookup_join(open_rows, closings, ID, [SURROGATE_KEY, START], sample=Sample.of(open_rows, open_count))
+    closings = rules.counted(feed).groupBy(ID).agg(F.max_by(COMMITTED, lowest_version_first).alias("closed_at"))
+    if pairs_fit_broadcast(feed.sparkSession, event_count):
+        matched = open_rows.join(F.broadcast(closings), ID, "left")
+    else:
+        matched = lookup_join(open_rows, closings, ID, [SURROGATE_KEY, START], sample=Sample.of(open_rows, open_count))
 
     images = F.when(F.col("closed_at").isNotNull(), F.array(F.lit(PREIMAGE), F.lit(POSTIMAGE)))
     closed = F.col(HISTORY_CHANGE).eqNullSafe(POSTIMAGE)
     stored = matched.withColumn(HISTORY_CHANGE, F.explode_outer(images)).withColumns(
         {END: F.when(closed, F.col("closed_at")).otherwise(F.col(END)), IS_CURRENT: ~closed}
     )
-    return as_inserts(replay(feed, last_key, event_count)).unionByName(stored.drop("closed_at"))
+    return as_inserts(replay(feed, last_key, rules, event_count)).unionByName(stored.drop("closed_at"))
 
 
 def as_inserts(rows: DataFrame) -> DataFrame:
@@ -99,9 +145,11 @@ def compact_replay(feed: DataFrame) -> DataFrame:
 
     ``skipped_events`` counts such events per row.
     """
-    by_version = OrderedGroups(Sample.of(feed.where(of_type(*EVENT_TYPES))), [VERSION], key=ID)
+    changes = feed.where(of_type(*EVENT_TYPES))
+    by_version = OrderedGroups(Sample.of(changes), [VERSION], key=ID)
+    events = by_version.last_of_ties(changes, CHANGE_TYPE)
     state = F.struct(of_type(DELETE).alias("deleted"), *TEXT_COLUMNS)
-    compared = by_version.scan(events(feed), before=Previous(state), number=RowNumber(), total=Total(F.lit(1)))
+    compared = by_version.scan(events, before=Previous(state), number=RowNumber(), total=Total(F.lit(1)))
     kept = compared.where(of_type(DELETE) | ~state.eqNullSafe(F.col("before"))).drop("before")
     dated = by_version.scan(kept, after=Next(F.struct(COMMITTED, "number")))
     return dated.where(~of_type(DELETE)).select(

@@ -18,13 +18,15 @@ def current_rows(history: DataFrame) -> DataFrame:
 
 def versions_of(history: DataFrame, feature_id: int) -> DataFrame:
     """One feature's rows, newest first. Rows with equal starts share their ``recency``; null is the oldest."""
-    rows = history.where(F.col(ID) == feature_id)
+    # Inside a struct a null start is a value like any other, so it finds its rank in the join.
+    rows = history.where(F.col(ID) == feature_id).withColumn("start", F.struct(START))
     sample = Sample.of(rows)
-    counted = OrderedGroups(sample, [START]).scan(
-        rows.groupBy(START).count(), so_far=RunningSum("count"), total=Total("count")
+    counted = OrderedGroups(sample, ["start"]).scan(
+        rows.groupBy("start").count(), so_far=RunningSum("count"), total=Total("count")
     )
-    ranks = counted.select(START, (F.col("total") - F.col("so_far") + 1).alias("recency"))
-    return lookup_join(rows, ranks, START, [SURROGATE_KEY], sample=sample).orderBy("recency", SURROGATE_KEY)
+    ranks = counted.select("start", (F.col("total") - F.col("so_far") + 1).alias("recency"))
+    ranked = lookup_join(rows, ranks, "start", [SURROGATE_KEY], sample=sample)
+    return ranked.select(*history.columns, "recency").orderBy("recency", SURROGATE_KEY)
 
 
 def summary(history: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Finding the ids that stand for one and the same feature."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.functions.text import folded_name
 from newsledger.operators.components import component_roots
 from newsledger.operators.skew import Sample, lookup_join
 from newsledger.schemas import ID
+from newsledger.sources.files import written
 
 LABEL_COLUMNS = ("car_manufacturer", "car_model", "core_feature")
 
@@ -16,19 +17,22 @@ def identity_groups(feed: DataFrame, scratch_path: str) -> DataFrame:
 
     Each id is linked only to the lowest id of each of its labels, so a common label makes no pairs.
     """
-    labelled = _labels(feed.select(ID, *LABEL_COLUMNS).distinct())
+    names = feed.select(ID, *LABEL_COLUMNS).distinct().select(ID, _label())
+    labels, counts = written(names, f"{scratch_path}/labels", rows=F.count("*"))
+    labelled = labels.dropna()
     lowest = labelled.groupBy("label").agg(F.min(ID).alias("neighbour"), F.max(ID).alias("highest"))
     shared = lowest.where("neighbour < highest").drop("highest")
-    links = lookup_join(labelled, shared, "label", [ID], "inner", Sample.of(_labels(feed), feed.count()))
+    links = lookup_join(labelled, shared, "label", [ID], "inner", Sample.of(labelled, counts["rows"]))
     roots = component_roots(links.select(F.col(ID).alias("node"), "neighbour"), scratch_path)
 
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
     members = lookup_join(roots, sizes, "root", ["node"]).unionByName(sizes.withColumn("node", F.col("root")))
-    return feed.select(ID).distinct().join(members.withColumnRenamed("node", ID), ID, "left").select(
+    return labels.select(ID).distinct().join(members.withColumnRenamed("node", ID), ID, "left").select(
         ID, F.coalesce("root", ID).alias("group_id"), F.coalesce("size", F.lit(1)).alias("group_size")
     )
 
 
-def _labels(rows: DataFrame) -> DataFrame:
-    names = rows.select(ID, *(folded_name(F.col(name)).alias(name) for name in LABEL_COLUMNS)).dropna()
-    return names.select(ID, F.struct(*LABEL_COLUMNS).alias("label"))
+def _label() -> Column:
+    """The three folded names; null if one is missing."""
+    names = [folded_name(F.col(name)).alias(name) for name in LABEL_COLUMNS]
+    return F.when(F.concat(*names).isNotNull(), F.struct(*names)).alias("label")

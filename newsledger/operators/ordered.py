@@ -5,19 +5,21 @@ runs inside each slice, and one summary row per slice carries values over the cu
 no cuts, and without any cuts the plan is a plain window. The result is the same wherever the cuts fall.
 
     by_version = OrderedGroups(Sample.of(feed), key="core_feature_id", order=["_commit_version"])
+    events = by_version.last_of_ties(feed, "_change_type")
     by_version.scan(events, ends_at=Next("_commit_timestamp"), number=RowNumber())
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newsledger.operators.skew import Sample, freeze
 
-_SLICE = "_slice"
+_slice_names = map("_slice_{}".format, count())
 
 
 class Measure(ABC):
@@ -149,68 +151,119 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """``points`` has one row per hot key with its ascending ``_cuts``; ``longest`` is the most that any has.
+
+    ``crowded`` tells that rows which tie in the order, such as the copies of one row, fill a slice by themselves.
+    """
+
+    points: DataFrame
+    hot_keys: list
+    longest: int
+    crowded: bool
+
+    @classmethod
+    def choose(cls, sample: Sample, keys: Sequence[str], position: Column) -> "_Cuts | None":
+        """Cut each key once for every slice that it fills. None if no key fills one."""
+        if sample.rows is None:
+            return None
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
+        positions = sample.rows.select(*keys, position.alias("_cut")).withColumn("_place", place)
+        per_key = positions.where(F.col("_place") % sample.rows_per_slice == 0).groupBy(*keys)
+        found = per_key.agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_filled"))
+        points = freeze(found.where("_filled > 0"))
+        if points is None:
+            return None
+        hot = points.select(*keys, F.size("_cuts").alias("_distinct"), "_filled").collect()
+        return cls(
+            points.drop("_filled"),
+            hot_keys=[row[key] for row in hot for key in keys],
+            longest=max(row["_distinct"] for row in hot),
+            crowded=any(row["_distinct"] < row["_filled"] for row in hot),
+        )
+
+
 class OrderedGroups:
-    """Rows grouped by ``key``, or all in one group without a key, in ascending ``order``.
+    """Rows grouped by a non-null ``key``, or all in one group without a key, in ascending ``order``.
 
     The sample need not come from the rows that are scanned. Any input that has the same columns and about
     the same distribution will do, so take the cheapest: usually the table before it is deduplicated.
+
+    ``ties``, ``distinct`` and ``last_of_ties`` leave the rows in their slices, marked by a helper column. Any
+    number of scans can follow on them without another shuffle.
     """
 
     def __init__(self, sample: Sample, order: Sequence[Column | str], key: str | None = None):
         self._keys = [key] if key else []
         self._order = [F.col(column) if isinstance(column, str) else column for column in order]
         self._position = F.struct(*(column.alias(f"_{n}") for n, column in enumerate(self._order)))
-        self._cuts = self._choose_cuts(sample)
+        self._cuts = _Cuts.choose(sample, self._keys, self._position)
+        self._slice = next(_slice_names)
+        self._partition = [*self._keys, self._slice] if self._cuts else self._keys
+
+    def ties(self, rows: DataFrame) -> GroupedData:
+        """Group the rows that agree in key and order, to be aggregated into one."""
+        return self._arranged(rows).groupBy(*self._partition, *self._order)
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The rows without their copies."""
+        return self._arranged(rows).distinct()
+
+    def last_of_ties(self, rows: DataFrame, preference: str) -> DataFrame:
+        """Of the rows that agree in key and order, keep one with the greatest ``preference``."""
+        rank = F.row_number().over(Window.partitionBy(*self._partition, *self._order).orderBy(F.desc(preference)))
+        return self._arranged(rows).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
     def scan(self, rows: DataFrame, within: Sequence[str] = (), **measures: Measure) -> DataFrame:
         """Add one column per measure. ``within`` names further non-null columns that divide the groups.
 
-        No two rows of a group may tie in the order; aggregate ties first.
+        No two rows of a group may tie in the order.
         """
-        group = [*self._keys, *within]
+        partition = [*self._partition, *within]
+        window = Window.partitionBy(*partition).orderBy(*self._order)
+        sliced = self._with_slice(rows)
+        inside = sliced.withColumns({name: measure.inside(window) for name, measure in measures.items()})
         if self._cuts is None:
-            window = Window.partitionBy(*group).orderBy(*self._order)
-            return rows.withColumns({name: measure.inside(window) for name, measure in measures.items()})
+            return inside
 
-        cut_counts = self._cuts.select(F.size("_cuts"), *self._keys).collect()
-        sliced = self._with_slice(rows, most_cuts=max(row[0] for row in cut_counts))
         # Naming the hot keys as constants lets the scan behind the summaries skip all other rows.
-        hot = sliced.where(F.col(self._keys[0]).isin([row[1] for row in cut_counts])) if self._keys else sliced
-        summaries = hot.groupBy(*group, _SLICE).agg(
+        hot = sliced.where(F.col(self._keys[0]).isin(self._cuts.hot_keys)) if self._keys else sliced
+        summaries = hot.groupBy(*partition).agg(
             *(measure.summary(self._position).alias(name) for name, measure in measures.items())
         )
-        slices = Window.partitionBy(*group).orderBy(_SLICE)
+        slices = Window.partitionBy(*self._keys, *within).orderBy(self._slice)
         carried = summaries.select(
-            *group,
-            _SLICE,
+            *partition,
             *(measure.carried(F.col(name), slices).alias(f"_carried_{name}") for name, measure in measures.items()),
         )
-        window = Window.partitionBy(*group, _SLICE).orderBy(*self._order)
-        inside = sliced.withColumns({name: measure.inside(window) for name, measure in measures.items()})
-        return inside.join(carried, [*group, _SLICE], "left").select(
+        return inside.join(carried, partition, "left").select(
             *rows.columns,
             *(m.complete(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items()),
         )
 
-    def _choose_cuts(self, sample: Sample) -> DataFrame | None:
-        """One row per hot key with its ascending cut points, one for each slice that it fills."""
-        if sample.rows is None:
-            return None
-        place = F.row_number().over(Window.partitionBy(*self._keys).orderBy("_cut"))
-        positions = sample.rows.select(*self._keys, self._position.alias("_cut")).withColumn("_place", place)
-        cuts = positions.where(F.col("_place") % sample.rows_per_slice == 0).groupBy(*self._keys)
-        return freeze(cuts.agg(F.sort_array(F.collect_set("_cut")).alias("_cuts")).where("size(_cuts) > 0"))
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows to their slices at once, unless ties would crowd one.
+
+        In that case each task first reduces its own ties, which costs a shuffle more.
+        """
+        sliced = self._with_slice(rows)
+        if not self._partition or (self._cuts and self._cuts.crowded):
+            return sliced
+        return sliced.repartition(*self._partition)
 
-    def _with_slice(self, rows: DataFrame, most_cuts: int) -> DataFrame:
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by a binary search among its key's cuts, one projection per step."""
+        if self._cuts is None or self._slice in rows.columns:
+            return rows
         if self._keys:
-            rows, cuts = rows.join(F.broadcast(self._cuts), self._keys, "left"), F.col("_cuts")
+            rows, cuts = rows.join(F.broadcast(self._cuts.points), self._keys, "left"), F.col("_cuts")
         else:
-            cuts = self._cuts.scalar()
-        rows, passed = rows.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
-        for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
+            cuts = self._cuts.points.scalar()
+        rows, passed = rows.withColumn(self._slice, F.lit(0)), F.col(self._slice)
+        for step in (1 << bit for bit in reversed(range(self._cuts.longest.bit_length()))):
             beyond = F.get(cuts, passed + (step - 1)) < self._position
-            rows = rows.withColumn(_SLICE, F.when(beyond, passed + step).otherwise(passed))
+            rows = rows.withColumn(self._slice, F.when(beyond, passed + step).otherwise(passed))
         return rows.drop("_cuts")
 
 

@@ -81,10 +81,11 @@ def _overlapping_rows(history: DataFrame) -> DataFrame:
     """
     start, end = F.col(START), F.col(END)
     covering = history.where(start.isNotNull() & (end.isNull() | (end > start)))
-    starts = covering.groupBy(ID, START).agg(
+    by_start = OrderedGroups(Sample.of(covering), [START], key=ID)
+    starts = by_start.ties(covering).agg(
         F.count("*").alias("overlap"), F.bool_or(end.isNull()).alias("endless"), F.max(end).alias(END)
     )
-    swept = OrderedGroups(Sample.of(history), [START], key=ID).scan(
+    swept = by_start.scan(
         starts, endless_before=EarlierMax("endless"), end_before=EarlierMax(END), next_start=Next(START)
     )
     reaches_next = F.col("next_start").isNotNull() & (F.col("endless") | (end > F.col("next_start")))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsledger.operators.history import validity
-from newsledger.operators.ordered import Next, OrderedGroups, Previous, RowNumber
+from newsledger.operators.history import unique_key, validity
+from newsledger.operators.ordered import Next, OrderedGroups, RowNumber
 from newsledger.operators.skew import Sample
 from newsledger.schemas import (
     END,
@@ -42,20 +42,18 @@ def left_out(history: DataFrame, kept: DataFrame) -> DataFrame:
 def mend(kept: DataFrame, last_key: int, row_count: int | None = None) -> DataFrame:
     """Rebuild the ends and flags of ``kept_rows``, and replace the keys that collide.
 
-    Of the rows that share a ``stored_key`` the first by id and start keeps it. The others are ``rekeyed`` to
-    ``last_key`` plus their position among all rows, which is unique without a second pass to close the gaps.
+    Of the rows that share a ``stored_key`` the first by id and start keeps it. The others are ``rekeyed``
+    above ``last_key``.
     """
     rows = kept.withColumn(START, _start()).withColumnRenamed(SURROGATE_KEY, "stored_key").drop(END, IS_CURRENT)
     sample = Sample.of(rows, row_count)
     dated = OrderedGroups(sample, [START], key=ID).scan(rows, next_start=Next(START))
-    keyed = OrderedGroups(sample, ["stored_key", ID, START]).scan(
-        dated, key_before=Previous("stored_key"), position=RowNumber()
-    )
-    rekeyed = F.col("stored_key").eqNullSafe(F.col("key_before"))
+    keyed = OrderedGroups(sample, [ID, START], key="stored_key").scan(dated, holder=RowNumber())
+    rekeyed = F.col("holder") > 1
     return keyed.select(
         *FEATURE_COLUMNS,
         *validity(F.col(START), F.col("next_start")),
-        F.when(rekeyed, F.col("position") + last_key).otherwise(F.col("stored_key")).alias(SURROGATE_KEY),
+        F.when(rekeyed, unique_key(last_key)).otherwise(F.col("stored_key")).alias(SURROGATE_KEY),
         *(name for name in kept.columns if name not in HISTORY_COLUMNS),
         "stored_key",
         rekeyed.alias("rekeyed"),

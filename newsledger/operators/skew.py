@@ -4,13 +4,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.newsledger.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 65_536
-MAX_BROADCAST_ROWS = 100_000
+MAX_CALENDAR_ROWS = 100_000
+MAX_BROADCAST_PAIRS_SETTING = "spark.newsledger.maxBroadcastPairs"
+DEFAULT_MAX_BROADCAST_PAIRS = 500_000
 
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 20
@@ -51,7 +53,7 @@ def freeze(summary: DataFrame) -> DataFrame | None:
     return summary.sparkSession.createDataFrame(table, summary.schema) if table.num_rows else None
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_CALENDAR_ROWS) -> DataFrame:
     """Broadcast rows of fixed width, such as a calendar, if there are few; else leave them to be shuffled."""
     table = rows.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
@@ -59,6 +61,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
+def pairs_fit_broadcast(spark: SparkSession, row_count: int | None) -> bool:
+    """Whether so many rows of two 64-bit values may be broadcast. An unknown number may not."""
+    limit = int(spark.conf.get(MAX_BROADCAST_PAIRS_SETTING, str(DEFAULT_MAX_BROADCAST_PAIRS)))
+    return row_count is not None and row_count <= limit
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's last row in ascending ``order``. Every task reduces a key to one row before the shuffle."""
     values = [name for name in rows.columns if name not in keys]
@@ -74,29 +82,28 @@ def lookup_join(
     how: str = "left",
     sample: Sample | None = None,
 ) -> DataFrame:
-    """Join ``facts`` (left or inner) to a ``dimension`` of any size that has one row per ``key``.
+    """Join ``facts`` to a ``dimension`` of any size that has one row per ``key``.
 
-    The facts of a hot key are salted by ``spread_by`` over as many slices as they fill, and only that key's
-    dimension row is repeated. Null is a key like any other. Adaptive execution cannot be relied on for this:
-    it splits no join whose other side comes straight out of an aggregation.
+    The facts of a hot key, null included, are salted over as many slices as they fill, and only that key's
+    dimension row is repeated; a right join may show such a repeat without facts. The salt comes from
+    ``spread_by`` and, to part exact copies, from the partition that holds the row, so a task that runs again
+    salts alike. Adaptive execution cannot be relied on for this: it splits no join whose other side comes
+    straight out of an aggregation.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
-    dimension = dimension.withColumnRenamed(key, "_key")
-    matches = F.col(key).eqNullSafe(F.col("_key"))
+    if how not in ("left", "inner", "right"):
+        raise ValueError(f"a lookup is a left, inner or right join, not {how!r}")
     hot_keys = _hot_keys(sample or Sample.of(facts), key)
     if hot_keys is None:
-        return facts.join(dimension, matches, how).drop("_key")
+        return facts.join(dimension, key, how)
 
-    def salted(rows: DataFrame, name: str, salt: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(hot_keys), F.col(name).eqNullSafe(F.col("_hot_key")), "left")
-        return marked.select(*rows.columns, salt)
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    facts = salted(facts, key, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt"))
-    dimension = salted(dimension, "_key", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy"))
-    joined = facts.join(dimension, matches & (F.col("_salt") == F.col("_copy")), how)
-    return joined.drop("_key", "_salt", "_copy")
+    facts = salted(facts, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts))
+    dimension = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return facts.join(dimension, [key, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(sample: Sample, key: str) -> DataFrame | None:

@@ -12,6 +12,7 @@ from newsledger.operators.ordered import OrderedGroups, Previous, RowNumber
 from newsledger.operators.skew import Sample
 from newsledger.schemas import (
     CHANGE_KEY,
+    CHANGE_TYPE,
     COMMITTED,
     DELETE,
     ID,
@@ -61,7 +62,8 @@ def recycled_news(feed: DataFrame) -> DataFrame:
     """The updates that brought back a text which the same id had before its last one."""
     new_values = feed.where(of_type(*NEW_VALUE_TYPES)).select(*CHANGE_KEY, NEWS)
     by_version = OrderedGroups(Sample.of(new_values), [VERSION], key=ID)
-    texts = by_version.scan(events(new_values), version_before=Previous(VERSION)).where(F.col(NEWS).isNotNull())
+    versions = by_version.scan(by_version.last_of_ties(new_values, CHANGE_TYPE), version_before=Previous(VERSION))
+    texts = versions.where(F.col(NEWS).isNotNull())
     sightings = by_version.scan(texts, within=[NEWS], last_seen_version=Previous(VERSION), sighting=RowNumber())
     return sightings.where(of_type(POSTIMAGE) & (F.col("last_seen_version") < F.col("version_before"))).select(
         ID, VERSION, NEWS, "last_seen_version", (F.col("sighting") - 1).alias("times_seen")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from newsledger.operators import history as versions
 from newsledger.operators.exports import export_history, without_id
-from newsledger.operators.feed import EVENT_TYPES, NEW_VALUE_TYPES, extent, of_type, versions_after
+from newsledger.operators.feed import extent, versions_after
+from newsledger.operators.history import Rules
 from newsledger.operators.quality import history_checks, require_passed
 from newsledger.operators.repair import kept_rows, left_out, mend
 from newsledger.schemas import BIGINT, COMMITTED, START_VERSION, VERSION, schema
@@ -29,18 +30,20 @@ GROWTH_LOG = schema(
     unique_features=BIGINT,
 )
 _MERGE = "MERGE"
-_MIN_ROWS_PER_FILE = 50_000
 
 
-def follow(history: HistoryTable, source: FeatureTable, close_deleted: bool = True) -> Commit:
+def follow(history: HistoryTable, source: FeatureTable, rules: Rules = Rules()) -> Commit:
     """Bring the history up to the source's latest version: from its rows the first time, then from its feed."""
     latest = source.head().version
     if not history.is_loaded():
-        return load_first(history, source.read(latest), latest)
-    return extend(history, source.changes(history.head().info["source_version"]), latest, close_deleted)
+        return load_first(history, source.read(latest), latest, rules)
+    processed = history.head().info["source_version"]
+    return extend(history, source.changes(processed), latest, rules, source.event_count(processed))
 
 
-def load_first(history: HistoryTable, features: DataFrame, source_version: int | None) -> Commit:
+def load_first(
+    history: HistoryTable, features: DataFrame, source_version: int | None, rules: Rules = Rules()
+) -> Commit:
     """Fill a new history from the source's distinct rows at ``source_version``. A filled one is left alone.
 
     If the rows have a ``last_version``, that becomes their start version.
@@ -49,42 +52,52 @@ def load_first(history: HistoryTable, features: DataFrame, source_version: int |
     if history.is_loaded():
         return base
     start_version = F.col("last_version") if "last_version" in features.columns else F.lit(source_version)
-    inserts = versions.as_inserts(versions.first_rows(features, start_version))
+    inserts = versions.as_inserts(versions.first_rows(features, start_version, rules))
     return _reported(history.commit(history.stage_increment(base, inserts, source_version), "FIRST LOAD"))
 
 
-def extend(history: HistoryTable, feed: DataFrame, up_to: int | None = None, close_deleted: bool = True) -> Commit:
+def extend(
+    history: HistoryTable,
+    feed: DataFrame,
+    up_to: int | None = None,
+    rules: Rules = Rules(),
+    event_count: int | None = None,
+) -> Commit:
     """Merge the versions of the feed that the history lacks, up to ``up_to`` or else the feed's last.
 
-    With ``close_deleted`` off, deletes are ignored and a deleted feature stays current.
+    An upper bound on their ``event_count``, if one is known, saves a pass over them.
     """
-    staged = stage_extension(history, feed, up_to, close_deleted)
+    staged = stage_extension(history, feed, up_to, rules, event_count)
     return _reported(history.commit(staged, _MERGE)) if staged else history.head()
 
 
 def stage_extension(
-    history: HistoryTable, feed: DataFrame, up_to: int | None = None, close_deleted: bool = True
+    history: HistoryTable,
+    feed: DataFrame,
+    up_to: int | None = None,
+    rules: Rules = Rules(),
+    event_count: int | None = None,
 ) -> StagedHistory | None:
     """The writing half of ``extend``; None if there is nothing new. Readers see nothing until it is committed."""
     base = history.create()
-    processed, event_count = base.info["source_version"], None
-    if up_to is None:
-        up_to, event_count = extent(versions_after(feed, processed))
+    processed = base.info["source_version"]
+    if up_to is None or event_count is None:
+        last_in_feed, event_count = extent(versions_after(feed, processed, up_to))
+        up_to = last_in_feed if up_to is None else up_to
     if up_to is None or (processed is not None and up_to <= processed):
         return None
-    changes = versions_after(feed, processed, up_to).where(of_type(*EVENT_TYPES if close_deleted else NEW_VALUE_TYPES))
-    open_count = base.info["current_records"]
-    # Untouched open rows are not shuffled, so without this every run would leave more files than it found.
-    open_rows = history.open_rows(base).coalesce(open_count // _MIN_ROWS_PER_FILE + 1)
-    merged = versions.merge(open_rows, changes, base.info["max_surrogate_key"], open_count, event_count)
+    changes, last_key = versions_after(feed, processed, up_to), base.info["max_surrogate_key"]
+    merged = versions.merge(
+        history.open_rows(base), changes, last_key, rules, base.info["current_records"], event_count
+    )
     return history.stage_increment(base, merged, up_to)
 
 
-def rebuild(history: HistoryTable, feed: DataFrame) -> Commit:
+def rebuild(history: HistoryTable, feed: DataFrame, rules: Rules = Rules()) -> Commit:
     """Replace the history by a replay of the whole feed. ``extend`` can follow on from it."""
     base = history.latest()
     up_to, event_count = extent(feed)
-    rows = versions.replay(versions_after(feed, None, up_to), event_count=event_count)
+    rows = versions.replay(versions_after(feed, None, up_to), rules=rules, event_count=event_count)
     return _reported(history.commit(history.stage_whole(base, rows, up_to), "REPLAY"))
 
 
@@ -111,7 +124,7 @@ def repair(history: HistoryTable) -> Commit:
     return _reported(history.commit(staged, "REPAIR", quarantine=quarantine, **{KEY_CHANGES: key_changes}))
 
 
-def catch_up(history: HistoryTable, feed: DataFrame) -> None:
+def catch_up(history: HistoryTable, feed: DataFrame, rules: Rules = Rules()) -> None:
     """Work off the feed one day's versions at a time, with a commit after each.
 
     The backlog is first written by batch, so that it is read once and not once per day.
@@ -122,9 +135,12 @@ def catch_up(history: HistoryTable, feed: DataFrame) -> None:
     if not batch_ends:
         return
     batch_end = F.coalesce(*(F.when(F.col(VERSION) <= end, end) for end in batch_ends))
-    changes = versions_after(backlog, None, batch_ends[-1]).where(of_type(*EVENT_TYPES))
-    for end, part in history.stage_split(changes, batch_end, batch_ends).items():
-        extend(history, history.load(part), end)
+    changes = rules.counted(versions_after(backlog, None, batch_ends[-1])).withColumn("batch_end", batch_end)
+    sizes = {str(end): F.count_if(F.col("batch_end") == end) for end in batch_ends}
+    batches, event_counts = history.stage_measured(changes, "batch_end", **sizes)
+    for end in batch_ends:
+        batch = history.load(history.partition(batches, "batch_end", end))
+        extend(history, batch, end, rules, event_counts[str(end)])
 
 
 def growth_log(history: HistoryTable) -> DataFrame:

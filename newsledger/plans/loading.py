@@ -46,7 +46,8 @@ def load_uploads(table: FeatureTable, landing_path: str, at: datetime | None = N
     if not taken["rows"] and not refused["rows"]:
         return base
     inserts = table.load(loaded).withColumn(CHANGE_TYPE, F.lit(INSERT))
-    return table.commit(base, inserts, _LOAD, at, {"quarantined": refused["rows"]}, loaded=loaded, quarantine=quarantine)
+    info = {"quarantined": refused["rows"]}
+    return table.commit(base, inserts, _LOAD, at, info, loaded=loaded, quarantine=quarantine)
 
 
 def quarantined_uploads(table: FeatureTable) -> DataFrame:

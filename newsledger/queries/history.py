@@ -26,7 +26,7 @@ def _stored_history(spark: SparkSession, data_dir: str) -> HistoryTable:
 
 def _merged_history(spark: SparkSession, data_dir: str) -> HistoryTable:
     table = _stored_history(spark, data_dir)
-    jobs.extend(table, read_table(spark, data_dir, "feature_changes"), close_deleted=False)
+    jobs.extend(table, read_table(spark, data_dir, "feature_changes"), rules=history.Rules(close_deleted=False))
     return table
 
 
@@ -54,7 +54,9 @@ def history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def history_restart_after_stop(spark: SparkSession, data_dir: str, snapshot_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+def history_restart_after_stop(
+    spark: SparkSession, data_dir: str, snapshot_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """A recovery drill: load a snapshot, stop the next run after its write, and restart it; the final history."""
     feed, warehouse = read_table(spark, data_dir, "feature_changes"), Warehouse.scratch(spark)
     mark = last_version(feed.where(F.col(COMMITTED) < time_literal(snapshot_time)))
@@ -96,7 +98,7 @@ def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique, gapless keys for the feed's new rows, continuing from the stored history's highest."""
     feed, stored = read_tables(spark, data_dir, "feature_changes", "feature_history")
-    return history.surrogate_keys(feed, history_reads.last_key(stored))
+    return history.gapless_keys(feed, history_reads.last_key(stored))
 
 
 def history_current(spark: SparkSession, data_dir: str) -> DataFrame:

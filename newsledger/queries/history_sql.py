@@ -1,17 +1,15 @@
 """The results of the history queries, stated in DuckDB SQL."""
 
-from newsledger.queries.shared_sql import EVENTS, EXPORTS, FEATURE, FEATURES, HISTORY, NEWEST_FIRST
+from newsledger.queries.shared_sql import EVENTS, EXPORTS, FEATURE, FEATURES, HISTORY, NEW_KEY, NEWEST_FIRST
 from newsledger.schemas import TEXT_COLUMNS
 
-_LAST_KEY = "(SELECT coalesce(max(surrogate_key), 0) FROM feature_history)"
 _BY_VERSION = "OVER (PARTITION BY core_feature_id ORDER BY _commit_version)"
-_POSITION = "row_number() OVER (ORDER BY _commit_version, core_feature_id)"
 
 _MERGE = f"""{EVENTS},
 added AS (
     SELECT {FEATURE}, _commit_timestamp AS effective_start_date,
            lead(_commit_timestamp) {_BY_VERSION} AS effective_end_date, effective_end_date IS NULL AS is_current,
-           {_LAST_KEY} + {_POSITION} AS surrogate_key, _commit_version AS start_version
+           {NEW_KEY} AS surrogate_key, _commit_version AS start_version
     FROM feed_events WHERE _change_type <> 'delete'),
 marked AS (
     SELECT *, CASE WHEN is_current THEN (SELECT arg_min(effective_start_date, start_version) FROM added
@@ -24,7 +22,7 @@ closed AS (
 HISTORY_FIRST_LOAD = f"""
 WITH {FEATURES}
 SELECT *, news_updated AS effective_start_date, NULL::TIMESTAMP AS effective_end_date, true AS is_current,
-       row_number() OVER (ORDER BY core_feature_id) AS surrogate_key
+       {NEW_KEY} AS surrogate_key
 FROM features
 """
 
@@ -45,7 +43,7 @@ UNION ALL SELECT {HISTORY}, 'update_postimage' FROM closed
 HISTORY_REPLAY = f"""
 WITH {EVENTS}
 SELECT {FEATURE}, _commit_timestamp AS effective_start_date, effective_end_date,
-       effective_end_date IS NULL AS is_current, {_POSITION} AS surrogate_key, _commit_version AS start_version
+       effective_end_date IS NULL AS is_current, {NEW_KEY} AS surrogate_key, _commit_version AS start_version
 FROM (SELECT *, lead(_commit_timestamp) {_BY_VERSION} AS effective_end_date FROM feed_events)
 WHERE _change_type <> 'delete'
 """
@@ -61,9 +59,7 @@ used AS (
     QUALIFY NOT in_snapshot
          OR row_number() OVER (PARTITION BY core_feature_id, in_snapshot ORDER BY _commit_version DESC) = 1)
 SELECT {FEATURE}, CASE WHEN in_snapshot THEN news_updated ELSE _commit_timestamp END AS effective_start_date,
-       effective_end_date, effective_end_date IS NULL AS is_current,
-       row_number() OVER (ORDER BY CASE WHEN NOT in_snapshot THEN _commit_version END NULLS FIRST,
-                                   core_feature_id) AS surrogate_key,
+       effective_end_date, effective_end_date IS NULL AS is_current, {NEW_KEY} AS surrogate_key,
        _commit_version AS start_version
 FROM (SELECT *, lead(_commit_timestamp) {_BY_VERSION} AS effective_end_date FROM used)
 WHERE _change_type <> 'delete'
@@ -112,7 +108,7 @@ stretches AS (
     SELECT {FEATURE}, min(exported_at) AS effective_start_date, max(dump_no) + 1 AS dump_no
     FROM islands GROUP BY {FEATURE}, island)
 SELECT {FEATURE}, effective_start_date, exported_at AS effective_end_date, exported_at IS NULL AS is_current,
-       row_number() OVER (ORDER BY effective_start_date, core_feature_id) AS surrogate_key
+       {NEW_KEY} AS surrogate_key
 FROM stretches LEFT JOIN dumps USING (dump_no)
 """
 
@@ -123,16 +119,16 @@ WITH kept AS (
     QUALIFY row_number() OVER (PARTITION BY core_feature_id, start ORDER BY surrogate_key, {NEWEST_FIRST}) = 1),
 mended AS (
     SELECT *, lead(start) OVER (PARTITION BY core_feature_id ORDER BY start) AS effective_end_date,
-           row_number() OVER (PARTITION BY stored_key ORDER BY core_feature_id, start) > 1 AS rekeyed,
-           {_LAST_KEY} + row_number() OVER (ORDER BY stored_key, core_feature_id, start) AS new_key
+           row_number() OVER (PARTITION BY stored_key ORDER BY core_feature_id, start) > 1 AS rekeyed
     FROM kept)
 SELECT {FEATURE}, start AS effective_start_date, effective_end_date, effective_end_date IS NULL AS is_current,
-       CASE WHEN rekeyed THEN new_key ELSE stored_key END AS surrogate_key, stored_key, rekeyed
+       CASE WHEN rekeyed THEN {NEW_KEY} ELSE stored_key END AS surrogate_key, stored_key, rekeyed
 FROM mended
 """
 
-HISTORY_SURROGATE_KEYS = f"""
-SELECT *, {_LAST_KEY} + {_POSITION} AS surrogate_key
+HISTORY_SURROGATE_KEYS = """
+SELECT *, (SELECT coalesce(max(surrogate_key), 0) FROM feature_history)
+          + row_number() OVER (ORDER BY _commit_version, core_feature_id) AS surrogate_key
 FROM (SELECT DISTINCT core_feature_id, _commit_version FROM feature_changes
       WHERE _change_type IN ('insert', 'update_postimage'))
 """

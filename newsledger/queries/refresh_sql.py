@@ -3,7 +3,7 @@
 from string import Formatter
 
 from newsledger.functions.prompts import PROMPT_TEMPLATE
-from newsledger.queries.shared_sql import CALLS, FEATURES, LAST_OF_FEATURE, VALUES, WHITE_SPACE, iso_time
+from newsledger.queries.shared_sql import CALLS, FEATURES, LAST_OF_FEATURE, NEW_KEY, VALUES, WHITE_SPACE, iso_time
 
 PUBLISH_WORK_LIST = f"""
 WITH {FEATURES}
@@ -112,9 +112,7 @@ SELECT h.* REPLACE (coalesce(u.news_updated, effective_end_date) AS effective_en
                     CASE WHEN u.news_updated IS NULL THEN is_current ELSE false END AS is_current)
 FROM feature_history h LEFT JOIN updated u ON h.core_feature_id = u.core_feature_id AND h.is_current
 UNION ALL
-SELECT *, news_updated, NULL, true,
-       (SELECT coalesce(max(surrogate_key), 0) FROM feature_history) + row_number() OVER (ORDER BY core_feature_id)
-FROM updated
+SELECT *, news_updated, NULL, true, {NEW_KEY} FROM updated
 """
 
 RESUME_STOPPED_RUN = f"""

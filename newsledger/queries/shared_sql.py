@@ -9,6 +9,8 @@ IMAGE = f"to_json([{', '.join(TEXT_COLUMNS)}, news_updated::VARCHAR])::VARCHAR"
 NEWEST_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in ("news_updated", *TEXT_COLUMNS))
 WHITE_SPACE = "(' ' || chr(9) || chr(13) || chr(10))"
 MAKER = "coalesce(car_manufacturer, 'unknown')"
+# Stands for a new surrogate key, which may have any value that is unique and above the stored ones.
+NEW_KEY = "NULL::BIGINT /* a new key */"
 
 FEATURES = "features AS (SELECT DISTINCT * FROM car_features)"
 

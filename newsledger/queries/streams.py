@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsledger.sources.files import new_scratch_path
-from newsledger.sources.inputs import read_table, read_tables
+from newsledger.sources.inputs import read_table
 from newsledger.streaming.digest import UpdateDigest
 from newsledger.streaming.history import StreamedHistory
 from newsledger.streaming.mirror import TableMirror
@@ -12,39 +12,38 @@ from newsledger.streaming.runner import replay_logs
 from newsledger.streaming.sink import StreamSink
 
 
-def _streamed(sink: StreamSink, data_dir: str, *logs: str) -> DataFrame:
-    replay_logs(sink, read_tables(sink.spark, data_dir, *logs), new_scratch_path(sink.spark, "inbox"))
+def _streamed(sink: StreamSink, data_dir: str) -> DataFrame:
+    replay_logs(sink, data_dir)
     return sink.read()
 
 
 def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Type 2 history from the streamed feed; a late version takes its place among the earlier ones."""
-    return _streamed(StreamedHistory(spark, new_scratch_path(spark, "history")), data_dir, "feature_changes")
+    return _streamed(StreamedHistory(spark, new_scratch_path(spark, "history")), data_dir)
 
 
 def stream_table_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """A downstream copy of the feature table from the streamed feed, with a mark for each deleted id."""
-    return _streamed(TableMirror(spark, new_scratch_path(spark, "mirror")), data_dir, "feature_changes")
+    return _streamed(TableMirror(spark, new_scratch_path(spark, "mirror")), data_dir)
 
 
 def stream_update_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per feature and day on which its news changed."""
-    return _streamed(UpdateDigest(spark, new_scratch_path(spark, "digest")), data_dir, "feature_changes")
+    return _streamed(UpdateDigest(spark, new_scratch_path(spark, "digest")), data_dir)
 
 
 def stream_apply_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with the service's answers applied as they arrive, the newest news winning."""
     table = LiveFeatureTable(spark, new_scratch_path(spark, "features"))
     table.start_from(read_table(spark, data_dir, "car_features"))
-    return _streamed(table, data_dir, "search_responses")
+    return _streamed(table, data_dir)
 
 
 def stream_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's calls and failures per ten minutes, with outages flagged."""
-    return _streamed(CallHealth(spark, new_scratch_path(spark, "health")), data_dir, "search_responses")
+    return _streamed(CallHealth(spark, new_scratch_path(spark, "health")), data_dir)
 
 
 def stream_unanswered_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The started items that got no good answer within their time limit."""
-    sink = UnansweredTasks(spark, new_scratch_path(spark, "unanswered"))
-    return _streamed(sink, data_dir, "item_tasks", "search_responses")
+    return _streamed(UnansweredTasks(spark, new_scratch_path(spark, "unanswered")), data_dir)

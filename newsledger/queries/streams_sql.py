@@ -3,8 +3,7 @@
 from newsledger.queries.history_sql import HISTORY_REPLAY
 from newsledger.queries.shared_sql import CALLS, CHANGES, FEATURE, FEATURES, LAST_OF_FEATURE, PRESENT
 
-# The surrogate keys depend on the order of arrival, so they are left out.
-STREAM_HISTORY_WITHOUT_KEYS = f"SELECT * EXCLUDE (surrogate_key) FROM ({HISTORY_REPLAY})"
+STREAM_HISTORY = HISTORY_REPLAY
 
 STREAM_TABLE_MIRROR = f"""
 WITH {PRESENT}

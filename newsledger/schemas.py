@@ -48,6 +48,11 @@ def schema(base: StructType | None = None, /, **columns: DataType) -> StructType
     return StructType([*(base.fields if base else []), *added])
 
 
+def narrowed(base: StructType, *names: str) -> StructType:
+    """Only some columns of ``base``."""
+    return StructType([base[name] for name in names])
+
+
 FEATURES = schema(
     core_feature_id=BIGINT,
     car_manufacturer=TEXT,

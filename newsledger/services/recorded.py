@@ -55,21 +55,14 @@ def logged_requests(responses: DataFrame, item: Sequence[str], attempts: int = 1
 
     If ``timed``, a replayed call counts as lasting as long as the logged one did.
     """
-    calls = responses.select(*REQUEST_KEY, *REQUEST_ORDER, _logged_reply(timed))
+    calls = responses.select(*REQUEST_KEY, *REQUEST_ORDER, F.to_json(_logged_reply(timed)).alias("reply"))
     if attempts > 1:
-        calls = calls.dropDuplicates(["response_id"])
+        calls = calls.distinct()
     # Spark applies the limit on the rank before the shuffle, so a hot item sends only a few rows per task.
-    rank = F.row_number().over(Window.partitionBy(*item).orderBy(*REQUEST_ORDER))
-    firsts = calls.withColumn("rank", rank).where(F.col("rank") <= attempts)
-
-    def of_rank(number: int, value: Column) -> Column:
-        return F.max(F.when(F.col("rank") == number, value))
-
-    replies = F.array(*(of_rank(number, F.to_json("reply")) for number in range(1, attempts + 1)))
-    return firsts.groupBy(*item).agg(
-        *(of_rank(1, F.col(name)).alias(name) for name in REQUEST_KEY if name not in item),
-        F.array_compact(replies).alias("recorded"),
-    )
+    in_order = Window.partitionBy(*item).orderBy(*REQUEST_ORDER)
+    firsts = calls.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= attempts)
+    replies = F.array("reply", *(F.lead("reply", later).over(in_order) for later in range(1, attempts)))
+    return firsts.withColumn("recorded", F.array_compact(replies)).where("rank = 1").select(*REQUEST_KEY, "recorded")
 
 
 def _logged_reply(timed: bool) -> Column:

@@ -11,9 +11,11 @@ from newsledger.functions.payloads import is_complete
 from newsledger.functions.times import time_literal, utc_now
 from newsledger.operators.feed import NEW_VALUE_TYPES, apply_changes, of_type, versions_after
 from newsledger.schemas import (
+    BIGINT,
     CHANGE_COLUMNS,
     CHANGE_TYPE,
     CHANGES,
+    COMMITS,
     COMMITTED,
     DELETE,
     FEATURE_COLUMNS,
@@ -21,11 +23,16 @@ from newsledger.schemas import (
     INSERT,
     POSTIMAGE,
     VERSION,
+    schema,
 )
 from newsledger.sources.files import Folder
+from newsledger.sources.inputs import records_table
 from newsledger.sources.versioned import ROWS, Commit, Part, VersionedTable
 
+COMMIT_LOG = schema(COMMITS, inserted=BIGINT, updated=BIGINT, deleted=BIGINT, rows=BIGINT)
+
 _FEED = "feed"
+_CHANGE_COUNTS = ("inserted", "updated", "deleted")
 # The rows are written anew once this share of them has changed, or after this many commits.
 _REWRITE_SHARE = 0.1
 _REWRITE_COMMITS = 16
@@ -77,6 +84,24 @@ class FeatureTable(VersionedTable):
         feeds = (commit.parts[_FEED] for commit in self.commits(after) if _FEED in commit.parts)
         return versions_after(self.load(sum(feeds, Part.of(CHANGES))), after, up_to)
 
+    def event_count(self, after: int | None = None) -> int | None:
+        """The number of rows that the commits above version ``after`` changed; None if one did not count them."""
+        counts = [commit.info.get(kind) for commit in self.commits(after) for kind in _CHANGE_COUNTS]
+        return None if None in counts else sum(counts)
+
+    def commit_log(self) -> DataFrame:
+        """One row per commit, with the rows that it changed and the size of the table after it."""
+        records = [
+            {
+                **commit.info,
+                "commit_version": commit.version,
+                "committed_at": datetime.fromisoformat(commit.committed_at),
+                "operation": commit.operation,
+            }
+            for commit in self.commits()
+        ]
+        return records_table(self.spark, COMMIT_LOG, records)
+
     def commit_of_run(self, run_id: int) -> Commit | None:
         """The commit that a refresh run made, if it got that far."""
         return next((commit for commit in self.commits() if commit.info.get("run_id") == run_id), None)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,6 +48,16 @@ class Folder:
             stream.close()
 
 
+def written(rows: DataFrame, path: str, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write ``rows`` to a new ``path`` and read them back, which cuts their lineage and survives lost executors.
+
+    The ``aggregates`` are computed over the rows on the way.
+    """
+    observation = Observation()
+    rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex
 

@@ -11,7 +11,6 @@ from newsledger.schemas import (
     BIGINT,
     HISTORY,
     HISTORY_CHANGE,
-    ID,
     INSERT,
     IS_CURRENT,
     PREIMAGE,
@@ -76,6 +75,8 @@ class HistoryTable(VersionedTable):
     def read(self, state: Commit | StagedHistory | None = None) -> DataFrame:
         """All rows of a published or staged state, by default the newest."""
         state = state or self.head()
+        if state.parts[_CLOSED] == state.parts[_OPEN]:
+            return self.load(state.parts[_OPEN])
         closed = self.load(state.parts[_CLOSED]).where(~F.col(IS_CURRENT).eqNullSafe(True))
         return closed.unionByName(self.open_rows(state))
 

@@ -108,7 +108,9 @@ class VersionedTable:
     def load(self, part: Part) -> DataFrame:
         """The rows of a part, published or not."""
         schema = StructType.fromJson(part.schema)
-        return read_files(self.spark, part.folders, schema, part.file_format).select(*schema.names)
+        rows = read_files(self.spark, part.folders, schema, part.file_format)
+        # Spark moves a partition column to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def stage(self, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet") -> Part:
         """Write rows to a new folder that readers do not see yet."""

@@ -61,8 +61,9 @@ class Warehouse:
         return VersionedTable(self.spark, f"{self.path('statuses')}/{run}")
 
     def create_views(self) -> None:
-        """Offer the present versions to Spark SQL as ``<name>``, ``<name>_changes`` and ``<name>_history``."""
+        """Offer the present versions to Spark SQL as ``<name>`` and ``<name>_changes``, ``_commits``, ``_history``."""
         self.features.read().createOrReplaceTempView(self.name)
         self.features.changes().createOrReplaceTempView(f"{self.name}_changes")
+        self.features.commit_log().createOrReplaceTempView(f"{self.name}_commits")
         if self.history.latest():
             self.history.read().createOrReplaceTempView(f"{self.name}_history")

@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from newsledger.operators.feed import update_pairs
-from newsledger.schemas import BIGINT, COMMITTED, ID, NEWS, TEXT, VERSION, schema
+from newsledger.schemas import BIGINT, CHANGE_TYPE, CHANGES, COMMITTED, ID, NEWS, VERSION, narrowed, schema
 from newsledger.sources.versioned import ROWS, Commit
-from newsledger.streaming.sink import StreamSink, unseen
+from newsledger.streaming.sink import BatchKeys, StreamSink
 
 _PAIRED, _WAITING = "paired", "waiting"
 _UPDATE_KEY = schema(core_feature_id=BIGINT, _commit_version=BIGINT)
-_NEWS_AT_VERSION = schema(_commit_version=BIGINT, news=TEXT)
+_IMAGE = narrowed(CHANGES, CHANGE_TYPE, COMMITTED, NEWS)
+_NEWS_AT = narrowed(CHANGES, VERSION, NEWS)
 
 
 class UpdateDigest(StreamSink):
     """An image waits until its partner arrives. Each completed update is counted once."""
 
+    logs = {"feature_changes": narrowed(CHANGES, ID, VERSION, *_IMAGE.names)}
     layout = {
-        ROWS: schema(
-            core_feature_id=BIGINT, alert_day=DateType(), news_changes=BIGINT, old=_NEWS_AT_VERSION, new=_NEWS_AT_VERSION
-        ),
+        ROWS: schema(core_feature_id=BIGINT, alert_day=DateType(), news_changes=BIGINT, old=_NEWS_AT, new=_NEWS_AT),
         _PAIRED: _UPDATE_KEY,
-        _WAITING: schema(_UPDATE_KEY, before=schema(news=TEXT), after=schema(news=TEXT, day=DateType())),
+        _WAITING: schema(_UPDATE_KEY, before=_IMAGE, after=_IMAGE),
     }
 
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -31,25 +31,24 @@ class UpdateDigest(StreamSink):
         )
 
     def read(self) -> DataFrame:
-        texts = (F.col(side)["news"].alias(f"{side}_news") for side in ("old", "new"))
+        texts = (F.col(side)[NEWS].alias(f"{side}_news") for side in ("old", "new"))
         return super().read().select(ID, "alert_day", "news_changes", *texts)
 
     def merge(self, batch: DataFrame) -> Commit:
-        base = self.latest()
-        news = F.col(NEWS).alias("news")
-        images = update_pairs(batch, F.struct(news), F.struct(news, F.col(COMMITTED).cast("date").alias("day")))
-        arrived = unseen(images, self.written(base, _PAIRED), [VERSION, ID])
-        joined = arrived.unionByName(self.written(base, _WAITING)).groupBy(ID, VERSION).agg(
-            *(F.first(side, ignorenulls=True).alias(side) for side in ("before", "after"))
-        )
+        base, image = self.latest(), F.struct(*_IMAGE.names)
+        waiting = self.written(base, _WAITING).withColumn("lone", F.coalesce("before", "after"))
+        images = batch.select(ID, VERSION, *_IMAGE.names).unionByName(waiting.select(ID, VERSION, "lone.*"))
+        updates = BatchKeys(batch, VERSION, ID).unseen(update_pairs(images, image, image), self.written(base, _PAIRED))
         complete = F.col("before").isNotNull() & F.col("after").isNotNull()
-        parts = self.stage_split(joined, F.when(complete, _PAIRED).otherwise(_WAITING), (_PAIRED, _WAITING))
-        alerts = self.load(parts[_PAIRED]).where("before.news IS DISTINCT FROM after.news").select(
+        parts = self.stage_split(updates, F.when(complete, _PAIRED).otherwise(_WAITING), (_PAIRED, _WAITING))
+
+        old, new = (F.col(side)[NEWS].alias(NEWS) for side in ("before", "after"))
+        alerts = self.load(parts[_PAIRED]).where(~old.eqNullSafe(new)).select(
             ID,
-            F.col("after.day").alias("alert_day"),
+            F.col("after")[COMMITTED].cast("date").alias("alert_day"),
             F.lit(1).alias("news_changes"),
-            F.struct(VERSION, "before.news").alias("old"),
-            F.struct(VERSION, "after.news").alias("new"),
+            F.struct(VERSION, old).alias("old"),
+            F.struct(VERSION, new).alias("new"),
         )
         added = {ROWS: self.stage(self.fold(alerts)), _PAIRED: parts[_PAIRED]}
         return self.commit(base, added, replaced={_WAITING: parts[_WAITING]})

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.operators.feed import EVENT_TYPES, of_type
-from newsledger.operators.history import KEY_ORDER, validity
-from newsledger.operators.ordered import Next, OrderedGroups, RunningSum
-from newsledger.operators.skew import Sample, last_per_key, lookup_join
+from newsledger.operators.history import unique_key, validity
+from newsledger.operators.ordered import Next, OrderedGroups
+from newsledger.operators.skew import Sample, last_per_key, pairs_fit_broadcast
 from newsledger.schemas import (
     BIGINT,
     CHANGE_TYPE,
@@ -24,7 +24,7 @@ from newsledger.schemas import (
     schema,
 )
 from newsledger.sources.versioned import ROWS, Commit
-from newsledger.streaming.sink import StreamSink, cached
+from newsledger.streaming.sink import StreamSink
 
 _EVENTS = schema(CHANGES, end_version=BIGINT, effective_end_date=TIME, surrogate_key=BIGINT, revision=BIGINT)
 
@@ -35,54 +35,60 @@ class StreamedHistory(StreamSink):
     A row keeps the surrogate key under which it was first written.
     """
 
+    logs = {"feature_changes": CHANGES}
     layout = {ROWS: _EVENTS}
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, [ID, VERSION], ["revision"])
 
     def read(self) -> DataFrame:
-        return super().read().where(~of_type(DELETE)).select(
-            *FEATURE_COLUMNS, *validity(F.col(COMMITTED), F.col(END)), SURROGATE_KEY, F.col(VERSION).alias(START_VERSION)
-        )
+        opened = super().read().where(~of_type(DELETE)).withColumnRenamed(VERSION, START_VERSION)
+        return opened.select(*FEATURE_COLUMNS, *validity(F.col(COMMITTED), F.col(END)), SURROGATE_KEY, START_VERSION)
 
     def merge(self, batch: DataFrame) -> Commit:
         base = self.latest()
-        last_key, revision = (base.info["last_key"], base.sequence + 1) if base else (0, 0)
-        with cached(self._timeline(base, batch.where(of_type(*EVENT_TYPES)))) as timeline:
-            sample = Sample.of(timeline)
-            linked = OrderedGroups(sample, [VERSION], key=ID).scan(
-                timeline, next=Next(F.struct(VERSION, COMMITTED, "is_new"))
-            )
-            needs_key = F.col(SURROGATE_KEY).isNull() & ~of_type(DELETE)
-            changed = OrderedGroups(sample, KEY_ORDER).scan(
-                linked.where("is_new OR next.is_new"), keys_used=RunningSum(needs_key.cast("int"))
-            )
-            rows = changed.select(
-                *CHANGES.names,
-                F.col("next")[VERSION].alias("end_version"),
-                F.col("next")[COMMITTED].alias(END),
-                F.coalesce(SURROGATE_KEY, F.when(needs_key, F.col("keys_used") + last_key)).alias(SURROGATE_KEY),
-                F.lit(revision).cast("bigint").alias("revision"),
-            )
-            part, info = self.stage_measured(rows, last_key=F.greatest(F.max(SURROGATE_KEY), F.lit(last_key)))
+        info = base.info if base else {"last_key": 0, "rows_written": 0}
+        changes = batch.where(of_type(*EVENT_TYPES))
+        lowest_version, arrived = changes.agg(F.min(VERSION), F.count("*")).first()
+        if not arrived:
+            return base or self.commit(None, {}, info=info)
+
+        stored = self._within_reach(self.written(base, ROWS), changes, lowest_version, arrived)
+        timeline = changes.unionByName(stored, allowMissingColumns=True)
+        revised = _revised(timeline, Sample.of(timeline, arrived + info["rows_written"]), info["last_key"])
+        part, info = self.stage_measured(
+            revised.withColumn("revision", F.lit(base.sequence + 1 if base else 0).cast("bigint")),
+            last_key=F.greatest(F.max(SURROGATE_KEY), F.lit(info["last_key"])),
+            rows_written=F.count("*") + info["rows_written"],
+        )
         return self.commit(base, {ROWS: part}, info=info)
 
-    def _timeline(self, base: Commit | None, changes: DataFrame) -> DataFrame:
-        """The batch's events among the stored ones from each id's lowest new version on, predecessor included.
+    def _within_reach(self, stored: DataFrame, changes: DataFrame, lowest_version: int, arrived: int) -> DataFrame:
+        """The stored rows that had not ended before the batch's versions. Finding them shuffles none of them.
 
-        The stored rows are filtered before they are folded, so an outdated copy of an older row may slip in.
-        That does no harm: it is neither new nor directly before a new event, so it is not written again.
+        They are filtered before they are folded, so an outdated copy of an older row may slip in. That does no
+        harm: it is neither new nor directly before a new event, so it is not written again.
         """
-        candidates = changes.withColumns({"is_new": F.lit(True), SURROGATE_KEY: F.lit(None).cast("bigint")})
-        if base:
-            end = F.col("end_version")
-            recent = self.written(base, ROWS).where(end.isNull() | (end >= changes.agg(F.min(VERSION)).first()[0]))
-            lowest = changes.groupBy(ID).agg(F.min(VERSION).alias("lowest"))
-            near = lookup_join(recent, lowest, ID, [VERSION], "inner").where(end.isNull() | (end >= F.col("lowest")))
-            candidates = candidates.union(near.withColumn("is_new", F.lit(False)).select(*candidates.columns))
-        stored_wins_ties = F.struct(CHANGE_TYPE, ~F.col("is_new"))
-        merged = candidates.groupBy(ID, VERSION).agg(
-            F.max_by(F.struct(*VALUE_COLUMNS, CHANGE_TYPE, COMMITTED, "is_new"), stored_wins_ties).alias("event"),
-            F.max(SURROGATE_KEY).alias(SURROGATE_KEY),
-        )
-        return merged.select(ID, VERSION, "event.*", SURROGATE_KEY)
+        end = F.col("end_version")
+        recent = stored.where(end.isNull() | (end >= lowest_version))
+        if not pairs_fit_broadcast(self.spark, arrived):
+            return recent
+        lowest = F.broadcast(changes.groupBy(ID).agg(F.min(VERSION).alias("lowest")))
+        return recent.join(lowest, ID).where(end.isNull() | (end >= F.col("lowest"))).drop("lowest")
+
+
+def _revised(timeline: DataFrame, sample: Sample, last_key: int) -> DataFrame:
+    """The new events and the stored ones just before them, with their ends. Only stored rows have a revision."""
+    is_stored = F.col("revision").isNotNull()
+    event = F.struct(*VALUE_COLUMNS, CHANGE_TYPE, COMMITTED, (~is_stored).alias("is_new"))
+    by_version = OrderedGroups(sample, [VERSION], key=ID)
+    events = by_version.ties(timeline).agg(
+        F.max_by(event, F.struct(CHANGE_TYPE, is_stored)).alias("event"), F.max(SURROGATE_KEY).alias(SURROGATE_KEY)
+    )
+    linked = by_version.scan(events.select("*", "event.*"), next=Next(F.struct(VERSION, COMMITTED, "is_new")))
+    return linked.where("is_new OR next.is_new").select(
+        *CHANGES.names,
+        F.col("next")[VERSION].alias("end_version"),
+        F.col("next")[COMMITTED].alias(END),
+        F.coalesce(SURROGATE_KEY, F.when(~of_type(DELETE), unique_key(last_key))).alias(SURROGATE_KEY),
+    )

@@ -12,6 +12,7 @@ from newsledger.streaming.sink import StreamSink
 class TableMirror(StreamSink):
     """Each id's highest event wins. A deleted id keeps an empty row, so no late change can revive it."""
 
+    logs = {"feature_changes": CHANGES}
     layout = {ROWS: CHANGES}
 
     def fold(self, rows: DataFrame) -> DataFrame:

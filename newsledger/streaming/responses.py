@@ -18,17 +18,21 @@ from newsledger.schemas import (
     ID,
     NEWS,
     NEWS_UPDATED,
+    RESPONSES,
+    TASKS,
     TEXT,
     TIME,
+    narrowed,
     schema,
 )
 from newsledger.sources.versioned import ROWS, Commit
-from newsledger.streaming.sink import StreamSink, matching, unseen
+from newsledger.streaming.sink import BatchKeys, StreamSink
 
 _SEEN, _START, _FRESH, _UNKNOWN, _CALLS = "seen", "start", "fresh", "unknown", "calls"
 _RESPONSE_IDS = schema(response_id=BIGINT)
 _ANSWERS = schema(_RESPONSE_IDS, run_id=BIGINT, core_feature_id=BIGINT, finished_at=TIME, outcome=TEXT, text=TEXT)
-_TASKS = schema(task_id=BIGINT, run_id=BIGINT, item_param=TEXT, started_at=TIME)
+_TASKS = narrowed(TASKS, "task_id", "run_id", "item_param", "started_at")
+_CALL_COLUMNS = ("response_id", "finished_at", "error_message")
 
 
 class LiveFeatureTable(StreamSink):
@@ -37,6 +41,7 @@ class LiveFeatureTable(StreamSink):
     An answer is fresh if it finished after the news with which its feature started; ``fresh_answers`` counts them.
     """
 
+    logs = {"search_responses": narrowed(RESPONSES, *_CALL_COLUMNS, "run_id", ID, "blocks")}
     layout = {
         ROWS: schema(FEATURES, response_id=BIGINT, fresh_answers=BIGINT),
         _START: FEATURES,
@@ -64,15 +69,15 @@ class LiveFeatureTable(StreamSink):
         return self.written(self.latest(), _UNKNOWN)
 
     def merge(self, batch: DataFrame) -> Commit:
-        base = self.head()
-        answers = judged(batch).select(*_ANSWERS.names, "accepted").distinct()
-        seen = self.written(base, _FRESH).union(self.written(base, _UNKNOWN).select("response_id"))
-        new_answers = unseen(answers, seen, ["response_id"])
+        base, keys = self.head(), BatchKeys(batch, "response_id")
+        answers = judged(batch).select(*_ANSWERS.names, "accepted")
         features = self.written(base, _START).withColumn("known", F.lit(True))
-        matched = lookup_join(new_answers, features, ID, ["response_id"], sample=Sample.of(batch))
+        matched = lookup_join(answers, features, ID, ["response_id"], sample=Sample.of(batch, keys.row_count))
         is_fresh = F.col("accepted") & F.coalesce(F.col("finished_at") > F.col(NEWS_UPDATED), F.lit(True))
         use = F.when(F.col("known").isNull(), _UNKNOWN).when(is_fresh, _FRESH)
-        used = self.stage_split(matched.where(use.isNotNull()), use, (_UNKNOWN, _FRESH))
+        seen = self.written(base, _FRESH).union(self.written(base, _UNKNOWN).select("response_id"))
+        new_answers = keys.unseen(matched.where(use.isNotNull()).dropDuplicates(["response_id"]), seen)
+        used = self.stage_split(new_answers, use, (_UNKNOWN, _FRESH))
 
         updates = self.load(used[_FRESH]).withColumns({NEWS: F.col("text"), NEWS_UPDATED: F.col("finished_at")})
         rows = self.stage(self.fold(updates.select(*FEATURE_COLUMNS, "response_id", F.lit(1).alias("fresh_answers"))))
@@ -82,11 +87,13 @@ class LiveFeatureTable(StreamSink):
 class CallHealth(StreamSink):
     """Calls, failures and searches per ten minutes. It is an outage if more than half of the calls failed."""
 
+    logs = {"search_responses": narrowed(RESPONSES, *_CALL_COLUMNS, "call_usage")}
     layout = {ROWS: schema(window_start=TIME, calls=BIGINT, failed_calls=BIGINT, searches=BIGINT), _SEEN: _RESPONSE_IDS}
     window = "10 minutes"
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in ("calls", "failed_calls", "searches")))
+        sums = (F.sum(name).alias(name) for name in ("calls", "failed_calls", "searches"))
+        return rows.groupBy("window_start").agg(*sums)
 
     def read(self) -> DataFrame:
         return super().read().withColumn("outage", 2 * F.col("failed_calls") > F.col("calls"))
@@ -100,7 +107,8 @@ class CallHealth(StreamSink):
             call_failed().cast("int").alias("failed_calls"),
             F.coalesce("call_usage.searches", F.lit(0)).alias("searches"),
         )
-        new_calls = self.stage(unseen(calls.distinct(), self.written(base, _SEEN), ["response_id"]))
+        keys = BatchKeys(batch, "response_id")
+        new_calls = self.stage(keys.unseen(calls.dropDuplicates(["response_id"]), self.written(base, _SEEN)))
         return self.commit(base, {_SEEN: new_calls, ROWS: self.stage(self.fold(self.load(new_calls)))})
 
 
@@ -111,8 +119,9 @@ class UnansweredTasks(StreamSink):
     Calls are remembered, since one may arrive before its item.
     """
 
+    logs = {"item_tasks": _TASKS, "search_responses": narrowed(RESPONSES, *_CALL_COLUMNS, "task_id")}
     layout = {
-        ROWS: schema(_TASKS, failed_calls=BIGINT),
+        ROWS: schema(_TASKS, failed_calls=BIGINT, answered=FLAG),
         _CALLS: schema(task_id=BIGINT, response_id=BIGINT, finished_at=TIME, failed=FLAG),
     }
 
@@ -120,26 +129,31 @@ class UnansweredTasks(StreamSink):
         super().__init__(spark, path)
         self.limits = limits
 
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_TASKS.names).agg(*(F.max(name).alias(name) for name in ("failed_calls", "answered")))
+
+    def read(self) -> DataFrame:
+        return super().read().where(~F.col("answered")).drop("answered")
+
     def merge(self, batch: DataFrame) -> Commit:
-        base = self.latest()
-        is_call, listed = F.col("response_id").isNotNull(), self.written(base, ROWS)
+        base, keys = self.latest(), BatchKeys(batch, "task_id")
+        is_call = F.col("response_id").isNotNull()
         arrived = batch.where(is_call).select("task_id", "response_id", "finished_at", call_failed().alias("failed"))
         new_calls = self.stage(arrived)
-        touched = batch.select("task_id").distinct()
-        tasks = batch.where(~is_call).select(*_TASKS.names).union(
-            listed.join(touched, "task_id", "left_semi").select(*_TASKS.names)
-        )
-        calls = self.load(new_calls).unionByName(matching(self.written(base, _CALLS), batch, ["task_id"]))
-        rows = listed.join(touched, "task_id", "left_anti").unionByName(self._unanswered(tasks.distinct(), calls))
-        return self.commit(base, {_CALLS: new_calls}, replaced={ROWS: self.stage(rows)})
-
-    def _unanswered(self, tasks: DataFrame, calls: DataFrame) -> DataFrame:
-        started = F.col("started_at")
-        matched = lookup_join(calls.distinct(), tasks, "task_id", ["response_id"], "inner", Sample.of(calls))
-        timely = matched.where(F.col("finished_at").between(started, started + seconds(self.limits.item_seconds)))
-        outcomes = timely.groupBy("task_id").agg(F.count("*").alias("failed_calls"), F.bool_and("failed").alias("all_failed"))
-        return (
-            tasks.join(outcomes, "task_id", "left")
-            .where("all_failed IS NOT FALSE")
-            .select(*_TASKS.names, F.coalesce("failed_calls", F.lit(0)).alias("failed_calls"))
+        calls = self.load(new_calls).unionByName(keys.narrow(self.written(base, _CALLS)))
+        started = batch.where(~is_call).select(*_TASKS.names)
+        known = started.unionByName(keys.narrow(self.written(base, ROWS)), allowMissingColumns=True)
+        waiting = self.fold(known).where("answered IS NOT TRUE")
+        tasks = waiting.select(*_TASKS.names, F.col("failed_calls").alias("listed"))
+        return self.commit(base, {_CALLS: new_calls, ROWS: self.stage(self._changed(tasks, calls))})
+
+    def _changed(self, tasks: DataFrame, calls: DataFrame) -> DataFrame:
+        """The tasks that join the list, leave it, or have more failed calls than they are ``listed`` with."""
+        started, listed = F.col("started_at"), F.col("listed")
+        timely = F.col("finished_at").between(started, started + seconds(self.limits.item_seconds))
+        outcomes = lookup_join(calls, tasks, "task_id", ["response_id"], "right").groupBy(*tasks.columns).agg(
+            F.count_distinct(F.when(timely & F.col("failed"), F.col("response_id"))).alias("failed_calls"),
+            (F.count_if(timely & ~F.col("failed")) > 0).alias("answered"),
         )
+        changed = F.when(F.col("answered"), listed.isNotNull()).otherwise(~listed.eqNullSafe(F.col("failed_calls")))
+        return outcomes.where(changed).drop("listed")

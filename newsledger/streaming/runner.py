@@ -1,6 +1,5 @@
-"""Feeding a sink from folders into which the logs' files arrive."""
+"""Feeding a sink from an inbox: a folder with one subfolder per log, into which that log's files arrive."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,24 +7,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from newsledger.sources.files import Folder
-from newsledger.sources.inputs import STRICT_READ
+from newsledger.sources.files import Folder, new_scratch_path
+from newsledger.sources.inputs import STRICT_READ, read_files, table_path
 from newsledger.streaming.sink import StreamSink
 
+# Small row groups let many tasks share each file of a delivery.
+_DELIVERY_FILES = {"parquet.block.size": 4 << 20}
+_CUT_ACCURACY = 100
+
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere below ``path``, as a stream."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **STRICT_READ)
+    """The Parquet files that appear anywhere below ``path``, as a stream. No file is too old to be read."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d", **STRICT_READ)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
-def start(sink: StreamSink, streams: Sequence[DataFrame], interval: str | None = None) -> StreamingQuery:
-    """Merge ``streams`` into the sink every ``interval``, or else until what has arrived is used up.
+def start(
+    sink: StreamSink, inbox_path: str, interval: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Merge the sink's logs into it every ``interval``, or else until what has arrived is used up.
 
     Progress is saved inside the sink's folder, so starting again continues where the last query stopped.
     """
+    inbox, streams = Folder(sink.spark, inbox_path), []
+    for name, schema in sink.logs.items():
+        inbox.make(name)
+        streams.append(file_stream(sink.spark, f"{inbox.path}/{name}", schema, files_per_batch))
     stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -36,21 +45,29 @@ def start(sink: StreamSink, streams: Sequence[DataFrame], interval: str | None =
     )
 
 
-def replay_logs(sink: StreamSink, logs: Sequence[DataFrame], inbox_path: str, deliveries: int = 3) -> None:
-    """Stream archived ``logs`` into a sink through a new inbox, as a scheduled job would receive them.
+def replay_logs(sink: StreamSink, data_dir: str, deliveries: int = 3) -> None:
+    """Stream the archived logs in ``data_dir`` into a new sink, as a scheduled job would have received them.
 
-    Their rows are dealt over the deliveries regardless of time. After each delivery the query starts from its
-    saved progress, merges what has arrived and stops.
+    Each log is cut into deliveries in the order in which it is stored, late and repeated rows included. After
+    each delivery the query starts from its saved progress, merges what has arrived and stops.
     """
-    inbox, streams = Folder(sink.spark, inbox_path), []
-    for number, log in enumerate(logs):
-        dealt = log.withColumn("delivery", F.pmod(F.xxhash64(*log.columns), F.lit(deliveries)))
-        dealt.write.parquet(f"{inbox.path}/waiting-{number}", partitionBy="delivery")
-        inbox.make(f"log-{number}")
-        streams.append(file_stream(sink.spark, f"{inbox.path}/log-{number}", log.schema))
+    scratch = Folder(sink.spark, new_scratch_path(sink.spark, "replay"))
+    for name, schema in sink.logs.items():
+        log = _with_delivery(read_files(sink.spark, [table_path(data_dir, name)], schema), deliveries)
+        log.write.options(**_DELIVERY_FILES).parquet(f"{scratch.path}/waiting/{name}", partitionBy="delivery")
+        scratch.make(f"inbox/{name}")
     for delivery in range(deliveries):
-        for number in range(len(logs)):
-            waiting = f"waiting-{number}/delivery={delivery}"
-            if inbox.exists(waiting):
-                inbox.rename(waiting, f"log-{number}/{delivery}")
-        start(sink, streams).awaitTermination()
+        for name in sink.logs:
+            waiting = f"waiting/{name}/delivery={delivery}"
+            if scratch.exists(waiting):
+                scratch.rename(waiting, f"inbox/{name}/{delivery}")
+        start(sink, f"{scratch.path}/inbox").awaitTermination()
+
+
+def _with_delivery(log: DataFrame, deliveries: int) -> DataFrame:
+    """Number consecutive stretches of the log, of about equal length, from 0."""
+    placed = log.withColumn("place", F.monotonically_increasing_id())
+    shares = [number / deliveries for number in range(deliveries)]
+    starts = placed.agg(F.percentile_approx("place", shares, _CUT_ACCURACY)).first()[0] or []
+    passed = ((F.col("place") > cut).cast("int") for cut in starts[1:])
+    return placed.withColumn("delivery", sum(passed, F.lit(0))).drop("place")

@@ -6,14 +6,14 @@ with the batch's effect. A batch that is delivered again, whole or in part, find
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsledger.operators.skew import pairs_fit_broadcast
 from newsledger.sources.versioned import ROWS, Commit, Part, VersionedTable
 
 COMPACTION_FAN_IN = 8
@@ -26,6 +26,8 @@ class StreamSink(VersionedTable, ABC):
     rewritten a logarithmic number of times, and readers open a logarithmic number of folders.
     """
 
+    #: The logs that the table follows, each with the columns that are read of it.
+    logs: ClassVar[Mapping[str, StructType]]
     #: The schema of each part: ``rows`` and whatever else the merge must remember.
     layout: ClassVar[Mapping[str, StructType]]
 
@@ -69,27 +71,23 @@ class StreamSink(VersionedTable, ABC):
         return part
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several writes of one batch. Lost partitions are computed again from the batch."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+class BatchKeys:
+    """The keys of a micro-batch, of one or two 64-bit columns, for finding the stored rows that concern it.
 
-
-def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose ``keys`` occur in the batch.
-
-    The first key should grow with time: the batch's range of it lets the scan skip older files. The stored
-    rows are not shuffled as long as the batch's keys are few enough for Spark to broadcast.
+    The first column should grow with time: the batch's range of it lets a scan skip older files.
     """
-    lowest, highest = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-    in_range = stored.where(F.col(keys[0]).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
+    def __init__(self, batch: DataFrame, *names: str):
+        self._names, self._keys = list(names), batch.select(*names)
+        self._lowest, self._highest, self.row_count = batch.agg(F.min(names[0]), F.max(names[0]), F.count("*")).first()
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """All stored rows with one of the keys, found without a shuffle. A large batch lets other keys through."""
+        in_range = stored.where(F.col(self._names[0]).between(F.lit(self._lowest), F.lit(self._highest)))
+        if not pairs_fit_broadcast(stored.sparkSession, self.row_count):
+            return in_range
+        return in_range.join(F.broadcast(self._keys), self._names, "left_semi")
 
-def unseen(batch: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a distinct ``batch`` whose ``keys`` are not among the ``seen``."""
-    return batch.join(matching(seen, batch, keys), list(keys), "left_anti")
+    def unseen(self, rows: DataFrame, seen: DataFrame) -> DataFrame:
+        """Those of the batch's distinct ``rows`` whose keys are not among the ``seen``."""
+        return rows.join(self.narrow(seen), self._names, "left_anti")
