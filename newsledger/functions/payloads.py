@@ -17,21 +17,26 @@ def _fields_as(kind: str) -> str:
 
 
 def parse_fields(payload: Column) -> Column:
-    """The feature fields as variants, which keep the JSON type of each. Of a repeated field the last counts."""
+    """The feature fields as variants, which keep the JSON type of each."""
     return F.from_json(payload, _fields_as("variant"), _STRICT_JSON)
 
 
-def decode_fields(fields: Column) -> Column:
-    """Turn ``parse_fields`` into a struct of the feature columns; a value of the wrong type becomes null."""
+def decode_fields(fields: Column, texts: Column) -> Column:
+    """The feature columns as a struct, from ``parse_fields`` and ``sole_object``. A value of the wrong type is null.
+
+    Of a repeated field the last counts. If no variant can hold that one, ``fields`` still has an earlier
+    value, which is why each is compared with its text.
+    """
 
     def typed(name: str, kind: str) -> Column:
-        return F.when(F.schema_of_variant(fields[name]) == kind, fields[name].try_cast(kind))
+        value = texts[name].try_cast(kind)
+        return F.when((F.schema_of_variant(fields[name]) == kind) & (fields[name].try_cast(kind) == value), value)
 
     time = typed(NEWS_UPDATED, "STRING")
     return F.struct(
         typed(ID, "BIGINT").alias(ID),
         *(typed(name, "STRING").alias(name) for name in TEXT_COLUMNS),
-        F.when(time.rlike(_ISO_TIME), time.try_cast("timestamp_ntz")).alias(NEWS_UPDATED),
+        F.when(texts[NEWS_UPDATED].rlike(_ISO_TIME), time.try_cast("timestamp_ntz")).alias(NEWS_UPDATED),
     )
 
 

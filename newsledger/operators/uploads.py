@@ -14,7 +14,7 @@ def validate(uploads: DataFrame) -> DataFrame:
     """Add each payload's ``fault`` ('malformed', 'missing_field', 'bad_value' or null) and decoded ``row``."""
     payload = F.col("payload")
     parsed = uploads.withColumns({"object": sole_object(payload), "fields": parse_fields(payload)})
-    decoded = parsed.withColumn("row", decode_fields(F.col("fields")))
+    decoded = parsed.withColumn("row", decode_fields(F.col("fields"), F.col("object")))
     fault = (
         F.when(F.col("object").isNull(), "malformed")
         .when(~is_complete(F.col("object")), "missing_field")

@@ -116,5 +116,6 @@ class _Lane:
             return (reply if isinstance(reply, str) else json.dumps(reply)).encode()
         except TimeoutError:
             return _TIMED_OUT
-        except Exception as error:
+        except BaseException as error:
+            # Even a client that exits must fail only its own item. Signals never arrive in this thread.
             return json.dumps({"error_message": str(error)}).encode()
