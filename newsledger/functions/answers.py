@@ -1,5 +1,7 @@
 """What an answer of the search service says. The expressions read ``blocks`` and ``error_message``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ PLACEHOLDER = "No response from search service"
 
 UPDATE = "update"
 
+TextPicker = Callable[[], Column]
+
 
 def block_values(field: str) -> Column:
     """The non-null values of one field of the blocks, in order; null without a list of blocks."""

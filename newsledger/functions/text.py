@@ -39,3 +39,8 @@ def parse_id(text: Column) -> Column:
     """A signed decimal integer of 64 bits, with white space allowed around it; null for any other text."""
     bare = strip_white_space(text)
     return F.when(bare.rlike(r"\A[+-]?[0-9]+\z"), bare.try_cast("bigint"))
+
+
+def host_name(url: Column) -> Column:
+    """The host of a web address, in lower case; null if the text is none."""
+    return folded_name(F.regexp_extract(url, r"\A[A-Za-z]+://(?:[^/?#@]*@)?([^/?#:]*)", 1))

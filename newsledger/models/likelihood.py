@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsledger.functions.text import maker_name
 from newsledger.models.store import ModelStore, scored
+from newsledger.operators.ordered import numbered
 from newsledger.operators.responses import RUN_ITEM, judged
 from newsledger.operators.skew import lookup_join
 from newsledger.schemas import ID
@@ -15,6 +16,8 @@ from newsledger.schemas import ID
 SIGNALS = ("own_odds", "maker_odds", "failure_odds")
 # A feature's own record outweighs its manufacturer's once it has been asked in more runs than this.
 _PRIOR_RUNS = 3
+# Stands for the run to come: it sorts after every real one.
+_NEXT_RUN = 2**63 - 1
 
 
 def run_results(responses: DataFrame, features: DataFrame) -> DataFrame:
@@ -34,8 +37,9 @@ def with_signals(results: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(column).over(earlier_runs), F.lit(0))
 
     maker_run = F.struct("maker", "run_id").alias("maker_run")
-    per_maker = results.groupBy("maker", "run_id").agg(F.count_if("had_news").alias("news"), F.count("*").alias("asked"))
-    maker_rates = per_maker.select(maker_run, ((before("news", "maker") + 1) / (before("asked", "maker") + 2)).alias("rate"))
+    per_maker = results.groupBy("maker", "run_id").agg(F.count_if("had_news").alias("news"), F.count("*").alias("ids"))
+    maker_rate = (before("news", "maker") + 1) / (before("ids", "maker") + 2)
+    maker_rates = per_maker.select(maker_run, maker_rate.alias("rate"))
     rows = lookup_join(results.select("*", maker_run), maker_rates, "maker_run", [ID])
 
     asked, news, failed = (before(value.cast("int"), ID) for value in (F.lit(1), F.col("had_news"), F.col("failed")))
@@ -47,22 +51,40 @@ def _log_odds(rate: Column) -> Column:
     return F.log(rate / (1 - rate))
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression. Like examples are first merged into weighted ones, so its passes are cheap."""
+def weighted_examples(examples: DataFrame) -> DataFrame:
+    """Merge like examples into one with their ``count``. The grid of signals bounds their number."""
     signals = (F.round(name, 1).alias(name) for name in SIGNALS)
-    weighted = examples.groupBy(*signals, F.col("had_news").cast("bigint").alias("label")).count()
     # One neutral example of each class acts as a prior, so the model exists even without earlier runs.
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(*(F.lit(0.0) for _ in SIGNALS), "id", F.lit(1))
+    prior = examples.sparkSession.range(0, 2, 1, 1).select(*(F.lit(0.0) for _ in SIGNALS), "id")
+    labelled = examples.select(*signals, F.col("had_news").cast("bigint").alias("label")).union(prior)
+    return labelled.groupBy(*labelled.columns).count()
+
+
+def train(weighted: DataFrame) -> PipelineModel:
+    """Fit a logistic regression to stored ``weighted_examples``."""
     stages = [
         VectorAssembler(inputCols=list(SIGNALS), outputCol="features"),
         LogisticRegression(weightCol="count", regParam=0.001, maxIter=20, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(weighted.union(prior))
+    return Pipeline(stages=stages).fit(weighted)
 
 
 def score_last_run(store: ModelStore, responses: DataFrame, features: DataFrame) -> DataFrame:
     """Train on all runs but the last, save the model, and score the ids of the last run."""
-    results, info = store.stage_measured(run_results(responses, features), last_run=F.max("run_id"))
-    examples, last_run = with_signals(store.load(results)), F.lit(info["last_run"])
-    model = store.save(train(examples.where(F.col("run_id") < last_run)), lambda _: info)
-    return scored(model, examples.where(F.col("run_id") == last_run)).select(ID, "had_news", "score")
+    results, info = store.stage_measured(run_results(responses, features), scored_run=F.max("run_id"))
+    return _score_run(store, store.load(results), info["scored_run"]).select(ID, "had_news", "score")
+
+
+def prioritized_work_list(store: ModelStore, responses: DataFrame, features: DataFrame) -> DataFrame:
+    """Train on all runs so far, save the model, and number every feature by its falling chance of news next time."""
+    upcoming = features.select(F.lit(_NEXT_RUN).alias("run_id"), ID, maker_name()).distinct()
+    results = store.stage(run_results(responses, features).unionByName(upcoming, allowMissingColumns=True))
+    scores = store.stage(_score_run(store, store.load(results), _NEXT_RUN).select(ID, "score"))
+    return numbered(store.load(scores), [-F.col("score"), ID], "item_no")
+
+
+def _score_run(store: ModelStore, results: DataFrame, run_id: int | None) -> DataFrame:
+    examples, run = with_signals(results), F.lit(run_id)
+    weighted = store.stage(weighted_examples(examples.where(F.col("run_id") < run)))
+    model = store.save(train(store.load(weighted)), lambda _: {"trained_before_run": run_id})
+    return scored(model, examples.where(F.col("run_id") == run))

@@ -56,7 +56,9 @@ def score_news(store: ModelStore, responses: DataFrame, reviews: DataFrame) -> D
     """Train, save the model with its quality on the held-out rows, and score every accepted response."""
     is_test = F.col("usage_set") == TEST
     staged, figures = store.stage_measured(
-        labelled_news(responses, reviews), test_rows=F.count_if(is_test), test_significant=F.count_if(is_test & F.col("verdict"))
+        labelled_news(responses, reviews),
+        test_rows=F.count_if(is_test),
+        test_significant=F.count_if(is_test & F.col("verdict")),
     )
     news = store.load(staged)
 

@@ -9,9 +9,11 @@ from newsledger.functions.times import time_literal
 from newsledger.operators.feed import EVENT_TYPES, change_count, of_type, present_rows, versions_after
 from newsledger.operators.ordered import numbered
 from newsledger.operators.skew import Sample
-from newsledger.schemas import CHANGE_KEY, CHANGE_TYPE, DELETE, ID, INSERT, NEWS_UPDATED, POSTIMAGE, VERSION
+from newsledger.schemas import CHANGE_KEY, CHANGE_TYPE, COMMITTED, DELETE, ID, INSERT, NEWS_UPDATED, POSTIMAGE, VERSION
 
 NOTHING_PROCESSED = -1
+# The operations whose commits change rows, and so should show in the feed.
+WRITING_OPERATIONS = ("WRITE", "UPDATE", "MERGE", "DELETE")
 
 
 def latest_version(commits: DataFrame, before: datetime | None = None) -> int | None:
@@ -21,6 +23,28 @@ def latest_version(commits: DataFrame, before: datetime | None = None) -> int |
     return commits.agg(F.max("commit_version")).first()[0]
 
 
+def table_as_of(commits: DataFrame, feed: DataFrame, before: datetime) -> DataFrame:
+    """The table at its last version committed ``before`` a time; empty if there is none."""
+    version = latest_version(commits, before)
+    return present_rows(feed.limit(0) if version is None else versions_after(feed, None, version))
+
+
+def log_mismatches(commits: DataFrame, feed: DataFrame) -> DataFrame:
+    """The versions on which the commit log and the feed disagree. This shows whole versions that the feed lost."""
+    in_feed = feed.groupBy(F.col(VERSION).alias("commit_version")).agg(
+        F.min(COMMITTED).alias("first_feed_time"), F.max(COMMITTED).alias("last_feed_time")
+    )
+    logged, first, last = F.col("committed_at"), F.col("first_feed_time"), F.col("last_feed_time")
+    finding = (
+        F.when(logged.isNull(), "not_in_log")
+        .when(first.isNull() & F.col("operation").isin(*WRITING_OPERATIONS), "not_in_feed")
+        .when((first != logged) | (last != logged), "times_differ")
+    )
+    return commits.join(in_feed, "commit_version", "full").where(finding.isNotNull()).select(
+        "commit_version", finding.alias("finding"), "operation", logged, first, last
+    )
+
+
 def commit_history(commits: DataFrame, feed: DataFrame) -> DataFrame:
     """The commits, newest first, with the number of rows that each inserted, updated and deleted."""
     kinds = {"inserted": INSERT, "updated": POSTIMAGE, "deleted": DELETE}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from newsledger.functions.answers import (
     UPDATE,
+    TextPicker,
     block_values,
     call_failed,
     distinct_block_values,
@@ -28,9 +29,9 @@ MAX_ATTEMPTS = 3
 STATUS_KEY_PREFIX = "processed_feature_"
 
 
-def judged(responses: DataFrame) -> DataFrame:
+def judged(responses: DataFrame, pick_text: TextPicker = first_text) -> DataFrame:
     """Add each response's ``text``, its ``outcome``, and the flags ``accepted`` and ``failed``."""
-    with_outcome = responses.withColumn("text", first_text()).withColumn("outcome", outcome(F.col("text")))
+    with_outcome = responses.withColumn("text", pick_text()).withColumn("outcome", outcome(F.col("text")))
     return with_outcome.withColumns({"accepted": F.col("outcome") == UPDATE, "failed": call_failed()})
 
 
@@ -78,17 +79,19 @@ def deciding_order() -> list[Column | str]:
     return [(~call_failed()).alias("good"), "attempt", *ANSWER_ORDER]
 
 
-def final_answers(answers: DataFrame) -> DataFrame:
+def final_answers(answers: DataFrame, pick_text: TextPicker = first_text) -> DataFrame:
     """Each item's deciding answer: its attempt, response_id, whether it failed, and its news ``text``, if any."""
     answer = F.struct("attempt", "response_id", "failed", F.when(F.col("accepted"), F.col("text")).alias("text"))
     deciding = F.max_by(answer, F.struct(*deciding_order())).alias("answer")
-    return judged(answers).groupBy(*RUN_ITEM).agg(deciding).select(*RUN_ITEM, "answer.*")
+    return judged(answers, pick_text).groupBy(*RUN_ITEM).agg(deciding).select(*RUN_ITEM, "answer.*")
 
 
-def status_records(responses: DataFrame, order: Sequence[Column | str] = ANSWER_ORDER) -> DataFrame:
+def status_records(
+    responses: DataFrame, order: Sequence[Column | str] = ANSWER_ORDER, pick_text: TextPicker = first_text
+) -> DataFrame:
     """The completion record of each feature in each run, decided by its last response in ``order``."""
     deciding = F.max_by(F.struct("accepted", "finished_at"), F.struct(*order)).alias("last")
-    last_responses = judged(responses).groupBy(*RUN_ITEM).agg(deciding)
+    last_responses = judged(responses, pick_text).groupBy(*RUN_ITEM).agg(deciding)
     return last_responses.select(
         *RUN_ITEM,
         F.lit(True).alias("processed"),

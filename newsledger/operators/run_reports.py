@@ -1,5 +1,7 @@
 """Reports on past refresh runs: how they ended, what they cost and whether they kept their limits."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ LATENCY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.9
 _QUANTILE_ACCURACY = 2_000
 
 
+def usage() -> list[Column]:
+    """What a call was billed, as the columns ``USAGE_FIELDS``; 0 where the log does not say."""
+    return [F.coalesce(F.col("call_usage")[name], F.lit(0)).alias(name) for name in USAGE_FIELDS]
+
+
 def _distinct_calls(responses: DataFrame, *columns: Column | str) -> DataFrame:
     return judged(responses).select("response_id", *RUN_ITEM, *columns).distinct()
 
@@ -74,9 +81,8 @@ def _peaks(tasks: DataFrame) -> DataFrame:
 
 def search_usage(responses: DataFrame, features: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Calls, searches and tokens per run and manufacturer. They are summed per id before the join."""
-    usage = (F.coalesce(F.col("call_usage")[name], F.lit(0)).alias(name) for name in USAGE_FIELDS)
     over_limit = (F.col("searches") > limits.searches) | (F.col("output_tokens") > limits.output_tokens)
-    per_feature = _distinct_calls(responses, "accepted", *usage).groupBy(*RUN_ITEM).agg(
+    per_feature = _distinct_calls(responses, "accepted", *usage()).groupBy(*RUN_ITEM).agg(
         F.count("*").alias("calls"),
         *(F.sum(name).alias(name) for name in USAGE_FIELDS),
         F.count_if(over_limit).alias("over_limit_calls"),
@@ -126,5 +132,8 @@ def hot_features(responses: DataFrame, share: float = 0.02) -> DataFrame:
     """
     per_feature = _distinct_calls(responses).groupBy(*RUN_ITEM).agg(F.count("*").alias("estimated_calls"))
     per_run = per_feature.groupBy("run_id").agg(F.sum("estimated_calls").alias("run_calls"))
-    hot = per_feature.join(per_run, "run_id").where(F.col("estimated_calls") > share * F.col("run_calls"))
+    # At most 1 / share ids can exceed the share. Spark applies that limit in every task before the shuffle.
+    place = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("estimated_calls"), ID))
+    leaders = per_feature.withColumn("place", place).where(F.col("place") <= math.ceil(1 / share))
+    hot = leaders.join(per_run, "run_id").where(F.col("estimated_calls") > share * F.col("run_calls"))
     return hot.select(*RUN_ITEM, "run_calls", "estimated_calls")

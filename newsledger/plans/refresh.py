@@ -1,16 +1,19 @@
 """The nightly refresh: list the ids, ask the service about each, update the table, extend the history."""
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsledger.functions.answers import TextPicker, first_text
 from newsledger.functions.times import time_literal
 from newsledger.limits import Limits
 from newsledger.operators.backfill import run_changes
 from newsledger.operators.calendars import run_calendar
 from newsledger.operators.feed import of_type
+from newsledger.operators.history import Rules
 from newsledger.operators.items import requests, work_list
 from newsledger.operators.quality import QualityFailure
 from newsledger.operators.responses import deciding_order, final_answers, latest_news, news_updates, status_records
@@ -29,13 +32,26 @@ WORK_LIST = "work_list"
 BACKFILLED_RUNS = "runs"
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """``attempts`` is the number of calls an item may get, and ``pick_text`` the text of an answer that counts."""
+
+    limits: Limits = Limits()
+    attempts: int = 1
+    pick_text: TextPicker = first_text
+    history_rules: Rules = Rules()
+
+    def __post_init__(self):
+        if self.attempts < 1:
+            raise ValueError("an item needs at least one attempt")
+
+
 def run_nightly(
     warehouse: Warehouse,
     service: SearchService,
     run_time: datetime,
     run_id: int | None = None,
-    limits: Limits = Limits(),
-    attempts: int = 1,
+    options: RunOptions = RunOptions(),
     take_over: bool = False,
 ) -> RunRecord:
     """Make one run. Its id is by default its time as digits.
@@ -51,8 +67,8 @@ def run_nightly(
         return earlier
     with warehouse.runs.running(run_id, run_time, take_over) as record:
         update = warehouse.features.commit_of_run(run_id) if earlier else None
-        update = update or _refresh(warehouse, service, run_id, run_time, limits, attempts)
-        history = follow(warehouse.history, warehouse.features)
+        update = update or _refresh(warehouse, service, run_id, run_time, options)
+        history = follow(warehouse.history, warehouse.features, options.history_rules)
         record.counts = {
             "items": update.info["items"],
             **warehouse.answers(run_id).totals(),
@@ -64,29 +80,31 @@ def run_nightly(
 
 
 def resume_last_run(
-    warehouse: Warehouse, service: SearchService, limits: Limits = Limits(), attempts: int = 1
+    warehouse: Warehouse, service: SearchService, options: RunOptions = RunOptions()
 ) -> RunRecord | None:
     """Finish the warehouse's last run, if there is one. Make sure first that its process is gone."""
     last = next(warehouse.runs.records(), None)
     if last is None:
         return None
     run_time = datetime.fromisoformat(last.run_time)
-    return run_nightly(warehouse, service, run_time, last.run_id, limits, attempts, take_over=True)
+    return run_nightly(warehouse, service, run_time, last.run_id, options, take_over=True)
 
 
 def _refresh(
-    warehouse: Warehouse, service: SearchService, run_id: int, run_time: datetime, limits: Limits, attempts: int
+    warehouse: Warehouse, service: SearchService, run_id: int, run_time: datetime, options: RunOptions
 ) -> Commit:
     table, items, answers = warehouse.features, warehouse.table(WORK_LIST), warehouse.answers(run_id)
     asked = table.head()
     features = table.read(asked.version)
     listed = publish_work_list(items, features, asked.info["rows"])
 
-    made = answers.totals()["attempt"]
-    ask(answers, requests(items.read(), features, run_id), service, limits, range(made + 1, made + attempts + 1))
-    warehouse.statuses(run_id).replace(status_records(answers.read(), deciding_order()), file_format="json")
+    next_attempt = answers.totals()["attempt"] + 1
+    attempts = range(next_attempt, next_attempt + options.attempts)
+    ask(answers, requests(items.read(), features, run_id), service, options.limits, attempts)
 
-    news = final_answers(answers.read()).where(F.col("text").isNotNull())
+    stored = answers.read()
+    warehouse.statuses(run_id).replace(status_records(stored, deciding_order(), options.pick_text), file_format="json")
+    news = final_answers(stored, options.pick_text).where(F.col("text").isNotNull())
     info = {"run_id": run_id, "items": listed.info["items"]}
     return store_news(table, news, time_literal(run_time), run_time, info)
 

@@ -4,3 +4,22 @@ A query that runs a job does so in a new warehouse under ``spark.checkpoint.dir`
 stored, so the input tables are never changed. Beside each module lies a ``*_sql`` module that states the
 same results in DuckDB SQL; the tests compare the two.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from newsledger.queries import answers, feed, history, loading, models, quality, refresh, reports, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """All queries: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in (loading, refresh, feed, history, quality, answers, reports, streams, models)
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

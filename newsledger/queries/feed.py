@@ -19,6 +19,11 @@ def snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.present_rows(read_table(spark, data_dir, "feature_changes"))
 
 
+def snapshot_as_of(spark: SparkSession, data_dir: str, before: datetime = RANGE_END) -> DataFrame:
+    """The table as it stood at its last version before a time."""
+    return commits.table_as_of(*read_tables(spark, data_dir, "table_commits", "feature_changes"), before)
+
+
 def change_feed_range(
     spark: SparkSession, data_dir: str, since: datetime = RANGE_START, before: datetime = RANGE_END
 ) -> DataFrame:

@@ -5,6 +5,13 @@ from newsledger.schemas import VALUE_COLUMNS
 
 SNAPSHOT_LATEST = f"WITH {PRESENT} SELECT {FEATURE}, _commit_version AS last_version FROM present"
 
+SNAPSHOT_AS_OF = f"""
+WITH {EVENTS}
+SELECT {FEATURE}, _commit_version AS last_version FROM feed_events
+WHERE _commit_version <= (SELECT max(commit_version) FROM table_commits WHERE committed_at < '2025-03-11')
+QUALIFY row_number() OVER (PARTITION BY core_feature_id ORDER BY _commit_version DESC) = 1 AND _change_type <> 'delete'
+"""
+
 CHANGE_FEED_RANGE = """
 SELECT DISTINCT * FROM feature_changes
 WHERE _commit_version >= (SELECT min(commit_version) FROM table_commits WHERE committed_at >= '2025-03-04')

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsledger.models.likelihood import score_last_run
-from newsledger.models.significance import score_news
+from newsledger.models import likelihood, significance
 from newsledger.models.store import ModelStore
 from newsledger.sources.files import new_scratch_path
 from newsledger.sources.inputs import read_tables
@@ -12,10 +11,16 @@ from newsledger.sources.inputs import read_tables
 def update_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feature of the last run, the chance of news as the earlier runs predict it, and what came."""
     store = ModelStore(spark, new_scratch_path(spark, "likelihood"))
-    return score_last_run(store, *read_tables(spark, data_dir, "search_responses", "car_features"))
+    return likelihood.score_last_run(store, *read_tables(spark, data_dir, "search_responses", "car_features"))
+
+
+def prioritized_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature, numbered so that a run which is cut short has asked about the likeliest news first."""
+    store = ModelStore(spark, new_scratch_path(spark, "likelihood"))
+    return likelihood.prioritized_work_list(store, *read_tables(spark, data_dir, "search_responses", "car_features"))
 
 
 def significance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each accepted answer, the chance that an editor would find it worth an alert."""
     store = ModelStore(spark, new_scratch_path(spark, "significance"))
-    return score_news(store, *read_tables(spark, data_dir, "search_responses", "news_reviews"))
+    return significance.score_news(store, *read_tables(spark, data_dir, "search_responses", "news_reviews"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsledger.operators import audits, quality
+from newsledger.operators import audits, commits, quality
 from newsledger.sources.inputs import read_table, read_tables
 
 
@@ -27,6 +27,11 @@ def feed_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.feed_breaks(read_table(spark, data_dir, "feature_changes"))
 
 
+def commit_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that only the commit log or only the feed knows, or that the two date differently."""
+    return commits.log_mismatches(*read_tables(spark, data_dir, "table_commits", "feature_changes"))
+
+
 def history_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features on which the history's current rows and the source table disagree."""
     return audits.source_drift(*read_tables(spark, data_dir, "car_features", "feature_history"))

@@ -82,6 +82,18 @@ SELECT * FROM findings WHERE finding IS NOT NULL
 """
 
 _DIFFERING = ", ".join(f"CASE WHEN f.{name} IS DISTINCT FROM h.{name} THEN '{name}' END" for name in VALUE_COLUMNS)
+COMMIT_LOG_AUDIT = """
+WITH in_feed AS (
+    SELECT _commit_version AS commit_version, list(DISTINCT _commit_timestamp) AS times
+    FROM feature_changes GROUP BY ALL)
+SELECT commit_version,
+       CASE WHEN operation IS NULL THEN 'not_in_log'
+            WHEN times IS NULL AND operation IN ('WRITE', 'UPDATE', 'MERGE', 'DELETE') THEN 'not_in_feed'
+            WHEN times <> [committed_at] THEN 'times_differ' END AS finding,
+       operation, committed_at, list_min(times) AS first_feed_time, list_max(times) AS last_feed_time
+FROM table_commits FULL JOIN in_feed USING (commit_version) WHERE finding IS NOT NULL
+"""
+
 HISTORY_SOURCE_DRIFT = f"""
 WITH {FEATURES},
 open_rows AS (

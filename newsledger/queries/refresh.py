@@ -1,10 +1,11 @@
-"""The nightly refresh and its steps. The log of earlier calls stands in for the search service."""
+"""The nightly refresh and its steps. Offline, the log of earlier calls stands in for the search service."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsledger.functions.times import utc_now
 from newsledger.limits import Limits
 from newsledger.operators import items, responses
 from newsledger.plans import calls, refresh
@@ -25,6 +26,7 @@ from newsledger.schemas import (
 )
 from newsledger.services.base import SearchService
 from newsledger.services.fan_out import ERROR, OK
+from newsledger.services.http import HttpSearchService
 from newsledger.services.recorded import RecordedService, ReplayService, logged_requests
 from newsledger.sources.answer_log import IMPORTED_ATTEMPT
 from newsledger.sources.inputs import read_table, read_tables, records_table, table_path
@@ -129,6 +131,18 @@ def daily_refresh_workflow(spark: SparkSession, data_dir: str, run_time: datetim
     return warehouse.history.read().select(*HISTORY_COLUMNS)
 
 
+def live_search_refresh(spark: SparkSession, data_dir: str, service: SearchService | None = None) -> DataFrame:
+    """The feature table after a run against the real, paid service, with how each feature's call ended.
+
+    The service is the one that the session's settings describe; without them nothing is started.
+    """
+    service = service or HttpSearchService.from_settings(spark)
+    warehouse = _warehouse_with_features(spark, data_dir)
+    run = refresh.run_nightly(warehouse, service, utc_now())
+    outcomes = responses.judged(warehouse.answers(run.run_id).read()).select(ID, "call_status", "outcome")
+    return warehouse.features.read().join(outcomes, ID)
+
+
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the last run that did not succeed; per feature, where its answer came from and what it now says."""
     runs, log = read_tables(spark, data_dir, "job_runs", "search_responses")

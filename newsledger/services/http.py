@@ -10,10 +10,14 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from newsledger.limits import Limits
 from newsledger.services.base import Caller, SearchService
 
 KEY_VARIABLE = "NEWSLEDGER_SEARCH_KEY"
+SETTINGS_PREFIX = "spark.newsledger.search."
+_REQUIRED_SETTINGS = ("endpoint", "model", "toolType")
 _CHUNK_BYTES = 65_536
 
 Transport = Callable[[str, Mapping[str, str], bytes, float], bytes]
@@ -59,6 +63,15 @@ class HttpSearchService(SearchService):
         if not self.endpoint.startswith("https://"):
             raise ValueError("the search service's endpoint must use https, since the key is sent to it")
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "HttpSearchService":
+        """The service that the session's ``spark.newsledger.search.*`` settings describe."""
+        settings = _below(spark.conf.getAll, SETTINGS_PREFIX)
+        missing = [SETTINGS_PREFIX + name for name in _REQUIRED_SETTINGS if not settings.get(name)]
+        if missing:
+            raise ValueError(f"the search service is not configured; set {', '.join(missing)}")
+        return cls(*(settings[name] for name in _REQUIRED_SETTINGS), headers=_below(settings, "header."))
+
     def caller(self) -> Caller:
         return self.ask
 
@@ -82,6 +95,10 @@ class HttpSearchService(SearchService):
         }
 
 
+def _below(settings: Mapping[str, str], prefix: str) -> dict[str, str]:
+    return {name.removeprefix(prefix): value for name, value in settings.items() if name.startswith(prefix)}
+
+
 def _blocks(content: list[dict]) -> list[dict]:
     """The texts and sources of a reply in order. Search results come nested in the block of their search."""
     blocks = []
