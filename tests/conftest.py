@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from newsledger.operators.skew import MIN_SLICE_ROWS_SETTING
+from newsledger.operators.skew import MAX_BROADCAST_PAIRS_SETTING, MIN_SLICE_ROWS_SETTING
 from newsledger.session import build_session
 from newsledger.sources.warehouse import Warehouse
 from tests.odd_tables import OddTables
@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -51,8 +53,9 @@ def configure(spark):
 
 @pytest.fixture
 def sliced(configure):
-    """Make small tables take the plans of large ones, with hot keys split over many slices."""
+    """Make small tables take the plans of large ones: hot keys are split, and no batch counts as small."""
     configure(MIN_SLICE_ROWS_SETTING, 3)
+    configure(MAX_BROADCAST_PAIRS_SETTING, 0)
 
 
 @pytest.fixture(scope="session")

@@ -30,6 +30,7 @@ NEWS = [
     "long " * 3_000 + "tail",
 ]
 ANSWERS = [*NEWS, "No new updates found.", "no new updates found", "Error: busy", "x" * 9_000 + "Error:"]
+URLS = ["https://a.example/1", "https://A.example:8/1", "http://me@b.example?x", "no address", "", None, None]
 DAYS = [1, 2, 4, 7, 8, 9, 11, 15, 20]
 # The offset of two and a half hours falls into the daylight-saving gap of North America on the ninth.
 OFFSETS = [0, 0, 0, -1e-6, 1e-6, 0.12, 150, 300, 300.000001, 600, 7_200, 9_000]
@@ -146,7 +147,7 @@ class OddTables:
     def response(self, response_id: int, task: dict) -> dict:
         requested = self.pick([task["started_at"], self.time()])
         blocks = [
-            self.maybe({"type": "text", "text": self.pick(ANSWERS), "url": self.pick(["u", "U", "", None])})
+            self.maybe({"type": "text", "text": self.pick(ANSWERS), "url": self.pick(URLS)})
             for _ in range(self.pick([0, 1, 1, 2, 4]))
         ]
         usage = {"input_tokens": 2**31 - 1, "output_tokens": self.pick([1024, 1025]), "searches": self.pick([5, 6])}

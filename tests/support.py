@@ -1,9 +1,12 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newsledger.schemas import INPUT_TABLES
+from newsledger.schemas import INPUT_TABLES, SURROGATE_KEY
 
 
 def at(day: float, seconds: float = 0) -> datetime:
@@ -101,3 +104,26 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in inexact:
         for left, right in zip(actual.sort_by(order)[name].to_pylist(), expected.sort_by(order)[name].to_pylist()):
             assert left == right or math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-12), name
+
+
+def without_new_keys(history: pa.Table, last_stored_key: int = 0) -> pa.Table:
+    """Check that the keys above ``last_stored_key`` are unique, and blank them, as the SQL statements do."""
+    keys = history[SURROGATE_KEY].to_pylist()
+    assert None not in keys
+    new_keys = [key for key in keys if key > last_stored_key]
+    assert len(new_keys) == len(set(new_keys))
+    blanked = pa.array([key if key <= last_stored_key else None for key in keys], pa.int64())
+    return history.set_column(history.column_names.index(SURROGATE_KEY), SURROGATE_KEY, blanked)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The operators that Spark plans to run, one per line, followed by their details."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """The number of planned shuffles that carry ``column``."""
+    inputs = re.findall(r"^\(\d+\) Exchange\n(Input.*)", physical_plan(rows), re.MULTILINE)
+    return sum(f"{column}#" in columns for columns in inputs)

@@ -1,36 +1,43 @@
 """Every query with an exact result, against the independent statement of that result in DuckDB SQL."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
-
-GROUPS = ("loading", "refresh", "feed", "history", "quality", "reports", "streams")
+from newsledger import queries
+from newsledger.queries.shared_sql import NEW_KEY
+from tests.support import assert_same_table, run_sql, without_new_keys
 
 
 def stated_queries():
     """A query ``name`` is stated by the constant ``NAME`` in the SQL module beside it."""
-    for group in GROUPS:
-        queries, statements = (import_module(f"newsledger.queries.{group}{suffix}") for suffix in ("", "_sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in queries.by_name().items():
+        module = f"{query.__module__}_sql"
+        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 pytestmark = pytest.mark.parametrize("query, sql", list(stated_queries()))
 
 
+def compare(spark, data_dir, query, sql) -> int:
+    """Returns the number of rows on which the two agree."""
+    actual = query(spark, data_dir).toArrow()
+    if NEW_KEY in sql:
+        stored = run_sql(data_dir, "SELECT coalesce(max(surrogate_key), 0) FROM feature_history")[0][0].as_py()
+        actual = without_new_keys(actual, stored if "feature_history" in sql else 0)
+    assert_same_table(actual, run_sql(data_dir, sql))
+    return actual.num_rows
+
+
 def test_sample_tables(spark, sample_data, query, sql):
-    data_dir = str(sample_data / "sf0.001")
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(data_dir, sql))
+    compare(spark, str(sample_data / "sf0.001"), query, sql)
 
 
 def test_odd_tables_with_hot_keys_split(spark, sliced, odd_dir, query, sql):
-    expected = run_sql(odd_dir, sql)
-    assert expected.num_rows
-    assert_same_table(query(spark, odd_dir).toArrow(), expected)
+    assert compare(spark, odd_dir, query, sql) > 0
 
 
 def test_empty_tables(spark, empty_dir, query, sql):
-    assert_same_table(query(spark, empty_dir).toArrow(), run_sql(empty_dir, sql))
+    compare(spark, empty_dir, query, sql)
