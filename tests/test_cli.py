@@ -2,10 +2,12 @@
 
 import json
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from newsledger import queries
 from newsledger.cli import main
 from newsledger.operators.quality import QualityFailure
 
@@ -52,3 +54,8 @@ def test_a_stream_and_a_query_write_their_whole_results(run, tmp_path, sample_da
     run("query", "snapshot_latest", tables, "--output", tmp_path / "latest")
     mirrored = pq.read_table(tmp_path / "mirror", filters=[("is_deleted", "=", False)])
     assert mirrored.num_rows == pq.read_table(tmp_path / "latest").num_rows > 20
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in queries.by_name() if f"| `{name}` |" not in listing] == []
