@@ -52,12 +52,12 @@ def _log_odds(rate: Column) -> Column:
 
 
 def weighted_examples(examples: DataFrame) -> DataFrame:
-    """Merge like examples into one with their ``count``. The grid of signals bounds their number."""
+    """Merge like examples into one with their ``count``, in a repeatable order. The grid bounds their number."""
     signals = (F.round(name, 1).alias(name) for name in SIGNALS)
     # One neutral example of each class acts as a prior, so the model exists even without earlier runs.
     prior = examples.sparkSession.range(0, 2, 1, 1).select(*(F.lit(0.0) for _ in SIGNALS), "id")
     labelled = examples.select(*signals, F.col("had_news").cast("bigint").alias("label")).union(prior)
-    return labelled.groupBy(*labelled.columns).count()
+    return labelled.groupBy(*labelled.columns).count().sortWithinPartitions(*labelled.columns)
 
 
 def train(weighted: DataFrame) -> PipelineModel:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsledger.operators.feed import EVENT_ORDER, EVENT_TYPES, events, of_type
 from newsledger.operators.ordered import EarlierMax, OrderedGroups, RunningSum, Total
-from newsledger.operators.skew import Sample, lookup_join
+from newsledger.operators.skew import Sample, lookup_join, sorted_by
 from newsledger.schemas import COMMITTED, DELETE, END, ID, IS_CURRENT, NEWS, START, SURROGATE_KEY, VERSION
 
 OVERVIEW_COLUMNS = (ID, "car_manufacturer", "car_name", "core_feature", NEWS, START, END, IS_CURRENT, SURROGATE_KEY)
@@ -13,7 +13,7 @@ OVERVIEW_COLUMNS = (ID, "car_manufacturer", "car_name", "core_feature", NEWS, ST
 
 def current_rows(history: DataFrame) -> DataFrame:
     """The rows flagged as current, by id. Faults are shown as they are stored."""
-    return history.where(IS_CURRENT).select(*OVERVIEW_COLUMNS).orderBy(ID, SURROGATE_KEY, START)
+    return sorted_by(history.where(IS_CURRENT).select(*OVERVIEW_COLUMNS), ID, SURROGATE_KEY)
 
 
 def versions_of(history: DataFrame, feature_id: int) -> DataFrame:
@@ -26,7 +26,7 @@ def versions_of(history: DataFrame, feature_id: int) -> DataFrame:
     )
     ranks = counted.select("start", (F.col("total") - F.col("so_far") + 1).alias("recency"))
     ranked = lookup_join(rows, ranks, "start", [SURROGATE_KEY], sample=sample)
-    return ranked.select(*history.columns, "recency").orderBy("recency", SURROGATE_KEY)
+    return sorted_by(ranked.select(*history.columns, "recency"), "recency", SURROGATE_KEY)
 
 
 def summary(history: DataFrame) -> DataFrame:

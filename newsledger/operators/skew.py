@@ -74,6 +74,11 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*rows.columns)
 
 
+def sorted_by(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort rows of which very many may tie. The partition that holds a row breaks ties, so they fill no one task."""
+    return rows.withColumn("_salt", F.spark_partition_id()).orderBy(*order, "_salt").drop("_salt")
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -13,6 +13,7 @@ from newsledger.operators.quality import history_checks, require_passed
 from newsledger.operators.repair import kept_rows, left_out, mend
 from newsledger.schemas import BIGINT, COMMITTED, START_VERSION, VERSION, schema
 from newsledger.sources.feature_table import FeatureTable
+from newsledger.sources.files import Folder, written
 from newsledger.sources.history_table import HistoryTable, StagedHistory
 from newsledger.sources.inputs import records_table
 from newsledger.sources.versioned import Commit, Part
@@ -115,12 +116,13 @@ def repair(history: HistoryTable) -> Commit:
     """
     base = history.head()
     stored = history.read(base)
-    kept = history.load(history.stage(kept_rows(stored)))
-    mended = mend(kept, base.info["max_surrogate_key"], base.info["total_records"])
-    staged = history.stage_whole(base, mended, base.info["source_version"])
+    with Folder.temporary(history.spark, "repair") as scratch:
+        kept, counts = written(kept_rows(stored), f"{scratch.path}/kept", rows=F.count("*"))
+        mended = mend(kept, base.info["max_surrogate_key"], counts["rows"])
+        staged = history.stage_whole(base, mended, base.info["source_version"])
+        quarantine = history.stage(left_out(stored, kept))
     require_passed(history_checks(history.read(staged)))
     key_changes = Part.of(mended.drop(START_VERSION).schema, *staged.row_folders)
-    quarantine = history.stage(left_out(stored, kept))
     return _reported(history.commit(staged, "REPAIR", quarantine=quarantine, **{KEY_CHANGES: key_changes}))
 
 
@@ -137,10 +139,10 @@ def catch_up(history: HistoryTable, feed: DataFrame, rules: Rules = Rules()) ->
     batch_end = F.coalesce(*(F.when(F.col(VERSION) <= end, end) for end in batch_ends))
     changes = rules.counted(versions_after(backlog, None, batch_ends[-1])).withColumn("batch_end", batch_end)
     sizes = {str(end): F.count_if(F.col("batch_end") == end) for end in batch_ends}
-    batches, event_counts = history.stage_measured(changes, "batch_end", **sizes)
-    for end in batch_ends:
-        batch = history.load(history.partition(batches, "batch_end", end))
-        extend(history, batch, end, rules, event_counts[str(end)])
+    with Folder.temporary(history.spark, "backlog") as scratch:
+        batches, event_counts = written(changes, f"{scratch.path}/batches", "batch_end", **sizes)
+        for end in batch_ends:
+            extend(history, batches.where(F.col("batch_end") == end), end, rules, event_counts[str(end)])
 
 
 def growth_log(history: HistoryTable) -> DataFrame:

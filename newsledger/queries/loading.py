@@ -43,9 +43,9 @@ def upsert_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after the exports are merged in, each row marked 'inserted', 'updated' or 'kept'."""
     features, exports = read_tables(spark, data_dir, "car_features", "feature_exports")
     table = Warehouse.scratch(spark).features
-    table.import_rows(features)
+    imported = table.import_rows(features)
     loading.merge_exports(table, exports)
-    written = table.changes().where(of_type(*NEW_VALUE_TYPES)).select(ID, CHANGE_TYPE)
+    written = table.changes(after=imported.version).where(of_type(*NEW_VALUE_TYPES)).select(ID, CHANGE_TYPE)
     action = F.when(of_type(INSERT), "inserted").when(of_type(POSTIMAGE), "updated").otherwise("kept")
     return table.read().join(written, ID, "left").select(*FEATURE_COLUMNS, action.alias("merge_action"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsledger.functions.payloads import is_complete
 from newsledger.functions.times import time_literal, utc_now
-from newsledger.operators.feed import NEW_VALUE_TYPES, apply_changes, of_type, versions_after
+from newsledger.operators.feed import NEW_VALUE_TYPES, apply_changes, of_type, present_rows, versions_after
 from newsledger.schemas import (
     BIGINT,
     CHANGE_COLUMNS,
@@ -56,15 +56,22 @@ class FeatureTable(VersionedTable):
         deletes = self.read(base.version).withColumn(CHANGE_TYPE, F.lit(DELETE))
         return self.commit(base, deletes, "CREATE TABLE", at, {"not_null": not_null})
 
-    def import_rows(self, features: DataFrame, version: int = 0) -> Commit:
-        """Start from an existing table that has no feed. Rows with one id must be copies of each other."""
-        rows, counts = self.stage_measured(features.select(*FEATURE_COLUMNS).distinct(), rows=F.count("*"))
-        return self.publish(None, "IMPORT", {ROWS: rows}, {"not_null": False, **counts}, version)
+    def import_rows(self, features: DataFrame, version: int = 0, at: datetime | None = None) -> Commit:
+        """Start from an existing table that has no feed. Rows with one id must be copies of each other.
+
+        One write serves both as the rows and as the inserts with which the feed begins.
+        """
+        inserts = features.select(*FEATURE_COLUMNS).to(FEATURES).distinct().withColumn(CHANGE_TYPE, F.lit(INSERT))
+        feed, size = self.stage_measured(_stamped(inserts, version, at), rows=F.count("*"))
+        info = {"not_null": False, "inserted": size["rows"], "updated": 0, "deleted": 0, **size}
+        return self.publish(None, "IMPORT", {ROWS: Part.of(FEATURES) + feed, _FEED: feed}, info, version)
 
     def adopt_feed(self, path: str, version: int) -> Commit:
         """Start from a table known by its whole feed up to ``version``, which stays as Parquet at ``path``."""
         feed = Part.of(CHANGES, Folder(self.spark, path).path)
-        return self.publish(None, "ADOPT", {_FEED: feed}, {"not_null": False, "rows": None}, version)
+        present = present_rows(versions_after(self.load(feed), None, version)).select(*FEATURE_COLUMNS)
+        rows, size = self.stage_measured(present, rows=F.count("*"))
+        return self.publish(None, "ADOPT", {ROWS: rows, _FEED: feed}, {"not_null": False, **size}, version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version``, by default the latest."""
@@ -75,7 +82,7 @@ class FeatureTable(VersionedTable):
             raise ValueError(f"version {version} does not exist; the latest is {latest}")
         stored = self._last_written(version)
         if stored is None:
-            return apply_changes(self.load(Part.of(FEATURES)), self.changes(up_to=version))
+            return present_rows(self.changes(up_to=version)).select(*FEATURE_COLUMNS)
         rows = self.load(stored.parts[ROWS])
         return rows if stored.version == version else apply_changes(rows, self.changes(stored.version, version))
 
@@ -120,8 +127,7 @@ class FeatureTable(VersionedTable):
         They must fit the rows of ``base``: no copies, inserts only of new ids, and other changes only of known ones.
         """
         version = base.version + 1
-        stamps = {VERSION: F.lit(version).cast("bigint"), COMMITTED: time_literal(at or utc_now())}
-        return self.commit_versions(base, changes.withColumns(stamps), version, operation, info, **parts)
+        return self.commit_versions(base, _stamped(changes, version, at), version, operation, info, **parts)
 
     def commit_versions(
         self,
@@ -164,3 +170,7 @@ class FeatureTable(VersionedTable):
                 return {}, {"rows": base.info["rows"] + inserted - deleted, "unwritten": unwritten}
         rows, size = self.stage_measured(apply_changes(self.read(base.version), self.load(feed)), rows=F.count("*"))
         return {ROWS: rows}, size
+
+
+def _stamped(changes: DataFrame, version: int, at: datetime | None) -> DataFrame:
+    return changes.withColumns({VERSION: F.lit(version).cast("bigint"), COMMITTED: time_literal(at or utc_now())})

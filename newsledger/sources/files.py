@@ -1,7 +1,9 @@
-"""Small files and folders on whatever file system the cluster uses, through Spark's Hadoop client."""
+"""Folders, small files and intermediate tables on whatever file system the cluster shares."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +21,18 @@ class Folder:
         self._file_system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._file_system.makeQualified(root).toString()
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator["Folder"]:
+        """Make a new folder in the shared one for a job's intermediate files, and remove it when the job ends."""
+        folder = cls(spark, new_scratch_path(spark, purpose))
+        made = folder._new_path(folder.path)
+        folder._file_system.mkdirs(made)
+        try:
+            yield folder
+        finally:
+            folder._file_system.delete(made, True)
+
     def _resolve(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
@@ -48,13 +62,21 @@ class Folder:
             stream.close()
 
 
-def written(rows: DataFrame, path: str, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measured(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds their ``aggregates`` once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
+
+
+def written(
+    rows: DataFrame, path: str, partition_by: str | None = None, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Write ``rows`` to a new ``path`` and read them back, which cuts their lineage and survives lost executors.
 
     The ``aggregates`` are computed over the rows on the way.
     """
-    observation = Observation()
-    rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())).write.parquet(path)
+    observed, observation = measured(rows, aggregates)
+    observed.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 

@@ -12,11 +12,11 @@ from dataclasses import asdict, dataclass, field
 from itertools import chain, takewhile
 from typing import Any, TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newsledger.functions.times import utc_now
-from newsledger.sources.files import Folder, unique_name
+from newsledger.sources.files import Folder, measured, unique_name
 from newsledger.sources.inputs import read_files
 
 ROWS = "rows"
@@ -122,8 +122,7 @@ class VersionedTable:
         self, rows: DataFrame, partition_by: str | None = None, /, **aggregates: Column
     ) -> tuple[Part, dict[str, Any]]:
         """Like ``stage``, and compute ``aggregates`` over the rows as they are written."""
-        observation = Observation()
-        observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+        observed, observation = measured(rows, aggregates)
         return self.stage(observed, partition_by), observation.get
 
     def stage_split(self, rows: DataFrame, label: Column, labels: Iterable[Label]) -> dict[Label, Part]:

@@ -12,7 +12,7 @@ from newsledger.operators.audits import feed_breaks
 from newsledger.operators.seed import MAX_AGE_DAYS, STARTER_NEWS, starter_rows
 from newsledger.plans import corrections, loading
 from newsledger.queries.loading import load_feature_files, setup_feature_table
-from newsledger.schemas import CATALOG, FEATURE_COLUMNS, UPLOADS
+from newsledger.schemas import CATALOG, EXPORTS, FEATURE_COLUMNS, FEATURES, UPLOADS
 from newsledger.sources.inputs import read_tables, table_path, write_upload_files
 from newsledger.sources.versioned import QUARANTINE
 from newsledger.sources.warehouse import Warehouse
@@ -185,6 +185,14 @@ def test_reverting_void_news_touches_only_rows_that_had_real_news(damaged):
     assert_rows(damaged.changes(after=3), "core_feature_id", [(1,), (1,)])
 
 
+def test_imported_news_can_be_brought_back(spark, warehouse):
+    table = warehouse.features
+    table.import_rows(frame(spark, FEATURES, [feature(1, "Real")]))
+    loading.merge_exports(table, frame(spark, EXPORTS, [feature(1, "", news_updated=at(2), exported_at=at(2))]))
+    corrections.revert_void_news(table)
+    assert_rows(table.read(), "core_feature_news news_updated", [("Real", at(0))])
+
+
 @pytest.mark.parametrize("query", [setup_feature_table, load_feature_files])
 def test_nothing_to_load(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

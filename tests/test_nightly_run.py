@@ -49,7 +49,7 @@ def test_a_run_stores_each_step_and_is_not_repeated(loaded, service):
     statuses = loaded.statuses(record.run_id).read()
     assert_rows(statuses, "core_feature_id processed updated", [(1, True, True), (2, True, False), (3, True, False)])
     images = [("update_preimage", "Old news", at(0)), ("update_postimage", "News on 1", at(5))]
-    assert_rows(loaded.features.changes(), "_change_type core_feature_news news_updated", images)
+    assert_rows(loaded.features.changes(after=0), "_change_type core_feature_news news_updated", images)
     assert_rows(loaded.history.read(), SPANS, HISTORY_AFTER_RUN)
     check_warehouse(loaded)
 
