@@ -17,7 +17,7 @@ from newsledger.limits import Limits
 from newsledger.operators.history import Rules
 from newsledger.plans import corrections, history, loading, refresh
 from newsledger.plans.checks import check_warehouse
-from newsledger.schemas import CATALOG, EXPORTS, FEATURES, RESPONSES, RUNS
+from newsledger.schemas import CATALOG, EXPORTS, FEATURES, PRIORITIES, RESPONSES, RUNS
 from newsledger.services.base import SearchService
 from newsledger.services.http import HttpSearchService
 from newsledger.services.recorded import RecordedService
@@ -89,12 +89,13 @@ def _merge_exports(warehouse: Warehouse, args: Namespace) -> Result:
 
 def _refresh(warehouse: Warehouse, args: Namespace) -> Result:
     """Make the nightly run: list the ids, ask the service, update the table, extend the history."""
-    return asdict(refresh.run_nightly(warehouse, _service(warehouse, args), args.time, options=_run_options(args)))
+    service, options = _service(warehouse, args), _run_options(warehouse, args)
+    return asdict(refresh.run_nightly(warehouse, service, args.time, options=options))
 
 
 def _resume(warehouse: Warehouse, args: Namespace) -> Result:
     """Finish the last run after its process has gone, without paying again for the answers it has."""
-    record = refresh.resume_last_run(warehouse, _service(warehouse, args), _run_options(args))
+    record = refresh.resume_last_run(warehouse, _service(warehouse, args), _run_options(warehouse, args))
     return asdict(record) if record else {}
 
 
@@ -164,9 +165,11 @@ def _rules(args: Namespace) -> Rules:
     return Rules(close_deleted=not args.ignore_deletes, gapless_keys=args.gapless_keys)
 
 
-def _run_options(args: Namespace) -> refresh.RunOptions:
+def _run_options(warehouse: Warehouse, args: Namespace) -> refresh.RunOptions:
     limits = Limits(**{limit.name: getattr(args, limit.name) for limit in fields(Limits)})
-    return refresh.RunOptions(limits, args.attempts, last_text if args.last_text else first_text, _rules(args))
+    pick_text = last_text if args.last_text else first_text
+    priorities = _read(warehouse, args.priorities, PRIORITIES) if args.priorities else None
+    return refresh.RunOptions(limits, args.attempts, pick_text, _rules(args), priorities)
 
 
 def _utc_time(text: str) -> datetime:
@@ -193,6 +196,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     add = groups["calls"].add_argument
     add("--recorded", metavar="PATH", help="answer from this log of calls instead of the real service")
     add("--attempts", type=int, default=1, help="the calls that a failing item gets")
+    add("--priorities", metavar="PATH", help="ask in the order of this output of the query prioritized_work_list")
     add("--last-text", action="store_true", help="take an answer's last text instead of its first")
     for limit in fields(Limits):
         add(f"--{limit.name.replace('_', '-')}", type=int, default=limit.default, help="default: %(default)s")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from newsledger.functions.text import maker_name
 from newsledger.models.store import ModelStore, scored
-from newsledger.operators.ordered import numbered
 from newsledger.operators.responses import RUN_ITEM, judged
 from newsledger.operators.skew import lookup_join
 from newsledger.schemas import ID
@@ -75,12 +74,11 @@ def score_last_run(store: ModelStore, responses: DataFrame, features: DataFrame)
     return _score_run(store, store.load(results), info["scored_run"]).select(ID, "had_news", "score")
 
 
-def prioritized_work_list(store: ModelStore, responses: DataFrame, features: DataFrame) -> DataFrame:
-    """Train on all runs so far, save the model, and number every feature by its falling chance of news next time."""
+def score_next_run(store: ModelStore, responses: DataFrame, features: DataFrame) -> DataFrame:
+    """Train on all runs so far, save the model, and score every feature's chance of news in the run to come."""
     upcoming = features.select(F.lit(_NEXT_RUN).alias("run_id"), ID, maker_name()).distinct()
     results = store.stage(run_results(responses, features).unionByName(upcoming, allowMissingColumns=True))
-    scores = store.stage(_score_run(store, store.load(results), _NEXT_RUN).select(ID, "score"))
-    return numbered(store.load(scores), [-F.col("score"), ID], "item_no")
+    return _score_run(store, store.load(results), _NEXT_RUN).select(ID, "score")
 
 
 def _score_run(store: ModelStore, results: DataFrame, run_id: int | None) -> DataFrame:

@@ -20,9 +20,17 @@ def feature_by_id(features: DataFrame, feature_id: int) -> DataFrame:
     return distinct_features(features.where(F.col(ID) == feature_id))
 
 
-def work_list(features: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Every id once, numbered in ascending order, with the text by which an item names it."""
-    items = numbered(features.select(ID).distinct(), [ID], "item_no", Sample.of(features, row_count))
+def work_list(features: DataFrame, row_count: int | None = None, priorities: DataFrame | None = None) -> DataFrame:
+    """Every id once, numbered in ascending order, with the text by which an item names it.
+
+    With ``priorities`` (ids and their ``score``), ids without a score come first and then the highest scores.
+    """
+    ids = features.select(ID).distinct()
+    if priorities is None:
+        items = numbered(ids, [ID], "item_no", Sample.of(features, row_count))
+    else:
+        scored = ids.join(priorities.groupBy(ID).agg(F.max("score").alias("score")), ID, "left")
+        items = numbered(scored, [-F.col("score"), ID], "item_no", Sample.of(scored, row_count))
     return items.withColumn("item_param", F.col(ID).cast("string"))
 
 

@@ -4,16 +4,20 @@ import logging
 import math
 import time
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.functions.answers import call_failed
 from newsledger.limits import Limits
+from newsledger.operators.ordered import numbered
 from newsledger.operators.responses import MAX_ATTEMPTS, RUN_ITEM, failed_items, final_answers
+from newsledger.operators.skew import Sample
 from newsledger.services.base import SearchService
 from newsledger.services.fan_out import REQUEST_KEY, call_service
 from newsledger.sources.answer_log import AnswerLog
+from newsledger.sources.files import Folder, written
 from newsledger.sources.versioned import ROWS, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -53,24 +57,29 @@ def ask(
             continue
 
         failed = 0
-        for wave in _waves(answers, pending.withColumn("attempt", F.lit(attempt).cast("bigint")), service):
-            if service.calls_per_wave and time.monotonic() > deadline:
-                raise RunTimeout(f"the calls have taken more than {limits.run_seconds} seconds")
-            failed += answers.append(call_service(wave, service, limits), attempt)
+        with closing(_waves(pending.withColumn("attempt", F.lit(attempt).cast("bigint")), service)) as waves:
+            for wave in waves:
+                if service.calls_per_wave and time.monotonic() > deadline:
+                    raise RunTimeout(f"the calls have taken more than {limits.run_seconds} seconds")
+                failed += answers.append(call_service(wave, service, limits), attempt)
         log.info("attempt %d: %d calls failed", attempt, failed)
         if not failed and not resumed:
             return
 
 
-def _waves(answers: AnswerLog, pending: DataFrame, service: SearchService) -> Iterator[DataFrame]:
-    """The prepared requests in portions. They are written once, so that each wave reads only its own."""
+def _waves(pending: DataFrame, service: SearchService) -> Iterator[DataFrame]:
+    """The prepared requests in portions, in task order. They are written once, so that a wave reads only its own."""
     prepared = service.prepare(pending)
-    waves = min(_MAX_WAVES, math.ceil(pending.count() / service.calls_per_wave)) if service.calls_per_wave else 1
-    if waves <= 1:
+    if not service.calls_per_wave or (total := pending.count()) <= service.calls_per_wave:
         yield prepared
         return
-    wave = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(waves))
-    yield from map(answers.load, answers.stage_split(prepared.repartition(wave), wave, range(waves)).values())
+    size = max(service.calls_per_wave, math.ceil(total / _MAX_WAVES))
+    in_order = numbered(prepared, REQUEST_KEY, "wave", Sample.of(pending, total))
+    dealt = in_order.withColumn("wave", F.ceil(F.col("wave") / size))
+    with Folder.temporary(pending.sparkSession, "waves") as scratch:
+        waves, found = written(dealt, f"{scratch.path}/requests", "wave", last=F.max("wave"))
+        for number in range(1, found["last"] + 1):
+            yield waves.where(F.col("wave") == number).drop("wave")
 
 
 def settle(

@@ -34,12 +34,16 @@ BACKFILLED_RUNS = "runs"
 
 @dataclass(frozen=True)
 class RunOptions:
-    """``attempts`` is the number of calls an item may get, and ``pick_text`` the text of an answer that counts."""
+    """``attempts`` is the number of calls an item may get, and ``pick_text`` the text of an answer that counts.
+
+    ``priorities`` gives ids a ``score``; those with the highest are asked first.
+    """
 
     limits: Limits = Limits()
     attempts: int = 1
     pick_text: TextPicker = first_text
     history_rules: Rules = Rules()
+    priorities: DataFrame | None = None
 
     def __post_init__(self):
         if self.attempts < 1:
@@ -96,7 +100,7 @@ def _refresh(
     table, items, answers = warehouse.features, warehouse.table(WORK_LIST), warehouse.answers(run_id)
     asked = table.head()
     features = table.read(asked.version)
-    listed = publish_work_list(items, features, asked.info["rows"])
+    listed = publish_work_list(items, features, asked.info["rows"], options.priorities)
 
     next_attempt = answers.totals()["attempt"] + 1
     attempts = range(next_attempt, next_attempt + options.attempts)
@@ -109,11 +113,13 @@ def _refresh(
     return store_news(table, news, time_literal(run_time), run_time, info)
 
 
-def publish_work_list(table: VersionedTable, features: DataFrame, row_count: int | None = None) -> Commit:
+def publish_work_list(
+    table: VersionedTable, features: DataFrame, row_count: int | None = None, priorities: DataFrame | None = None
+) -> Commit:
     """Replace the work list. The commit's ``info`` has the number of ids and the lowest and highest."""
     base = table.latest()
     items, info = table.stage_measured(
-        work_list(features, row_count), items=F.count("*"), lowest_id=F.min(ID), highest_id=F.max(ID)
+        work_list(features, row_count, priorities), items=F.count("*"), lowest_id=F.min(ID), highest_id=F.max(ID)
     )
     log.info("work list: %s", info)
     return table.publish(base, "REPLACE", {ROWS: items}, info)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsledger.models import likelihood, significance
 from newsledger.models.store import ModelStore
+from newsledger.operators.items import work_list
 from newsledger.sources.files import new_scratch_path
 from newsledger.sources.inputs import read_tables
 
@@ -17,7 +18,9 @@ def update_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def prioritized_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature, numbered so that a run which is cut short has asked about the likeliest news first."""
     store = ModelStore(spark, new_scratch_path(spark, "likelihood"))
-    return likelihood.prioritized_work_list(store, *read_tables(spark, data_dir, "search_responses", "car_features"))
+    responses, features = read_tables(spark, data_dir, "search_responses", "car_features")
+    priorities = store.load(store.stage(likelihood.score_next_run(store, responses, features)))
+    return work_list(features, priorities=priorities)
 
 
 def significance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

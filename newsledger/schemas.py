@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -85,6 +86,7 @@ RUNS = schema(run_id=BIGINT, trigger_kind=TEXT, started_at=TIME, ended_at=TIME,
 CATALOG = schema(entry_id=BIGINT, car_manufacturer=TEXT, models=ArrayType(TEXT), features=ArrayType(TEXT))
 UPLOADS = schema(upload_id=BIGINT, received_at=TIME, payload=TEXT)
 LOOKUPS = schema(lookup_id=BIGINT, core_feature_id=BIGINT, as_of=TIME)
+PRIORITIES = schema(core_feature_id=BIGINT, score=DoubleType())
 REVIEWS = schema(review_id=BIGINT, response_id=BIGINT, reviewed_at=TIME, significant=FLAG)
 
 INPUT_TABLES = {

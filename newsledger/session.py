@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and batch loops repeat the same plans, whose compiled code outgrows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from newsledger.operators.skew import MAX_BROADCAST_PAIRS_SETTING, MIN_SLICE_ROWS_SETTING
 from newsledger.session import build_session
 from newsledger.sources.warehouse import Warehouse
 from tests.odd_tables import OddTables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,9 +52,9 @@ def configure(spark):
 
 @pytest.fixture
 def sliced(configure):
-    """Make small tables take the plans of large ones: hot keys are split, and no batch counts as small."""
-    configure(MIN_SLICE_ROWS_SETTING, 3)
-    configure(MAX_BROADCAST_PAIRS_SETTING, 0)
+    """Make small tables take the plans of large ones for one test."""
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsledger.operators.skew import MAX_BROADCAST_PAIRS_SETTING, MIN_SLICE_ROWS_SETTING
 from newsledger.schemas import INPUT_TABLES, SURROGATE_KEY
 
+# Settings under which small tables take the plans of large ones: hot keys are split, and no batch counts as small.
+AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "3", MAX_BROADCAST_PAIRS_SETTING: "0"}
+
 
 def at(day: float, seconds: float = 0) -> datetime:
     """A time in March 2025."""

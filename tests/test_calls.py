@@ -81,7 +81,7 @@ def test_after_a_stop_between_waves_only_the_rest_is_asked(spark, warehouse, tmp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(AnswerLog, "append", stop_after_storing)
         calls.ask(answers, requests(spark, 30), service)
-    assert 0 < len(service.calls()) < 30
+    assert service.asked_ids() == list(range(10))
     calls.ask(answers, requests(spark, 30), service)
     assert service.asked_ids() == list(range(30))
 

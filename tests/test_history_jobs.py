@@ -76,6 +76,8 @@ def test_readers_see_the_earlier_history_whole_after_a_stop(warehouse, feed):
 
     jobs.extend(warehouse.history, feed)
     assert bag(history.read(), *SPANS.split()) == bag(replay(feed), *SPANS.split())
+    starts_by_key = history.read().orderBy("surrogate_key").toArrow()["start_version"].to_pylist()
+    assert starts_by_key[:2] == [1, 1]
     with pytest.raises(CommitConflict):
         history.commit(stopped, "MERGE")
 

@@ -7,7 +7,7 @@ from newsledger.operators.quality import QualityFailure
 from newsledger.plans import refresh
 from newsledger.plans.checks import check_warehouse
 from newsledger.plans.history import follow, load_first
-from newsledger.schemas import FEATURES, RESPONSES, RUNS
+from newsledger.schemas import FEATURES, PRIORITIES, RESPONSES, RUNS
 from newsledger.services.base import text_reply
 from newsledger.sources.run_log import FAILED, RUNNING, SUCCESS, RunInProgress, RunRecord
 from tests.services import NotingService, news_about
@@ -99,6 +99,13 @@ def test_options_give_a_second_attempt_and_skip_a_preamble(loaded, tmp_path):
     assert_rows(loaded.history.read(), SPANS, HISTORY_AFTER_RUN)
 
 
+def test_features_are_asked_in_the_order_of_their_priorities(spark, loaded, tmp_path):
+    service = NotingService(tmp_path / "calls", calls_per_wave=1)
+    scores = [{"core_feature_id": feature_id, "score": score} for feature_id, score in [(1, 0.2), (3, 0.9), (9, 1.0)]]
+    refresh.run_nightly(loaded, service, at(5), options=refresh.RunOptions(priorities=frame(spark, PRIORITIES, scores)))
+    assert [call["core_feature_id"] for call in service.calls()] == [2, 3, 1]
+
+
 def test_an_empty_work_list_replaces_the_earlier_one(spark, warehouse):
     table = warehouse.table(refresh.WORK_LIST)
     refresh.publish_work_list(table, frame(spark, FEATURES, [feature(1)]))

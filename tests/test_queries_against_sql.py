@@ -1,5 +1,6 @@
 """Every query with an exact result, against the independent statement of that result in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,37 +8,49 @@ import pytest
 
 from newsledger import queries
 from newsledger.queries.shared_sql import NEW_KEY
-from tests.support import assert_same_table, run_sql, without_new_keys
+from tests.odd_tables import OddTables
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql, without_new_keys, write_tables
 
+QUERIES = queries.by_name()
+QUERIES_AT_ONCE = 6
 
-def stated_queries():
-    """A query ``name`` is stated by the constant ``NAME`` in the SQL module beside it."""
-    for name, query in queries.by_name().items():
-        module = f"{query.__module__}_sql"
-        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
-            yield pytest.param(query, sql, id=name)
 
+def statement(name: str) -> str | None:
+    """A query ``name`` is stated by the constant ``NAME`` in the SQL module beside it."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
-pytestmark = pytest.mark.parametrize("query, sql", list(stated_queries()))
 
+@pytest.fixture(scope="module", params=["sample", "odd_as_if_large", "other_odd", "single_rows", "empty"])
+def case(request) -> str:
+    return request.param
 
-def compare(spark, data_dir, query, sql) -> int:
-    """Returns the number of rows on which the two agree."""
-    actual = query(spark, data_dir).toArrow()
-    if NEW_KEY in sql:
-        stored = run_sql(data_dir, "SELECT coalesce(max(surrogate_key), 0) FROM feature_history")[0][0].as_py()
-        actual = without_new_keys(actual, stored if "feature_history" in sql else 0)
-    assert_same_table(actual, run_sql(data_dir, sql))
-    return actual.num_rows
 
+@pytest.fixture(scope="module")
+def data_dir(case, sample_data, odd_dir, empty_dir, tmp_path_factory) -> str:
+    if folder := {"sample": sample_data / "sf0.01", "odd_as_if_large": odd_dir, "empty": empty_dir}.get(case):
+        return str(folder)
+    tables = {name: rows[:1] if case == "single_rows" else rows for name, rows in OddTables(seed=2).tables().items()}
+    return write_tables(tmp_path_factory.mktemp(case), **tables)
 
-def test_sample_tables(spark, sample_data, query, sql):
-    compare(spark, str(sample_data / "sf0.001"), query, sql)
 
+@pytest.fixture(scope="module")
+def results(request, spark, case, data_dir):
+    """The selected queries run side by side, since one alone leaves most cores idle on tables this small."""
+    session = spark.newSession()
+    for setting, value in AS_IF_LARGE.items() if case == "odd_as_if_large" else ():
+        session.conf.set(setting, value)
+    names = dict.fromkeys(test.callspec.params["name"] for test in request.session.items if test.path == request.path)
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {name: pool.submit(lambda query: query(session, data_dir).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
-def test_odd_tables_with_hot_keys_split(spark, sliced, odd_dir, query, sql):
-    assert compare(spark, odd_dir, query, sql) > 0
 
-
-def test_empty_tables(spark, empty_dir, query, sql):
-    compare(spark, empty_dir, query, sql)
+@pytest.mark.parametrize("name", list(filter(statement, QUERIES)))
+def test_query_equals_its_statement(name, case, data_dir, results):
+    actual, sql = results[name].result(), statement(name)
+    if NEW_KEY in sql:
+        stored = run_sql(data_dir, "SELECT coalesce(max(surrogate_key), 0) FROM feature_history")[0][0].as_py()
+        actual = without_new_keys(actual, stored if "feature_history" in sql else 0)
+    assert_same_table(actual, run_sql(data_dir, sql))
+    assert actual.num_rows or case not in ("sample", "odd_as_if_large")

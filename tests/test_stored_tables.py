@@ -5,14 +5,16 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsledger.operators.audits import feed_breaks
 from newsledger.operators.feed import diff, present_rows
 from newsledger.schemas import FEATURE_COLUMNS, FEATURES
 from newsledger.sources.feature_table import ConstraintViolation
-from newsledger.sources.files import SHARED_FOLDER_SETTING, new_scratch_path
+from newsledger.sources.files import SHARED_FOLDER_SETTING, Folder, new_scratch_path
+from newsledger.sources.inputs import read_files
 from newsledger.sources.versioned import ROWS, CommitConflict, TableNotFound
-from tests.support import assert_rows, bag, feature, frame
+from tests.support import assert_rows, at, bag, feature, frame
 
 
 def move_to(table, rows):
@@ -81,6 +83,21 @@ def test_a_table_that_refuses_nulls_publishes_nothing_of_such_a_commit(warehouse
     assert table.head() == created
 
 
+def test_a_table_with_32_bit_ids_and_zoned_times_can_be_imported(spark, warehouse, tmp_path):
+    older_types = {"core_feature_id": F.lit(7), "news_updated": F.expr("TIMESTAMP '2025-03-09 02:30:00Z'")}
+    frame(spark, FEATURES, [feature(7)]).withColumns(older_types).write.parquet(str(tmp_path / "older"))
+    warehouse.features.import_rows(read_files(spark, [str(tmp_path / "older")], FEATURES))
+    assert_rows(warehouse.features.read(), "core_feature_id news_updated", [(7, at(9, 9_000))])
+
+
+def test_a_temporary_folder_is_removed_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), Folder.temporary(spark, "trial") as folder:
+        folder.write_text("note", "half done")
+        raise InterruptedError
+    path = Path(urlparse(folder.path).path)
+    assert path.parent.exists() and not path.exists()
+
+
 def test_scratch_paths_lie_in_the_shared_folder(spark):
     path = Path(urlparse(new_scratch_path(spark, "trial")).path)
     assert path.is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING))
