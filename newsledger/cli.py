@@ -110,6 +110,11 @@ def _extend_history(warehouse: Warehouse, args: Namespace) -> Result:
     return history.follow(warehouse.history, warehouse.features, _rules(args))
 
 
+def _rebuild_history(warehouse: Warehouse, args: Namespace) -> Result:
+    """Replace the history by a replay of the feature table's whole feed."""
+    return history.rebuild(warehouse.history, warehouse.features.changes(), _rules(args))
+
+
 def _repair_history(warehouse: Warehouse, args: Namespace) -> Result:
     """Publish a mended history, if it passes all checks."""
     return history.repair(warehouse.history)
@@ -233,6 +238,7 @@ def _parser() -> ArgumentParser:
     add("runs")
     add("responses")
     command("extend-history", _extend_history, "warehouse", "rules")
+    command("rebuild-history", _rebuild_history, "warehouse", "rules")
     command("repair-history", _repair_history, "warehouse")
     add = command("restore", _restore, "warehouse")
     add("version", type=int)

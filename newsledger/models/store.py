@@ -26,6 +26,7 @@ class ModelStore(VersionedTable):
         return saved
 
     def model(self) -> PipelineModel:
+        """The model that was published last."""
         return PipelineModel.load(self.head().info["model_path"])
 
 

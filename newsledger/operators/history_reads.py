@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsledger.operators.feed import EVENT_ORDER, EVENT_TYPES, events, of_type
 from newsledger.operators.ordered import EarlierMax, OrderedGroups, RunningSum, Total
-from newsledger.operators.skew import Sample, lookup_join, sorted_by
+from newsledger.operators.skew import Sample, lookup_join, prefiltered, sorted_by
 from newsledger.schemas import COMMITTED, DELETE, END, ID, IS_CURRENT, NEWS, START, SURROGATE_KEY, VERSION
 
 OVERVIEW_COLUMNS = (ID, "car_manufacturer", "car_name", "core_feature", NEWS, START, END, IS_CURRENT, SURROGATE_KEY)
@@ -76,7 +76,8 @@ def as_of(lookups: DataFrame, feed: DataFrame) -> DataFrame:
     changes = feed.where(of_type(*EVENT_TYPES)).select(ID, *EVENT_ORDER, COMMITTED, "core_feature", NEWS)
     # Events have no lookup_id, so they sort before the lookups of the same instant.
     by_time = OrderedGroups(Sample.of(timeline(changes)), ["as_of", "lookup_id", VERSION], key=ID)
-    seen = by_time.scan(timeline(events(changes)), seen=EarlierMax("state")).where(F.col("lookup_id").isNotNull())
+    asked_about = prefiltered(changes, lookups.select(ID), lookups.count())
+    seen = by_time.scan(timeline(events(asked_about)), seen=EarlierMax("state")).where(F.col("lookup_id").isNotNull())
 
     status = F.when(F.col("seen").isNull(), "absent").when(F.col("seen.deleted"), "deleted").otherwise("found")
     found = F.when(~F.col("seen.deleted"), F.col("seen"))

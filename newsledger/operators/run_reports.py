@@ -114,6 +114,26 @@ def failure_streaks(responses: DataFrame, min_runs: int = 2) -> DataFrame:
     return streaks.where(F.col("failed_runs") >= min_runs).drop("good_runs")
 
 
+def retry_success(responses: DataFrame) -> DataFrame:
+    """Per kind of error on an item's first call: how many such items were called again, and how many recovered.
+
+    The kind is the three-digit status code with which the message begins, else 'other'.
+    """
+    first_call = F.struct("requested_at", "response_id")
+    code = F.nullif(F.regexp_extract("error_message", r"\A([0-9]{3})(?![0-9])", 1), F.lit(""))
+    items = responses.groupBy(*RUN_ITEM).agg(
+        F.min_by(F.when(call_failed(), F.coalesce(code, F.lit("other"))), first_call).alias("error_kind"),
+        (F.min("response_id") < F.max("response_id")).alias("retried"),
+        F.bool_or(~call_failed()).alias("recovered"),
+    )
+    kinds = items.dropna().groupBy("error_kind").agg(
+        F.count("*").alias("failed_items"),
+        F.count_if("retried").alias("retried_items"),
+        F.count_if("recovered").alias("recovered_items"),
+    )
+    return kinds.withColumn("recovery_rate", F.try_divide("recovered_items", "retried_items"))
+
+
 def call_latency(responses: DataFrame) -> DataFrame:
     """Estimate each run's median and tail call times with mergeable sketches. Negative times are left out."""
     took = seconds_between(F.col("requested_at"), F.col("finished_at")).alias("seconds")

@@ -67,6 +67,16 @@ def pairs_fit_broadcast(spark: SparkSession, row_count: int | None) -> bool:
     return row_count is not None and row_count <= limit
 
 
+def prefiltered(rows: DataFrame, keys: DataFrame, key_count: int | None) -> DataFrame:
+    """Spare a later shuffle the rows that match none of the ``keys``, which are one or two 64-bit columns.
+
+    If there are too many keys to broadcast, all rows are returned.
+    """
+    if not pairs_fit_broadcast(rows.sparkSession, key_count):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's last row in ascending ``order``. Every task reduces a key to one row before the shuffle."""
     values = [name for name in rows.columns if name not in keys]

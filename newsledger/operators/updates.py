@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from newsledger.functions.answers import is_void
 from newsledger.functions.images import image
 from newsledger.functions.text import wording
-from newsledger.functions.times import microsecond_text
+from newsledger.functions.times import microsecond_text, seconds
+from newsledger.limits import Limits
 from newsledger.operators.feed import NEW_VALUE_TYPES, events, of_type, update_pairs
 from newsledger.operators.ordered import OrderedGroups, Previous, RowNumber
 from newsledger.operators.skew import Sample
@@ -58,6 +59,20 @@ def column_changes(feed: DataFrame) -> DataFrame:
     return columns.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+def misdated_updates(feed: DataFrame, tolerance_seconds: int = Limits.item_seconds) -> DataFrame:
+    """The updates that set ``news_updated`` 'ahead_of_commit' by more than the tolerance, or moved it 'backwards'.
+
+    Merges let the newer date win, so a date in the future shuts real news out and an early one lets old news in.
+    """
+    pairs = update_pairs(feed, F.struct(NEWS_UPDATED), F.struct(COMMITTED, NEWS_UPDATED))
+    old, new, committed = F.col("before")[NEWS_UPDATED], F.col("after")[NEWS_UPDATED], F.col("after")[COMMITTED]
+    is_ahead = (new > committed + seconds(tolerance_seconds)) & ~new.eqNullSafe(old)
+    finding = F.when(is_ahead, "ahead_of_commit").when(new < old, "backwards")
+    return pairs.where(finding.isNotNull()).select(
+        ID, VERSION, committed.alias(COMMITTED), finding.alias("finding"), old.alias("old_time"), new.alias("new_time")
+    )
+
+
 def recycled_news(feed: DataFrame) -> DataFrame:
     """The updates that brought back a text which the same id had before its last one."""
     new_values = feed.where(of_type(*NEW_VALUE_TYPES)).select(*CHANGE_KEY, NEWS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from newsledger.functions.answers import is_void
 from newsledger.operators.feed import diff
 from newsledger.operators.responses import news_updates
-from newsledger.operators.skew import pairs_fit_broadcast
+from newsledger.operators.skew import prefiltered
 from newsledger.operators.updates import void_news
 from newsledger.schemas import ID, NEWS
 from newsledger.sources.feature_table import FeatureTable
@@ -32,9 +32,7 @@ def revert_void_news(table: FeatureTable, at: datetime | None = None) -> Commit:
     base = table.head()
     features, feed = table.read(base.version), table.changes(up_to=base.version)
     void_ids = features.where(is_void(F.col(NEWS))).select(ID)
-    if pairs_fit_broadcast(table.spark, void_ids.count()):
-        feed = feed.join(F.broadcast(void_ids), ID, "left_semi")
-    findings = table.stage(void_news(feed))
+    findings = table.stage(void_news(prefiltered(feed, void_ids, void_ids.count())))
     news = table.load(findings).withColumnRenamed("restored_news", "text").where(F.col("text").isNotNull())
     changes = news_updates(features, news, F.col("restored_news_updated"))
     return table.commit(base, changes, "UPDATE", at, **{FINDINGS: findings})

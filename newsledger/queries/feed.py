@@ -72,6 +72,11 @@ def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.column_changes(read_table(spark, data_dir, "feature_changes"))
 
 
+def misdated_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates whose writer dated the news in the future, or before the news that it replaced."""
+    return updates.misdated_updates(read_table(spark, data_dir, "feature_changes"))
+
+
 def recycled_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that brought back an earlier text, a sign that the service passes old stories off as new."""
     return updates.recycled_news(read_table(spark, data_dir, "feature_changes"))

@@ -110,6 +110,20 @@ pre AS (FROM as_text WHERE _change_type = 'update_preimage'),
 post AS (FROM as_text WHERE _change_type = 'update_postimage')
 {_CHANGED_CELLS}"""
 
+MISDATED_UPDATES = f"""
+WITH {CHANGES},
+updates AS (
+    SELECT post.*, pre.news_updated AS old_time, post.news_updated AS new_time
+    FROM (FROM changes WHERE _change_type = 'update_postimage') post
+    LEFT JOIN (FROM changes WHERE _change_type = 'update_preimage') pre USING (core_feature_id, _commit_version))
+SELECT core_feature_id, _commit_version, _commit_timestamp,
+       CASE WHEN new_time > _commit_timestamp + INTERVAL 300 SECOND AND new_time IS DISTINCT FROM old_time
+                THEN 'ahead_of_commit'
+            WHEN new_time < old_time THEN 'backwards' END AS finding,
+       old_time, new_time
+FROM updates WHERE finding IS NOT NULL
+"""
+
 RECYCLED_NEWS = f"""
 WITH {EVENTS},
 seen AS (

@@ -62,6 +62,11 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.failure_streaks(read_table(spark, data_dir, "search_responses"))
 
 
+def retry_success_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each kind of error, how often calling again in the same run helped, to decide what is worth a retry."""
+    return run_reports.retry_success(read_table(spark, data_dir, "search_responses"))
+
+
 def approx_call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each run's median and tail call times, for sizing the limits."""
     return run_reports.call_latency(read_table(spark, data_dir, "search_responses"))

@@ -116,6 +116,19 @@ SELECT core_feature_id, min(run_id) AS first_run_id, max(run_id) AS last_run_id,
 FROM islands WHERE all_failed GROUP BY core_feature_id, island HAVING count(*) >= 2
 """
 
+RETRY_SUCCESS_BY_ERROR = f"""
+WITH {CALLS},
+first_calls AS (
+    SELECT *, count(*) OVER item AS tries, count(*) FILTER (NOT failed) OVER item AS answers
+    FROM calls WINDOW item AS (PARTITION BY run_id, core_feature_id)
+    QUALIFY row_number() OVER (PARTITION BY run_id, core_feature_id ORDER BY requested_at, response_id) = 1)
+SELECT CASE WHEN len(regexp_extract(error_message, '^[0-9]*')) = 3 THEN error_message[:3] ELSE 'other' END
+           AS error_kind,
+       count(*) AS failed_items, count(*) FILTER (tries > 1) AS retried_items,
+       count(*) FILTER (answers > 0) AS recovered_items, recovered_items / nullif(retried_items, 0) AS recovery_rate
+FROM first_calls WHERE failed GROUP BY error_kind
+"""
+
 APPROX_HOT_FEATURES = """
 SELECT run_id, core_feature_id, sum(n) OVER (PARTITION BY run_id)::BIGINT AS run_calls, n AS estimated_calls
 FROM (SELECT run_id, core_feature_id, count(DISTINCT response_id) AS n FROM search_responses GROUP BY ALL)

@@ -45,6 +45,7 @@ class Part:
 
     @classmethod
     def of(cls, schema: StructType, *folders: str) -> "Part":
+        """Parquet ``folders`` under a schema. Adding parts to it reads theirs under this schema too."""
         return cls(schema.jsonValue(), list(folders))
 
     def __add__(self, later: "Part") -> "Part":

@@ -33,9 +33,11 @@ class Warehouse:
         return cls(spark, new_scratch_path(spark, "warehouse"), **names)
 
     def create_namespace(self) -> None:
+        """Create the namespace's folder, unless it exists."""
         Folder(self.spark, self.root).make(self.namespace)
 
     def path(self, suffix: str | None = None) -> str:
+        """The folder of the feature table, or of its companion with a ``suffix``."""
         return f"{self.root.rstrip('/')}/{self.namespace}/{self.name}" + (f"_{suffix}" if suffix else "")
 
     def table(self, suffix: str) -> VersionedTable:
@@ -44,20 +46,25 @@ class Warehouse:
 
     @property
     def features(self) -> FeatureTable:
+        """The feature table with its change feed."""
         return FeatureTable(self.spark, self.path())
 
     @property
     def history(self) -> HistoryTable:
+        """The Type 2 history of the feature table."""
         return HistoryTable(self.spark, self.path("history"))
 
     @property
     def runs(self) -> RunLog:
+        """The record of all refresh runs."""
         return RunLog(self.spark, self.path("runs"))
 
     def answers(self, run: int | str) -> AnswerLog:
+        """The stored answers of one run."""
         return AnswerLog(self.spark, f"{self.path('answers')}/{run}")
 
     def statuses(self, run: int | str) -> VersionedTable:
+        """The completion records of one run."""
         return VersionedTable(self.spark, f"{self.path('statuses')}/{run}")
 
     def create_views(self) -> None:

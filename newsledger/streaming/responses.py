@@ -9,7 +9,7 @@ from newsledger.functions.times import seconds
 from newsledger.limits import Limits
 from newsledger.operators.items import distinct_features
 from newsledger.operators.responses import judged
-from newsledger.operators.skew import Sample, lookup_join
+from newsledger.operators.skew import Sample, lookup_join, prefiltered
 from newsledger.schemas import (
     BIGINT,
     FEATURE_COLUMNS,
@@ -71,8 +71,9 @@ class LiveFeatureTable(StreamSink):
     def merge(self, batch: DataFrame) -> Commit:
         base, keys = self.head(), BatchKeys(batch, "response_id")
         answers = judged(batch).select(*_ANSWERS.names, "accepted")
-        features = self.written(base, _START).withColumn("known", F.lit(True))
-        matched = lookup_join(answers, features, ID, ["response_id"], sample=Sample.of(batch, keys.row_count))
+        features = prefiltered(self.written(base, _START), batch.select(ID), keys.row_count)
+        known = features.withColumn("known", F.lit(True))
+        matched = lookup_join(answers, known, ID, ["response_id"], sample=Sample.of(batch, keys.row_count))
         is_fresh = F.col("accepted") & F.coalesce(F.col("finished_at") > F.col(NEWS_UPDATED), F.lit(True))
         use = F.when(F.col("known").isNull(), _UNKNOWN).when(is_fresh, _FRESH)
         seen = self.written(base, _FRESH).union(self.written(base, _UNKNOWN).select("response_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsledger.operators.skew import pairs_fit_broadcast
+from newsledger.operators.skew import prefiltered
 from newsledger.sources.versioned import ROWS, Commit, Part, VersionedTable
 
 COMPACTION_FAN_IN = 8
@@ -84,9 +84,7 @@ class BatchKeys:
     def narrow(self, stored: DataFrame) -> DataFrame:
         """All stored rows with one of the keys, found without a shuffle. A large batch lets other keys through."""
         in_range = stored.where(F.col(self._names[0]).between(F.lit(self._lowest), F.lit(self._highest)))
-        if not pairs_fit_broadcast(stored.sparkSession, self.row_count):
-            return in_range
-        return in_range.join(F.broadcast(self._keys), self._names, "left_semi")
+        return prefiltered(in_range, self._keys, self.row_count)
 
     def unseen(self, rows: DataFrame, seen: DataFrame) -> DataFrame:
         """Those of the batch's distinct ``rows`` whose keys are not among the ``seen``."""

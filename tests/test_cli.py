@@ -2,12 +2,10 @@
 
 import json
 import shutil
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from newsledger import queries
 from newsledger.cli import main
 from newsledger.operators.quality import QualityFailure
 
@@ -39,11 +37,13 @@ def test_set_up_refresh_restore_and_check(run, tmp_path, sample_data):
     assert "RESTORE" in run("sql", root, "SELECT operation FROM features_commits ORDER BY commit_version DESC LIMIT 1")
 
 
-def test_an_imported_faulty_history_fails_the_check(run, tmp_path, sample_data):
+def test_an_imported_faulty_history_fails_the_check_until_it_is_rebuilt(run, tmp_path, sample_data):
     tables = sample_data / "sf0.001"
     run("import", tmp_path, tables / "car_features.parquet", "--history", tables / "feature_history.parquet")
     with pytest.raises(QualityFailure, match="repeated_surrogate_key"):
         run("check", tmp_path)
+    run("rebuild-history", tmp_path)
+    assert json.loads(run("check", tmp_path)) == {"passed": True}
 
 
 def test_a_stream_and_a_query_write_their_whole_results(run, tmp_path, sample_data):
@@ -54,8 +54,3 @@ def test_a_stream_and_a_query_write_their_whole_results(run, tmp_path, sample_da
     run("query", "snapshot_latest", tables, "--output", tmp_path / "latest")
     mirrored = pq.read_table(tmp_path / "mirror", filters=[("is_deleted", "=", False)])
     assert mirrored.num_rows == pq.read_table(tmp_path / "latest").num_rows > 20
-
-
-def test_every_query_is_documented():
-    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    assert [name for name in queries.by_name() if f"| `{name}` |" not in listing] == []

@@ -14,7 +14,14 @@ from newsledger.operators.ordered import (
     Total,
     numbered,
 )
-from newsledger.operators.skew import Sample, broadcast_if_small, lookup_join
+from newsledger.operators.skew import (
+    MAX_BROADCAST_PAIRS_SETTING,
+    Sample,
+    broadcast_if_small,
+    lookup_join,
+    prefiltered,
+    sorted_by,
+)
 from tests.support import assert_rows, bag, physical_plan, shuffles_of
 
 ROWS = 6_000
@@ -105,3 +112,16 @@ def test_only_rows_within_the_bound_are_broadcast(spark, skewed):
     keys = spark.range(10).toDF("key")
     assert "BroadcastHashJoin" in physical_plan(skewed.join(broadcast_if_small(keys, max_rows=10), "key"))
     assert "Broadcast" not in physical_plan(skewed.join(broadcast_if_small(keys, max_rows=9), "key"))
+
+
+def test_too_many_keys_to_broadcast_filter_nothing(spark, skewed, configure):
+    configure(MAX_BROADCAST_PAIRS_SETTING, 1)
+    keys = spark.range(1).toDF("key")
+    assert [prefiltered(skewed, keys, count).count() for count in (1, 2, None)] == [ROWS // 2, ROWS, ROWS]
+
+
+def test_a_sort_spreads_rows_that_tie(skewed):
+    in_order = sorted_by(skewed, "key")
+    keys = in_order.toArrow()["key"].to_pylist()
+    assert keys == sorted(keys)
+    assert largest_share(in_order) < 0.2 < largest_share(skewed.orderBy("key"))

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from newsledger.queries import streams_sql
-from newsledger.schemas import CHANGES, RESPONSES, SURROGATE_KEY
+from newsledger.schemas import CHANGES, FEATURES, RESPONSES, SURROGATE_KEY
 from newsledger.sources.inputs import read_table, table_path
 from newsledger.sources.versioned import ROWS
 from newsledger.streaming import runner
@@ -24,6 +24,7 @@ from tests.support import (
     at,
     bag,
     change,
+    feature,
     frame,
     response,
     run_sql,
@@ -71,6 +72,15 @@ def test_a_late_version_corrects_its_predecessor_and_no_key_changes(spark, tmp_p
     assert history.merge(frame(spark, CHANGES, late)).info == written
 
 
+def test_responses_for_unknown_ids_are_set_aside_once(spark, tmp_path):
+    table = LiveFeatureTable(spark, str(tmp_path))
+    table.start_from(frame(spark, FEATURES, [feature(1), feature(2)]))
+    for _ in range(2):
+        table.merge(frame(spark, RESPONSES, [response(5, 1, "Newer"), response(4, 1, "Older"), response(6, 99)]))
+    assert_rows(table.read(), "core_feature_id core_feature_news fresh_answers", [(1, "Newer", 2), (2, "Old news", 0)])
+    assert_rows(table.unknown_responses(), "response_id core_feature_id text", [(6, 99, "Fresh news")])
+
+
 def test_a_query_that_dies_after_its_merge_counts_nothing_twice(spark, tmp_path):
     class DyingCallHealth(CallHealth):
         def merge(self, batch):
