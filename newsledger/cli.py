@@ -71,7 +71,7 @@ def _setup(warehouse: Warehouse, args: Namespace) -> Result:
 
 def _import(warehouse: Warehouse, args: Namespace) -> Result:
     """Start a warehouse from an existing feature table and, if given, the history that covers it."""
-    commit = warehouse.features.import_rows(_read(warehouse, args.features, FEATURES))
+    commit = warehouse.features.import_rows(_read(warehouse, args.features, FEATURES), at=args.time)
     if args.history:
         warehouse.history.adopt(args.history, commit.version)
     return commit
@@ -171,10 +171,14 @@ def _rules(args: Namespace) -> Rules:
 
 
 def _run_options(warehouse: Warehouse, args: Namespace) -> refresh.RunOptions:
-    limits = Limits(**{limit.name: getattr(args, limit.name) for limit in fields(Limits)})
-    pick_text = last_text if args.last_text else first_text
-    priorities = _read(warehouse, args.priorities, PRIORITIES) if args.priorities else None
-    return refresh.RunOptions(limits, args.attempts, pick_text, _rules(args), priorities)
+    return refresh.RunOptions(
+        limits=Limits(**{limit.name: getattr(args, limit.name) for limit in fields(Limits)}),
+        attempts=args.attempts,
+        pick_text=last_text if args.last_text else first_text,
+        history_rules=_rules(args),
+        priorities=_read(warehouse, args.priorities, PRIORITIES) if args.priorities else None,
+        max_unanswered=args.max_unanswered,
+    )
 
 
 def _utc_time(text: str) -> datetime:
@@ -201,6 +205,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     add = groups["calls"].add_argument
     add("--recorded", metavar="PATH", help="answer from this log of calls instead of the real service")
     add("--attempts", type=int, default=1, help="the calls that a failing item gets")
+    add("--max-unanswered", type=float, default=1.0, metavar="SHARE", help="fail if more items get no answer")
     add("--priorities", metavar="PATH", help="ask in the order of this output of the query prioritized_work_list")
     add("--last-text", action="store_true", help="take an answer's last text instead of its first")
     for limit in fields(Limits):
@@ -225,7 +230,7 @@ def _parser() -> ArgumentParser:
     add = command("setup", _setup, "warehouse", "time")
     add("catalog")
     add("--seed", type=int, default=0)
-    add = command("import", _import, "warehouse")
+    add = command("import", _import, "warehouse", "time")
     add("features")
     add("--history", metavar="PATH")
     add = command("load-uploads", _load_uploads, "warehouse")

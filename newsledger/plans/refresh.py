@@ -34,16 +34,18 @@ BACKFILLED_RUNS = "runs"
 
 @dataclass(frozen=True)
 class RunOptions:
-    """``attempts`` is the number of calls an item may get, and ``pick_text`` the text of an answer that counts.
-
-    ``priorities`` gives ids a ``score``; those with the highest are asked first.
-    """
+    """How a run is made."""
 
     limits: Limits = Limits()
+    #: The calls that a failing item gets.
     attempts: int = 1
+    #: The text of an answer that counts.
     pick_text: TextPicker = first_text
     history_rules: Rules = Rules()
+    #: Ids with a ``score``. Those with the highest are asked first.
     priorities: DataFrame | None = None
+    #: If a greater share of the items stays unanswered, the run fails before it updates the table and can be resumed.
+    max_unanswered: float = 1.0
 
     def __post_init__(self):
         if self.attempts < 1:
@@ -108,9 +110,13 @@ def _refresh(
 
     stored = answers.read()
     warehouse.statuses(run_id).replace(status_records(stored, deciding_order(), options.pick_text), file_format="json")
-    news = final_answers(stored, options.pick_text).where(F.col("text").isNotNull())
-    info = {"run_id": run_id, "items": listed.info["items"]}
-    return store_news(table, news, time_literal(run_time), run_time, info)
+    final, item_count = final_answers(stored, options.pick_text), listed.info["items"]
+    if options.max_unanswered < 1:
+        unanswered = final.where("failed").count()
+        if unanswered > options.max_unanswered * item_count:
+            raise QualityFailure(f"{unanswered} of {item_count} items stayed unanswered")
+    news = final.where(F.col("text").isNotNull())
+    return store_news(table, news, time_literal(run_time), run_time, {"run_id": run_id, "items": item_count})
 
 
 def publish_work_list(

@@ -45,16 +45,18 @@ class StreamedHistory(StreamSink):
         opened = super().read().where(~of_type(DELETE)).withColumnRenamed(VERSION, START_VERSION)
         return opened.select(*FEATURE_COLUMNS, *validity(F.col(COMMITTED), F.col(END)), SURROGATE_KEY, START_VERSION)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.where(of_type(*EVENT_TYPES))
+
     def merge(self, batch: DataFrame) -> Commit:
         base = self.latest()
         info = base.info if base else {"last_key": 0, "rows_written": 0}
-        changes = batch.where(of_type(*EVENT_TYPES))
-        lowest_version, arrived = changes.agg(F.min(VERSION), F.count("*")).first()
+        lowest_version, arrived = batch.agg(F.min(VERSION), F.count("*")).first()
         if not arrived:
             return base or self.commit(None, {}, info=info)
 
-        stored = self._within_reach(self.written(base, ROWS), changes, lowest_version, arrived)
-        timeline = changes.unionByName(stored, allowMissingColumns=True)
+        stored = self._within_reach(self.written(base, ROWS), batch, lowest_version, arrived)
+        timeline = batch.unionByName(stored, allowMissingColumns=True)
         revised = _revised(timeline, Sample.of(timeline, arrived + info["rows_written"]), info["last_key"])
         part, info = self.stage_measured(
             revised.withColumn("revision", F.lit(base.sequence + 1 if base else 0).cast("bigint")),
@@ -63,7 +65,7 @@ class StreamedHistory(StreamSink):
         )
         return self.commit(base, {ROWS: part}, info=info)
 
-    def _within_reach(self, stored: DataFrame, changes: DataFrame, lowest_version: int, arrived: int) -> DataFrame:
+    def _within_reach(self, stored: DataFrame, batch: DataFrame, lowest_version: int, arrived: int) -> DataFrame:
         """The stored rows that had not ended before the batch's versions. Finding them shuffles none of them.
 
         They are filtered before they are folded, so an outdated copy of an older row may slip in. That does no
@@ -73,7 +75,7 @@ class StreamedHistory(StreamSink):
         recent = stored.where(end.isNull() | (end >= lowest_version))
         if not pairs_fit_broadcast(self.spark, arrived):
             return recent
-        lowest = F.broadcast(changes.groupBy(ID).agg(F.min(VERSION).alias("lowest")))
+        lowest = F.broadcast(batch.groupBy(ID).agg(F.min(VERSION).alias("lowest")))
         return recent.join(lowest, ID).where(end.isNull() | (end >= F.col("lowest"))).drop("lowest")
 
 

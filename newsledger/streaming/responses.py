@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from newsledger.functions.answers import call_failed
 from newsledger.functions.images import image
@@ -32,6 +33,7 @@ _SEEN, _START, _FRESH, _UNKNOWN, _CALLS = "seen", "start", "fresh", "unknown", "
 _RESPONSE_IDS = schema(response_id=BIGINT)
 _ANSWERS = schema(_RESPONSE_IDS, run_id=BIGINT, core_feature_id=BIGINT, finished_at=TIME, outcome=TEXT, text=TEXT)
 _TASKS = narrowed(TASKS, "task_id", "run_id", "item_param", "started_at")
+_TEXT_BLOCKS = ArrayType(schema(text=TEXT))
 _CALL_COLUMNS = ("response_id", "finished_at", "error_message")
 
 
@@ -41,7 +43,7 @@ class LiveFeatureTable(StreamSink):
     An answer is fresh if it finished after the news with which its feature started; ``fresh_answers`` counts them.
     """
 
-    logs = {"search_responses": narrowed(RESPONSES, *_CALL_COLUMNS, "run_id", ID, "blocks")}
+    logs = {"search_responses": schema(narrowed(RESPONSES, *_CALL_COLUMNS, "run_id", ID), blocks=_TEXT_BLOCKS)}
     layout = {
         ROWS: schema(FEATURES, response_id=BIGINT, fresh_answers=BIGINT),
         _START: FEATURES,
@@ -68,12 +70,14 @@ class LiveFeatureTable(StreamSink):
         """The responses that were set aside because the table lacks their id."""
         return self.written(self.latest(), _UNKNOWN)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return judged(rows).select(*_ANSWERS.names, "accepted")
+
     def merge(self, batch: DataFrame) -> Commit:
         base, keys = self.head(), BatchKeys(batch, "response_id")
-        answers = judged(batch).select(*_ANSWERS.names, "accepted")
         features = prefiltered(self.written(base, _START), batch.select(ID), keys.row_count)
         known = features.withColumn("known", F.lit(True))
-        matched = lookup_join(answers, known, ID, ["response_id"], sample=Sample.of(batch, keys.row_count))
+        matched = lookup_join(batch, known, ID, ["response_id"], sample=Sample.of(batch, keys.row_count))
         is_fresh = F.col("accepted") & F.coalesce(F.col("finished_at") > F.col(NEWS_UPDATED), F.lit(True))
         use = F.when(F.col("known").isNull(), _UNKNOWN).when(is_fresh, _FRESH)
         seen = self.written(base, _FRESH).union(self.written(base, _UNKNOWN).select("response_id"))
@@ -99,17 +103,18 @@ class CallHealth(StreamSink):
     def read(self) -> DataFrame:
         return super().read().withColumn("outage", 2 * F.col("failed_calls") > F.col("calls"))
 
-    def merge(self, batch: DataFrame) -> Commit:
-        base = self.latest()
-        calls = batch.select(
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
             "response_id",
             F.window("finished_at", self.window)["start"].alias("window_start"),
             F.lit(1).alias("calls"),
             call_failed().cast("int").alias("failed_calls"),
             F.coalesce("call_usage.searches", F.lit(0)).alias("searches"),
         )
-        keys = BatchKeys(batch, "response_id")
-        new_calls = self.stage(keys.unseen(calls.dropDuplicates(["response_id"]), self.written(base, _SEEN)))
+
+    def merge(self, batch: DataFrame) -> Commit:
+        base, keys = self.latest(), BatchKeys(batch, "response_id")
+        new_calls = self.stage(keys.unseen(batch.dropDuplicates(["response_id"]), self.written(base, _SEEN)))
         return self.commit(base, {_SEEN: new_calls, ROWS: self.stage(self.fold(self.load(new_calls)))})
 
 

@@ -38,7 +38,8 @@ def start(
     stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: sink.merge(batch))
+        sink.prepare(stream)
+        .writeStream.foreachBatch(lambda batch, _: sink.merge(batch))
         .option("checkpointLocation", f"{sink.path}/progress")
         .trigger(**trigger)
         .start()

@@ -31,9 +31,17 @@ class StreamSink(VersionedTable, ABC):
     #: The schema of each part: ``rows`` and whatever else the merge must remember.
     layout: ClassVar[Mapping[str, StructType]]
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Filter and narrow the logs' rows. On the stream this reaches the files; inside a micro-batch it would not."""
+        return rows
+
     @abstractmethod
     def merge(self, batch: DataFrame) -> Commit:
-        """Merge one micro-batch and publish the result."""
+        """Merge one micro-batch of prepared rows and publish the result."""
+
+    def add(self, rows: DataFrame) -> Commit:
+        """Merge rows of the logs that do not come from a stream."""
+        return self.merge(self.prepare(rows))
 
     def fold(self, rows: DataFrame) -> DataFrame:
         """Merge the rows written for one key into one. It must not matter in which groups they are merged."""

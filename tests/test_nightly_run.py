@@ -99,6 +99,17 @@ def test_options_give_a_second_attempt_and_skip_a_preamble(loaded, tmp_path):
     assert_rows(loaded.history.read(), SPANS, HISTORY_AFTER_RUN)
 
 
+def test_a_run_during_an_outage_fails_and_is_finished_later(loaded, service, tmp_path):
+    options = refresh.RunOptions(max_unanswered=0.25)
+    with pytest.raises(QualityFailure, match="1 of 3 items"):
+        refresh.run_nightly(loaded, service, at(5), options=options)
+    assert loaded.features.head().version == 0
+
+    recovered = NotingService(tmp_path / "later")
+    assert refresh.resume_last_run(loaded, recovered, options).counts["updated"] == 2
+    assert recovered.asked_ids() == [3]
+
+
 def test_features_are_asked_in_the_order_of_their_priorities(spark, loaded, tmp_path):
     service = NotingService(tmp_path / "calls", calls_per_wave=1)
     scores = [{"core_feature_id": feature_id, "score": score} for feature_id, score in [(1, 0.2), (3, 0.9), (9, 1.0)]]

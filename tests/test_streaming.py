@@ -51,7 +51,7 @@ def test_shuffled_and_repeated_batches_give_the_same_table(spark, tmp_path, odd_
     random.Random(5).shuffle(rows)
     columns = StructType(list({field.name: field for log in sink.logs.values() for field in log}.values()))
     for batch in (rows[0::3], rows[1::3], rows[0::3], [], rows[2::3] + rows[1::6]):
-        sink.merge(frame(spark, columns, batch))
+        sink.add(frame(spark, columns, batch))
 
     table = sink.read().toArrow()
     if SURROGATE_KEY in table.column_names:
@@ -61,22 +61,22 @@ def test_shuffled_and_repeated_batches_give_the_same_table(spark, tmp_path, odd_
 
 def test_a_late_version_corrects_its_predecessor_and_no_key_changes(spark, tmp_path):
     history = StreamedHistory(spark, str(tmp_path))
-    history.merge(frame(spark, CHANGES, [change(1, "insert", 1), change(1, "insert", 5), change(1, "delete", 7)]))
+    history.add(frame(spark, CHANGES, [change(1, "insert", 1), change(1, "insert", 5), change(1, "delete", 7)]))
     keys = bag(history.read(), "start_version", SURROGATE_KEY)
     late = [change(1, "insert", 3, "Late"), change(1, "update_postimage", 5, "Wins"), change(1, "insert", 7, "Back")]
-    written = history.merge(frame(spark, CHANGES, late)).info
+    written = history.add(frame(spark, CHANGES, late)).info
 
     spans = [("Old news", at(1), at(3)), ("Late", at(3), at(5)), ("Wins", at(5), at(7)), ("Back", at(7), None)]
     assert_rows(history.read(), "core_feature_news effective_start_date effective_end_date", spans)
     assert keys < bag(history.read(), "start_version", SURROGATE_KEY)
-    assert history.merge(frame(spark, CHANGES, late)).info == written
+    assert history.add(frame(spark, CHANGES, late)).info == written
 
 
 def test_responses_for_unknown_ids_are_set_aside_once(spark, tmp_path):
     table = LiveFeatureTable(spark, str(tmp_path))
     table.start_from(frame(spark, FEATURES, [feature(1), feature(2)]))
     for _ in range(2):
-        table.merge(frame(spark, RESPONSES, [response(5, 1, "Newer"), response(4, 1, "Older"), response(6, 99)]))
+        table.add(frame(spark, RESPONSES, [response(5, 1, "Newer"), response(4, 1, "Older"), response(6, 99)]))
     assert_rows(table.read(), "core_feature_id core_feature_news fresh_answers", [(1, "Newer", 2), (2, "Old news", 0)])
     assert_rows(table.unknown_responses(), "response_id core_feature_id text", [(6, 99, "Fresh news")])
 
@@ -104,6 +104,6 @@ def test_a_query_that_dies_after_its_merge_counts_nothing_twice(spark, tmp_path)
 def test_the_folders_to_read_grow_with_the_logarithm_of_the_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "COMPACTION_FAN_IN", 2)
     mirror = TableMirror(spark, str(tmp_path))
-    commits = [mirror.merge(frame(spark, CHANGES, [change(version % 2, "insert", version)])) for version in range(5)]
+    commits = [mirror.add(frame(spark, CHANGES, [change(version % 2, "insert", version)])) for version in range(5)]
     assert [len(commit.parts[ROWS].folders) for commit in commits] == [1, 1, 2, 1, 2]
     assert_rows(mirror.read(), "core_feature_id last_version", [(0, 4), (1, 3)])
