@@ -27,9 +27,14 @@ def seconds(amount: float) -> Column:
     return F.lit(timedelta(seconds=amount))
 
 
+def microseconds_between(start: Column, end: Column) -> Column:
+    """``end`` minus ``start``, exactly."""
+    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in seconds, with the fraction."""
-    return (end - start).cast("decimal(20,6)").cast("double")
+    return microseconds_between(start, end) / 1_000_000
 
 
 def microsecond_text(time: Column) -> Column:

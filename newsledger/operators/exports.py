@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsledger.functions.images import change_rows, image
 from newsledger.operators.calendars import calendar
 from newsledger.operators.history import unique_key, validity
+from newsledger.operators.skew import partitioned_unless_hot
 from newsledger.schemas import (
     CHANGE_COLUMNS,
     COMMITTED,
@@ -39,7 +40,8 @@ def best_rows(exports: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _sightings(exports: DataFrame) -> DataFrame:
     """Each id's row in each export, with the image ``before`` it and whether it ``vanishes`` in the next."""
-    rows = best_rows(exports, [ID, "exported_at"]).join(calendar(exports, "exported_at"), "exported_at")
+    by_id = partitioned_unless_hot(exports.where(F.col(ID).isNotNull()), ID)
+    rows = best_rows(by_id, [ID, "exported_at"]).join(calendar(exports, "exported_at"), "exported_at")
     slot = F.col("slot")
     next_seen = F.coalesce(F.lead(slot).over(_by_export()), F.col("last_slot") + 1)
     before = F.when(F.lag(slot).over(_by_export()) == slot - 1, F.lag("image").over(_by_export()))

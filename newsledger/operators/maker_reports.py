@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsledger.functions.text import folded_name, maker_name, single_spaced
-from newsledger.functions.times import seconds_between, time_literal
+from newsledger.functions.times import microseconds_between, time_literal
 from newsledger.operators.calendars import calendar
 from newsledger.operators.feed import EVENT_TYPES, NEW_VALUE_TYPES, events, of_type, present_rows
 from newsledger.operators.ordered import OrderedGroups, RunningSum, Total
@@ -17,7 +17,7 @@ from newsledger.operators.skew import Sample
 from newsledger.schemas import CHANGE_KEY, COMMITTED, DELETE, ID, INSERT, NEWS, NEWS_UPDATED, POSTIMAGE, VERSION
 
 WEEK_DAYS = 7
-_DAY_SECONDS = 86_400
+_DAY_MICROSECONDS = 86_400 * 1_000_000
 # 2^14 registers give a sketch a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -92,15 +92,15 @@ def news_staleness(feed: DataFrame, now: datetime, stale_after_days: float = WEE
     counted = OrderedGroups(sample, [NEWS_UPDATED], key="maker").scan(
         times, so_far=RunningSum("dated"), total=Total("dated")
     )
-    age = seconds_between(F.col(NEWS_UPDATED), time_literal(now)) / _DAY_SECONDS
+    age = microseconds_between(F.col(NEWS_UPDATED), time_literal(now))
     so_far, total = F.col("so_far"), F.col("total")
     in_the_middle = (2 * so_far >= total) & (2 * (so_far - F.col("dated")) <= total)
     return counted.groupBy("maker").agg(
         F.sum("rows").alias("feature_count"),
         F.sum(F.col("rows") - F.col("dated")).alias("undated"),
-        F.sum(F.when(age > stale_after_days, F.col("rows")).otherwise(0)).alias("stale"),
-        F.avg(F.when(in_the_middle, age)).alias("median_age_days"),
-        F.max(age).alias("max_age_days"),
+        F.sum(F.when(age > stale_after_days * _DAY_MICROSECONDS, F.col("rows")).otherwise(0)).alias("stale"),
+        (F.avg(F.when(in_the_middle, age)) / _DAY_MICROSECONDS).alias("median_age_days"),
+        (F.max(age) / _DAY_MICROSECONDS).alias("max_age_days"),
     )
 
 

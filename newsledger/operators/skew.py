@@ -84,6 +84,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*rows.columns)
 
 
+def partitioned_unless_hot(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle the rows by ``key``, so that a finer aggregation and a window per key after it share one shuffle.
+
+    If a key is hot they stay where they are, and the aggregation reduces them before its own shuffle.
+    """
+    return rows.repartition(key) if _hot_keys(Sample.of(rows), key) is None else rows
+
+
 def sorted_by(rows: DataFrame, *order: str) -> DataFrame:
     """Sort rows of which very many may tie. The partition that holds a row breaks ties, so they fill no one task."""
     return rows.withColumn("_salt", F.spark_partition_id()).orderBy(*order, "_salt").drop("_salt")

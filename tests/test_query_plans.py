@@ -5,10 +5,11 @@ import re
 import pytest
 
 from newsledger import queries
-from newsledger.operators import history, items
-from newsledger.schemas import NEWS
+from newsledger.operators import exports, history, items
+from newsledger.operators.skew import MIN_SLICE_ROWS_SETTING
+from newsledger.schemas import EXPORTS, NEWS
 from newsledger.sources.inputs import read_table, read_tables
-from tests.support import physical_plan, shuffles_of
+from tests.support import at, feature, frame, physical_plan, shuffles_of
 
 
 def scans(rows, detail: str) -> str:
@@ -67,3 +68,11 @@ def test_a_small_feed_is_merged_without_shuffling_the_open_rows(spark, odd_dir,
     open_rows = stored.where("is_current").selectExpr("*", "0L AS start_version")
     assert shuffles_of(history.merge(open_rows, feed, 0, event_count=1_000), "surrogate_key") == 0
     assert shuffles_of(history.merge(open_rows, feed, 0, event_count=10**9), "surrogate_key") == 1
+
+
+@pytest.mark.parametrize("copies, shuffles", [(0, 1), (500, 2)])
+def test_exports_are_reduced_first_only_if_an_id_is_hot(spark, configure, copies, shuffles):
+    configure(MIN_SLICE_ROWS_SETTING, 50)
+    rows = [feature(feature_id, exported_at=at(1)) for feature_id in [*range(200), *[7] * copies]]
+    plan = physical_plan(exports.export_changes(frame(spark, EXPORTS, rows)))
+    assert len(re.findall(r"^\(\d+\) Exchange$", plan, re.MULTILINE)) == shuffles
