@@ -146,7 +146,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> Result:
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> Result:
-    """Run Spark SQL over the views TABLE, TABLE_changes, TABLE_commits and TABLE_history."""
+    """Run Spark SQL over the views TABLE and TABLE_history, _changes, _commits, _runs and _calls."""
     warehouse.create_views()
     return warehouse.spark.sql(args.statement)
 

@@ -15,8 +15,12 @@ class AnswerLog(VersionedTable):
 
     def read(self) -> DataFrame:
         """All answers so far; none before the first is stored."""
+        return self.load(self.stored())
+
+    def stored(self) -> Part:
+        """The folders that hold the answers so far."""
         commit = self.latest()
-        return self.load(commit.parts[ROWS] if commit else Part.of(ANSWERS))
+        return commit.parts[ROWS] if commit else Part.of(ANSWERS)
 
     def totals(self) -> dict[str, int]:
         """The number of the last attempt, and the calls made and failed over all attempts."""

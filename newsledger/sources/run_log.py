@@ -5,10 +5,15 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from newsledger.functions.times import utc_now
+from newsledger.schemas import RUNS, TEXT, narrowed, schema
+from newsledger.sources.inputs import records_table
 from newsledger.sources.versioned import CommitConflict, VersionedTable
 
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
+_RUN_ROWS = schema(narrowed(RUNS, "run_id", "started_at", "ended_at", "result_state"), error=TEXT)
 
 
 class RunInProgress(RuntimeError):
@@ -35,6 +40,21 @@ class RunLog(VersionedTable):
         """Every state that a run has been in, newest first."""
         return (RunRecord(**commit.info) for commit in self.commits())
 
+    def read(self) -> DataFrame:
+        """One row per run in its present state, in the shape that the reports on runs read."""
+        present = {record.run_id: record for record in reversed(list(self.records()))}
+        rows = [
+            {
+                "run_id": record.run_id,
+                "started_at": datetime.fromisoformat(record.started_at),
+                "ended_at": record.ended_at and datetime.fromisoformat(record.ended_at),
+                "result_state": record.result_state,
+                "error": record.error,
+            }
+            for record in present.values()
+        ]
+        return records_table(self.spark, _RUN_ROWS, rows)
+
     def find(self, run_id: int) -> RunRecord | None:
         """The present state of a run."""
         return next((record for record in self.records() if record.run_id == run_id), None)

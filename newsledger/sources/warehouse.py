@@ -3,14 +3,16 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsledger.schemas import ANSWERS, ID
 from newsledger.sources.answer_log import AnswerLog
 from newsledger.sources.feature_table import FeatureTable
 from newsledger.sources.files import Folder, new_scratch_path
 from newsledger.sources.history_table import HistoryTable
 from newsledger.sources.run_log import RunLog
-from newsledger.sources.versioned import VersionedTable
+from newsledger.sources.versioned import Part, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -67,10 +69,25 @@ class Warehouse:
         """The completion records of one run."""
         return VersionedTable(self.spark, f"{self.path('statuses')}/{run}")
 
+    def calls(self) -> DataFrame:
+        """The calls of all runs, in the shape that the reports on calls read.
+
+        A service gives no id to a call that fails, so each call gets one derived from its item and attempt.
+        """
+        run_ids = {record.run_id for record in self.runs.records()}
+        answers = sum((self.answers(run_id).stored() for run_id in sorted(run_ids)), Part.of(ANSWERS))
+        return self.runs.load(answers).withColumn("response_id", F.xxhash64("run_id", ID, "attempt"))
+
     def create_views(self) -> None:
-        """Offer the present versions to Spark SQL as ``<name>`` and ``<name>_changes``, ``_commits``, ``_history``."""
-        self.features.read().createOrReplaceTempView(self.name)
-        self.features.changes().createOrReplaceTempView(f"{self.name}_changes")
-        self.features.commit_log().createOrReplaceTempView(f"{self.name}_commits")
+        """Offer the present versions to Spark SQL: the table under its name, and its companions with a suffix."""
+        views = {
+            "": self.features.read(),
+            "_changes": self.features.changes(),
+            "_commits": self.features.commit_log(),
+            "_runs": self.runs.read(),
+            "_calls": self.calls(),
+        }
         if self.history.latest():
-            self.history.read().createOrReplaceTempView(f"{self.name}_history")
+            views["_history"] = self.history.read()
+        for suffix, rows in views.items():
+            rows.createOrReplaceTempView(self.name + suffix)

@@ -4,6 +4,7 @@ import pytest
 
 from newsledger.functions.answers import last_text
 from newsledger.operators.quality import QualityFailure
+from newsledger.operators.run_reports import failure_streaks, search_usage
 from newsledger.plans import refresh
 from newsledger.plans.checks import check_warehouse
 from newsledger.plans.history import follow, load_first
@@ -108,6 +109,15 @@ def test_a_run_during_an_outage_fails_and_is_finished_later(loaded, service, tmp
     recovered = NotingService(tmp_path / "later")
     assert refresh.resume_last_run(loaded, recovered, options).counts["updated"] == 2
     assert recovered.asked_ids() == [3]
+    assert_rows(loaded.runs.read(), "result_state error", [(SUCCESS, None)])
+
+
+def test_the_reports_read_a_warehouses_own_calls(loaded, service):
+    refresh.run_nightly(loaded, service, at(5), run_id=1, options=refresh.RunOptions(attempts=2))
+    refresh.run_nightly(loaded, service, at(6), run_id=2)
+    assert_rows(failure_streaks(loaded.calls()), "core_feature_id failed_runs failed_calls", [(3, 2, 3)])
+    usage = search_usage(loaded.calls(), loaded.features.read())
+    assert_rows(usage, "run_id calls accepted_calls", [(1, 4, 1), (2, 3, 1)])
 
 
 def test_features_are_asked_in_the_order_of_their_priorities(spark, loaded, tmp_path):
