@@ -3,18 +3,45 @@
 Long outputs, such as texts and token ids, are reported by their SHA-256, so that runs are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsledger.llm.bpe import Encoder, decode
+from newsledger.llm.decontamination import find_leaks
+from newsledger.llm.embeddings import link_embeddings
+from newsledger.llm.licenses import scan_licenses
+from newsledger.llm.near_duplicates import find_near_duplicates
+from newsledger.llm.sharding import assign_shards, shard_of
 from newsledger.llm.substrings import remove_repeated_windows
 from newsledger.llm.suffixes import remove_repeated_bytes
 from newsledger.llm.tables import read_corpus_table
+from newsledger.llm.toxicity import learn_lexicon, score_toxicity
+from newsledger.llm.url_rules import ALLOW, BLOCK, DEFAULT_PATTERNS, pattern_rule, site_rule
+from newsledger.llm.urls import filter_urls
+from newsledger.llm.vocabulary import Vocabulary
+
+N_SHARDS = 40
+# What a stored document takes besides its text.
+ROW_OVERHEAD_BYTES = 16
+# The crawl's own decisions on sites. They come before the general patterns.
+SITES = (
+    (ALLOW, "org/"),
+    (BLOCK, "example.org/es/"),
+    (BLOCK, "example.org/en/1"),
+    (ALLOW, "com/fr/"),
+    (BLOCK, "com/de/"),
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are kept for measuring, never for learning."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 20 words that start earlier in the corpus."""
     cut = remove_repeated_windows(_documents(spark, data_dir), window=20)
@@ -30,3 +57,64 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, and the text that they decode to."""
+    docs, vocabulary = _documents(spark, data_dir), Vocabulary.load()
+    encoded = Encoder.fit(docs, vocabulary).encode(docs).drop("text")
+    return decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or whose notices it carries."""
+    return scan_licenses(_documents(spark, data_dir)).drop("text", "notices")
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules on sites and then by the general patterns."""
+    rules = [*(site_rule(verdict, site) for verdict, site in SITES), *map(pattern_rule, DEFAULT_PATTERNS)]
+    return filter_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links with a cosine of 0.9 or more, and the group that they put it in."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return link_embeddings(vectors, threshold=0.9).drop("embedding")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes benchmark items, how many, and which one most closely."""
+    found = find_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    by_distance = F.arrays_zip(F.col("leaks.edit_distance").alias("edit_distance"), F.col("leaks.item_id").alias("item_id"))
+    closest = found.select("doc_id", "contaminated", "leaks", F.array_min(by_distance).alias("closest"))
+    return closest.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_items"), "closest.*")
+
+
+def jump_hash_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size, checksum, shard and slot, and the shard that it would get with one shard more."""
+    content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    manifest = _documents(spark, data_dir).select(
+        "doc_id",
+        (F.octet_length(content).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    return assign_shards(manifest, N_SHARDS).withColumn("grown_shard", shard_of(N_SHARDS + 1))
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those that share 80% of their 4-word shingles."""
+    return find_near_duplicates(_documents(spark, data_dir), shingle_words=4, percent=80)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned from the labels that are not held out."""
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    scored = score_toxicity(docs, learn_lexicon(docs, labels.where(~is_held_out())))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

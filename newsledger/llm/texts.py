@@ -71,8 +71,10 @@ class Texts:
     def ascii_lower(self) -> "Texts":
         return Texts(self.translated(bytes(range(256)).lower()), self.offsets)
 
-    def lower(self) -> "Texts":
-        return Texts.of(pc.utf8_lower(self.to_arrow().view(pa.large_string())))
+    def case_folded(self) -> "Texts":
+        """In lower case, and with one spelling for the letters that capitals do not tell apart."""
+        lower = pc.utf8_lower(self.to_arrow().view(pa.large_string()))
+        return Texts.of(pc.replace_substring(pc.replace_substring(lower, "ß", "ss"), "ς", "σ"))
 
     def runs(self, inside: np.ndarray) -> Spans:
         """The maximal runs of marked bytes. None crosses from one text into the next."""

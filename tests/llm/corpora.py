@@ -49,3 +49,13 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
 def sample_rows(folder, table: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
     return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+def smallest_reachable(ids: Iterable, links: Iterable[tuple]) -> dict:
+    """For each id, the smallest one that the links connect it with."""
+    groups = {key: {key} for key in ids}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            merged = groups[one] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+    return {key: min(group) for key, group in groups.items()}
