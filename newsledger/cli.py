@@ -15,6 +15,7 @@ from newsledger.functions.answers import first_text, last_text
 from newsledger.functions.times import utc_now
 from newsledger.limits import Limits
 from newsledger.operators.history import Rules
+from newsledger.operators.items import feature_by_id
 from newsledger.plans import corrections, history, loading, refresh
 from newsledger.plans.checks import check_warehouse
 from newsledger.schemas import CATALOG, EXPORTS, FEATURES, PRIORITIES, RESPONSES, RUNS
@@ -90,11 +91,12 @@ def _merge_exports(warehouse: Warehouse, args: Namespace) -> Result:
 def _refresh(warehouse: Warehouse, args: Namespace) -> Result:
     """Make the nightly run: list the ids, ask the service, update the table, extend the history."""
     service, options = _service(warehouse, args), _run_options(warehouse, args)
-    return asdict(refresh.run_nightly(warehouse, service, args.time, options=options))
+    chosen = warehouse.spark.read.text(args.ids_from).toDF("item_param") if args.ids_from else args.ids
+    return asdict(refresh.run_nightly(warehouse, service, args.time, options=options, chosen=chosen))
 
 
 def _resume(warehouse: Warehouse, args: Namespace) -> Result:
-    """Finish the last run after its process has gone, without paying again for the answers it has."""
+    """Finish the last run that stopped, once its process has gone, without paying again for the answers it has."""
     record = refresh.resume_last_run(warehouse, _service(warehouse, args), _run_options(warehouse, args))
     return asdict(record) if record else {}
 
@@ -115,6 +117,12 @@ def _rebuild_history(warehouse: Warehouse, args: Namespace) -> Result:
     return history.rebuild(warehouse.history, warehouse.features.changes(), _rules(args))
 
 
+def _resync_history(warehouse: Warehouse, args: Namespace) -> Result:
+    """Make the current rows of a history that was kept for an earlier table equal the present feature table."""
+    version = warehouse.features.head().version
+    return history.resync_after_reload(warehouse.history, warehouse.features.read(version), version, args.time)
+
+
 def _repair_history(warehouse: Warehouse, args: Namespace) -> Result:
     """Publish a mended history, if it passes all checks."""
     return history.repair(warehouse.history)
@@ -145,8 +153,14 @@ def _stream(warehouse: Warehouse, args: Namespace) -> Result:
     return sink.read()
 
 
+def _show(warehouse: Warehouse, args: Namespace) -> Result:
+    """Show one feature's present row."""
+    return feature_by_id(warehouse.features.read(), args.id)
+
+
 def _sql(warehouse: Warehouse, args: Namespace) -> Result:
     """Run Spark SQL over the views TABLE and TABLE_history, _changes, _commits, _runs and _calls."""
+    warehouse.register()
     warehouse.create_views()
     return warehouse.spark.sql(args.statement)
 
@@ -237,13 +251,16 @@ def _parser() -> ArgumentParser:
     add("landing")
     add = command("merge-exports", _merge_exports, "warehouse")
     add("exports")
-    command("refresh", _refresh, "warehouse", "time", "calls", "rules")
+    add = command("refresh", _refresh, "warehouse", "time", "calls", "rules")
+    add("--ids", nargs="+", metavar="ID", help="refresh only these features")
+    add("--ids-from", metavar="PATH", help="refresh only the features in these text files, one id per line")
     command("resume", _resume, "warehouse", "calls", "rules")
     add = command("backfill", _backfill, "warehouse")
     add("runs")
     add("responses")
     command("extend-history", _extend_history, "warehouse", "rules")
     command("rebuild-history", _rebuild_history, "warehouse", "rules")
+    command("resync-history", _resync_history, "warehouse", "time")
     command("repair-history", _repair_history, "warehouse")
     add = command("restore", _restore, "warehouse")
     add("version", type=int)
@@ -254,6 +271,8 @@ def _parser() -> ArgumentParser:
     add("inbox", help="a folder with one subfolder per log")
     add("--every", metavar="INTERVAL", help="such as '1 minute'; without it, stop when the inbox is used up")
     add("--files-per-batch", type=int)
+    add = command("show", _show, "warehouse", "rows")
+    add("id", type=int)
     add = command("sql", _sql, "warehouse", "rows")
     add("statement")
     add = command("query", _query, "rows")

@@ -6,8 +6,9 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsledger.functions.answers import NO_NEWS_MARKER
 from newsledger.functions.times import iso_text
-from newsledger.schemas import NEWS_UPDATED, TEXT_COLUMNS
+from newsledger.schemas import ID, NEWS_UPDATED, TEXT_COLUMNS
 
 # The wording of the request. Its last line asks for the marker by which answers without news are told apart.
 PROMPT_TEMPLATE = """
@@ -45,3 +46,9 @@ def prompt(template: str = PROMPT_TEMPLATE) -> Column:
     values = {name: F.col(name) for name in TEXT_COLUMNS}
     values[NEWS_UPDATED] = iso_text(F.col(NEWS_UPDATED), separator=" ")
     return fill_template(template, values).alias("prompt")
+
+
+def prompt_by_id() -> Column:
+    """The request text for an item of which only the feature's id is known."""
+    template = f'What is new about car feature {{id}}? If nothing is, respond with "{NO_NEWS_MARKER}."'
+    return fill_template(template, {"id": F.col(ID)}).alias("prompt")

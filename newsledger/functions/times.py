@@ -37,6 +37,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return microseconds_between(start, end) / 1_000_000
 
 
+def time_cell(time: Column, length: int) -> Column:
+    """The number of the stretch of ``length`` seconds in which a time lies."""
+    return F.floor((time - time_literal(datetime.min)).cast("bigint") / length)
+
+
 def microsecond_text(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
     text = time.cast("string")

@@ -11,8 +11,9 @@ class Limits:
     searches: int = 5
     output_tokens: int = 1024
     item_seconds: int = 300
-    run_seconds: int = 7200
+    run_seconds: float = 7200
 
     def __post_init__(self):
-        if min(astuple(self)) <= 0:
+        *others, run_seconds = astuple(self)
+        if min(others) <= 0 or run_seconds < 0:
             raise ValueError(f"limits must be positive: {self}")

@@ -12,18 +12,22 @@ from newsledger.functions.answers import (
     last_text,
 )
 from newsledger.functions.text import host_name, wording
-from newsledger.operators.responses import RUN_ITEM, accepted, judged
+from newsledger.operators.feed import present_rows
+from newsledger.operators.responses import ANSWER_ORDER, RUN_ITEM, accepted, judged
 from newsledger.operators.run_reports import USAGE_FIELDS, usage
 from newsledger.operators.skew import Sample, lookup_join
-from newsledger.schemas import ID
+from newsledger.schemas import COMMITTED, ID, NEWS
 
+_BEFORE_NEWS = "preamble_before_news"
 
-def misread_answers(responses: DataFrame) -> DataFrame:
+
+def misread_answers(responses: DataFrame, min_features: int = 5) -> DataFrame:
     """The answered calls on which the literal rule, which reads only the first text, is probably wrong.
 
     Taken for news: 'void_text' says nothing, 'marker_variant' has the no-news marker in another case or spacing,
-    and 'preamble' is followed by a last text that has the marker. Thrown away: 'quoted_error' only mentions the
-    error marker, without beginning with it.
+    and 'preamble' is followed by a last text that has the marker. With 'preamble_before_news' the real answer was
+    lost behind a stock phrase: a text that mostly has another after it, as it had for ``min_features`` ids or more.
+    Thrown away: 'quoted_error' only mentions the error marker, without beginning with it.
     """
 
     def says_no_news(text: Column) -> Column:
@@ -33,13 +37,41 @@ def misread_answers(responses: DataFrame) -> DataFrame:
     finding = (
         F.when(taken & is_void(first), "void_text")
         .when(taken & says_no_news(first), "marker_variant")
-        .when(taken & (first != last) & says_no_news(last), "preamble")
+        .when(taken & (first != last), F.when(says_no_news(last), "preamble").otherwise(_BEFORE_NEWS))
         .when((F.col("outcome") == "error_text") & ~first.startswith(ERROR_MARKER), "quoted_error")
     )
     answers = judged(responses.where(~call_failed())).withColumn("last_text", last_text())
     # A generator keeps the filter above the texts. Pushed below them, it would extract them once per test.
     found = answers.withColumn("finding", F.explode(F.array(finding))).dropna(subset="finding")
-    return found.select("response_id", *RUN_ITEM, "finding", first.alias("first_text"), last).distinct()
+    suspects = found.select("response_id", *RUN_ITEM, "finding", first.alias("first_text"), last)
+    marked = lookup_join(suspects, _stock_openings(responses, min_features), "first_text", ["response_id"])
+    return marked.where((F.col("finding") != _BEFORE_NEWS) | F.col("is_stock")).select(*suspects.columns).distinct()
+
+
+def _stock_openings(responses: DataFrame, min_features: int) -> DataFrame:
+    followed = (F.col("text") != last_text()).alias("followed")
+    answers = accepted(responses).select(F.col("text").alias("first_text"), ID, followed).distinct()
+    ids = answers.groupBy("first_text").agg(F.count_if("followed").alias("followed"), F.count("*").alias("seen"))
+    stock = ids.where((F.col("followed") >= min_features) & (2 * F.col("followed") > F.col("seen")))
+    return stock.select("first_text", F.lit(True).alias("is_stock"))
+
+
+def provenance(feed: DataFrame, responses: DataFrame, first_load: DataFrame) -> DataFrame:
+    """For each present feature, where its news comes from: a 'search', the 'first_load', or it is 'untraced'.
+
+    A search is the last accepted response with that text which finished by the time of the commit.
+    """
+    present = present_rows(feed, (ID, NEWS, COMMITTED)).drop("last_version")
+    urls = F.array_join(F.sort_array(distinct_block_values("url")), " ").alias("source_urls")
+    answers = accepted(responses).select(ID, "text", F.struct(*ANSWER_ORDER, "run_id", urls).alias("call"))
+    matched = lookup_join(answers, present, ID, ["call"], "right", Sample.of(responses))
+    supplied = (F.col("text") == F.col(NEWS)) & (F.col("call.finished_at") <= F.col(COMMITTED))
+    traced = matched.groupBy(ID, NEWS).agg(F.max(F.when(supplied, F.col("call"))).alias("call"))
+    loaded = first_load.select(ID, F.struct(NEWS).alias("loaded")).distinct()
+    origin = F.when(F.col("call").isNotNull(), "search").when(F.col("loaded") == F.struct(NEWS), "first_load")
+    return traced.join(loaded, ID, "left").select(
+        ID, NEWS, origin.otherwise("untraced").alias("origin"), "call.response_id", "call.run_id", "call.source_urls"
+    )
 
 
 def boilerplate_answers(responses: DataFrame, min_features: int = 5) -> DataFrame:

@@ -1,12 +1,12 @@
 """Reconciling the logs and tables with each other, to find what was lost between them."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsledger.functions.images import differing_columns, image
-from newsledger.functions.times import seconds, time_literal
+from newsledger.functions.times import seconds, time_cell, time_literal
 from newsledger.limits import Limits
 from newsledger.operators.calendars import run_calendar
 from newsledger.operators.feed import EVENT_TYPES, events, of_type, present_rows
@@ -93,7 +93,7 @@ def lost_updates(responses: DataFrame, feed: DataFrame, within_seconds: int = Li
     """
 
     def cell(time: str) -> Column:
-        return F.floor((F.col(time) - time_literal(datetime.min)).cast("bigint") / within_seconds)
+        return time_cell(F.col(time), within_seconds)
 
     commits = feed.where(of_type(POSTIMAGE)).select(
         ID, F.col(NEWS).alias("text"), COMMITTED, F.explode(F.array(F.lit(0), F.lit(1))).alias("ahead")

@@ -4,32 +4,30 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 edges never grows, and the number of steps grows with the logarithm of a chain's length.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.operators.skew import Sample, lookup_join
-from newsledger.sources.files import written
+from newsledger.sources.files import Steps
 
 
-def component_roots(edges: DataFrame, scratch_path: str) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """Map every ``node`` to the lowest node of its component, its ``root``. Roots themselves get no row.
 
-    ``edges`` has the columns ``node`` and ``neighbour``. Each step is written below ``scratch_path``, which all
-    executors must share. That keeps plans short and lets the loop survive the loss of executors.
+    ``edges`` has the columns ``node`` and ``neighbour``. Each step is written to the shared folder. That keeps
+    plans short and lets the loop survive the loss of executors.
     """
     downward = edges.where("node <> neighbour").select(
         F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour")
     )
-    links, settled_steps = downward.withColumn("moved", F.lit(True)), 0
-    for step in count():
+    links, steps, settled_steps = downward.withColumn("moved", F.lit(True)), Steps(edges.sparkSession, "components"), 0
+    while True:
         distinct = links.groupBy("node", "neighbour").agg(F.bool_or("moved").alias("moved"))
-        stored, counts = written(distinct, f"{scratch_path}/step-{step}", edges=F.count("*"), moved=F.count_if("moved"))
+        stored, counts = steps.written(distinct, edges=F.count("*"), moved=F.count_if("moved"))
         edges, settled_steps = stored.drop("moved"), 0 if counts["moved"] else settled_steps + 1
         if settled_steps == 2 or counts["edges"] == 0:
             return edges.withColumnRenamed("neighbour", "root")
-        links = (_large_star if step % 2 else _small_star)(edges, Sample.of(edges, counts["edges"]))
+        links = (_small_star if steps.count % 2 else _large_star)(edges, Sample.of(edges, counts["edges"]))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

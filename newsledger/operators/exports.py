@@ -40,8 +40,9 @@ def best_rows(exports: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _sightings(exports: DataFrame) -> DataFrame:
     """Each id's row in each export, with the image ``before`` it and whether it ``vanishes`` in the next."""
-    by_id = partitioned_unless_hot(exports.where(F.col(ID).isNotNull()), ID)
-    rows = best_rows(by_id, [ID, "exported_at"]).join(calendar(exports, "exported_at"), "exported_at")
+    slots = calendar(exports.groupBy("exported_at").count(), "exported_at", "count")
+    by_id = partitioned_unless_hot(exports.where(F.col(ID).isNotNull()), ID, slots.agg(F.sum("count")).first()[0] or 0)
+    rows = best_rows(by_id, [ID, "exported_at"]).join(slots.drop("count"), "exported_at")
     slot = F.col("slot")
     next_seen = F.coalesce(F.lead(slot).over(_by_export()), F.col("last_slot") + 1)
     before = F.when(F.lag(slot).over(_by_export()) == slot - 1, F.lag("image").over(_by_export()))

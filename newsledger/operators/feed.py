@@ -85,11 +85,6 @@ def last_version(feed: DataFrame) -> int | None:
     return feed.agg(F.max(VERSION)).first()[0]
 
 
-def extent(feed: DataFrame) -> tuple[int | None, int]:
-    """The feed's highest version and the number of its rows that may be events, in one pass."""
-    return tuple(feed.agg(F.max(VERSION), F.count_if(of_type(*EVENT_TYPES))).first())
-
-
 def versions_after(feed: DataFrame, processed: int | None, up_to: int | None = None) -> DataFrame:
     """The rows above version ``processed`` and up to ``up_to``. None leaves that side open."""
     if processed is not None:

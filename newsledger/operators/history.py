@@ -126,13 +126,15 @@ def merge(
         matched = open_rows.join(F.broadcast(closings), ID, "left")
     else:
         matched = lookup_join(open_rows, closings, ID, [SURROGATE_KEY, START], sample=Sample.of(open_rows, open_count))
+    return as_inserts(replay(feed, last_key, rules, event_count)).unionByName(closed_where_due(matched))
 
+
+def closed_where_due(open_rows: DataFrame) -> DataFrame:
+    """Turn each open row that has a ``closed_at`` into its preimage and its closed postimage."""
     images = F.when(F.col("closed_at").isNotNull(), F.array(F.lit(PREIMAGE), F.lit(POSTIMAGE)))
     closed = F.col(HISTORY_CHANGE).eqNullSafe(POSTIMAGE)
-    stored = matched.withColumn(HISTORY_CHANGE, F.explode_outer(images)).withColumns(
-        {END: F.when(closed, F.col("closed_at")).otherwise(F.col(END)), IS_CURRENT: ~closed}
-    )
-    return as_inserts(replay(feed, last_key, rules, event_count)).unionByName(stored.drop("closed_at"))
+    ended = {END: F.when(closed, F.col("closed_at")).otherwise(F.col(END)), IS_CURRENT: ~closed}
+    return open_rows.withColumn(HISTORY_CHANGE, F.explode_outer(images)).withColumns(ended).drop("closed_at")
 
 
 def as_inserts(rows: DataFrame) -> DataFrame:

@@ -74,9 +74,12 @@ def as_of(lookups: DataFrame, feed: DataFrame) -> DataFrame:
 
     valid = F.col(ID).isNotNull() & F.col("as_of").isNotNull()
     changes = feed.where(of_type(*EVENT_TYPES)).select(ID, *EVENT_ORDER, COMMITTED, "core_feature", NEWS)
+    # Whole tables are counted from their footers, without reading a column.
+    lookup_count = lookups.count()
+    sample = Sample.of(timeline(changes), feed.count() + lookup_count)
     # Events have no lookup_id, so they sort before the lookups of the same instant.
-    by_time = OrderedGroups(Sample.of(timeline(changes)), ["as_of", "lookup_id", VERSION], key=ID)
-    asked_about = prefiltered(changes, lookups.select(ID), lookups.count())
+    by_time = OrderedGroups(sample, ["as_of", "lookup_id", VERSION], key=ID)
+    asked_about = prefiltered(changes, lookups.select(ID), lookup_count)
     seen = by_time.scan(timeline(events(asked_about)), seen=EarlierMax("state")).where(F.col("lookup_id").isNotNull())
 
     status = F.when(F.col("seen").isNull(), "absent").when(F.col("seen.deleted"), "deleted").otherwise("found")

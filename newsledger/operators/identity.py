@@ -23,7 +23,7 @@ def identity_groups(feed: DataFrame, scratch_path: str) -> DataFrame:
     lowest = labelled.groupBy("label").agg(F.min(ID).alias("neighbour"), F.max(ID).alias("highest"))
     shared = lowest.where("neighbour < highest").drop("highest")
     links = lookup_join(labelled, shared, "label", [ID], "inner", Sample.of(labelled, counts["rows"]))
-    roots = component_roots(links.select(F.col(ID).alias("node"), "neighbour"), scratch_path)
+    roots = component_roots(links.select(F.col(ID).alias("node"), "neighbour"))
 
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
     members = lookup_join(roots, sizes, "root", ["node"]).unionByName(sizes.withColumn("node", F.col("root")))

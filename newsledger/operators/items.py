@@ -1,6 +1,6 @@
 """The items of a refresh run: which features to ask about, and with what words."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.functions.prompts import prompt
@@ -9,6 +9,8 @@ from newsledger.operators.ordered import numbered
 from newsledger.operators.skew import Sample, lookup_join
 from newsledger.schemas import FEATURE_COLUMNS, ID
 
+FOUND = "found"
+
 
 def distinct_features(features: DataFrame) -> DataFrame:
     """One row per id. A retried append repeats whole rows, so any of an id's rows will do."""
@@ -34,6 +36,19 @@ def work_list(features: DataFrame, row_count: int | None = None, priorities: Dat
     return items.withColumn("item_param", F.col(ID).cast("string"))
 
 
+def waiting_list(items: DataFrame, asked: DataFrame, item_count: int) -> DataFrame:
+    """Priorities that put the unasked items of a work list first and the asked ones after them, each in their order."""
+    marked = items.join(asked.select(ID, F.lit(item_count).alias("delay")), ID, "left")
+    return marked.select(ID, (-F.col("item_no") - F.coalesce("delay", F.lit(0))).alias("score"))
+
+
+def resolve_parameters(parameters: DataFrame, features: DataFrame) -> DataFrame:
+    """Each distinct ``item_param`` with the id that it names, as 'found' among ``features``, 'not_found' or 'bad_param'."""
+    named = parameters.select(F.col("item_param").cast("string")).distinct().withColumn(ID, parse_id(F.col("item_param")))
+    matched = lookup_join(named, features.select(ID, F.lit(True).alias("known")), ID, ["item_param"])
+    return matched.select("item_param", ID, _lookup_status())
+
+
 def prompts(features: DataFrame) -> DataFrame:
     """The request text for each id. It is rendered after the shuffle, since it is the longest column."""
     return distinct_features(features).select(ID, prompt())
@@ -50,5 +65,9 @@ def resolve_tasks(tasks: DataFrame, features: DataFrame) -> DataFrame:
     """Each task with the feature row that its parameter names, or with 'bad_param' or 'not_found'."""
     named = tasks.select("task_id", parse_id(F.col("item_param")).alias(ID))
     matched = lookup_join(named, distinct_features(features).withColumn("known", F.lit(True)), ID, ["task_id"])
-    status = F.when(F.col(ID).isNull(), "bad_param").when(F.col("known"), "found").otherwise("not_found")
-    return matched.select("task_id", status.alias("lookup_status"), *FEATURE_COLUMNS)
+    return matched.select("task_id", _lookup_status(), *FEATURE_COLUMNS)
+
+
+def _lookup_status() -> Column:
+    status = F.when(F.col(ID).isNull(), "bad_param").when(F.col("known"), FOUND).otherwise("not_found")
+    return status.alias("lookup_status")

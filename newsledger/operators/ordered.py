@@ -253,18 +253,23 @@ class OrderedGroups:
         return sliced.repartition(*self._partition)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search among its key's cuts, one projection per step."""
+        """Number each row's slice by its place among its key's cuts."""
         if self._cuts is None or self._slice in rows.columns:
             return rows
         if self._keys:
             rows, cuts = rows.join(F.broadcast(self._cuts.points), self._keys, "left"), F.col("_cuts")
         else:
             cuts = self._cuts.points.scalar()
-        rows, passed = rows.withColumn(self._slice, F.lit(0)), F.col(self._slice)
-        for step in (1 << bit for bit in reversed(range(self._cuts.longest.bit_length()))):
-            beyond = F.get(cuts, passed + (step - 1)) < self._position
-            rows = rows.withColumn(self._slice, F.when(beyond, passed + step).otherwise(passed))
-        return rows.drop("_cuts")
+        return with_place(rows, self._slice, self._position, cuts, self._cuts.longest).drop("_cuts")
+
+
+def with_place(rows: DataFrame, name: str, value: Column, ascending: Column, longest: int) -> DataFrame:
+    """Add how many entries of an array, of ``longest`` at most, lie below the value: a binary search in projections."""
+    rows, passed = rows.withColumn(name, F.lit(0)), F.col(name)
+    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
+        beyond = F.get(ascending, passed + (step - 1)) < value
+        rows = rows.withColumn(name, F.when(beyond, passed + step).otherwise(passed))
+    return rows
 
 
 def numbered(

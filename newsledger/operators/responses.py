@@ -80,24 +80,23 @@ def deciding_order() -> list[Column | str]:
 
 
 def final_answers(answers: DataFrame, pick_text: TextPicker = first_text) -> DataFrame:
-    """Each item's deciding answer: its attempt, response_id, whether it failed, and its news ``text``, if any."""
-    answer = F.struct("attempt", "response_id", "failed", F.when(F.col("accepted"), F.col("text")).alias("text"))
+    """Each item's deciding answer: attempt, response_id, finished_at, whether it failed, and its news ``text``."""
+    answer = F.struct("attempt", *ANSWER_ORDER, "failed", F.when(F.col("accepted"), F.col("text")).alias("text"))
     deciding = F.max_by(answer, F.struct(*deciding_order())).alias("answer")
     return judged(answers, pick_text).groupBy(*RUN_ITEM).agg(deciding).select(*RUN_ITEM, "answer.*")
 
 
-def status_records(
-    responses: DataFrame, order: Sequence[Column | str] = ANSWER_ORDER, pick_text: TextPicker = first_text
-) -> DataFrame:
-    """The completion record of each feature in each run, decided by its last response in ``order``."""
-    deciding = F.max_by(F.struct("accepted", "finished_at"), F.struct(*order)).alias("last")
-    last_responses = judged(responses, pick_text).groupBy(*RUN_ITEM).agg(deciding)
-    return last_responses.select(
-        *RUN_ITEM,
-        F.lit(True).alias("processed"),
-        F.col("last.accepted").alias("updated"),
-        iso_text(F.col("last.finished_at")).alias("timestamp"),
-    )
+def status_records(responses: DataFrame) -> DataFrame:
+    """The completion record of each feature in each run, decided by its last response."""
+    deciding = F.max_by(F.struct("accepted", "finished_at"), F.struct(*ANSWER_ORDER)).alias("last")
+    last_responses = judged(responses).groupBy(*RUN_ITEM).agg(deciding).select(*RUN_ITEM, "last.*")
+    return as_status_records(last_responses, F.col("accepted"))
+
+
+def as_status_records(deciding: DataFrame, updated: Column) -> DataFrame:
+    """The completion records of items, given their deciding answers."""
+    timestamp = iso_text(F.col("finished_at")).alias("timestamp")
+    return deciding.select(*RUN_ITEM, F.lit(True).alias("processed"), updated.alias("updated"), timestamp)
 
 
 def status_key() -> Column:

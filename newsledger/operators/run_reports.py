@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsledger.functions.answers import call_failed
-from newsledger.functions.text import maker_name
+from newsledger.functions.text import folded_name, maker_name
 from newsledger.functions.times import seconds, seconds_between
 from newsledger.limits import Limits
 from newsledger.operators.ordered import OrderedGroups, RunningSum
@@ -117,12 +117,15 @@ def failure_streaks(responses: DataFrame, min_runs: int = 2) -> DataFrame:
 def retry_success(responses: DataFrame) -> DataFrame:
     """Per kind of error on an item's first call: how many such items were called again, and how many recovered.
 
-    The kind is the three-digit status code with which the message begins, else 'other'.
+    The kind is the three-digit status code with which the message begins. Without one it is the message's first
+    line in lower case, with '#' for each number, or 'no message'.
     """
     first_call = F.struct("requested_at", "response_id")
     code = F.nullif(F.regexp_extract("error_message", r"\A([0-9]{3})(?![0-9])", 1), F.lit(""))
+    first_line = folded_name(F.regexp_replace(F.regexp_extract("error_message", r"[^\r\n]*", 0), "[0-9]+", "#"))
+    kind = F.coalesce(code, first_line, F.lit("no message"))
     items = responses.groupBy(*RUN_ITEM).agg(
-        F.min_by(F.when(call_failed(), F.coalesce(code, F.lit("other"))), first_call).alias("error_kind"),
+        F.min_by(F.when(call_failed(), kind), first_call).alias("error_kind"),
         (F.min("response_id") < F.max("response_id")).alias("retried"),
         F.bool_or(~call_failed()).alias("recovered"),
     )

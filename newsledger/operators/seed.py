@@ -1,5 +1,6 @@
 """Starter rows for a new feature table, expanded from the manufacturer catalog."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,16 +9,16 @@ from pyspark.sql import functions as F
 from newsledger.functions.prompts import fill_template
 from newsledger.functions.times import time_literal
 from newsledger.operators.ordered import OrderedGroups, RunningSum
-from newsledger.operators.skew import Sample
+from newsledger.operators.skew import Sample, slice_size
 from newsledger.schemas import FEATURE_COLUMNS, ID, NEWS, NEWS_UPDATED
 
-# Sentences that stand in for news until the first refresh.
+# Notes that hold the place of news until the first refresh. None claims anything about a car.
 STARTER_NEWS = (
-    "{feature} handles dense town traffic better after its latest tuning",
-    "Software release {number} is on its way for {feature}",
-    "{feature} has passed another safety assessment",
-    "{feature} goes on sale in {number} more countries",
-    "{feature} now reacts {number} percent sooner",
+    "Nothing is on file for {feature} yet",
+    "{feature} was entered from the catalog and awaits its first search",
+    "Placeholder: the desk has not looked into {feature}",
+    "This line on {feature} will be replaced by a nightly run",
+    "No report mentioning {feature} has been collected so far",
 )
 MAX_AGE_DAYS = 30
 
@@ -38,18 +39,12 @@ def starter_rows(catalog: DataFrame, as_of: datetime, seed: int = 0) -> DataFram
         F.array_compact("models").alias("models"),
         F.array_compact("features").alias("features"),
     ).where(F.col("car_manufacturer").isNotNull() & (F.size("models") > 0) & (F.size("features") > 0))
-    # Entries are counted before they are expanded, so the expanded rows need no shuffle.
-    counted = OrderedGroups(Sample.of(catalog), ["entry_id"]).scan(entries, last_id=RunningSum(F.size("features")))
-    rows = counted.select(
-        "car_manufacturer",
-        "models",
-        (F.col("last_id") - F.size("features") + 1).alias("first_id"),
-        F.posexplode("features").alias("position", "core_feature"),
+    rows = _pieces(entries).select(
+        "car_manufacturer", "models", "first_id", F.posexplode("features").alias("position", "core_feature")
     )
     rows = rows.withColumn(ID, F.col("first_id") + F.col("position"))
     model = F.get("models", draw("model", F.size("models")))
-    blanks = {"feature": F.col("core_feature"), "number": draw("number", 40) + 10}
-    sentences = (fill_template(sentence, blanks) for sentence in STARTER_NEWS)
+    sentences = (fill_template(sentence, {"feature": F.col("core_feature")}) for sentence in STARTER_NEWS)
     return rows.withColumns(
         {
             "car_model": model,
@@ -58,3 +53,21 @@ def starter_rows(catalog: DataFrame, as_of: datetime, seed: int = 0) -> DataFram
             NEWS_UPDATED: time_literal(as_of) - F.make_dt_interval(draw("age", MAX_AGE_DAYS + 1)),
         }
     ).select(*FEATURE_COLUMNS)
+
+
+def _pieces(entries: DataFrame) -> DataFrame:
+    """The entries with their ``first_id``, cut and dealt out so that every task expands about one slice of ids.
+
+    Lists are counted and moved before they are expanded, so the expanded rows need no shuffle.
+    """
+    entry_count, total = entries.agg(F.count("*"), F.coalesce(F.sum(F.size("features")), F.lit(0))).first()
+    size = math.ceil(slice_size(entries.sparkSession, total))
+    in_order = OrderedGroups(Sample.of(entries, entry_count), ["entry_id"])
+    last = F.col("last_id")
+    first = last - F.size("features") + 1
+    counted = in_order.scan(entries, last_id=RunningSum(F.size("features")))
+    sliced = counted.withColumn("slice", F.explode(F.sequence(F.floor(first / size), F.floor(last / size))))
+    start, end = F.greatest(first, F.col("slice") * size), F.least(last + 1, (F.col("slice") + 1) * size)
+    features = F.slice("features", (start - first + 1).cast("int"), (end - start).cast("int"))
+    pieces = sliced.withColumns({"first_id": start, "features": features})
+    return pieces.repartitionById(total // size + 1, F.col("slice").cast("int"))

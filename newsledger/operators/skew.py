@@ -34,16 +34,20 @@ class Sample:
     @classmethod
     def of(cls, rows: DataFrame, row_count: int | None = None) -> "Sample":
         """Sample ``rows``. They are counted first, unless ``row_count`` gives an upper bound."""
-        conf = rows.sparkSession.conf
         total = rows.count() if row_count is None else row_count
-        slices = min(MAX_SLICES, _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-        slice_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), total / slices)
+        slice_rows = slice_size(rows.sparkSession, total)
         if total <= slice_rows:
             return cls(None)
         sampled = min(_SAMPLED_ROWS_PER_SLICE, math.ceil(slice_rows))
         return cls(rows.sample(min(1.0, sampled / slice_rows), _SAMPLE_SEED), sampled)
 
 
+def slice_size(spark: SparkSession, total: int) -> float:
+    """How many of ``total`` rows one task should get at most."""
+    slices = min(MAX_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), total / slices)
+
+
 def freeze(summary: DataFrame) -> DataFrame | None:
     """Compute a summary of a ``Sample`` once and turn it into constants; None if it is empty.
 
@@ -84,12 +88,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*rows.columns)
 
 
-def partitioned_unless_hot(rows: DataFrame, key: str) -> DataFrame:
+def partitioned_unless_hot(rows: DataFrame, key: str, row_count: int | None = None) -> DataFrame:
     """Shuffle the rows by ``key``, so that a finer aggregation and a window per key after it share one shuffle.
 
     If a key is hot they stay where they are, and the aggregation reduces them before its own shuffle.
     """
-    return rows.repartition(key) if _hot_keys(Sample.of(rows), key) is None else rows
+    return rows.repartition(key) if _hot_keys(Sample.of(rows, row_count), key) is None else rows
 
 
 def sorted_by(rows: DataFrame, *order: str) -> DataFrame:

@@ -22,13 +22,6 @@ from newsledger.sources.versioned import ROWS, VersionedTable
 
 log = logging.getLogger(__name__)
 
-# Each wave is a commit. Beyond this many, the waves grow instead.
-_MAX_WAVES = 500
-
-
-class RunTimeout(TimeoutError):
-    """The run has used up its time. Its answers are stored, so it can be resumed."""
-
 
 def ask(
     answers: AnswerLog,
@@ -37,14 +30,14 @@ def ask(
     limits: Limits = Limits(),
     attempts: range = range(1, 2),
     item: Sequence[str] = RUN_ITEM,
+    deadline: float = math.inf,
 ) -> None:
     """Make the numbered ``attempts``, each for the items that have no good answer yet, and store the answers.
 
     ``requests`` has task_id, run_id, core_feature_id and prompt, with one row per ``item``. What is stored is
-    never asked again, so after a stop the same call goes on where it left off. No wave of paid calls begins
-    after ``limits.run_seconds``.
+    never asked again, so after a stop the same call goes on where it left off. No call begins after the
+    ``deadline`` (seconds since 1970); the items that were not reached by then have no answer.
     """
-    deadline = time.monotonic() + limits.run_seconds
     for attempt in attempts:
         stored, number = answers.read(), F.col("attempt")
         pending, resumed = requests, answers.totals()["attempt"] >= attempt
@@ -57,29 +50,27 @@ def ask(
             continue
 
         failed = 0
-        with closing(_waves(pending.withColumn("attempt", F.lit(attempt).cast("bigint")), service)) as waves:
+        with closing(_waves(pending.withColumn("attempt", F.lit(attempt).cast("bigint")), service, deadline)) as waves:
             for wave in waves:
-                if service.calls_per_wave and time.monotonic() > deadline:
-                    raise RunTimeout(f"the calls have taken more than {limits.run_seconds} seconds")
-                failed += answers.append(call_service(wave, service, limits), attempt)
+                failed += answers.append(call_service(wave, service, limits, deadline), attempt)
         log.info("attempt %d: %d calls failed", attempt, failed)
         if not failed and not resumed:
             return
 
 
-def _waves(pending: DataFrame, service: SearchService) -> Iterator[DataFrame]:
-    """The prepared requests in portions, in task order. They are written once, so that a wave reads only its own."""
+def _waves(pending: DataFrame, service: SearchService, deadline: float) -> Iterator[DataFrame]:
+    """The prepared requests in portions, in task order. They are written once, and a wave reads only its stretch."""
     prepared = service.prepare(pending)
-    if not service.calls_per_wave or (total := pending.count()) <= service.calls_per_wave:
+    if not service.calls_per_wave:
         yield prepared
         return
-    size = max(service.calls_per_wave, math.ceil(total / _MAX_WAVES))
-    in_order = numbered(prepared, REQUEST_KEY, "wave", Sample.of(pending, total))
-    dealt = in_order.withColumn("wave", F.ceil(F.col("wave") / size))
     with Folder.temporary(pending.sparkSession, "waves") as scratch:
-        waves, found = written(dealt, f"{scratch.path}/requests", "wave", last=F.max("wave"))
-        for number in range(1, found["last"] + 1):
-            yield waves.where(F.col("wave") == number).drop("wave")
+        in_order = numbered(prepared, REQUEST_KEY, "turn", Sample.of(pending))
+        queue, counts = written(in_order, f"{scratch.path}/requests", requests=F.count("*"))
+        for done in range(0, counts["requests"], service.calls_per_wave):
+            if time.time() > deadline:
+                return
+            yield queue.where(F.col("turn").between(done + 1, done + service.calls_per_wave)).drop("turn")
 
 
 def settle(

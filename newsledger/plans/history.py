@@ -1,17 +1,23 @@
 """Jobs that load, extend, rebuild and mend the history."""
 
 import logging
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.operators import history as versions
+from newsledger.operators.audits import source_drift
 from newsledger.operators.exports import export_history, without_id
-from newsledger.operators.feed import extent, versions_after
+from newsledger.operators.feed import EVENT_TYPES, of_type, versions_after
 from newsledger.operators.history import Rules
-from newsledger.operators.quality import history_checks, require_passed
+from newsledger.operators.ordered import with_place
+from newsledger.operators.quality import QualityFailure, history_checks, require_passed
 from newsledger.operators.repair import kept_rows, left_out, mend
-from newsledger.schemas import BIGINT, COMMITTED, START_VERSION, VERSION, schema
+from newsledger.operators.resync import compare, resync
+from newsledger.schemas import BIGINT, COMMITTED, ID, START_VERSION, VERSION, schema
+from newsledger.sources.buckets import Buckets
 from newsledger.sources.feature_table import FeatureTable
 from newsledger.sources.files import Folder, written
 from newsledger.sources.history_table import HistoryTable, StagedHistory
@@ -33,13 +39,30 @@ GROWTH_LOG = schema(
 _MERGE = "MERGE"
 
 
+class Extent(NamedTuple):
+    """What one pass tells about feed rows: their last version, the number of events, and the buckets of their ids."""
+
+    last_version: int | None
+    events: int
+    buckets: list[int]
+
+    @staticmethod
+    def aggregates(buckets: Buckets) -> list[Column]:
+        is_event = of_type(*EVENT_TYPES)
+        return [F.max(VERSION), F.count_if(is_event), F.collect_set(F.when(is_event, buckets.of_key(ID)))]
+
+    @classmethod
+    def of(cls, feed: DataFrame, buckets: Buckets) -> "Extent":
+        return cls(*feed.agg(*cls.aggregates(buckets)).first())
+
+
 def follow(history: HistoryTable, source: FeatureTable, rules: Rules = Rules()) -> Commit:
     """Bring the history up to the source's latest version: from its rows the first time, then from its feed."""
     latest = source.head().version
     if not history.is_loaded():
         return load_first(history, source.read(latest), latest, rules)
     processed = history.head().info["source_version"]
-    return extend(history, source.changes(processed), latest, rules, source.event_count(processed))
+    return extend(history, source.changes(processed), latest, rules)
 
 
 def load_first(
@@ -58,46 +81,55 @@ def load_first(
 
 
 def extend(
-    history: HistoryTable,
-    feed: DataFrame,
-    up_to: int | None = None,
-    rules: Rules = Rules(),
-    event_count: int | None = None,
+    history: HistoryTable, feed: DataFrame, up_to: int | None = None, rules: Rules = Rules(), extent: Extent | None = None
 ) -> Commit:
     """Merge the versions of the feed that the history lacks, up to ``up_to`` or else the feed's last.
 
-    An upper bound on their ``event_count``, if one is known, saves a pass over them.
+    Only the buckets of their ids are read and written. Their ``extent``, if it is known, saves a pass over them.
     """
-    staged = stage_extension(history, feed, up_to, rules, event_count)
+    staged = stage_extension(history, feed, up_to, rules, extent)
     return _reported(history.commit(staged, _MERGE)) if staged else history.head()
 
 
 def stage_extension(
-    history: HistoryTable,
-    feed: DataFrame,
-    up_to: int | None = None,
-    rules: Rules = Rules(),
-    event_count: int | None = None,
+    history: HistoryTable, feed: DataFrame, up_to: int | None = None, rules: Rules = Rules(), extent: Extent | None = None
 ) -> StagedHistory | None:
     """The writing half of ``extend``; None if there is nothing new. Readers see nothing until it is committed."""
     base = history.create()
     processed = base.info["source_version"]
-    if up_to is None or event_count is None:
-        last_in_feed, event_count = extent(versions_after(feed, processed, up_to))
-        up_to = last_in_feed if up_to is None else up_to
+    extent = extent or Extent.of(versions_after(feed, processed, up_to), Buckets.of(history.spark, base))
+    up_to = extent.last_version if up_to is None else up_to
     if up_to is None or (processed is not None and up_to <= processed):
         return None
     changes, last_key = versions_after(feed, processed, up_to), base.info["max_surrogate_key"]
-    merged = versions.merge(
-        history.open_rows(base), changes, last_key, rules, base.info["current_records"], event_count
-    )
-    return history.stage_increment(base, merged, up_to)
+    open_rows = history.open_rows(base, extent.buckets)
+    merged = versions.merge(open_rows, changes, last_key, rules, base.info["current_records"], extent.events)
+    return history.stage_increment(base, merged, up_to, extent.buckets)
+
+
+def resync_after_reload(history: HistoryTable, source: DataFrame, source_version: int, at: datetime) -> Commit:
+    """Go on after the source was dropped and loaded anew ``at`` a time, as the distinct rows ``source``.
+
+    What vanished or changed is closed and what is new is opened. ``source_version`` becomes the history's mark even
+    if it is lower than the old one. Nothing is published unless the current rows then equal the source.
+    """
+    base = history.create()
+    with Folder.temporary(history.spark, "resync") as scratch:
+        sides = compare(history.open_rows(base), source, base.info["current_records"])
+        compared, _ = written(sides, f"{scratch.path}/compared", rows=F.count("*"))
+        changed = resync(compared, source, at, source_version, base.info["max_surrogate_key"])
+        staged = history.stage_increment(base, changed, source_version)
+    if not source_drift(source, history.open_rows(staged)).isEmpty():
+        raise QualityFailure("the current rows would not equal the reloaded source")
+    if not staged.info["rows_opened"] + staged.info["rows_closed"] and base.info["source_version"] == source_version:
+        return base
+    return _reported(history.commit(staged, "RESYNC"))
 
 
 def rebuild(history: HistoryTable, feed: DataFrame, rules: Rules = Rules()) -> Commit:
     """Replace the history by a replay of the whole feed. ``extend`` can follow on from it."""
     base = history.latest()
-    up_to, event_count = extent(feed)
+    up_to, event_count, _ = Extent.of(feed, Buckets.of(history.spark))
     rows = versions.replay(versions_after(feed, None, up_to), rules=rules, event_count=event_count)
     return _reported(history.commit(history.stage_whole(base, rows, up_to), "REPLAY"))
 
@@ -131,18 +163,20 @@ def catch_up(history: HistoryTable, feed: DataFrame, rules: Rules = Rules()) ->
 
     The backlog is first written by batch, so that it is read once and not once per day.
     """
-    backlog = versions_after(feed, history.create().info["source_version"])
+    base = history.create()
+    backlog = versions_after(feed, base.info["source_version"])
     day_ends = backlog.groupBy(F.col(COMMITTED).cast("date")).agg(F.max(VERSION).alias(VERSION))
-    batch_ends = day_ends.agg(F.sort_array(F.collect_set(VERSION))).first()[0]
-    if not batch_ends:
+    ends = sorted({row[VERSION] for row in day_ends.collect()})
+    if not ends:
         return
-    batch_end = F.coalesce(*(F.when(F.col(VERSION) <= end, end) for end in batch_ends))
-    changes = rules.counted(versions_after(backlog, None, batch_ends[-1])).withColumn("batch_end", batch_end)
-    sizes = {str(end): F.count_if(F.col("batch_end") == end) for end in batch_ends}
+    in_order = F.from_json(F.lit(str(ends)), "array<bigint>")
+    changes = with_place(rules.counted(versions_after(backlog, None, ends[-1])), "batch", F.col(VERSION), in_order, len(ends))
     with Folder.temporary(history.spark, "backlog") as scratch:
-        batches, event_counts = written(changes, f"{scratch.path}/batches", "batch_end", **sizes)
-        for end in batch_ends:
-            extend(history, batches.where(F.col("batch_end") == end), end, rules, event_counts[str(end)])
+        batches, _ = written(changes, f"{scratch.path}/batches", "batch", rows=F.count("*"))
+        measured = batches.groupBy("batch").agg(*Extent.aggregates(Buckets.of(history.spark, base))).collect()
+        extents = {number: Extent(*values) for number, *values in measured}
+        for number, end in enumerate(ends):
+            extend(history, batches.where(F.col("batch") == number), end, rules, extents.get(number, Extent(end, 0, [])))
 
 
 def growth_log(history: HistoryTable) -> DataFrame:

@@ -1,6 +1,8 @@
 """The nightly refresh: list the ids, ask the service about each, update the table, extend the history."""
 
 import logging
+import time
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,22 +16,30 @@ from newsledger.operators.backfill import run_changes
 from newsledger.operators.calendars import run_calendar
 from newsledger.operators.feed import of_type
 from newsledger.operators.history import Rules
-from newsledger.operators.items import requests, work_list
+from newsledger.operators.items import FOUND, requests, resolve_parameters, waiting_list, work_list
 from newsledger.operators.quality import QualityFailure
-from newsledger.operators.responses import deciding_order, final_answers, latest_news, news_updates, status_records
+from newsledger.operators.responses import as_status_records, final_answers, latest_news, news_updates
+from newsledger.operators.skew import pairs_fit_broadcast
 from newsledger.plans.calls import ask
 from newsledger.plans.history import follow
-from newsledger.schemas import ID, NEWS, POSTIMAGE, VERSION
+from newsledger.schemas import ID, NEWS, POSTIMAGE, TASKS, VERSION, narrowed
 from newsledger.services.base import SearchService
 from newsledger.sources.feature_table import FeatureTable
-from newsledger.sources.run_log import SUCCESS, RunRecord
-from newsledger.sources.versioned import ROWS, Commit, VersionedTable
+from newsledger.sources.inputs import records_table
+from newsledger.sources.run_log import CUT_SHORT, SUCCESS, RunRecord, last_unfinished
+from newsledger.sources.versioned import ROWS, Commit, Part, VersionedTable
 from newsledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 WORK_LIST = "work_list"
 BACKFILLED_RUNS = "runs"
+PARAMETERS = narrowed(TASKS, "item_param")
+
+_WAITING = "waiting"
+
+# One id, several, or a table with the column ``item_param``. Ids may be given as numbers or as text.
+Chosen = int | str | Iterable[int | str] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -59,64 +69,113 @@ def run_nightly(
     run_id: int | None = None,
     options: RunOptions = RunOptions(),
     take_over: bool = False,
+    chosen: Chosen | None = None,
 ) -> RunRecord:
-    """Make one run. Its id is by default its time as digits.
+    """Make one run over all features, or over the ``chosen`` ones. Its id is by default its time as digits.
 
-    A finished run is not repeated. One that stopped goes on: stored good answers are used again, the table is
-    updated at most once, and the history continues from its own mark. ``take_over`` is needed only if the
-    run's process died without recording an end.
+    No call begins after ``limits.run_seconds``. A run that this cuts short stores the news that it has, and the
+    next run over all features begins with the ids that it did not reach.
+
+    A run that ended so, or finished, is not repeated. One that stopped goes on: stored good answers are used again,
+    the table is updated at most once, and the history continues from its own mark. ``take_over`` is needed only if
+    the run's process died without recording an end.
     """
     if run_id is None:
         run_id = int(f"{run_time:%Y%m%d%H%M%S}")
-    earlier = warehouse.runs.find(run_id)
-    if earlier and earlier.result_state == SUCCESS:
+    earlier, table = warehouse.runs.find(run_id), warehouse.features.latest()
+    if earlier and earlier.result_state in (SUCCESS, CUT_SHORT):
         return earlier
-    with warehouse.runs.running(run_id, run_time, take_over) as record:
+    first_version = earlier.table_version if earlier else table and table.version
+    with warehouse.runs.running(run_id, run_time, take_over, first_version) as record:
+        if chosen is not None and not warehouse.choice(run_id).latest():
+            _publish_choice(warehouse.choice(run_id), chosen, warehouse.features.read())
         update = warehouse.features.commit_of_run(run_id) if earlier else None
-        update = update or _refresh(warehouse, service, run_id, run_time, options)
+        update = update or _refresh(warehouse, service, record, options)
         history = follow(warehouse.history, warehouse.features, options.history_rules)
         record.counts = {
-            "items": update.info["items"],
+            **{name: update.info[name] for name in ("items", "asked", "unasked", "set_aside", "updated")},
             **warehouse.answers(run_id).totals(),
-            "updated": update.info["updated"],
             **history.info,
         }
-    log.info("run %d finished: %s", run_id, record.counts)
+    log.info("run %d ended as %s: %s", run_id, record.result_state, record.counts)
     return record
 
 
 def resume_last_run(
     warehouse: Warehouse, service: SearchService, options: RunOptions = RunOptions()
 ) -> RunRecord | None:
-    """Finish the warehouse's last run, if there is one. Make sure first that its process is gone."""
-    last = next(warehouse.runs.records(), None)
-    if last is None:
-        return None
-    run_time = datetime.fromisoformat(last.run_time)
-    return run_nightly(warehouse, service, run_time, last.run_id, options, take_over=True)
+    """Finish the last run that stopped, even if others have ended since. Make sure first that its process is gone.
+
+    Features that were changed in the meantime are left alone. Without such a run, the last record comes back as it is.
+    """
+    stopped = last_unfinished(warehouse.runs.read().where(F.col("result_state") != CUT_SHORT))
+    if stopped is None:
+        return next(warehouse.runs.records(), None)
+    run_time = datetime.fromisoformat(warehouse.runs.find(stopped.run_id).run_time)
+    return run_nightly(warehouse, service, run_time, stopped.run_id, options, take_over=True)
 
 
-def _refresh(
-    warehouse: Warehouse, service: SearchService, run_id: int, run_time: datetime, options: RunOptions
-) -> Commit:
-    table, items, answers = warehouse.features, warehouse.table(WORK_LIST), warehouse.answers(run_id)
-    asked = table.head()
-    features = table.read(asked.version)
-    listed = publish_work_list(items, features, asked.info["rows"], options.priorities)
+def _publish_choice(table: VersionedTable, chosen: Chosen, features: DataFrame) -> None:
+    """Store what each parameter names. A resumed run finds its ids there, and a reader those that were set aside."""
+    if not isinstance(chosen, DataFrame):
+        values = [chosen] if isinstance(chosen, int | str) else chosen
+        chosen = records_table(table.spark, PARAMETERS, [{"item_param": str(value)} for value in values])
+    is_found = F.col("lookup_status") == FOUND
+    part, counts = table.stage_measured(
+        resolve_parameters(chosen, features), found=F.count_if(is_found), set_aside=F.count_if(~is_found)
+    )
+    if counts["set_aside"]:
+        log.warning("%d parameters name no feature; they are listed in %s", counts["set_aside"], table.path)
+    table.publish(None, "CREATE", {ROWS: part}, counts)
+
+
+def _refresh(warehouse: Warehouse, service: SearchService, run: RunRecord, options: RunOptions) -> Commit:
+    deadline, run_time = time.time() + options.limits.run_seconds, datetime.fromisoformat(run.run_time)
+    table, items, answers = warehouse.features, warehouse.table(WORK_LIST), warehouse.answers(run.run_id)
+    base, choice = table.head(), warehouse.choice(run.run_id).latest()
+    features = _features_to_ask(table, base, run, choice)
+    waiting = {} if choice else _waiting_from_last_run(table, options)
+    priorities = table.load(waiting[_WAITING]) if waiting else options.priorities
+    item_count = publish_work_list(items, features, base.info["rows"], priorities).info["items"]
 
     next_attempt = answers.totals()["attempt"] + 1
     attempts = range(next_attempt, next_attempt + options.attempts)
-    ask(answers, requests(items.read(), features, run_id), service, options.limits, attempts)
+    ask(answers, requests(items.read(), features, run.run_id), service, options.limits, attempts, deadline=deadline)
+
+    listed = final_answers(answers.read(), options.pick_text).join(items.read(), ID, "left_semi")
+    staged, counts = answers.stage_measured(listed, asked=F.count("*"), unanswered=F.count_if("failed"))
+    final, has_news = answers.load(staged), F.col("text").isNotNull()
+    warehouse.statuses(run.run_id).replace(as_status_records(final, has_news), file_format="json")
+    if counts["unanswered"] > options.max_unanswered * counts["asked"]:
+        raise QualityFailure(f"{counts['unanswered']} of {counts['asked']} items stayed unanswered")
+    if counts["asked"] < item_count and not choice:
+        waiting = {_WAITING: table.stage(waiting_list(items.read(), final, item_count))}
+    info = {
+        "run_id": run.run_id,
+        "all_features": not choice,
+        "items": item_count,
+        "asked": counts["asked"],
+        "unasked": item_count - counts["asked"],
+        "set_aside": choice.info["set_aside"] if choice else 0,
+    }
+    return store_news(table, final.where(has_news), time_literal(run_time), run_time, info, **waiting)
+
+
+def _features_to_ask(table: FeatureTable, base: Commit, run: RunRecord, choice: Commit | None) -> DataFrame:
+    features = table.read(base.version)
+    if choice:
+        ids = table.load(choice.parts[ROWS]).where(F.col("lookup_status") == FOUND).select(ID)
+        features = features.join(ids, ID, "left_semi")
+    if run.table_version is not None and run.table_version < base.version:
+        features = features.join(table.changes(run.table_version).select(ID).distinct(), ID, "left_anti")
+    return features
 
-    stored = answers.read()
-    warehouse.statuses(run_id).replace(status_records(stored, deciding_order(), options.pick_text), file_format="json")
-    final, item_count = final_answers(stored, options.pick_text), listed.info["items"]
-    if options.max_unanswered < 1:
-        unanswered = final.where("failed").count()
-        if unanswered > options.max_unanswered * item_count:
-            raise QualityFailure(f"{unanswered} of {item_count} items stayed unanswered")
-    news = final.where(F.col("text").isNotNull())
-    return store_news(table, news, time_literal(run_time), run_time, {"run_id": run_id, "items": item_count})
+
+def _waiting_from_last_run(table: FeatureTable, options: RunOptions) -> dict[str, Part]:
+    """The order in which to go on, which is published together with a run's news. Priorities wait until all were asked."""
+    last = next((commit for commit in table.commits() if commit.info.get("all_features")), None)
+    goes_on = last and _WAITING in last.parts and (last.info["unasked"] or options.priorities is None)
+    return {_WAITING: last.parts[_WAITING]} if goes_on else {}
 
 
 def publish_work_list(
@@ -132,19 +191,31 @@ def publish_work_list(
 
 
 def store_news(
-    table: FeatureTable, news: DataFrame, written_at: Column, at: datetime | None = None, info: dict | None = None
+    table: FeatureTable,
+    news: DataFrame,
+    written_at: Column,
+    at: datetime | None = None,
+    info: dict | None = None,
+    **parts: Part,
 ) -> Commit:
-    """Write each id's ``text`` into the table as one version, and read the updated rows back to confirm it."""
+    """Write each id's ``text`` into the table as one version. It is published once the updated rows were read back."""
     base = table.head()
-    commit = table.commit(base, news_updates(table.read(base.version), news, written_at), "UPDATE", at, info)
-    written = table.changes(base.version, commit.version).where(of_type(POSTIMAGE))
-    confirmed = table.read(commit.version).join(written, [ID, NEWS], "left_semi").count()
-    if confirmed != commit.info["updated"]:
-        raise QualityFailure(f"{commit.info['updated']} rows were updated, but {confirmed} were read back")
-    log.info("version %d updated %d features", commit.version, confirmed)
+    changes = news_updates(table.read(base.version), news, written_at)
+    commit = table.commit(base, changes, "UPDATE", at, info, _read_back, **parts)
+    log.info("version %d updated %d features", commit.version, commit.info["updated"])
     return commit
 
 
+def _read_back(rows: DataFrame, feed: DataFrame, counts: Mapping[str, int]) -> None:
+    """Compare ids and hashes of the news, so that no text is shuffled."""
+    stored, meant = (side.select(ID, F.xxhash64(NEWS).alias("news")) for side in (rows, feed.where(of_type(POSTIMAGE))))
+    if pairs_fit_broadcast(rows.sparkSession, counts["updated"]):
+        meant = F.broadcast(meant)
+    confirmed = stored.join(meant, meant.columns, "left_semi").count()
+    if confirmed != counts["updated"]:
+        raise QualityFailure(f"{counts['updated']} rows were updated, but {confirmed} were read back")
+
+
 def apply_responses(table: FeatureTable, statuses: VersionedTable, responses: DataFrame) -> Commit:
     """Give each feature the last accepted text among logged responses, dated by when that call finished.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsledger.operators import answer_audits
-from newsledger.sources.inputs import read_table
+from newsledger.sources.inputs import read_table, read_tables
 
 
 def misread_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,8 @@ def repeated_paid_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def cited_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web sites on which the answers rest, and how often each comes with news."""
     return answer_audits.cited_sources(read_table(spark, data_dir, "search_responses"))
+
+
+def news_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the news that each feature shows, the call and the web pages behind it, or that nothing backs it."""
+    return answer_audits.provenance(*read_tables(spark, data_dir, "feature_changes", "search_responses", "car_features"))

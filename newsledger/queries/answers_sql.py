@@ -1,20 +1,25 @@
 """The results of the audits of answers, stated in DuckDB SQL."""
 
-from newsledger.queries.shared_sql import CALLS, WHITE_SPACE
+from newsledger.queries.shared_sql import CALLS, FEATURES, LAST_OF_FEATURE, PRESENT, WHITE_SPACE
 
 _MARKER_VARIANT = "[ \\t\\r\\n]*".join(f"[{letter}{letter.upper()}]" for letter in "nonewupdatesfound")
 
 MISREAD_ANSWERS = f"""
-WITH {CALLS}
-SELECT response_id, run_id, core_feature_id,
+WITH {CALLS},
+stock AS (
+    SELECT answer FROM calls WHERE accepted GROUP BY answer
+    HAVING count(DISTINCT core_feature_id) FILTER (answer <> all_texts[-1])
+           > greatest(4, count(DISTINCT core_feature_id) FILTER (answer = all_texts[-1])))
+FROM (SELECT response_id, run_id, core_feature_id,
        CASE WHEN accepted AND (trim(answer, {WHITE_SPACE}) = '' OR answer = 'No response from search service')
                 THEN 'void_text'
             WHEN accepted AND regexp_matches(answer, '{_MARKER_VARIANT}') THEN 'marker_variant'
             WHEN accepted AND regexp_matches(all_texts[-1], '{_MARKER_VARIANT}') THEN 'preamble'
+            WHEN answer <> all_texts[-1] AND answer IN (FROM stock) THEN 'preamble_before_news'
             WHEN strpos(answer, 'Error:') > 1 AND NOT contains(answer, 'No new updates found') THEN 'quoted_error'
        END AS finding,
        answer AS first_text, all_texts[-1] AS last_text
-FROM calls WHERE NOT failed AND finding IS NOT NULL
+FROM calls WHERE NOT failed) WHERE finding IS NOT NULL
 """
 
 BOILERPLATE_ANSWERS = f"""
@@ -46,3 +51,19 @@ SELECT coalesce(nullif(lower(trim(regexp_extract(url, '^[A-Za-z]+://([^/?#@]*@)?
        news_citations / citations AS news_share
 FROM cited GROUP BY site
 """
+
+NEWS_PROVENANCE = f"""
+WITH {FEATURES}, {CALLS}, {PRESENT},
+suppliers AS (
+    SELECT core_feature_id, response_id, run_id,
+           coalesce(array_to_string(list_sort(list_distinct([block.url FOR block IN blocks])), ' '), '') AS source_urls
+    FROM calls JOIN present USING (core_feature_id)
+    WHERE accepted AND answer = core_feature_news AND finished_at <= _commit_timestamp QUALIFY {LAST_OF_FEATURE})
+SELECT p.core_feature_id, p.core_feature_news,
+       CASE WHEN response_id IS NOT NULL THEN 'search' WHEN f.core_feature_id IS NOT NULL THEN 'first_load'
+            ELSE 'untraced' END AS origin,
+       response_id, run_id, source_urls
+FROM present p LEFT JOIN suppliers s ON s.core_feature_id = p.core_feature_id
+LEFT JOIN features f
+       ON f.core_feature_id = p.core_feature_id AND f.core_feature_news IS NOT DISTINCT FROM p.core_feature_news
+"""

@@ -10,12 +10,13 @@ from newsledger.operators import history, history_reads
 from newsledger.operators.feed import last_version, present_rows, versions_after
 from newsledger.operators.items import distinct_features
 from newsledger.plans import history as jobs
-from newsledger.schemas import COMMITTED, HISTORY_COLUMNS
+from newsledger.schemas import COMMITTED, HISTORY_CHANGE, HISTORY_COLUMNS, INSERT, PREIMAGE, SURROGATE_KEY
 from newsledger.sources.history_table import HistoryTable
 from newsledger.sources.inputs import read_table, read_tables, table_path
 from newsledger.sources.warehouse import Warehouse
 
 SNAPSHOT_TIME = datetime(2025, 3, 8)
+RELOAD_TIME = datetime(2025, 3, 1)
 
 
 def _stored_history(spark: SparkSession, data_dir: str) -> HistoryTable:
@@ -68,6 +69,20 @@ def history_restart_after_stop(
     return warehouse.history.read()
 
 
+def history_resync_after_reload(
+    spark: SparkSession, data_dir: str, reload_time: datetime = RELOAD_TIME, source_version: int = 1
+) -> DataFrame:
+    """The stored history after its source was dropped and loaded anew, each row marked 'kept', 'closed' or 'opened'."""
+    table, source = _stored_history(spark, data_dir), distinct_features(read_table(spark, data_dir, "car_features"))
+    before = table.head()
+    jobs.resync_after_reload(table, source, source_version, reload_time)
+    still_open = table.open_rows().where(F.col(SURROGATE_KEY) <= before.info["max_surrogate_key"])
+    kept = table.closed_rows(before).union(still_open).select(*HISTORY_COLUMNS, F.lit("kept").alias("sync_action"))
+    change = F.col(HISTORY_CHANGE)
+    changed = table.changes(after=before.version).where(change != PREIMAGE)
+    return kept.union(changed.select(*HISTORY_COLUMNS, F.when(change == INSERT, "opened").otherwise("closed")))
+
+
 def catch_up_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the feed one day at a time into an empty history; the log of its growth."""
     table = Warehouse.scratch(spark).history

@@ -1,6 +1,6 @@
 """The results of the history queries, stated in DuckDB SQL."""
 
-from newsledger.queries.shared_sql import EVENTS, EXPORTS, FEATURE, FEATURES, HISTORY, NEW_KEY, NEWEST_FIRST
+from newsledger.queries.shared_sql import EVENTS, EXPORTS, FEATURE, FEATURES, HISTORY, IMAGE, NEW_KEY, NEWEST_FIRST
 from newsledger.schemas import TEXT_COLUMNS
 
 _BY_VERSION = "OVER (PARTITION BY core_feature_id ORDER BY _commit_version)"
@@ -65,6 +65,27 @@ FROM (SELECT *, lead(_commit_timestamp) {_BY_VERSION} AS effective_end_date FROM
 WHERE _change_type <> 'delete'
 """
 
+HISTORY_RESYNC_AFTER_RELOAD = f"""
+WITH {FEATURES},
+source AS (SELECT *, {IMAGE} AS image FROM features),
+compared AS (
+    SELECT h.*, coalesce(is_current AND effective_end_date IS NULL AND h.image = s.image, false) AS matches
+    FROM (SELECT *, {IMAGE} AS image FROM feature_history) h LEFT JOIN source s USING (core_feature_id)),
+judged AS (
+    SELECT *, is_current AND NOT (matches AND row_number() OVER (
+        PARTITION BY core_feature_id, matches ORDER BY effective_start_date DESC NULLS LAST, surrogate_key DESC) = 1)
+        AS closes
+    FROM compared)
+SELECT {FEATURE}, effective_start_date,
+       CASE WHEN closes THEN TIMESTAMP '2025-03-01' ELSE effective_end_date END AS effective_end_date,
+       CASE WHEN closes THEN false ELSE is_current END AS is_current, surrogate_key,
+       CASE WHEN closes THEN 'closed' ELSE 'kept' END AS sync_action
+FROM judged
+UNION ALL
+SELECT {FEATURE}, TIMESTAMP '2025-03-01', NULL, true, {NEW_KEY}, 'opened'
+FROM features ANTI JOIN (FROM compared WHERE matches) USING (core_feature_id)
+"""
+
 CATCH_UP_IN_BATCHES = f"""
 WITH {EVENTS},
 day_ends AS (SELECT DISTINCT max(_commit_version) AS to_version FROM feature_changes GROUP BY _commit_timestamp::DATE),

@@ -19,7 +19,7 @@ RESTORE_TIME = datetime(2025, 3, 8)
 def setup_feature_table(
     spark: SparkSession,
     data_dir: str,
-    namespace: str = "cars",
+    namespace: str = "trial",
     name: str = "features",
     as_of: datetime = SETUP_TIME,
     seed: int = 0,

@@ -1,14 +1,15 @@
 """The nightly refresh and its steps. Offline, the log of earlier calls stands in for the search service."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsledger.functions.times import utc_now
+from newsledger.functions.times import time_literal, utc_now
 from newsledger.limits import Limits
 from newsledger.operators import items, responses
 from newsledger.plans import calls, refresh
+from newsledger.plans.history import follow
 from newsledger.schemas import (
     BIGINT,
     END,
@@ -27,13 +28,14 @@ from newsledger.schemas import (
 from newsledger.services.base import SearchService
 from newsledger.services.fan_out import ERROR, OK
 from newsledger.services.http import HttpSearchService
-from newsledger.services.recorded import RecordedService, ReplayService, logged_requests
+from newsledger.services.recorded import RecordedService, ReplayService, TimedRecordedService, logged_requests
 from newsledger.sources.answer_log import IMPORTED_ATTEMPT
 from newsledger.sources.inputs import read_table, read_tables, records_table, table_path
-from newsledger.sources.run_log import SUCCESS
+from newsledger.sources.run_log import SUCCESS, last_unfinished
 from newsledger.sources.warehouse import Warehouse
 
 RUN_TIME = datetime(2025, 3, 15, 2)
+ON_DEMAND_TIME = datetime(2025, 3, 15, 12)
 
 _RESUMED = schema(
     core_feature_id=BIGINT, run_id=BIGINT, origin=TEXT, response_id=BIGINT, updated=FLAG, core_feature_news=TEXT
@@ -67,9 +69,9 @@ def bounded_fan_out(
     spark: SparkSession, data_dir: str, service: SearchService | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Make one call per logged task within the limits, and tell from the stored answers how each ended."""
-    tasks = logged_requests(read_table(spark, data_dir, "search_responses"), ["task_id"], timed=True)
-    answers = Warehouse.scratch(spark).answers("tasks")
-    calls.ask(answers, tasks, service or ReplayService(), limits, item=["task_id"])
+    log, answers = read_table(spark, data_dir, "search_responses"), Warehouse.scratch(spark).answers("tasks")
+    tasks = logged_requests(log, ["task_id"], timed=True)
+    calls.ask(answers, tasks, service or ReplayService(log), limits, item=["task_id"])
     status = F.col("call_status")
     return answers.read().select(
         "task_id",
@@ -108,11 +110,10 @@ def retry_queue(spark: SparkSession, data_dir: str, max_attempts: int = response
 
 def retry_until_settled(spark: SparkSession, data_dir: str, max_attempts: int = responses.MAX_ATTEMPTS) -> DataFrame:
     """Call for every logged item, then again only for those that failed; how each item ended."""
-    warehouse = Warehouse.scratch(spark)
-    logged = logged_requests(read_table(spark, data_dir, "search_responses"), responses.RUN_ITEM, max_attempts)
-    requests = warehouse.table("requests").replace(logged)
+    log, warehouse = read_table(spark, data_dir, "search_responses"), Warehouse.scratch(spark)
+    requests = warehouse.table("requests").replace(logged_requests(log, responses.RUN_ITEM, max_attempts))
     answers, outcomes = warehouse.answers("items"), warehouse.table("outcomes")
-    return calls.settle(answers, outcomes, requests, ReplayService(), max_attempts=max_attempts)
+    return calls.settle(answers, outcomes, requests, ReplayService(log), max_attempts=max_attempts)
 
 
 def refresh_feature_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +132,72 @@ def daily_refresh_workflow(spark: SparkSession, data_dir: str, run_time: datetim
     return warehouse.history.read().select(*HISTORY_COLUMNS)
 
 
+def refresh_across_deadlines(
+    spark: SparkSession,
+    data_dir: str,
+    service: SearchService | None = None,
+    limits: Limits | None = None,
+    nights: int = 3,
+) -> DataFrame:
+    """The feature table after nightly runs that each stop at their time limit, with how often each id was asked.
+
+    A given service has the usual limits by default. The recorded one gets 40% of the time that all ids take.
+    """
+    warehouse = _warehouse_with_features(spark, data_dir)
+    if service is None:
+        service = TimedRecordedService(read_table(spark, data_dir, "search_responses"))
+        limits = limits or Limits(run_seconds=service.total_microseconds(warehouse.features.read()) * 40 // 100 / 1e6)
+    options = refresh.RunOptions(limits or Limits())
+    for night in range(nights):
+        refresh.run_nightly(warehouse, service, RUN_TIME + timedelta(days=night), night + 1, options)
+    asked = warehouse.calls().groupBy(ID).agg(F.count("*").alias("times_asked"), F.max("run_id").alias("last_run"))
+    return warehouse.features.read().join(asked, ID, "left").fillna(0, "times_asked")
+
+
+def refresh_chosen_features(
+    spark: SparkSession,
+    data_dir: str,
+    chosen: refresh.Chosen | None = None,
+    service: SearchService | None = None,
+    run_time: datetime = ON_DEMAND_TIME,
+) -> DataFrame:
+    """The feature table after only the chosen ids were refreshed; by default those of the tasks that did not succeed."""
+    warehouse = _warehouse_with_features(spark, data_dir)
+    if chosen is None:
+        chosen = read_table(spark, data_dir, "item_tasks").where(~F.col("result_state").eqNullSafe(SUCCESS))
+    service = service or RecordedService(read_table(spark, data_dir, "search_responses"))
+    run = refresh.run_nightly(warehouse, service, run_time, chosen=chosen)
+    rows = warehouse.features.read().join(warehouse.statuses(run.run_id).read(), ID, "left")
+    status = F.when(F.col("updated"), "updated").when(F.col("processed"), "kept").otherwise("not_chosen")
+    return rows.select(*FEATURE_COLUMNS, status.alias("refresh_status"))
+
+
+def publish_named_tables(
+    spark: SparkSession, data_dir: str, namespace: str = "trial", name: str = "named_features", **other_names: str
+) -> DataFrame:
+    """What plain SQL sees of table, feed and history under their names, after a load and again after a refresh.
+
+    ``other_names`` may give a ``feed_name`` and a ``history_name``.
+    """
+    features, log = read_tables(spark, data_dir, "car_features", "search_responses")
+    warehouse = Warehouse.scratch(spark, namespace=namespace, name=name, **other_names)
+    table, feed, history = (f"`{'`.`'.join(full_name.split('.'))}`" for full_name in warehouse.catalog_names)
+
+    def seen_by_name(version: int) -> DataFrame:
+        follow(warehouse.history, warehouse.features)
+        return spark.sql(f"""
+            SELECT {version}L AS table_version, {ID}, {NEWS}, feed_rows, history_rows, current_since
+            FROM {table}
+            JOIN (SELECT {ID}, count(*) AS feed_rows FROM {feed} GROUP BY {ID}) USING ({ID})
+            JOIN (SELECT {ID}, count(*) AS history_rows, max({START}) FILTER (WHERE {IS_CURRENT}) AS current_since
+                  FROM {history} GROUP BY {ID}) USING ({ID})
+        """)
+
+    loaded = seen_by_name(warehouse.features.import_rows(features, version=1).version)
+    update = refresh.store_news(warehouse.features, responses.latest_news(log), time_literal(RUN_TIME), RUN_TIME)
+    return loaded.union(seen_by_name(update.version))
+
+
 def live_search_refresh(spark: SparkSession, data_dir: str, service: SearchService | None = None) -> DataFrame:
     """The feature table after a run against the real, paid service, with how each feature's call ended.
 
@@ -146,8 +213,7 @@ def live_search_refresh(spark: SparkSession, data_dir: str, service: SearchServi
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the last run that did not succeed; per feature, where its answer came from and what it now says."""
     runs, log = read_tables(spark, data_dir, "job_runs", "search_responses")
-    unfinished = runs.where(~F.col("result_state").eqNullSafe(SUCCESS))
-    stopped = unfinished.orderBy(F.desc("started_at"), F.desc("run_id")).first()
+    stopped = last_unfinished(runs)
     if stopped is None:
         return records_table(spark, _RESUMED)
     warehouse, own = _warehouse_with_features(spark, data_dir), F.col("run_id") == stopped.run_id

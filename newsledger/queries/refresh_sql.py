@@ -115,6 +115,58 @@ UNION ALL
 SELECT *, news_updated, NULL, true, {NEW_KEY} FROM updated
 """
 
+REFRESH_ACROSS_DEADLINES = f"""
+WITH RECURSIVE {FEATURES}, {CALLS},
+answers AS (FROM calls QUALIFY {LAST_OF_FEATURE}),
+timed AS (
+    SELECT core_feature_id, answer,
+           least(greatest(coalesce(epoch_us(finished_at) - epoch_us(requested_at), 0), 0), 300000000) AS took,
+           coalesce(accepted AND took < 300000000, false) AS has_news
+    FROM features LEFT JOIN answers USING (core_feature_id)),
+turns AS (
+    SELECT *, row_number() OVER w AS turn, sum(took) OVER w AS ends_after
+    FROM timed, range(3) AS laps(lap) WINDOW w AS (ORDER BY lap, core_feature_id)),
+runs(run, last_turn, clock) AS (
+    SELECT 0::BIGINT, 0::BIGINT, 0::HUGEINT
+    UNION ALL
+    SELECT run + 1, max(turn), max(ends_after) FROM runs JOIN turns
+        ON turn - last_turn BETWEEN 1 AND (SELECT count(*) FROM timed)
+    WHERE run < 3 AND 100 * (ends_after - took - clock) <= 40 * (SELECT sum(took) FROM timed) GROUP BY run),
+asked AS (
+    SELECT core_feature_id, count(*) AS times_asked, max(run) AS last_run
+    FROM (SELECT core_feature_id, turn, min(run) AS run FROM turns JOIN runs ON turn <= last_turn GROUP BY ALL)
+    GROUP BY ALL)
+SELECT f.* REPLACE (
+           CASE WHEN has_news THEN answer ELSE core_feature_news END AS core_feature_news,
+           CASE WHEN has_news THEN TIMESTAMP '2025-03-14 02:00:00' + to_days(last_run::INT) ELSE news_updated END
+               AS news_updated),
+       times_asked, last_run
+FROM features f JOIN timed USING (core_feature_id) JOIN asked USING (core_feature_id)
+"""
+
+REFRESH_CHOSEN_FEATURES = f"""
+WITH {FEATURES}, {CALLS},
+chosen AS (
+    SELECT DISTINCT TRY_CAST(bare AS BIGINT) AS core_feature_id, true AS is_chosen
+    FROM (SELECT trim(item_param, {WHITE_SPACE}) AS bare FROM item_tasks WHERE result_state IS DISTINCT FROM 'success')
+    WHERE regexp_full_match(bare, '[+-]?[0-9]+')),
+answers AS (SELECT * FROM calls SEMI JOIN chosen USING (core_feature_id) QUALIFY {LAST_OF_FEATURE})
+SELECT f.* REPLACE (CASE WHEN accepted THEN answer ELSE core_feature_news END AS core_feature_news,
+                    CASE WHEN accepted THEN TIMESTAMP '2025-03-15 12:00:00' ELSE news_updated END AS news_updated),
+       CASE WHEN accepted THEN 'updated' WHEN is_chosen THEN 'kept' ELSE 'not_chosen' END AS refresh_status
+FROM features f LEFT JOIN chosen USING (core_feature_id) LEFT JOIN answers USING (core_feature_id)
+"""
+
+PUBLISH_NAMED_TABLES = f"""
+WITH {FEATURES}, {CALLS},
+news AS (SELECT 2 AS table_version, core_feature_id, answer FROM calls WHERE accepted QUALIFY {LAST_OF_FEATURE})
+SELECT table_version, core_feature_id, coalesce(answer, core_feature_news) AS core_feature_news,
+       (CASE WHEN answer IS NULL THEN 1 ELSE 3 END)::BIGINT AS feed_rows,
+       (CASE WHEN answer IS NULL THEN 1 ELSE 2 END)::BIGINT AS history_rows,
+       CASE WHEN answer IS NULL THEN news_updated ELSE TIMESTAMP '2025-03-15 02:00:00' END AS current_since
+FROM (FROM features, range(1, 3) AS versions(table_version)) LEFT JOIN news USING (table_version, core_feature_id)
+"""
+
 RESUME_STOPPED_RUN = f"""
 WITH {FEATURES}, {CALLS},
 stopped AS (

@@ -122,8 +122,10 @@ first_calls AS (
     SELECT *, count(*) OVER item AS tries, count(*) FILTER (NOT failed) OVER item AS answers
     FROM calls WINDOW item AS (PARTITION BY run_id, core_feature_id)
     QUALIFY row_number() OVER (PARTITION BY run_id, core_feature_id ORDER BY requested_at, response_id) = 1)
-SELECT CASE WHEN len(regexp_extract(error_message, '^[0-9]*')) = 3 THEN error_message[:3] ELSE 'other' END
-           AS error_kind,
+SELECT CASE WHEN len(regexp_extract(error_message, '^[0-9]*')) = 3 THEN error_message[:3]
+            ELSE coalesce(nullif(lower(trim(regexp_replace(
+                split_part(split_part(error_message, chr(10), 1), chr(13), 1), '[0-9]+', '#', 'g'))), ''), 'no message')
+       END AS error_kind,
        count(*) AS failed_items, count(*) FILTER (tries > 1) AS retried_items,
        count(*) FILTER (answers > 0) AS recovered_items, recovered_items / nullif(retried_items, 0) AS recovery_rate
 FROM first_calls WHERE failed GROUP BY error_kind

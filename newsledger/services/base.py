@@ -14,6 +14,10 @@ from newsledger.schemas import BIGINT, BLOCKS, TEXT, USAGE, schema
 # in ``error_message`` or simply raise. ``seconds`` replaces the measured duration, for answers from a recording.
 REPLY = schema(response_id=BIGINT, blocks=BLOCKS, call_usage=USAGE, error_message=TEXT, seconds=DoubleType())
 
+# A service that does not run in real time prepares this column: the microseconds of the run that have passed when
+# the call begins. The run's time limit is then held against it instead of the clock.
+STARTS_AFTER = "starts_after"
+
 Caller = Callable[[Mapping[str, Any], Limits], Mapping[str, Any] | str]
 
 
@@ -28,17 +32,23 @@ class SearchService(ABC):
     # Answers are stored after about this many calls, which bounds what a stop or a lost executor makes one
     # pay again. None for a service whose calls cost nothing.
     calls_per_wave: int | None = 1_000
+    # Whether a call waits for something. Such calls are made side by side, in processes that can be stopped.
+    waits: bool = True
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         """Add any columns that the calls need, keeping exactly the rows of ``requests``."""
         return requests
 
+    def complete(self, answers: DataFrame, prepared: DataFrame) -> DataFrame:
+        """Fill in what the replies to the ``prepared`` requests only referred to, keeping the rows of ``answers``."""
+        return answers
+
     @abstractmethod
     def caller(self) -> Caller:
-        """The function that makes one call. It is sent to the executors and may run in several threads.
+        """The function that makes one call. It is sent to the executors and may run in several processes.
 
         It gets the request (task_id, run_id, core_feature_id, attempt, prompt and the prepared columns) and the
-        limits. It should give up after ``limits.item_seconds``, since from then on nobody waits for its reply.
+        limits. A call that is still running after ``limits.item_seconds`` is stopped.
         """
 
 

@@ -1,121 +1,80 @@
 """Calling a service once per request from the executors, with a cluster-wide limit on calls at once."""
 
-import json
+import math
 import time
-from collections import deque
 from collections.abc import Iterator
-from threading import Thread
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType
 
 import newsledger
 from newsledger.functions.times import seconds
 from newsledger.limits import Limits
-from newsledger.schemas import ANSWERS, FLAG, ID, TEXT, schema
-from newsledger.services.base import REPLY, Caller, SearchService
+from newsledger.schemas import ANSWERS, BIGINT, FLAG, ID, TEXT, TIME, schema
+from newsledger.services.base import REPLY, STARTS_AFTER, SearchService
+from newsledger.services.lanes import call_in_lanes, call_in_turn
 
 OK, ERROR, TIMEOUT = "ok", "error", "timeout"
 REQUEST_KEY = ("run_id", "task_id", ID)
 
-_CALL_KEY = (*REQUEST_KEY, "attempt")
-_CALLS = ", ".join([*(f"{name} bigint" for name in _CALL_KEY), "requested_at timestamp_ntz, took double, reply string"])
-_OUTCOME_TYPES = {"requested_at": pa.timestamp("us"), "took": pa.float64(), "reply": pa.string()}
-_TIMED_OUT = b'{"timed_out": true}'
-_WATCH_SECONDS = 0.1
+_CALL_KEY = (*REQUEST_KEY, "attempt", "response_id")
+_CALLS = schema(**dict.fromkeys(_CALL_KEY, BIGINT), requested_at=TIME, took=DoubleType(), reply=TEXT)
+_ROWS_PER_BATCH = 10_000
 
 # The few functions that run on executors travel with their task, so the library need not be installed there.
 cloudpickle.register_pickle_by_value(newsledger)
 
 
-def call_service(prepared: DataFrame, service: SearchService, limits: Limits) -> DataFrame:
-    """One row of ``ANSWERS`` per prepared request. A call that fails or times out is a row like any other.
+def call_service(prepared: DataFrame, service: SearchService, limits: Limits, deadline: float = math.inf) -> DataFrame:
+    """One row of ``ANSWERS`` per call. A call that fails or times out is a row like any other.
 
-    The allowed calls are dealt out as threads to a fixed number of partitions, so the limit holds however many
-    executors there are. Every action on the result calls the service again: write it once and read that.
+    The allowed calls are dealt out as lanes to a fixed number of partitions, so the limit holds however many
+    executors there are. Each works in task order, and begins no call after the ``deadline`` (seconds since 1970).
+    A request that has a ``response_id`` keeps it. Every action on the result calls the service again: write it
+    once and read that.
     """
     context = prepared.sparkSession.sparkContext
     if service.calls_per_wave and context.getConf().get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("speculative tasks would repeat paid calls and exceed the limit; turn them off")
-    partitions, call = min(limits.calls_at_once, context.defaultParallelism), service.caller()
+    if "response_id" not in prepared.columns:
+        prepared = prepared.withColumn("response_id", F.lit(None).cast(BIGINT))
+    if STARTS_AFTER in prepared.columns:
+        prepared, deadline = prepared.where(F.col(STARTS_AFTER) <= round(limits.run_seconds * 1e6)), math.inf
+    partitions, call, waits = min(limits.calls_at_once, context.defaultParallelism), service.caller(), service.waits
+    columns = to_arrow_schema(_CALLS)
 
     def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        threads = len(range(TaskContext.get().partitionId(), limits.calls_at_once, partitions))
-        return (_call_batch(batch, call, limits, threads) for batch in batches if batch.num_rows)
+        requests = (request for batch in batches for request in batch.to_pylist() if time.time() <= deadline)
+        lanes = len(range(TaskContext.get().partitionId(), limits.calls_at_once, partitions))
+        outcomes = call_in_lanes(requests, call, limits, lanes) if waits else call_in_turn(requests, call, limits)
+        rows = ((*map(request.get, _CALL_KEY), *outcome) for request, *outcome in outcomes)
+        while batch := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*batch))), columns)
 
-    return _decoded(prepared.repartition(partitions, *REQUEST_KEY).mapInArrow(call_partition, _CALLS), limits)
+    dealt = prepared.repartition(partitions, *REQUEST_KEY).sortWithinPartitions(*REQUEST_KEY)
+    return service.complete(_decoded(dealt.mapInArrow(call_partition, _CALLS), limits), prepared)
 
 
 def _decoded(calls: DataFrame, limits: Limits) -> DataFrame:
     """Python hands over each reply as text. Spark parses it, so one of the wrong shape only fails its own item."""
     fields = schema(REPLY, timed_out=FLAG, unreadable=TEXT)
-    reply = F.from_json("reply", fields, {"columnNameOfCorruptRecord": "unreadable"})
-    took = F.coalesce("seconds", "took")
-    late = F.col("timed_out") | (took >= limits.item_seconds)
-    error = F.when(F.col("unreadable").isNotNull(), "unreadable reply").otherwise(F.col("error_message"))
+    parsed = calls.withColumn("reply", F.from_json("reply", fields, {"columnNameOfCorruptRecord": "unreadable"}))
+    reply = F.col("reply")
+    took = F.coalesce(reply["seconds"], "took")
+    late = reply["timed_out"] | (took >= limits.item_seconds)
+    error = F.when(reply["unreadable"].isNotNull(), "unreadable reply").otherwise(reply["error_message"])
     status = F.when(late, TIMEOUT).when(error.isNotNull(), ERROR).otherwise(OK)
     outcome = {
+        "response_id": F.coalesce("response_id", reply["response_id"]),
         "call_status": status,
         "finished_at": F.col("requested_at") + took * seconds(1),
-        "blocks": F.when(status == OK, F.col("blocks")),
+        "blocks": F.when(status == OK, reply["blocks"]),
         "error_message": F.when(late, f"no answer within {limits.item_seconds} seconds").otherwise(error),
+        "call_usage": reply["call_usage"],
     }
-    return calls.withColumn("reply", reply).select("*", "reply.*").withColumns(outcome).select(*ANSWERS.names)
-
-
-def _call_batch(batch: pa.RecordBatch, call: Caller, limits: Limits, threads: int) -> pa.RecordBatch:
-    """Make a batch's calls in ``threads`` lanes. A lane whose call hangs is left behind and replaced."""
-    queue, outcomes = enumerate(batch.to_pylist()), {}
-    lanes = deque(_Lane(queue, outcomes, call, limits) for _ in range(threads))
-    while lanes:
-        lane = lanes.popleft()
-        if lane.is_busy():
-            lanes.append(_Lane(queue, outcomes, call, limits) if lane.abandon_if_overdue() else lane)
-    results = batch.select(_CALL_KEY)
-    for (name, kind), values in zip(_OUTCOME_TYPES.items(), zip(*map(outcomes.get, range(batch.num_rows)))):
-        results = results.append_column(name, pa.array(values, kind))
-    return results
-
-
-class _Lane:
-    """A thread that takes requests from a shared queue. The first outcome recorded for a request counts."""
-
-    def __init__(self, queue: Iterator[tuple[int, dict]], outcomes: dict[int, tuple], call: Caller, limits: Limits):
-        self._outcomes, self._call, self._limits = outcomes, call, limits
-        self._current: tuple[int, int, float] | None = None
-        self._thread = Thread(target=self._work, args=(queue,), daemon=True)
-        self._thread.start()
-
-    def is_busy(self) -> bool:
-        self._thread.join(_WATCH_SECONDS)
-        return self._thread.is_alive()
-
-    def abandon_if_overdue(self) -> bool:
-        """Record a timeout if the present call has used up its time; the lane then takes no further request."""
-        if self._current is None:
-            return False
-        position, requested_at, began = self._current
-        overdue = time.monotonic() - began >= self._limits.item_seconds
-        return overdue and self._record(position, requested_at, began, _TIMED_OUT)
-
-    def _work(self, queue: Iterator[tuple[int, dict]]) -> None:
-        for position, request in queue:
-            self._current = position, time.time_ns() // 1_000, time.monotonic()
-            if not self._record(*self._current, self._reply(request)):
-                return
-
-    def _record(self, position: int, requested_at: int, began: float, reply: bytes) -> bool:
-        outcome = requested_at, time.monotonic() - began, reply
-        return self._outcomes.setdefault(position, outcome) is outcome
-
-    def _reply(self, request: dict) -> bytes:
-        try:
-            reply = self._call(request, self._limits)
-            return (reply if isinstance(reply, str) else json.dumps(reply)).encode()
-        except TimeoutError:
-            return _TIMED_OUT
-        except BaseException as error:
-            # Even a client that exits must fail only its own item. Signals never arrive in this thread.
-            return json.dumps({"error_message": str(error)}).encode()
+    return parsed.withColumns(outcome).select(*ANSWERS.names)

@@ -1,6 +1,6 @@
 """Search services that answer from the log of earlier calls, for runs without network or cost.
 
-Each recorded answer travels in the row of its request, so the log is never gathered or broadcast.
+The log is never gathered or broadcast: what a call needs of it travels in the row of its request.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,65 +9,98 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsledger.functions.times import seconds_between
+from newsledger.functions.prompts import prompt_by_id
+from newsledger.functions.times import microseconds_between, seconds_between
 from newsledger.limits import Limits
+from newsledger.operators.ordered import OrderedGroups, RunningSum
 from newsledger.operators.responses import ANSWER_ORDER
-from newsledger.operators.skew import last_per_key
+from newsledger.operators.skew import Sample, last_per_key, prefiltered
 from newsledger.schemas import ID
-from newsledger.services.base import Caller, SearchService
-from newsledger.services.fan_out import REQUEST_KEY
+from newsledger.services.base import STARTS_AFTER, Caller, SearchService
+from newsledger.services.fan_out import OK, REQUEST_KEY
 
 REQUEST_ORDER = ("requested_at", "response_id")
+_CONTENT = ("blocks", "call_usage")
 
 
-class RecordedService(SearchService):
-    """Answers each feature with its last logged response, failed or not. Without one the call fails."""
-
+class _LoggedService(SearchService):
     calls_per_wave = None
+    waits = False
 
     def __init__(self, responses: DataFrame):
         self._responses = responses
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
-        replies = self._responses.select(ID, *ANSWER_ORDER, _logged_reply(timed=False))
-        latest = last_per_key(replies, [ID], ANSWER_ORDER).select(ID, F.to_json("reply").alias("recorded"))
-        return requests.join(latest, ID, "left")
-
     def caller(self) -> Caller:
         return _replay
 
 
-class ReplayService(SearchService):
-    """Answers the k-th attempt at one of the ``logged_requests`` with its k-th reply; the last one repeats."""
+class RecordedService(_LoggedService):
+    """Answers each feature at once with its last logged response, failed or not. Without one the call fails."""
+
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return requests.join(self._last_replies(F.lit(0)), ID, "left").drop("microseconds")
+
+    def _last_replies(self, microseconds: Column) -> DataFrame:
+        logged = self._responses.select(ID, *ANSWER_ORDER, *_CONTENT, "error_message", microseconds.alias("microseconds"))
+        reply = F.struct("response_id", *_CONTENT, "error_message", (F.col("microseconds") / 1e6).alias("seconds"))
+        return last_per_key(logged, [ID], ANSWER_ORDER).select(ID, "microseconds", F.to_json(reply).alias("recorded"))
 
-    calls_per_wave = None
+
+class TimedRecordedService(RecordedService):
+    """Also keeps the run's clock: an attempt's calls count as made one after another, each as long as it was logged.
+
+    That shows without any waiting how far a run would get. A call counts between 0 and ``item_seconds``.
+    """
+
+    def __init__(self, responses: DataFrame, item_seconds: int = Limits.item_seconds):
+        super().__init__(responses)
+        logged = microseconds_between(F.col("requested_at"), F.col("finished_at"))
+        self._duration = F.least(F.greatest(logged, F.lit(0)), F.lit(item_seconds * 1_000_000))
+
+    def total_microseconds(self, features: DataFrame) -> int:
+        """How long it takes to ask about all of the features."""
+        durations = self._responses.groupBy(ID).agg(F.max_by(self._duration, F.struct(*ANSWER_ORDER)).alias("took"))
+        return durations.join(features, ID, "left_semi").agg(F.sum("took")).first()[0] or 0
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        position = F.least(F.col("attempt").cast("int"), F.array_size("recorded")) - 1
-        return requests.withColumn("recorded", F.get("recorded", position))
+        answered, took = requests.join(self._last_replies(self._duration), ID, "left"), F.coalesce("microseconds", F.lit(0))
+        timed = OrderedGroups(Sample.of(requests), ["task_id"]).scan(answered, ends_after=RunningSum(took))
+        return timed.select(*requests.columns, "recorded", (F.col("ends_after") - took).alias(STARTS_AFTER))
 
-    def caller(self) -> Caller:
-        return _replay
+
+class ReplayService(_LoggedService):
+    """Answers the k-th attempt at one of the ``logged_requests`` with its k-th response; the last one repeats.
+
+    A call only names its response. The blocks join the answers afterwards, so they never pass the few calling tasks.
+    """
+
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        reply = F.get("recorded", F.least(F.col("attempt").cast("int"), F.array_size("recorded")) - 1)
+        return requests.withColumns({"response_id": reply["response_id"], "recorded": F.to_json(reply)})
+
+    def complete(self, answers: DataFrame, prepared: DataFrame) -> DataFrame:
+        named = prepared.select("response_id")
+        logged = prefiltered(self._responses.select("response_id", *_CONTENT), named, named.count())
+        filled = answers.drop(*_CONTENT).join(logged.dropDuplicates(["response_id"]), "response_id", "left")
+        return filled.withColumn("blocks", F.when(F.col("call_status") == OK, F.col("blocks"))).select(*answers.columns)
 
 
 def logged_requests(responses: DataFrame, item: Sequence[str], attempts: int = 1, timed: bool = False) -> DataFrame:
-    """The first request of each ``item`` in the log, with the replies ``recorded`` for its first ``attempts``.
+    """The first request of each ``item`` in the log, with how its first ``attempts`` were ``recorded`` to end.
 
-    If ``timed``, a replayed call counts as lasting as long as the logged one did.
+    The log holds no prompts, so each asks by id. If ``timed``, a replayed call lasts as long as the logged one did.
     """
-    calls = responses.select(*REQUEST_KEY, *REQUEST_ORDER, F.to_json(_logged_reply(timed)).alias("reply"))
-    if attempts > 1:
-        calls = calls.distinct()
     # Spark applies the limit on the rank before the shuffle, so a hot item sends only a few rows per task.
     in_order = Window.partitionBy(*item).orderBy(*REQUEST_ORDER)
+    calls = responses.select(*REQUEST_KEY, *REQUEST_ORDER, "finished_at", "error_message")
+    if attempts > 1:
+        calls = calls.distinct()
     firsts = calls.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= attempts)
-    replies = F.array("reply", *(F.lead("reply", later).over(in_order) for later in range(1, attempts)))
-    return firsts.withColumn("recorded", F.array_compact(replies)).where("rank = 1").select(*REQUEST_KEY, "recorded")
-
-
-def _logged_reply(timed: bool) -> Column:
     took = seconds_between(F.col("requested_at"), F.col("finished_at")) if timed else F.lit(0.0)
-    return F.struct("response_id", "blocks", "call_usage", "error_message", took.alias("seconds")).alias("reply")
+    reply = F.struct("response_id", "error_message", took.alias("seconds"))
+    replies = F.array_compact(F.array(reply, *(F.lead(reply, later).over(in_order) for later in range(1, attempts))))
+    requests = firsts.withColumn("recorded", replies).where("rank = 1")
+    return requests.select(*REQUEST_KEY, "response_id", prompt_by_id(), "recorded")
 
 
 def _replay(request: Mapping[str, Any], limits: Limits) -> str:

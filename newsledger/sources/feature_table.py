@@ -1,10 +1,10 @@
 """The stored feature table with its change feed."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsledger.functions.payloads import is_complete
@@ -25,17 +25,17 @@ from newsledger.schemas import (
     VERSION,
     schema,
 )
+from newsledger.sources.catalog import publish_view
 from newsledger.sources.files import Folder
 from newsledger.sources.inputs import records_table
 from newsledger.sources.versioned import ROWS, Commit, Part, VersionedTable
 
 COMMIT_LOG = schema(COMMITS, inserted=BIGINT, updated=BIGINT, deleted=BIGINT, rows=BIGINT)
 
+# Looks at the written rows, feed and counts of a commit, and raises to keep it from being published.
+Check = Callable[[DataFrame, DataFrame, Mapping[str, int]], None]
+
 _FEED = "feed"
-_CHANGE_COUNTS = ("inserted", "updated", "deleted")
-# The rows are written anew once this share of them has changed, or after this many commits.
-_REWRITE_SHARE = 0.1
-_REWRITE_COMMITS = 16
 
 
 class ConstraintViolation(ValueError):
@@ -45,9 +45,19 @@ class ConstraintViolation(ValueError):
 class FeatureTable(VersionedTable):
     """One row per feature id. Jobs commit changes, and the rows follow from them, so the two always agree.
 
-    A small commit writes only its changes, which readers apply to the rows that were last written whole.
+    Each version is plain Parquet. With ``views``, every commit shows in the catalog under these two names, the
+    rows under the first and the feed under the second.
     """
 
+    def __init__(self, spark: SparkSession, path: str, views: tuple[str, str] | None = None):
+        super().__init__(spark, path)
+        self._views = views
+
+    def announce(self, commit: Commit) -> None:
+        if self._views:
+            publish_view(self.spark, self._views[0], FEATURES, (commit.parts[ROWS], "true"))
+            publish_view(self.spark, self._views[1], CHANGES, (self._feed(), "true"))
+
     def create(self, not_null: bool = True, at: datetime | None = None) -> Commit:
         """Create the table empty. Rows of an earlier table are deleted through the feed, so followers keep up."""
         base = self.latest()
@@ -80,21 +90,15 @@ class FeatureTable(VersionedTable):
             version = latest
         elif version > latest:
             raise ValueError(f"version {version} does not exist; the latest is {latest}")
-        stored = self._last_written(version)
+        stored = next((commit for commit in self.commits(version - 1) if commit.version == version), None)
         if stored is None:
+            # The version lies within an adopted feed or a backfill.
             return present_rows(self.changes(up_to=version)).select(*FEATURE_COLUMNS)
-        rows = self.load(stored.parts[ROWS])
-        return rows if stored.version == version else apply_changes(rows, self.changes(stored.version, version))
+        return self.load(stored.parts[ROWS])
 
     def changes(self, after: int | None = None, up_to: int | None = None) -> DataFrame:
         """The feed above version ``after`` and up to ``up_to``. Earlier commits' files are not even listed."""
-        feeds = (commit.parts[_FEED] for commit in self.commits(after) if _FEED in commit.parts)
-        return versions_after(self.load(sum(feeds, Part.of(CHANGES))), after, up_to)
-
-    def event_count(self, after: int | None = None) -> int | None:
-        """The number of rows that the commits above version ``after`` changed; None if one did not count them."""
-        counts = [commit.info.get(kind) for commit in self.commits(after) for kind in _CHANGE_COUNTS]
-        return None if None in counts else sum(counts)
+        return versions_after(self.load(self._feed(after)), after, up_to)
 
     def commit_log(self) -> DataFrame:
         """One row per commit, with the rows that it changed and the size of the table after it."""
@@ -120,6 +124,7 @@ class FeatureTable(VersionedTable):
         operation: str,
         at: datetime | None = None,
         info: Mapping[str, Any] | None = None,
+        check: Check | None = None,
         **parts: Part,
     ) -> Commit:
         """Publish ``changes`` (feature columns and ``_change_type``) as the version after ``base``.
@@ -127,7 +132,7 @@ class FeatureTable(VersionedTable):
         They must fit the rows of ``base``: no copies, inserts only of new ids, and other changes only of known ones.
         """
         version = base.version + 1
-        return self.commit_versions(base, _stamped(changes, version, at), version, operation, info, **parts)
+        return self.commit_versions(base, _stamped(changes, version, at), version, operation, info, check, **parts)
 
     def commit_versions(
         self,
@@ -136,6 +141,7 @@ class FeatureTable(VersionedTable):
         last_version: int,
         operation: str,
         info: Mapping[str, Any] | None = None,
+        check: Check | None = None,
         **parts: Part,
     ) -> Commit:
         """Like ``commit``, for a ``feed`` of all the versions from ``base`` to ``last_version``."""
@@ -150,26 +156,18 @@ class FeatureTable(VersionedTable):
         info = {"not_null": base.info["not_null"], **counts, **(info or {})}
         if incomplete and info["not_null"]:
             raise ConstraintViolation(f"{incomplete} rows have nulls, which {self.path} refuses")
-        rows, sizes = self._rows_after(base, staged, **counts)
-        return self.publish(base, operation, {**rows, _FEED: staged, **parts}, {**info, **sizes}, last_version)
-
-    def _last_written(self, version: int) -> Commit | None:
-        return next((commit for commit in self.commits() if commit.version <= version and ROWS in commit.parts), None)
-
-    def _rows_after(
-        self, base: Commit, feed: Part, inserted: int, updated: int, deleted: int
-    ) -> tuple[dict[str, Part], dict[str, int]]:
-        """The next commit's rows part, if it gets one, and its number of rows and of unwritten changes."""
-        if ROWS in base.parts and not updated and not deleted:
-            appended = base.parts[ROWS] + feed if inserted else base.parts[ROWS]
-            return {ROWS: appended}, {"rows": base.info["rows"] + inserted}
-        stored = self._last_written(base.version)
-        if stored and base.sequence - stored.sequence < _REWRITE_COMMITS:
-            unwritten = base.info.get("unwritten", 0) + inserted + updated + deleted
-            if unwritten < _REWRITE_SHARE * stored.info["rows"]:
-                return {}, {"rows": base.info["rows"] + inserted - deleted, "unwritten": unwritten}
-        rows, size = self.stage_measured(apply_changes(self.read(base.version), self.load(feed)), rows=F.count("*"))
-        return {ROWS: rows}, size
+        if counts["updated"] or counts["deleted"]:
+            changed = apply_changes(self.load(base.parts[ROWS]), self.load(staged))
+            rows, size = self.stage_measured(changed, rows=F.count("*"))
+        else:
+            rows = base.parts[ROWS] + staged if counts["inserted"] else base.parts[ROWS]
+            size = {"rows": base.info["rows"] + counts["inserted"]}
+        if check:
+            check(self.load(rows), self.load(staged), counts)
+        return self.publish(base, operation, {ROWS: rows, _FEED: staged, **parts}, {**info, **size}, last_version)
+
+    def _feed(self, after: int | None = None) -> Part:
+        return sum((commit.parts[_FEED] for commit in self.commits(after) if _FEED in commit.parts), Part.of(CHANGES))
 
 
 def _stamped(changes: DataFrame, version: int, at: datetime | None) -> DataFrame:

@@ -1,11 +1,12 @@
 """Folders, small files and intermediate tables on whatever file system the cluster shares."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -42,6 +43,10 @@ class Folder:
     def make(self, name: str) -> None:
         self._file_system.mkdirs(self._resolve(name))
 
+    def list(self, name: str) -> list[str]:
+        """The names within a subfolder, in order."""
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._resolve(name)))
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._file_system.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
@@ -65,6 +70,21 @@ class Folder:
             stream.close()
 
 
+class Steps:
+    """The tables of a loop, in a new folder of their own. Each is removed once the next one is written."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = Folder(spark, new_scratch_path(spark, purpose))
+        self.count = 0
+
+    def written(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        result = written(rows, f"{self._folder.path}/step-{self.count}", **aggregates)
+        if self.count:
+            self._folder._file_system.delete(self._folder._resolve(f"step-{self.count - 1}"), True)
+        self.count += 1
+        return result
+
+
 def measured(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     """The same rows, and an observation that holds their ``aggregates`` once they have been written."""
     observation = Observation()
@@ -88,12 +108,12 @@ def unique_name() -> str:
 
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the cluster's shared folder. Only a local session may do without such a folder."""
+    """An unused path in the cluster's shared folder. Only a session on one machine may do without such a folder."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="newsledger-"))
-        shared = context.getCheckpointDir()
+        # All tasks run in this process, so the application's own folder will do. Spark removes it at the end.
+        shared = Path(SparkFiles.getRootDirectory()).as_uri()
     return f"{shared.rstrip('/')}/newsledger/{purpose}-{unique_name()}"

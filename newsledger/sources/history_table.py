@@ -1,16 +1,19 @@
 """The stored Type 2 history."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsledger.operators.history_reads import rows_per_feature, summary_totals
+from newsledger.operators.skew import prefiltered
 from newsledger.schemas import (
     BIGINT,
     HISTORY,
     HISTORY_CHANGE,
+    ID,
     INSERT,
     IS_CURRENT,
     PREIMAGE,
@@ -18,6 +21,8 @@ from newsledger.schemas import (
     TEXT,
     schema,
 )
+from newsledger.sources.buckets import BUCKET, Buckets
+from newsledger.sources.catalog import publish_view
 from newsledger.sources.files import Folder
 from newsledger.sources.versioned import Commit, Part, VersionedTable
 
@@ -25,13 +30,13 @@ STORED_HISTORY = schema(HISTORY, start_version=BIGINT)
 HISTORY_FEED = schema(HISTORY, history_change=TEXT)
 COUNTS = ("total_records", "unique_features", "current_records", "historical_records", "max_surrogate_key")
 
-_OPEN, _CLOSED, _REPLACED, _CHANGES, _IDS = "open", "closed", "replaced", "changes", "ids"
+# The parts of a commit.
+OPEN, CLOSED, CHANGES, IDS = "open", "closed", "changes", "ids"
+# What a write does with a row, besides closing it.
+_KEPT, _OPENED, _REPLACED = "kept", "opened", "replaced"
 _CREATE = "CREATE"
-_NO_PARTS = {
-    _OPEN: Part.of(STORED_HISTORY),
-    _CLOSED: Part.of(STORED_HISTORY),
-    _IDS: Part.of(schema(core_feature_id=BIGINT)),
-}
+_NOT_CURRENT = f"{IS_CURRENT} IS NOT TRUE"
+_NO_PARTS = {OPEN: Part.of(STORED_HISTORY), CLOSED: Part.of(STORED_HISTORY), IDS: Part.of(schema(core_feature_id=BIGINT))}
 _NO_COUNTS = dict.fromkeys(COUNTS, 0)
 
 
@@ -45,16 +50,26 @@ class StagedHistory:
 
     @property
     def row_folders(self) -> list[str]:
-        return self.parts[_OPEN].folders + self.parts[_CLOSED].folders
+        return self.parts[OPEN].folders + self.parts[CLOSED].folders
 
 
 class HistoryTable(VersionedTable):
-    """Closed rows are written once, and no later run reads them. A run's cost follows its feed and the open rows.
+    """Closed rows are written once, and no later run reads them. Open rows are partitioned into buckets by id.
 
     Each commit's ``info`` holds the table's ``COUNTS`` and ``source_version``, the last version of the source
-    table that the history covers. Rows and progress therefore move together or not at all.
+    table that the history covers. Rows and progress therefore move together or not at all. With a ``view``,
+    every commit shows in the catalog under that name.
     """
 
+    def __init__(self, spark: SparkSession, path: str, view: str | None = None):
+        super().__init__(spark, path)
+        self._view = view
+
+    def announce(self, commit: Commit) -> None:
+        if self._view:
+            sources = (commit.parts[OPEN], IS_CURRENT), (commit.parts[CLOSED], _NOT_CURRENT)
+            publish_view(self.spark, self._view, HISTORY, *sources)
+
     def create(self) -> Commit:
         """Create the empty table, unless it exists."""
         return self.latest() or self.publish(None, _CREATE, _NO_PARTS, {"source_version": None, **_NO_COUNTS})
@@ -63,7 +78,7 @@ class HistoryTable(VersionedTable):
         """Start from a history that other jobs left as Parquet at ``path``, without copying or changing it."""
         stored = Part.of(STORED_HISTORY, Folder(self.spark, path).path)
         ids, totals = self.stage_measured(rows_per_feature(self.load(stored)), **summary_totals())
-        parts = {_OPEN: stored, _CLOSED: stored, _IDS: _NO_PARTS[_IDS] + ids}
+        parts = {OPEN: stored, CLOSED: stored, IDS: _NO_PARTS[IDS] + ids}
         counts = {name: value or 0 for name, value in totals.items()}
         return self.publish(None, "ADOPT", parts, {"source_version": source_version, **counts})
 
@@ -75,68 +90,91 @@ class HistoryTable(VersionedTable):
     def read(self, state: Commit | StagedHistory | None = None) -> DataFrame:
         """All rows of a published or staged state, by default the newest."""
         state = state or self.head()
-        if state.parts[_CLOSED] == state.parts[_OPEN]:
-            return self.load(state.parts[_OPEN])
-        closed = self.load(state.parts[_CLOSED]).where(~F.col(IS_CURRENT).eqNullSafe(True))
-        return closed.unionByName(self.open_rows(state))
+        if state.parts[CLOSED] == state.parts[OPEN]:
+            return self.load(state.parts[OPEN])
+        return self.closed_rows(state).unionByName(self.open_rows(state))
 
-    def open_rows(self, state: Commit | StagedHistory | None = None) -> DataFrame:
-        """The current rows, read without touching the closed ones."""
-        return self.load((state or self.head()).parts[_OPEN]).where(IS_CURRENT)
+    def closed_rows(self, state: Commit | StagedHistory) -> DataFrame:
+        return self.load(state.parts[CLOSED]).where(_NOT_CURRENT)
+
+    def open_rows(self, state: Commit | StagedHistory | None = None, touched: Collection[int] | None = None) -> DataFrame:
+        """The current rows, read without the closed ones; at least those of the ``touched`` buckets, or all."""
+        return self.load(self._open_folders(state or self.head(), touched)[0]).where(IS_CURRENT)
 
     def changes(self, after: int = 0) -> DataFrame:
         """The history's own change feed above version ``after``, for downstream copies."""
         feed = Part.of(HISTORY_FEED)
         for commit in self.commits(after):
-            if _CHANGES not in commit.parts:
+            if CHANGES not in commit.parts:
                 raise ValueError(f"version {commit.version} ({commit.operation}) replaced the table; read it anew")
-            feed += commit.parts[_CHANGES]
-        return self.load(feed).where(F.col(HISTORY_CHANGE).isNotNull())
-
-    def stage_increment(self, base: Commit, merged: DataFrame, source_version: int | None) -> StagedHistory:
-        """Write what becomes of the open rows. One write serves both the table and its feed."""
-        parts, counts = self._stage_onto(base.parts, base.info, merged)
+            feed += commit.parts[CHANGES]
+        return self.load(feed)
+
+    def stage_increment(
+        self, base: Commit, merged: DataFrame, source_version: int | None, touched: Collection[int] | None = None
+    ) -> StagedHistory:
+        """Write what becomes of the ``open_rows`` of the ``touched`` buckets. One write serves table and feed."""
+        staying = {**base.parts, OPEN: self._open_folders(base, touched)[1]}
+        parts, counts = self._stage_onto(staying, base.info, merged, Buckets.of(self.spark, base))
         return StagedHistory(base, parts, {"source_version": source_version, **counts})
 
     def stage_whole(self, base: Commit | None, rows: DataFrame, source_version: int | None) -> StagedHistory:
-        """Write rows that are to replace the table."""
-        parts, counts = self._stage_onto(_NO_PARTS, _NO_COUNTS, rows.withColumn(HISTORY_CHANGE, F.lit(INSERT)))
-        del parts[_CHANGES]
+        """Write rows that are to replace the table, in as many buckets as the session asks for."""
+        inserts = rows.withColumn(HISTORY_CHANGE, F.lit(INSERT))
+        parts, counts = self._stage_onto(_NO_PARTS, _NO_COUNTS, inserts, Buckets.of(self.spark))
+        del parts[CHANGES]
         return StagedHistory(base, parts, {"source_version": source_version, **counts})
 
     def commit(self, staged: StagedHistory, operation: str, **parts: Part) -> Commit:
         """Publish a staged history, with further ``parts`` such as a quarantine."""
         return self.publish(staged.base, operation, {**staged.parts, **parts}, staged.info)
 
+    def _open_folders(self, state: Commit | StagedHistory, touched: Collection[int] | None) -> tuple[Part, Part]:
+        buckets = Buckets.of(self.spark, state)
+        return buckets.split(state.parts[OPEN], range(buckets.count) if touched is None else touched)
+
     def _stage_onto(
-        self, parts: dict[str, Part], counts: dict[str, Any], rows: DataFrame
+        self, parts: dict[str, Part], counts: dict[str, Any], rows: DataFrame, buckets: Buckets
     ) -> tuple[dict[str, Part], dict[str, int]]:
-        """The parts and counts that follow if ``rows`` take the place of the open rows."""
-        change = F.col(HISTORY_CHANGE)
-        state = F.when(change == PREIMAGE, _REPLACED).when(F.col(IS_CURRENT), _OPEN).otherwise(_CLOSED)
+        """The parts and counts that follow if ``rows`` join the ``parts`` that stay."""
+        change, is_current = F.col(HISTORY_CHANGE), F.col(IS_CURRENT)
+        state = F.when(change.isNull(), _KEPT).when(change == PREIMAGE, _REPLACED).when(is_current, _OPENED)
+        state = state.otherwise(CLOSED)
+        bucket = F.when(state.isin(_KEPT, _OPENED), buckets.of_key(ID)).otherwise(0)
         staged, seen = self.stage_measured(
-            rows.withColumn("state", state),
-            "state",
-            opened=F.count_if(change == INSERT),
-            current=F.count_if(state == _OPEN),
-            closed=F.count_if(state == _CLOSED),
+            rows.withColumns({"state": state, BUCKET: bucket}),
+            ["state", BUCKET],
+            inserted=F.count_if(change == INSERT),
             last_key=F.greatest(F.max(SURROGATE_KEY), F.lit(counts["max_surrogate_key"])),
+            **{name: F.count_if(state == name) for name in (_OPENED, CLOSED, _REPLACED)},
+        )
+        kept, opened, closed, replaced = (
+            self.subfolders(self.partition(staged, "state", name)) for name in (_KEPT, _OPENED, CLOSED, _REPLACED)
         )
-        written = {name: self.partition(staged, "state", name) for name in (_OPEN, _CLOSED, _REPLACED)}
-        all_ids = self.load(parts[_IDS] + written[_OPEN] + written[_CLOSED]).distinct()
-        ids, unique = self.stage_measured(all_ids, unique_features=F.count("*"))
+        changes = Part.of(HISTORY_FEED) + opened + closed + replaced
+        new_ids, new_id_count = self._stage_new_ids(parts[IDS], changes, seen["inserted"])
         new_parts = {
-            _OPEN: _NO_PARTS[_OPEN] + written[_OPEN],
-            _CLOSED: parts[_CLOSED] + written[_CLOSED],
-            _CHANGES: sum(written.values(), Part.of(HISTORY_FEED)),
-            _IDS: ids,
+            OPEN: parts[OPEN] + kept + opened,
+            CLOSED: parts[CLOSED] + closed,
+            CHANGES: changes,
+            IDS: parts[IDS] + new_ids if new_id_count else parts[IDS],
         }
         return new_parts, {
-            "rows_opened": seen["opened"],
-            "rows_closed": seen["closed"],
-            "total_records": counts["total_records"] + seen["opened"],
-            **unique,
-            "current_records": seen["current"],
-            "historical_records": counts["historical_records"] + seen["closed"],
+            "rows_opened": seen["inserted"],
+            "rows_closed": seen[CLOSED],
+            "total_records": counts["total_records"] + seen["inserted"],
+            "unique_features": counts["unique_features"] + new_id_count,
+            "current_records": counts["current_records"] + seen[_OPENED] - seen[_REPLACED],
+            "historical_records": counts["historical_records"] + seen[CLOSED],
             "max_surrogate_key": seen["last_key"],
+            "buckets": buckets.count,
         }
+
+    def _stage_new_ids(self, known: Part, changes: Part, inserted: int) -> tuple[Part, int]:
+        """The ids that get their first row. Only those that had no open row are looked for among the known ones."""
+        only_inserts = F.bool_and(F.col(HISTORY_CHANGE) == INSERT).alias("only_inserts")
+        ids = self.load(changes).groupBy(ID).agg(only_inserts).where("only_inserts").select(ID)
+        if known.folders:
+            ids = ids.join(prefiltered(self.load(known), ids, inserted), ID, "left_anti")
+        staged, counts = self.stage_measured(ids, ids=F.count("*"))
+        return staged, counts["ids"]

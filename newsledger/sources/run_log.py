@@ -5,7 +5,8 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from newsledger.functions.times import utc_now
 from newsledger.schemas import RUNS, TEXT, narrowed, schema
@@ -13,6 +14,8 @@ from newsledger.sources.inputs import records_table
 from newsledger.sources.versioned import CommitConflict, VersionedTable
 
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
+# The run's time ran out. It stored the news that it had, and left the unasked ids to the next run.
+CUT_SHORT = "cut_short"
 _RUN_ROWS = schema(narrowed(RUNS, "run_id", "started_at", "ended_at", "result_state"), error=TEXT)
 
 
@@ -22,7 +25,10 @@ class RunInProgress(RuntimeError):
 
 @dataclass
 class RunRecord:
-    """The state of one run. ``run_time`` is the time that it writes as ``news_updated``, in ISO form."""
+    """The state of one run. ``run_time`` is the time that it writes as ``news_updated``, in ISO form.
+
+    ``table_version`` is the version of the feature table when the run first started.
+    """
 
     run_id: int
     run_time: str
@@ -31,6 +37,12 @@ class RunRecord:
     result_state: str = RUNNING
     error: str | None = None
     counts: dict[str, int | None] = field(default_factory=dict)
+    table_version: int | None = None
+
+
+def last_unfinished(runs: DataFrame) -> Row | None:
+    """The run to resume: the last one to start of those that did not succeed."""
+    return runs.where(~F.col("result_state").eqNullSafe(SUCCESS)).orderBy(F.desc("started_at"), F.desc("run_id")).first()
 
 
 class RunLog(VersionedTable):
@@ -60,7 +72,9 @@ class RunLog(VersionedTable):
         return next((record for record in self.records() if record.run_id == run_id), None)
 
     @contextmanager
-    def running(self, run_id: int, run_time: datetime, take_over: bool = False) -> Iterator[RunRecord]:
+    def running(
+        self, run_id: int, run_time: datetime, take_over: bool = False, table_version: int | None = None
+    ) -> Iterator[RunRecord]:
         """Hold the table for a run and record how it ends.
 
         ``take_over`` continues the same run after its process died without recording an end.
@@ -68,14 +82,14 @@ class RunLog(VersionedTable):
         base = self.latest()
         if base and base.info["result_state"] == RUNNING and not (take_over and base.info["run_id"] == run_id):
             raise RunInProgress(f"run {base.info['run_id']} has been running since {base.info['started_at']}")
-        record = RunRecord(run_id, run_time.isoformat(), utc_now().isoformat())
+        record = RunRecord(run_id, run_time.isoformat(), utc_now().isoformat(), table_version=table_version)
         try:
             claim = self.publish(base, "START", {}, asdict(record))
         except CommitConflict as conflict:
             raise RunInProgress("another run started at the same moment") from conflict
         try:
             yield record
-            record.result_state = SUCCESS
+            record.result_state = CUT_SHORT if record.counts.get("unasked") else SUCCESS
         except BaseException as error:
             record.result_state, record.error = FAILED, f"{type(error).__name__}: {error}"
             raise

@@ -7,10 +7,10 @@ Nothing is overwritten or deleted, so a job that stops anywhere can simply run a
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import chain, takewhile
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +24,7 @@ QUARANTINE = "quarantine"
 # The commit record is what marks a write as complete.
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-Label = TypeVar("Label", str, int)
+Partitioning = str | Sequence[str] | None
 
 
 class CommitConflict(RuntimeError):
@@ -113,25 +113,25 @@ class VersionedTable:
         # Spark moves a partition column to the end.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
-    def stage(self, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet") -> Part:
+    def stage(self, rows: DataFrame, partition_by: Partitioning = None, file_format: str = "parquet") -> Part:
         """Write rows to a new folder that readers do not see yet."""
         folder = f"{self.path}/data/{unique_name()}"
         rows.write.save(folder, file_format, partitionBy=partition_by, **_NO_SUCCESS_FILE)
         return Part(rows.schema.jsonValue(), [folder], file_format)
 
     def stage_measured(
-        self, rows: DataFrame, partition_by: str | None = None, /, **aggregates: Column
+        self, rows: DataFrame, partition_by: Partitioning = None, /, **aggregates: Column
     ) -> tuple[Part, dict[str, Any]]:
         """Like ``stage``, and compute ``aggregates`` over the rows as they are written."""
         observed, observation = measured(rows, aggregates)
         return self.stage(observed, partition_by), observation.get
 
-    def stage_split(self, rows: DataFrame, label: Column, labels: Iterable[Label]) -> dict[Label, Part]:
-        """Stage one part for each of the values that ``label`` can take, in a single write."""
-        staged = self.stage(rows.withColumn("part", label), partition_by="part")
-        return {name: self.partition(staged, "part", name) for name in labels}
+    def subfolders(self, staged: Part) -> Part:
+        """A staged, partitioned part as the folders of its partitions."""
+        names = [(root, name) for root in staged.folders for name in self._folder.list(root.removeprefix(f"{self.path}/"))]
+        return Part(staged.schema, [f"{root}/{name}" for root, name in names if "=" in name])
 
-    def partition(self, staged: Part, column: str, value: Label) -> Part:
+    def partition(self, staged: Part, column: str, value: str | int) -> Part:
         """The rows of a staged, partitioned part whose partition ``column`` has a simple ``value``."""
         (root,) = staged.folders
         folder = f"{root}/{column}={value}"
@@ -158,8 +158,12 @@ class VersionedTable:
         self._folder.rename(f"log/_{writer}", _entry_name(sequence))
         if self._commit(sequence).writer != writer:
             raise CommitConflict(f"{self.path} has moved on since this job read it")
+        self.announce(commit)
         return commit
 
+    def announce(self, commit: Commit) -> None:
+        """Show a published commit under the table's names in the catalog, if it has any."""
+
     def replace(self, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet") -> DataFrame:
         """Publish ``rows`` in place of the table's rows, and return them as stored."""
         base = self.latest()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsledger.schemas import ANSWERS, ID
 from newsledger.sources.answer_log import AnswerLog
+from newsledger.sources.catalog import create_schema
 from newsledger.sources.feature_table import FeatureTable
 from newsledger.sources.files import Folder, new_scratch_path
 from newsledger.sources.history_table import HistoryTable
@@ -17,26 +18,47 @@ from newsledger.sources.versioned import Part, VersionedTable
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The feature table lies at ``<root>/<namespace>/<name>``, and its companions at ``..._<suffix>``."""
+    """The feature table lies at ``<root>/<namespace>/<name>``, and its companions at ``..._<suffix>``.
+
+    If ``in_catalog``, every commit also shows in Spark's catalog: the table as ``<namespace>.<name>``, and beside it
+    its feed and history, by default as ``<name>_changes`` and ``<name>_history``.
+    """
 
     spark: SparkSession
     root: str
     namespace: str = "cars"
     name: str = "features"
+    feed_name: str | None = None
+    history_name: str | None = None
+    in_catalog: bool = True
 
     def __post_init__(self):
-        for identifier in (self.namespace, self.name):
+        for identifier in (self.namespace, self.name, *filter(None, (self.feed_name, self.history_name))):
             if not re.fullmatch(r"[A-Za-z]\w*", identifier, re.ASCII):
                 raise ValueError(f"{identifier!r} is not a name of letters, digits and underscores")
 
     @classmethod
     def scratch(cls, spark: SparkSession, **names: str) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_scratch_path(spark, "warehouse"), **names)
+        """A new, empty warehouse in the cluster's shared folder. It enters the catalog only under given ``names``."""
+        return cls(spark, new_scratch_path(spark, "warehouse"), in_catalog=bool(names), **names)
+
+    @property
+    def catalog_names(self) -> tuple[str, str, str]:
+        """The full names of the table, its feed and its history."""
+        names = self.name, self.feed_name or f"{self.name}_changes", self.history_name or f"{self.name}_history"
+        return tuple(f"{self.namespace}.{name}" for name in names)
 
     def create_namespace(self) -> None:
-        """Create the namespace's folder, unless it exists."""
+        """Create the namespace's folder and its schema in the catalog, unless they exist."""
         Folder(self.spark, self.root).make(self.namespace)
+        if self.in_catalog:
+            create_schema(self.spark, self.namespace)
+
+    def register(self) -> None:
+        """Show the present versions in a catalog that did not see their commits, such as a new session's own."""
+        for table in (self.features, self.history):
+            if commit := table.latest():
+                table.announce(commit)
 
     def path(self, suffix: str | None = None) -> str:
         """The folder of the feature table, or of its companion with a ``suffix``."""
@@ -49,12 +71,12 @@ class Warehouse:
     @property
     def features(self) -> FeatureTable:
         """The feature table with its change feed."""
-        return FeatureTable(self.spark, self.path())
+        return FeatureTable(self.spark, self.path(), self.catalog_names[:2] if self.in_catalog else None)
 
     @property
     def history(self) -> HistoryTable:
         """The Type 2 history of the feature table."""
-        return HistoryTable(self.spark, self.path("history"))
+        return HistoryTable(self.spark, self.path("history"), self.catalog_names[2] if self.in_catalog else None)
 
     @property
     def runs(self) -> RunLog:
@@ -69,6 +91,10 @@ class Warehouse:
         """The completion records of one run."""
         return VersionedTable(self.spark, f"{self.path('statuses')}/{run}")
 
+    def choice(self, run: int) -> VersionedTable:
+        """The parameters of a run over chosen features, each with its ``lookup_status``."""
+        return VersionedTable(self.spark, f"{self.path('choices')}/{run}")
+
     def calls(self) -> DataFrame:
         """The calls of all runs, in the shape that the reports on calls read.
 
@@ -79,7 +105,7 @@ class Warehouse:
         return self.runs.load(answers).withColumn("response_id", F.xxhash64("run_id", ID, "attempt"))
 
     def create_views(self) -> None:
-        """Offer the present versions to Spark SQL: the table under its name, and its companions with a suffix."""
+        """Offer the present versions as temporary views: the table under its name, its companions with a suffix."""
         views = {
             "": self.features.read(),
             "_changes": self.features.changes(),

@@ -4,51 +4,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from newsledger.operators.feed import update_pairs
-from newsledger.schemas import BIGINT, CHANGE_TYPE, CHANGES, COMMITTED, ID, NEWS, VERSION, narrowed, schema
-from newsledger.sources.versioned import ROWS, Commit
-from newsledger.streaming.sink import BatchKeys, StreamSink
-
-_PAIRED, _WAITING = "paired", "waiting"
-_UPDATE_KEY = schema(core_feature_id=BIGINT, _commit_version=BIGINT)
-_IMAGE = narrowed(CHANGES, CHANGE_TYPE, COMMITTED, NEWS)
-_NEWS_AT = narrowed(CHANGES, VERSION, NEWS)
+from newsledger.operators.feed import of_type, update_pairs
+from newsledger.schemas import (
+    BIGINT,
+    CHANGE_KEY,
+    CHANGES,
+    COMMITTED,
+    ID,
+    NEWS,
+    POSTIMAGE,
+    PREIMAGE,
+    TEXT,
+    VERSION,
+    narrowed,
+    schema,
+)
+from newsledger.streaming.sink import Batch, StreamSink
+
+_ALERTS = schema(core_feature_id=BIGINT, alert_day=DateType(), news_changes=BIGINT, old_news=TEXT, new_news=TEXT)
 
 
 class UpdateDigest(StreamSink):
-    """An image waits until its partner arrives. Each completed update is counted once."""
-
-    logs = {"feature_changes": narrowed(CHANGES, ID, VERSION, *_IMAGE.names)}
-    layout = {
-        ROWS: schema(core_feature_id=BIGINT, alert_day=DateType(), news_changes=BIGINT, old=_NEWS_AT, new=_NEWS_AT),
-        _PAIRED: _UPDATE_KEY,
-        _WAITING: schema(_UPDATE_KEY, before=_IMAGE, after=_IMAGE),
-    }
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(ID, "alert_day").agg(
-            F.sum("news_changes").alias("news_changes"), F.min("old").alias("old"), F.max("new").alias("new")
-        )
+    """An image waits in Spark's state until its partner arrives. Copies are dropped, so a pair is put out once."""
 
-    def read(self) -> DataFrame:
-        texts = (F.col(side)[NEWS].alias(f"{side}_news") for side in ("old", "new"))
-        return super().read().select(ID, "alert_day", "news_changes", *texts)
-
-    def merge(self, batch: DataFrame) -> Commit:
-        base, image = self.latest(), F.struct(*_IMAGE.names)
-        waiting = self.written(base, _WAITING).withColumn("lone", F.coalesce("before", "after"))
-        images = batch.select(ID, VERSION, *_IMAGE.names).unionByName(waiting.select(ID, VERSION, "lone.*"))
-        updates = BatchKeys(batch, VERSION, ID).unseen(update_pairs(images, image, image), self.written(base, _PAIRED))
-        complete = F.col("before").isNotNull() & F.col("after").isNotNull()
-        parts = self.stage_split(updates, F.when(complete, _PAIRED).otherwise(_WAITING), (_PAIRED, _WAITING))
-
-        old, new = (F.col(side)[NEWS].alias(NEWS) for side in ("before", "after"))
-        alerts = self.load(parts[_PAIRED]).where(~old.eqNullSafe(new)).select(
+    logs = {"feature_changes": narrowed(CHANGES, *CHANGE_KEY, COMMITTED, NEWS)}
+    columns = schema(_ALERTS, first_version=BIGINT, last_version=BIGINT)
+    key = ID
+    output_mode = "update"
+
+    def follow(self, feed: DataFrame) -> DataFrame:
+        images = feed.where(of_type(PREIMAGE, POSTIMAGE)).dropDuplicates(list(CHANGE_KEY))
+        pairs, before, after = update_pairs(images, F.struct(NEWS), F.struct(NEWS, COMMITTED)), F.col("before"), F.col("after")
+        return pairs.where(before.isNotNull() & after.isNotNull() & ~before[NEWS].eqNullSafe(after[NEWS])).select(
             ID,
-            F.col("after")[COMMITTED].cast("date").alias("alert_day"),
+            after[COMMITTED].cast("date").alias("alert_day"),
             F.lit(1).alias("news_changes"),
-            F.struct(VERSION, old).alias("old"),
-            F.struct(VERSION, new).alias("new"),
+            before[NEWS].alias("old_news"),
+            after[NEWS].alias("new_news"),
+            F.col(VERSION).alias("first_version"),
+            F.col(VERSION).alias("last_version"),
         )
-        added = {ROWS: self.stage(self.fold(alerts)), _PAIRED: parts[_PAIRED]}
-        return self.commit(base, added, replaced={_WAITING: parts[_WAITING]})
+
+    def combine(self, stored: DataFrame, batch: Batch) -> DataFrame:
+        return stored.unionByName(batch.rows).groupBy(ID, "alert_day").agg(
+            F.sum("news_changes").alias("news_changes"),
+            F.min_by("old_news", "first_version").alias("old_news"),
+            F.max_by("new_news", "last_version").alias("new_news"),
+            F.min("first_version").alias("first_version"),
+            F.max("last_version").alias("last_version"),
+        )
+
+    def read(self) -> DataFrame:
+        return super().read().select(*_ALERTS.names)

@@ -1,12 +1,12 @@
 """The Type 2 history, kept up to date from a streamed change feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.operators.feed import EVENT_TYPES, of_type
 from newsledger.operators.history import unique_key, validity
 from newsledger.operators.ordered import Next, OrderedGroups
-from newsledger.operators.skew import Sample, last_per_key, pairs_fit_broadcast
+from newsledger.operators.skew import Sample
 from newsledger.schemas import (
     BIGINT,
     CHANGE_TYPE,
@@ -23,74 +23,48 @@ from newsledger.schemas import (
     VERSION,
     schema,
 )
-from newsledger.sources.versioned import ROWS, Commit
-from newsledger.streaming.sink import StreamSink
-
-_EVENTS = schema(CHANGES, end_version=BIGINT, effective_end_date=TIME, surrogate_key=BIGINT, revision=BIGINT)
+from newsledger.sources.versioned import Commit
+from newsledger.streaming.sink import Batch, StreamSink
 
 
 class StreamedHistory(StreamSink):
-    """Every event is stored, deletes too, so that a late version finds its place and corrects its predecessor.
+    """One row per id and version is stored, deletes too, so a late version finds its place and corrects the one before.
 
-    A row keeps the surrogate key under which it was first written.
+    A row keeps the surrogate key under which it was first written. A repeated event changes nothing, so this
+    query needs no state.
     """
 
     logs = {"feature_changes": CHANGES}
-    layout = {ROWS: _EVENTS}
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, [ID, VERSION], ["revision"])
+    columns = schema(CHANGES, end_version=BIGINT, effective_end_date=TIME, surrogate_key=BIGINT)
+    key = ID
+
+    def follow(self, feed: DataFrame) -> DataFrame:
+        return feed.where(of_type(*EVENT_TYPES))
+
+    def reach(self) -> tuple[Column, Column]:
+        """A row that ended before its id's lowest new version stays as it is."""
+        return F.min(VERSION), F.expr("end_version IS NULL OR end_version >= reach")
+
+    def totals(self, base: Commit) -> dict[str, Column]:
+        return {"last_key": F.greatest(F.max(SURROGATE_KEY), F.lit(_last_key(base)))}
+
+    def combine(self, stored: DataFrame, batch: Batch) -> DataFrame:
+        timeline = batch.rows.unionByName(stored.select(*CHANGES.names, SURROGATE_KEY), allowMissingColumns=True)
+        by_version = OrderedGroups(Sample.of(timeline), [VERSION], key=ID)
+        event = F.max_by(F.struct(*VALUE_COLUMNS, CHANGE_TYPE, COMMITTED), CHANGE_TYPE)
+        events = by_version.ties(timeline).agg(event.alias("event"), F.max(SURROGATE_KEY).alias(SURROGATE_KEY))
+        linked = by_version.scan(events.select("*", "event.*"), next=Next(F.struct(VERSION, COMMITTED)))
+        return linked.select(
+            *CHANGES.names,
+            F.col("next")[VERSION].alias("end_version"),
+            F.col("next")[COMMITTED].alias(END),
+            F.coalesce(SURROGATE_KEY, F.when(~of_type(DELETE), unique_key(_last_key(batch.base)))).alias(SURROGATE_KEY),
+        )
 
     def read(self) -> DataFrame:
         opened = super().read().where(~of_type(DELETE)).withColumnRenamed(VERSION, START_VERSION)
         return opened.select(*FEATURE_COLUMNS, *validity(F.col(COMMITTED), F.col(END)), SURROGATE_KEY, START_VERSION)
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.where(of_type(*EVENT_TYPES))
-
-    def merge(self, batch: DataFrame) -> Commit:
-        base = self.latest()
-        info = base.info if base else {"last_key": 0, "rows_written": 0}
-        lowest_version, arrived = batch.agg(F.min(VERSION), F.count("*")).first()
-        if not arrived:
-            return base or self.commit(None, {}, info=info)
-
-        stored = self._within_reach(self.written(base, ROWS), batch, lowest_version, arrived)
-        timeline = batch.unionByName(stored, allowMissingColumns=True)
-        revised = _revised(timeline, Sample.of(timeline, arrived + info["rows_written"]), info["last_key"])
-        part, info = self.stage_measured(
-            revised.withColumn("revision", F.lit(base.sequence + 1 if base else 0).cast("bigint")),
-            last_key=F.greatest(F.max(SURROGATE_KEY), F.lit(info["last_key"])),
-            rows_written=F.count("*") + info["rows_written"],
-        )
-        return self.commit(base, {ROWS: part}, info=info)
-
-    def _within_reach(self, stored: DataFrame, batch: DataFrame, lowest_version: int, arrived: int) -> DataFrame:
-        """The stored rows that had not ended before the batch's versions. Finding them shuffles none of them.
-
-        They are filtered before they are folded, so an outdated copy of an older row may slip in. That does no
-        harm: it is neither new nor directly before a new event, so it is not written again.
-        """
-        end = F.col("end_version")
-        recent = stored.where(end.isNull() | (end >= lowest_version))
-        if not pairs_fit_broadcast(self.spark, arrived):
-            return recent
-        lowest = F.broadcast(batch.groupBy(ID).agg(F.min(VERSION).alias("lowest")))
-        return recent.join(lowest, ID).where(end.isNull() | (end >= F.col("lowest"))).drop("lowest")
-
 
-def _revised(timeline: DataFrame, sample: Sample, last_key: int) -> DataFrame:
-    """The new events and the stored ones just before them, with their ends. Only stored rows have a revision."""
-    is_stored = F.col("revision").isNotNull()
-    event = F.struct(*VALUE_COLUMNS, CHANGE_TYPE, COMMITTED, (~is_stored).alias("is_new"))
-    by_version = OrderedGroups(sample, [VERSION], key=ID)
-    events = by_version.ties(timeline).agg(
-        F.max_by(event, F.struct(CHANGE_TYPE, is_stored)).alias("event"), F.max(SURROGATE_KEY).alias(SURROGATE_KEY)
-    )
-    linked = by_version.scan(events.select("*", "event.*"), next=Next(F.struct(VERSION, COMMITTED, "is_new")))
-    return linked.where("is_new OR next.is_new").select(
-        *CHANGES.names,
-        F.col("next")[VERSION].alias("end_version"),
-        F.col("next")[COMMITTED].alias(END),
-        F.coalesce(SURROGATE_KEY, F.when(~of_type(DELETE), unique_key(last_key))).alias(SURROGATE_KEY),
-    )
+def _last_key(commit: Commit) -> int:
+    return commit.info.get("last_key", 0)

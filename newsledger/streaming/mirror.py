@@ -4,24 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.operators.feed import latest_events, of_type
-from newsledger.schemas import CHANGES, DELETE, ID, VALUE_COLUMNS, VERSION
-from newsledger.sources.versioned import ROWS, Commit
-from newsledger.streaming.sink import StreamSink
+from newsledger.schemas import BIGINT, CHANGES, DELETE, FEATURES, FLAG, ID, VALUE_COLUMNS, VERSION, schema
+from newsledger.streaming.sink import AggregateSink
 
 
-class TableMirror(StreamSink):
-    """Each id's highest event wins. A deleted id keeps an empty row, so no late change can revive it."""
+class TableMirror(AggregateSink):
+    """Each id's highest event wins. A deleted id keeps an empty row, and no late change can revive it."""
 
     logs = {"feature_changes": CHANGES}
-    layout = {ROWS: CHANGES}
+    columns = schema(FEATURES, last_version=BIGINT, is_deleted=FLAG)
+    key = ID
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return latest_events(rows)
-
-    def merge(self, batch: DataFrame) -> Commit:
-        return self.commit(self.latest(), {ROWS: self.stage(self.fold(batch))})
-
-    def read(self) -> DataFrame:
+    def follow(self, feed: DataFrame) -> DataFrame:
         deleted = of_type(DELETE)
         values = (F.when(~deleted, F.col(name)).alias(name) for name in VALUE_COLUMNS)
-        return super().read().select(ID, *values, F.col(VERSION).alias("last_version"), deleted.alias("is_deleted"))
+        return latest_events(feed).select(ID, *values, F.col(VERSION).alias("last_version"), deleted.alias("is_deleted"))

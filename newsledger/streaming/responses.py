@@ -1,16 +1,15 @@
-"""Tables that follow the stream of the search service's responses."""
+"""Tables that follow the stream of the search service's responses. Spark's state drops the repeated ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from newsledger.functions.answers import call_failed
-from newsledger.functions.images import image
-from newsledger.functions.times import seconds
+from newsledger.functions.times import seconds, time_cell
 from newsledger.limits import Limits
 from newsledger.operators.items import distinct_features
 from newsledger.operators.responses import judged
-from newsledger.operators.skew import Sample, lookup_join, prefiltered
+from newsledger.operators.skew import Sample, lookup_join
 from newsledger.schemas import (
     BIGINT,
     FEATURE_COLUMNS,
@@ -26,12 +25,11 @@ from newsledger.schemas import (
     narrowed,
     schema,
 )
-from newsledger.sources.versioned import ROWS, Commit
-from newsledger.streaming.sink import BatchKeys, StreamSink
+from newsledger.sources.versioned import Commit, Part
+from newsledger.streaming.sink import AggregateSink, Batch, StreamSink
 
-_SEEN, _START, _FRESH, _UNKNOWN, _CALLS = "seen", "start", "fresh", "unknown", "calls"
-_RESPONSE_IDS = schema(response_id=BIGINT)
-_ANSWERS = schema(_RESPONSE_IDS, run_id=BIGINT, core_feature_id=BIGINT, finished_at=TIME, outcome=TEXT, text=TEXT)
+_UNKNOWN = "unknown"
+_ANSWERS = schema(narrowed(RESPONSES, "response_id", "run_id", ID, "finished_at"), outcome=TEXT, text=TEXT)
 _TASKS = narrowed(TASKS, "task_id", "run_id", "item_param", "started_at")
 _TEXT_BLOCKS = ArrayType(schema(text=TEXT))
 _CALL_COLUMNS = ("response_id", "finished_at", "error_message")
@@ -44,122 +42,106 @@ class LiveFeatureTable(StreamSink):
     """
 
     logs = {"search_responses": schema(narrowed(RESPONSES, *_CALL_COLUMNS, "run_id", ID), blocks=_TEXT_BLOCKS)}
-    layout = {
-        ROWS: schema(FEATURES, response_id=BIGINT, fresh_answers=BIGINT),
-        _START: FEATURES,
-        _FRESH: _RESPONSE_IDS,
-        _UNKNOWN: _ANSWERS,
-    }
+    columns = schema(FEATURES, fresh_answers=BIGINT, response_id=BIGINT, fresh_after=TIME)
+    key = ID
 
     def start_from(self, features: DataFrame) -> Commit:
         """Store the rows to which answers are applied, unless the table has been started before."""
-        if commit := self.latest():
-            return commit
-        rows = self.stage(distinct_features(features).withColumn("fresh_answers", F.lit(0).cast("bigint")))
-        return self.commit(None, {ROWS: rows, _START: rows})
+        first_values = {"fresh_answers": F.lit(0), "fresh_after": F.col(NEWS_UPDATED)}
+        return self.create(distinct_features(features).withColumns(first_values))
+
+    def follow(self, responses: DataFrame) -> DataFrame:
+        return judged(responses).select(*_ANSWERS.names, "accepted").dropDuplicates(["response_id"])
+
+    def combine(self, stored: DataFrame, batch: Batch) -> DataFrame:
+        fresh = _with_start(batch, stored).where("accepted AND (fresh_after IS NULL OR finished_at > fresh_after)")
+        newest = F.max(F.struct("finished_at", "response_id", "text")).alias("newest")
+        answers = fresh.groupBy(ID).agg(newest, F.count("*").alias("arrived"))
+        news = F.greatest("newest", F.struct(F.col(NEWS_UPDATED).alias("finished_at"), "response_id", F.col(NEWS).alias("text")))
+        return stored.join(answers, ID, "left").withColumns(
+            {
+                NEWS: news["text"],
+                NEWS_UPDATED: news["finished_at"],
+                "response_id": news["response_id"],
+                "fresh_answers": F.col("fresh_answers") + F.coalesce("arrived", F.lit(0)),
+            }
+        )
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(image().withField("response_id", F.col("response_id")), F.struct(NEWS_UPDATED, "response_id"))
-        folded = rows.groupBy(ID).agg(newest.alias("newest"), F.sum("fresh_answers").alias("fresh_answers"))
-        return folded.select(ID, "newest.*", "fresh_answers")
+    def side_parts(self, stored: DataFrame, batch: Batch) -> dict[str, Part]:
+        unknown = _with_start(batch, stored).where("known IS NULL").select(*_ANSWERS.names)
+        return {_UNKNOWN: _set_aside(batch.base) + self.stage(unknown)}
 
     def read(self) -> DataFrame:
-        return super().read().drop("response_id")
+        return super().read().select(*FEATURE_COLUMNS, "fresh_answers")
 
     def unknown_responses(self) -> DataFrame:
         """The responses that were set aside because the table lacks their id."""
-        return self.written(self.latest(), _UNKNOWN)
+        return self.load(_set_aside(self.head()))
+
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return judged(rows).select(*_ANSWERS.names, "accepted")
+def _with_start(batch: Batch, stored: DataFrame) -> DataFrame:
+    starts = stored.select(ID, "fresh_after", F.lit(True).alias("known"))
+    return lookup_join(batch.rows, starts, ID, ["response_id"], sample=Sample.of(batch.rows, batch.count))
 
-    def merge(self, batch: DataFrame) -> Commit:
-        base, keys = self.head(), BatchKeys(batch, "response_id")
-        features = prefiltered(self.written(base, _START), batch.select(ID), keys.row_count)
-        known = features.withColumn("known", F.lit(True))
-        matched = lookup_join(batch, known, ID, ["response_id"], sample=Sample.of(batch, keys.row_count))
-        is_fresh = F.col("accepted") & F.coalesce(F.col("finished_at") > F.col(NEWS_UPDATED), F.lit(True))
-        use = F.when(F.col("known").isNull(), _UNKNOWN).when(is_fresh, _FRESH)
-        seen = self.written(base, _FRESH).union(self.written(base, _UNKNOWN).select("response_id"))
-        new_answers = keys.unseen(matched.where(use.isNotNull()).dropDuplicates(["response_id"]), seen)
-        used = self.stage_split(new_answers, use, (_UNKNOWN, _FRESH))
 
-        updates = self.load(used[_FRESH]).withColumns({NEWS: F.col("text"), NEWS_UPDATED: F.col("finished_at")})
-        rows = self.stage(self.fold(updates.select(*FEATURE_COLUMNS, "response_id", F.lit(1).alias("fresh_answers"))))
-        return self.commit(base, {ROWS: rows, _UNKNOWN: used[_UNKNOWN], _FRESH: used[_FRESH]})
+def _set_aside(commit: Commit) -> Part:
+    return commit.parts.get(_UNKNOWN, Part.of(_ANSWERS))
 
 
-class CallHealth(StreamSink):
+class CallHealth(AggregateSink):
     """Calls, failures and searches per ten minutes. It is an outage if more than half of the calls failed."""
 
     logs = {"search_responses": narrowed(RESPONSES, *_CALL_COLUMNS, "call_usage")}
-    layout = {ROWS: schema(window_start=TIME, calls=BIGINT, failed_calls=BIGINT, searches=BIGINT), _SEEN: _RESPONSE_IDS}
+    columns = schema(window_start=TIME, calls=BIGINT, failed_calls=BIGINT, searches=BIGINT, outage=FLAG)
+    key = "window_start"
     window = "10 minutes"
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("calls", "failed_calls", "searches"))
-        return rows.groupBy("window_start").agg(*sums)
-
-    def read(self) -> DataFrame:
-        return super().read().withColumn("outage", 2 * F.col("failed_calls") > F.col("calls"))
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.select(
+    def follow(self, responses: DataFrame) -> DataFrame:
+        calls = responses.select(
             "response_id",
             F.window("finished_at", self.window)["start"].alias("window_start"),
-            F.lit(1).alias("calls"),
-            call_failed().cast("int").alias("failed_calls"),
+            call_failed().alias("failed"),
             F.coalesce("call_usage.searches", F.lit(0)).alias("searches"),
         )
-
-    def merge(self, batch: DataFrame) -> Commit:
-        base, keys = self.latest(), BatchKeys(batch, "response_id")
-        new_calls = self.stage(keys.unseen(batch.dropDuplicates(["response_id"]), self.written(base, _SEEN)))
-        return self.commit(base, {_SEEN: new_calls, ROWS: self.stage(self.fold(self.load(new_calls)))})
+        windows = calls.dropDuplicates(["response_id"]).groupBy("window_start").agg(
+            F.count("*").alias("calls"), F.count_if("failed").alias("failed_calls"), F.sum("searches").alias("searches")
+        )
+        return windows.withColumn("outage", 2 * F.col("failed_calls") > F.col("calls"))
 
 
 class UnansweredTasks(StreamSink):
-    """The started items without a good answer in time. A batch holds rows of both the task and the call log.
+    """The started items without a good answer in time, from a join of the task stream with the call stream.
 
     An item is listed from the moment it is seen and taken off when its answer arrives, however late that is.
-    Calls are remembered, since one may arrive before its item.
     """
 
     logs = {"item_tasks": _TASKS, "search_responses": narrowed(RESPONSES, *_CALL_COLUMNS, "task_id")}
-    layout = {
-        ROWS: schema(_TASKS, failed_calls=BIGINT, answered=FLAG),
-        _CALLS: schema(task_id=BIGINT, response_id=BIGINT, finished_at=TIME, failed=FLAG),
-    }
+    columns = schema(_TASKS, failed_calls=BIGINT)
+    key = "task_id"
 
     def __init__(self, spark: SparkSession, path: str, limits: Limits = Limits()):
         super().__init__(spark, path)
         self.limits = limits
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_TASKS.names).agg(*(F.max(name).alias(name) for name in ("failed_calls", "answered")))
-
-    def read(self) -> DataFrame:
-        return super().read().where(~F.col("answered")).drop("answered")
-
-    def merge(self, batch: DataFrame) -> Commit:
-        base, keys = self.latest(), BatchKeys(batch, "task_id")
-        is_call = F.col("response_id").isNotNull()
-        arrived = batch.where(is_call).select("task_id", "response_id", "finished_at", call_failed().alias("failed"))
-        new_calls = self.stage(arrived)
-        calls = self.load(new_calls).unionByName(keys.narrow(self.written(base, _CALLS)))
-        started = batch.where(~is_call).select(*_TASKS.names)
-        known = started.unionByName(keys.narrow(self.written(base, ROWS)), allowMissingColumns=True)
-        waiting = self.fold(known).where("answered IS NOT TRUE")
-        tasks = waiting.select(*_TASKS.names, F.col("failed_calls").alias("listed"))
-        return self.commit(base, {_CALLS: new_calls, ROWS: self.stage(self._changed(tasks, calls))})
-
-    def _changed(self, tasks: DataFrame, calls: DataFrame) -> DataFrame:
-        """The tasks that join the list, leave it, or have more failed calls than they are ``listed`` with."""
-        started, listed = F.col("started_at"), F.col("listed")
-        timely = F.col("finished_at").between(started, started + seconds(self.limits.item_seconds))
-        outcomes = lookup_join(calls, tasks, "task_id", ["response_id"], "right").groupBy(*tasks.columns).agg(
-            F.count_distinct(F.when(timely & F.col("failed"), F.col("response_id"))).alias("failed_calls"),
-            (F.count_if(timely & ~F.col("failed")) > 0).alias("answered"),
+    def follow(self, tasks: DataFrame, responses: DataFrame) -> DataFrame:
+        """A row for each started item, and one without its columns for each of its timely calls."""
+        started, finished, allowed = F.col("started_at"), F.col("finished_at"), self.limits.item_seconds
+        tasks = tasks.dropDuplicates(["task_id"])
+        # Joining on a stretch of time as well spreads the calls of a hot task. An item can span two stretches.
+        cells = F.explode(F.array(time_cell(started, allowed), time_cell(started, allowed) + 1))
+        calls = responses.dropDuplicates(["response_id"]).select(
+            "task_id", time_cell(finished, allowed).alias("cell"), finished, call_failed().alias("failed")
+        )
+        matched = calls.join(tasks.select("task_id", cells.alias("cell"), started), ["task_id", "cell"])
+        timely = matched.where(finished.between(started, started + seconds(allowed))).select("task_id", "failed")
+        return tasks.unionByName(timely, allowMissingColumns=True)
+
+    def combine(self, stored: DataFrame, batch: Batch) -> DataFrame:
+        """A call never comes out before its item, so one whose item is neither new nor listed was answered before."""
+        rows = stored.unionByName(batch.rows, allowMissingColumns=True)
+        merged = rows.groupBy("task_id").agg(
+            *(F.max(name).alias(name) for name in _TASKS.names[1:]),
+            F.sum(F.coalesce("failed_calls", F.col("failed").cast("int"), F.lit(0))).alias("failed_calls"),
+            F.count_if(~F.col("failed")).alias("answers"),
         )
-        changed = F.when(F.col("answered"), listed.isNotNull()).otherwise(~listed.eqNullSafe(F.col("failed_calls")))
-        return outcomes.where(changed).drop("listed")
+        return merged.where("answers = 0 AND started_at IS NOT NULL")

@@ -1,7 +1,5 @@
 """Feeding a sink from an inbox: a folder with one subfolder per log, into which that log's files arrive."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,17 +27,18 @@ def start(
 ) -> StreamingQuery:
     """Merge the sink's logs into it every ``interval``, or else until what has arrived is used up.
 
-    Progress is saved inside the sink's folder, so starting again continues where the last query stopped.
+    Progress and state are saved inside the sink's folder, so starting again continues where the last query stopped.
     """
     inbox, streams = Folder(sink.spark, inbox_path), []
     for name, schema in sink.logs.items():
         inbox.make(name)
         streams.append(file_stream(sink.spark, f"{inbox.path}/{name}", schema, files_per_batch))
-    stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
+    sink.create()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        sink.prepare(stream)
-        .writeStream.foreachBatch(lambda batch, _: sink.merge(batch))
+        sink.follow(*streams)
+        .writeStream.outputMode(sink.output_mode)
+        .foreachBatch(sink.merge)
         .option("checkpointLocation", f"{sink.path}/progress")
         .trigger(**trigger)
         .start()

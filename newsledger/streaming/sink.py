@@ -1,99 +1,108 @@
 """Tables that micro-batches are merged into.
 
-No row may be dropped for lateness, so there is no watermark after which Spark's state store could forget a
-key. What must be remembered is therefore kept in the table itself, as Parquet, and is committed together
-with the batch's effect. A batch that is delivered again, whole or in part, finds its rows there already.
+Whatever must be remembered of the logs lies in Spark's state store. There is no watermark, so no row is dropped
+for lateness. The table holds one merged row per key, partitioned into buckets, and a batch rewrites the buckets
+that it touches. The batch's number is published with its effect, so one that is delivered again changes nothing.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from typing import Any, ClassVar
+from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsledger.operators.skew import prefiltered
+from newsledger.sources.buckets import BUCKET, Buckets
+from newsledger.sources.files import Folder, written
 from newsledger.sources.versioned import ROWS, Commit, Part, VersionedTable
 
-COMPACTION_FAN_IN = 8
+# A batch's keys are summed up in at most so many cells, which bounds what is broadcast whatever its size.
+_CELLS = 1 << 19
 
 
-class StreamSink(VersionedTable, ABC):
-    """A batch writes only the rows that it changes; ``fold`` merges them with the earlier ones on reading.
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch with its number of rows, and the commit that it is merged into."""
+
+    rows: DataFrame
+    count: int
+    base: Commit
 
-    Every eighth batch folds the last eight writes into one, every 64th those eight, and so on. So a row is
-    rewritten a logarithmic number of times, and readers open a logarithmic number of folders.
-    """
 
+class StreamSink(VersionedTable, ABC):
     #: The logs that the table follows, each with the columns that are read of it.
     logs: ClassVar[Mapping[str, StructType]]
-    #: The schema of each part: ``rows`` and whatever else the merge must remember.
-    layout: ClassVar[Mapping[str, StructType]]
+    #: The stored columns.
+    columns: ClassVar[StructType]
+    #: The column that decides a row's bucket. A batch changes only rows whose value of it occurs in the batch.
+    key: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Filter and narrow the logs' rows. On the stream this reaches the files; inside a micro-batch it would not."""
-        return rows
+    @abstractmethod
+    def follow(self, *logs: DataFrame) -> DataFrame:
+        """The streaming query over the logs, whose output is merged."""
 
     @abstractmethod
-    def merge(self, batch: DataFrame) -> Commit:
-        """Merge one micro-batch of prepared rows and publish the result."""
-
-    def add(self, rows: DataFrame) -> Commit:
-        """Merge rows of the logs that do not come from a stream."""
-        return self.merge(self.prepare(rows))
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        """Merge the rows written for one key into one. It must not matter in which groups they are merged."""
-        return rows
-
-    def read(self) -> DataFrame:
-        return self.fold(self.written(self.latest(), ROWS))
-
-    def written(self, base: Commit | None, name: str) -> DataFrame:
-        """All rows of a part as they were written, not folded."""
-        return self.load(self._part(base, name))
-
-    def commit(
-        self,
-        base: Commit | None,
-        added: Mapping[str, Part],
-        replaced: Mapping[str, Part] | None = None,
-        info: Mapping[str, Any] | None = None,
-    ) -> Commit:
-        """Publish staged parts, which are either ``added`` to the stored ones or take their place."""
-        parts = {name: self._part(base, name) for name in self.layout}
-        for name, part in added.items():
-            parts[name] = self._compacted(name, parts[name] + part, commits=base.sequence + 2 if base else 1)
-        return self.publish(base, "MERGE", {**parts, **(replaced or {})}, info)
-
-    def _part(self, base: Commit | None, name: str) -> Part:
-        return base.parts[name] if base else Part.of(self.layout[name])
-
-    def _compacted(self, name: str, part: Part, commits: int) -> Part:
-        while commits % COMPACTION_FAN_IN == 0:
-            older, recent = part.folders[:-COMPACTION_FAN_IN], part.folders[-COMPACTION_FAN_IN:]
-            rows = self.load(Part(part.schema, recent))
-            part = Part(part.schema, older) + self.stage(self.fold(rows) if name == ROWS else rows.hint("rebalance"))
-            commits //= COMPACTION_FAN_IN
-        return part
-
-
-class BatchKeys:
-    """The keys of a micro-batch, of one or two 64-bit columns, for finding the stored rows that concern it.
-
-    The first column should grow with time: the batch's range of it lets a scan skip older files.
-    """
-
-    def __init__(self, batch: DataFrame, *names: str):
-        self._names, self._keys = list(names), batch.select(*names)
-        self._lowest, self._highest, self.row_count = batch.agg(F.min(names[0]), F.max(names[0]), F.count("*")).first()
-
-    def narrow(self, stored: DataFrame) -> DataFrame:
-        """All stored rows with one of the keys, found without a shuffle. A large batch lets other keys through."""
-        in_range = stored.where(F.col(self._names[0]).between(F.lit(self._lowest), F.lit(self._highest)))
-        return prefiltered(in_range, self._keys, self.row_count)
-
-    def unseen(self, rows: DataFrame, seen: DataFrame) -> DataFrame:
-        """Those of the batch's distinct ``rows`` whose keys are not among the ``seen``."""
-        return rows.join(self.narrow(seen), self._names, "left_anti")
+    def combine(self, stored: DataFrame, batch: Batch) -> DataFrame:
+        """The rows that take the place of the ``stored`` ones, which include all that the batch concerns."""
+
+    def reach(self) -> tuple[Column, Column]:
+        """An aggregate over batch rows, and which stored rows of their key they can change, given it as ``reach``."""
+        return F.count("*"), F.lit(True)
+
+    def totals(self, base: Commit) -> dict[str, Column]:
+        """Aggregates over the written rows to keep in the commit."""
+        return {}
+
+    def side_parts(self, stored: DataFrame, batch: Batch) -> dict[str, Part]:
+        """Further parts to publish with the rows."""
+        return {}
+
+    def create(self, rows: DataFrame | None = None) -> Commit:
+        """Create the table, empty or with first ``rows``, unless it exists."""
+        if commit := self.latest():
+            return commit
+        buckets = Buckets.of(self.spark)
+        part = Part.of(self.columns) if rows is None else self._stage_in_buckets(rows, buckets)[0]
+        return self.publish(None, "CREATE", {ROWS: part}, {"buckets": buckets.count, "batch_id": -1})
+
+    def merge(self, rows: DataFrame, batch_id: int) -> Commit:
+        """Merge one micro-batch and publish the result."""
+        base = self.create()
+        buckets = Buckets.of(self.spark, base)
+        with Folder.temporary(self.spark, "batch") as scratch:
+            # Even a batch that is known already must be read to its end, since Spark saves its state only then.
+            touched = F.collect_set(buckets.of_key(self.key))
+            rows, found = written(rows, f"{scratch.path}/rows", count=F.count("*"), touched=touched)
+            if not found["count"] or batch_id <= base.info["batch_id"]:
+                return base
+            batch, (rewritten, staying) = Batch(rows, found["count"], base), buckets.split(base.parts[ROWS], found["touched"])
+            concerned, others = self.divide(self.load(rewritten), rows)
+            merged = self.combine(concerned, batch).select(*self.columns.names).unionByName(others)
+            part, totals = self._stage_in_buckets(merged, buckets, **self.totals(base))
+            parts = {ROWS: staying + part, **self.side_parts(concerned, batch)}
+        return self.publish(base, "MERGE", parts, {**base.info, **totals, "batch_id": batch_id})
+
+    def divide(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Without a shuffle: the stored rows that a batch may change, and the others, which are only copied."""
+        cell, (summary, can_change) = F.pmod(F.xxhash64(self.key), F.lit(_CELLS)), self.reach()
+        cells = rows.groupBy(cell.alias("cell")).agg(summary.alias("reach"))
+        marked = stored.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left")
+        concerned = F.col("reach").isNotNull() & can_change
+        return marked.where(concerned).select(*stored.columns), marked.where(~concerned).select(*stored.columns)
+
+    def _stage_in_buckets(self, rows: DataFrame, buckets: Buckets, **totals: Column) -> tuple[Part, dict]:
+        bucketed = rows.to(self.columns).withColumn(BUCKET, buckets.of_key(self.key))
+        staged, found = self.stage_measured(bucketed, BUCKET, rows_written=F.count("*"), **totals)
+        return Part.of(self.columns) + self.subfolders(staged), found
+
+
+class AggregateSink(StreamSink, ABC):
+    """The table of a streaming aggregate by ``key``. Spark puts out each changed row whole."""
+
+    output_mode = "update"
+
+    def combine(self, stored: DataFrame, batch: Batch) -> DataFrame:
+        return stored.join(batch.rows, self.key, "left_anti").unionByName(batch.rows)

@@ -1,17 +1,25 @@
 """Calling the service: the limit on calls at once, failures as rows, retries, and never paying twice."""
 
+import os
+import re
 import time
+from collections import defaultdict
 from itertools import accumulate
 
 import pytest
 
 from newsledger.limits import Limits
+from newsledger.operators.responses import RUN_ITEM
 from newsledger.plans import calls
+from newsledger.queries.refresh import bounded_fan_out
 from newsledger.schemas import RESPONSES
-from newsledger.services.base import text_reply
+from newsledger.services.base import FunctionService, text_reply
+from newsledger.services.fan_out import call_service
+from newsledger.services.recorded import ReplayService, logged_requests
 from newsledger.sources.answer_log import AnswerLog
+from newsledger.sources.inputs import read_table
 from tests.services import NotingService, news_about
-from tests.support import assert_rows, frame, response
+from tests.support import assert_rows, frame, physical_plan, response, write_tables
 
 
 def requests(spark, count: int):
@@ -51,15 +59,17 @@ def test_whatever_goes_wrong_with_a_call_stays_in_its_row(spark, warehouse, tmp_
                 return {"error_message": ""}
             case 5:
                 raise SystemExit("the client gave up")
+            case 6:
+                os._exit(1)
         return text_reply("Fine")
 
     answers = warehouse.answers(1)
     service = NotingService(tmp_path / "calls", misbehave)
-    calls.ask(answers, requests(spark, 8), service, Limits(calls_at_once=1, item_seconds=1))
+    calls.ask(answers, requests(spark, 9), service, Limits(calls_at_once=1, item_seconds=1))
     late = "no answer within 1 seconds"
     failures = [(0, "error", "503 busy"), (1, "timeout", late), (2, "timeout", late), (3, "error", "unreadable reply")]
-    failures += [(4, "error", ""), (5, "error", "the client gave up")]
-    assert_rows(answers.read(), "task_id call_status error_message", [*failures, (6, "ok", None), (7, "ok", None)])
+    failures += [(4, "error", ""), (5, "error", "the client gave up"), (6, "error", "the calling process died")]
+    assert_rows(answers.read(), "task_id call_status error_message", [*failures, (7, "ok", None), (8, "ok", None)])
 
 
 def test_reading_or_asking_again_makes_no_call(spark, warehouse, tmp_path):
@@ -86,11 +96,48 @@ def test_after_a_stop_between_waves_only_the_rest_is_asked(spark, warehouse, tmp
     assert service.asked_ids() == list(range(30))
 
 
-def test_no_wave_begins_after_the_runs_time_is_up(spark, warehouse, tmp_path):
-    service = NotingService(tmp_path / "calls", lambda request: time.sleep(1) or {}, calls_per_wave=2)
-    with pytest.raises(calls.RunTimeout):
-        calls.ask(warehouse.answers(1), requests(spark, 12), service, Limits(run_seconds=1))
-    assert len(service.calls()) == warehouse.answers(1).totals()["calls"] < 12
+@pytest.mark.parametrize("calls_per_wave", [2, 1_000, None])
+def test_no_call_begins_after_the_deadline(spark, warehouse, tmp_path, calls_per_wave):
+    service, answers = NotingService(tmp_path / "calls", lambda request: time.sleep(1) or {}, calls_per_wave), warehouse.answers(1)
+    deadline = time.time() + 5
+    calls.ask(answers, requests(spark, 40), service, Limits(calls_at_once=2), deadline=deadline)
+    assert len(service.calls()) == answers.totals()["calls"] <= 10
+    assert all(call["began"] < deadline + 0.5 for call in service.calls())
+
+
+def test_a_call_that_outlives_its_time_is_stopped_before_the_next_begins(spark, warehouse, tmp_path):
+    def never_end(request, limits):
+        while True:
+            with (tmp_path / "signs").open("a") as file:
+                print(request["task_id"], time.time(), file=file)
+            time.sleep(0.02)
+
+    answers = warehouse.answers(1)
+    calls.ask(answers, requests(spark, 6), FunctionService(never_end), Limits(calls_at_once=2, item_seconds=1))
+    returned, alive = time.time(), defaultdict(list)
+    assert_rows(answers.read(), "call_status", [("timeout",)] * 6)
+    for task, moment in map(str.split, (tmp_path / "signs").read_text().splitlines()):
+        alive[task].append(float(moment))
+    assert most_at_once([{"began": min(signs), "ended": max(signs)} for signs in alive.values()]) <= 2
+    assert len(alive) == 6 and max(map(max, alive.values())) < returned
+
+
+def test_a_supplied_service_gets_prompts_and_the_items_keep_their_response_ids(spark, tmp_path):
+    folder = write_tables(tmp_path, search_responses=[response(5, 1), response(6, 2), response(7, 3, task_id=6)])
+    service = NotingService(tmp_path / "calls", lambda request: {"response_id": 0, **text_reply(request["prompt"])})
+    rows = bounded_fan_out(spark, folder, service)
+    assert_rows(rows, "task_id response_id call_status block_count", [(5, 5, "ok", 1), (6, 6, "ok", 1)])
+    assert all(f"feature {call['core_feature_id']}?" in call["prompt"] for call in service.calls())
+
+
+def test_replayed_blocks_are_shuffled_once_and_never_reach_the_calls(spark, odd_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    log = read_table(spark, odd_dir, "search_responses")
+    service = ReplayService(log)
+    prepared = service.prepare(logged_requests(log, RUN_ITEM, attempts=3).selectExpr("*", "1L AS attempt"))
+    assert "blocks" not in physical_plan(prepared)
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", physical_plan(call_service(prepared, service, Limits())), re.M)
+    assert sum(bool(re.search("blocks#|first#", columns)) for columns in shuffled) == 1
 
 
 def test_only_failed_items_are_called_again(spark, warehouse, tmp_path):

@@ -36,12 +36,20 @@ def test_set_up_refresh_restore_and_check(run, tmp_path, sample_data):
     assert json.loads(run("check", root)) == {"passed": True}
     assert "RESTORE" in run("sql", root, "SELECT operation FROM features_commits ORDER BY commit_version DESC LIMIT 1")
 
+    (tmp_path / "ids").write_text("2\n3\nx\n")
+    for day, choice in [(16, ("--ids", 2, 3, "x")), (17, ("--ids-from", tmp_path / "ids"))]:
+        counts = json.loads(run("refresh", root, *recorded, "--time", f"2025-03-{day}", *choice))["counts"]
+        assert (counts["calls"], counts["set_aside"]) == (2, 1)
+    assert run("show", root, 2) == run("sql", root, "SELECT * FROM cars.features WHERE core_feature_id = 2")
+
 
 def test_an_imported_faulty_history_fails_the_check_until_it_is_rebuilt(run, tmp_path, sample_data):
     tables = sample_data / "sf0.001"
     run("import", tmp_path, tables / "car_features.parquet", "--history", tables / "feature_history.parquet")
     with pytest.raises(QualityFailure, match="repeated_surrogate_key"):
         run("check", tmp_path)
+    resynced = json.loads(run("resync-history", tmp_path, "--time", "2025-03-01"))
+    assert resynced["current_records"] == len(pq.read_table(tables / "car_features.parquet")[0].unique())
     run("rebuild-history", tmp_path)
     assert json.loads(run("check", tmp_path)) == {"passed": True}
 

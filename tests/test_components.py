@@ -6,6 +6,7 @@ import pytest
 
 from newsledger.operators.components import component_roots
 from newsledger.schemas import BIGINT, schema
+from newsledger.sources import files
 from tests.support import assert_rows, frame
 
 SHUFFLED = random.Random(3).sample(range(-60, 60), 120)
@@ -25,7 +26,9 @@ def roots_by_merging(edges):
 
 
 @pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
-def test_every_node_finds_the_lowest_of_its_component(spark, tmp_path, edges):
+def test_every_node_finds_the_lowest_of_its_component(spark, tmp_path, monkeypatch, edges):
+    monkeypatch.setattr(files, "new_scratch_path", lambda *_: str(tmp_path / "steps"))
     rows = frame(spark, schema(node=BIGINT, neighbour=BIGINT), [{"node": a, "neighbour": b} for a, b in edges])
-    assert_rows(component_roots(rows, str(tmp_path)), "node root", roots_by_merging(edges))
-    assert len(list(tmp_path.glob("step-*"))) < 20
+    assert_rows(component_roots(rows), "node root", roots_by_merging(edges))
+    (last_step,) = (tmp_path / "steps").iterdir()
+    assert int(last_step.name.removeprefix("step-")) < 19

@@ -10,7 +10,8 @@ from newsledger.operators.history import Rules, gapless_keys, replay
 from newsledger.operators.quality import QualityFailure, history_checks
 from newsledger.plans import history as jobs
 from newsledger.schemas import CHANGES, FEATURES, HISTORY, HISTORY_COLUMNS
-from newsledger.sources.history_table import COUNTS, HistoryTable
+from newsledger.sources.buckets import BUCKETS_SETTING
+from newsledger.sources.history_table import COUNTS, IDS, OPEN, HistoryTable
 from newsledger.sources.inputs import read_files, read_table, table_path
 from newsledger.sources.versioned import QUARANTINE, CommitConflict
 from tests.support import assert_rows, at, bag, change, feature, frame
@@ -67,6 +68,32 @@ def test_a_batch_of_deletes_advances_the_mark_and_a_rerun_changes_nothing(wareho
     assert jobs.extend(warehouse.history, feed, up_to=4) == commit
 
 
+def test_one_change_rewrites_one_bucket_and_no_list_of_ids(spark, warehouse, configure):
+    configure(BUCKETS_SETTING, 10)
+    history = warehouse.history
+    before = jobs.load_first(history, frame(spark, FEATURES, map(feature, range(200))), source_version=1)
+    configure(BUCKETS_SETTING, 3)
+    after = jobs.extend(history, frame(spark, CHANGES, [change(7, "update_postimage", 2, "New")]))
+    assert len(set(before.parts[OPEN].folders) & set(after.parts[OPEN].folders)) == 9
+    assert after.parts[IDS] == before.parts[IDS]
+    assert history.changes(after=before.version).count() == 3
+    assert {name: after.info[name] for name in COUNTS} == history_reads.summary(history.read()).first().asDict()
+
+
+def test_a_resync_follows_a_reloaded_source_back_to_a_lower_version_and_only_once(spark, warehouse):
+    history = warehouse.history
+    jobs.load_first(history, frame(spark, FEATURES, map(feature, (1, 2, 3))), source_version=90)
+    source = frame(spark, FEATURES, [feature(1), feature(2, "Changed"), feature(4, None)])
+    commit = jobs.resync_after_reload(history, source, 1, at(5))
+    assert commit.info["source_version"] == 1 and jobs.resync_after_reload(history, source, 1, at(6)) == commit
+    closed = [(2, "Old news", at(0), at(5), False), (3, "Old news", at(0), at(5), False)]
+    current = [(1, "Old news", at(0), None, True), (2, "Changed", at(5), None, True), (4, None, at(5), None, True)]
+    assert_rows(history.read(), SPANS, closed + current)
+    with pytest.raises(QualityFailure, match="would not equal"):
+        jobs.resync_after_reload(history, frame(spark, FEATURES, [feature(8), feature(8, "Twice")]), 2, at(7))
+    assert history.head() == commit
+
+
 def test_readers_see_the_earlier_history_whole_after_a_stop(warehouse, feed):
     history = warehouse.history
     jobs.extend(history, feed, up_to=1)

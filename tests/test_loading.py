@@ -109,12 +109,19 @@ def test_starter_rows_are_uniform_and_depend_only_on_the_seed(spark, sliced):
     assert bag(rows) == bag(starter_rows(catalog.repartition(7), at(1))) != bag(starter_rows(catalog, at(1), seed=1))
 
     times = Counter(rows["news_updated"].to_pylist())
-    patterns = Counter(re.sub(r"\d+", "", news) for news in rows["core_feature_news"].to_pylist())
+    patterns = Counter(rows["core_feature_news"].to_pylist())
     assert set(times) == {at(1) - timedelta(days=age) for age in range(MAX_AGE_DAYS + 1)}
     for counts, choices in [(times, 31), (patterns, len(STARTER_NEWS)), (bag(rows, "car_model"), 3)]:
         assert list(counts.values()) == pytest.approx([rows.num_rows / choices] * choices, rel=0.2)
 
 
+def test_a_small_catalog_with_long_lists_is_expanded_by_several_tasks(spark):
+    entry = {"car_manufacturer": "Acme", "models": ["One"], "features": list(map(str, range(35_000)))}
+    rows = starter_rows(frame(spark, CATALOG, [entry | {"entry_id": n} for n in (1, 2)]), at(1))
+    assert max(bag(rows.selectExpr("spark_partition_id()")).values()) <= 20_000
+    assert_rows(rows, "core_feature_id core_feature", enumerate(entry["features"] * 2, start=1))
+
+
 def test_setting_up_again_replaces_the_table_through_its_feed(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "fleet", "assists")
     assert loading.set_up(warehouse, frame(spark, CATALOG, ENTRIES), at(1)) == 4

@@ -1,8 +1,11 @@
 """The nightly run from end to end: what it stores, and how it survives being stopped or started twice."""
 
+import time
+
 import pytest
 
 from newsledger.functions.answers import last_text
+from newsledger.limits import Limits
 from newsledger.operators.quality import QualityFailure
 from newsledger.operators.run_reports import failure_streaks, search_usage
 from newsledger.plans import refresh
@@ -10,9 +13,11 @@ from newsledger.plans.checks import check_warehouse
 from newsledger.plans.history import follow, load_first
 from newsledger.schemas import FEATURES, PRIORITIES, RESPONSES, RUNS
 from newsledger.services.base import text_reply
-from newsledger.sources.run_log import FAILED, RUNNING, SUCCESS, RunInProgress, RunRecord
+from newsledger.services.recorded import TimedRecordedService
+from newsledger.sources import feature_table
+from newsledger.sources.run_log import CUT_SHORT, FAILED, RUNNING, SUCCESS, RunInProgress, RunRecord
 from tests.services import NotingService, news_about
-from tests.support import assert_rows, at, feature, frame, response
+from tests.support import assert_rows, at, bag, feature, frame, response
 
 SPANS = "core_feature_id core_feature_news effective_start_date effective_end_date"
 HISTORY_AFTER_RUN = [
@@ -112,6 +117,54 @@ def test_a_run_during_an_outage_fails_and_is_finished_later(loaded, service, tmp
     assert_rows(loaded.runs.read(), "result_state error", [(SUCCESS, None)])
 
 
+def test_runs_that_are_each_too_short_take_turns_over_all_ids(spark, warehouse):
+    warehouse.features.import_rows(frame(spark, FEATURES, map(feature, range(5))))
+    service = TimedRecordedService(frame(spark, RESPONSES, [response(n, n) for n in range(5)]))
+    options, asked = refresh.RunOptions(Limits(run_seconds=1.5)), []
+    for day in (5, 6, 7):
+        record = refresh.run_nightly(warehouse, service, at(day), options=options)
+        assert (record.result_state, record.counts["asked"], record.counts["unasked"]) == (CUT_SHORT, 2, 3)
+        assert refresh.run_nightly(warehouse, service, at(day)) == refresh.resume_last_run(warehouse, service) == record
+        asked.append({feature_id for (feature_id,) in bag(warehouse.statuses(record.run_id).read(), "core_feature_id")})
+    assert asked == [{0, 1}, {2, 3}, {4, 0}]
+    assert_rows(warehouse.history.open_rows(), "core_feature_id news_updated", enumerate(map(at, [7, 5, 6, 6, 7])))
+
+
+def test_a_run_whose_time_runs_out_keeps_its_news_and_the_next_begins_with_the_rest(loaded, tmp_path):
+    service = NotingService(tmp_path / "calls", lambda request: time.sleep(8 * (request["run_id"] == 1)) or news_about(request))
+    first = refresh.run_nightly(loaded, service, at(5), 1, refresh.RunOptions(Limits(calls_at_once=1, run_seconds=8)))
+    assert (first.result_state, first.counts["updated"], first.counts["unasked"]) == (CUT_SHORT, 1, 2)
+    second = refresh.run_nightly(loaded, service, at(6), 2, refresh.RunOptions(Limits(calls_at_once=1)))
+    assert (second.result_state, [call["core_feature_id"] for call in service.calls()]) == (SUCCESS, [1, 2, 3, 1])
+
+
+@pytest.mark.parametrize("chosen, set_aside", [(2, []), ([" +2", 2, "two", 99], [("two", "bad_param"), ("99", "not_found")])])
+def test_only_chosen_features_are_asked_and_changed(loaded, tmp_path, chosen, set_aside):
+    service = NotingService(tmp_path / "calls")
+    record = refresh.run_nightly(loaded, service, at(5), chosen=chosen)
+    assert (service.asked_ids(), record.counts["set_aside"]) == ([2], len(set_aside))
+    assert_rows(loaded.features.changes(after=0), "core_feature_id", [(2,), (2,)])
+    assert_rows(loaded.statuses(record.run_id).read(), "core_feature_id updated", [(2, True)])
+    assert_rows(loaded.choice(record.run_id).read().where("lookup_status <> 'found'"), "item_param lookup_status", set_aside)
+
+
+def test_a_failed_run_is_resumed_after_another_finished_and_spares_the_newer_news(loaded, service, tmp_path):
+    with pytest.raises(QualityFailure):
+        refresh.run_nightly(loaded, service, at(5), options=refresh.RunOptions(max_unanswered=0), chosen=[1, 3])
+    refresh.run_nightly(loaded, service, at(6))
+    recovered = NotingService(tmp_path / "later")
+    assert refresh.resume_last_run(loaded, recovered).run_time == at(5).isoformat()
+    assert recovered.asked_ids() == [3]
+    assert_rows(loaded.features.read(), "core_feature_id news_updated", [(1, at(6)), (2, at(0)), (3, at(5))])
+
+
+def test_news_that_cannot_be_read_back_is_not_published(loaded, service, monkeypatch):
+    monkeypatch.setattr(feature_table, "apply_changes", lambda rows, feed: rows)
+    with pytest.raises(QualityFailure, match="1 rows were updated, but 0 were read back"):
+        refresh.run_nightly(loaded, service, at(5))
+    assert loaded.features.head().version == 0
+
+
 def test_the_reports_read_a_warehouses_own_calls(loaded, service):
     refresh.run_nightly(loaded, service, at(5), run_id=1, options=refresh.RunOptions(attempts=2))
     refresh.run_nightly(loaded, service, at(6), run_id=2)

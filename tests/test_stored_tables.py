@@ -60,7 +60,7 @@ def test_every_version_can_be_read_and_follows_from_the_feed(spark, warehouse):
         [feature(n, "Rewritten") for n in range(20, 60)],
     ]
     commits = [move_to(table, state) for state in states]
-    assert [ROWS in commit.parts for commit in commits] == [True, False, False, True]
+    assert [table.load(commit.parts[ROWS]).count() for commit in commits] == list(map(len, states))
     for version, state in enumerate([[], *states]):
         expected = bag(frame(spark, FEATURES, state))
         assert bag(table.read(version)) == expected

@@ -1,18 +1,18 @@
 """The streamed tables do not depend on the order of arrival, the batches, repeats or restarts."""
 
 import random
+from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.types import StructType
 
 from newsledger.queries import streams_sql
 from newsledger.schemas import CHANGES, FEATURES, RESPONSES, SURROGATE_KEY
 from newsledger.sources.inputs import read_table, table_path
 from newsledger.sources.versioned import ROWS
 from newsledger.streaming import runner
-from newsledger.streaming import sink as sinks
 from newsledger.streaming.digest import UpdateDigest
 from newsledger.streaming.history import StreamedHistory
 from newsledger.streaming.mirror import TableMirror
@@ -28,6 +28,7 @@ from tests.support import (
     frame,
     response,
     run_sql,
+    shuffles_of,
     without_new_keys,
 )
 
@@ -41,69 +42,97 @@ FINAL_TABLES = {
 }
 
 
+@pytest.fixture
+def deliver(tmp_path, configure):
+    """Put rows into the inbox, one list for each of a sink's logs, and run its query until they are merged."""
+    configure("spark.sql.shuffle.partitions", 2)
+
+    def run(sink, *batches):
+        for (name, columns), rows in zip(sink.logs.items(), batches, strict=True):
+            Path(tmp_path, "inbox", name).mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(rows, columns), tmp_path / "inbox" / name / f"{uuid4()}.parquet")
+        runner.start(sink, str(tmp_path / "inbox")).awaitTermination()
+        return sink.head()
+
+    return run
+
+
 @pytest.mark.parametrize("kind", FINAL_TABLES)
-def test_shuffled_and_repeated_batches_give_the_same_table(spark, tmp_path, odd_dir, monkeypatch, kind):
-    monkeypatch.setattr(sinks, "COMPACTION_FAN_IN", 3)
-    sink = kind(spark, str(tmp_path))
+def test_shuffled_and_repeated_batches_give_the_same_table(spark, tmp_path, odd_dir, deliver, kind):
+    sink = kind(spark, str(tmp_path / "table"))
     if kind is LiveFeatureTable:
         sink.start_from(read_table(spark, odd_dir, "car_features"))
-    rows = [row for name in sink.logs for row in pq.read_table(table_path(odd_dir, name)).to_pylist()]
-    random.Random(5).shuffle(rows)
-    columns = StructType(list({field.name: field for log in sink.logs.values() for field in log}.values()))
-    for batch in (rows[0::3], rows[1::3], rows[0::3], [], rows[2::3] + rows[1::6]):
-        sink.add(frame(spark, columns, batch))
+    logs = [pq.read_table(table_path(odd_dir, name)).to_pylist() for name in sink.logs]
+    logs = [random.Random(5).sample(rows, len(rows)) for rows in logs]
+    for batches in zip(*((rows[0::3], rows[1::3], rows[0::3], [], rows[2::3] + rows[1::6]) for rows in logs)):
+        deliver(sink, *batches)
 
     table = sink.read().toArrow()
     if SURROGATE_KEY in table.column_names:
         table = without_new_keys(table)
     assert_same_table(table, run_sql(odd_dir, FINAL_TABLES[kind]))
+    stored = spark.read.parquet(*sink.head().parts[ROWS].folders)
+    assert table.num_rows == (stored.where("_change_type <> 'delete'") if kind is StreamedHistory else stored).count()
 
 
-def test_a_late_version_corrects_its_predecessor_and_no_key_changes(spark, tmp_path):
-    history = StreamedHistory(spark, str(tmp_path))
-    history.add(frame(spark, CHANGES, [change(1, "insert", 1), change(1, "insert", 5), change(1, "delete", 7)]))
+def test_a_late_version_corrects_its_predecessor_and_no_key_changes(spark, tmp_path, deliver):
+    history = StreamedHistory(spark, str(tmp_path / "table"))
+    deliver(history, [change(1, "insert", 1), change(1, "insert", 5), change(1, "delete", 7)])
     keys = bag(history.read(), "start_version", SURROGATE_KEY)
     late = [change(1, "insert", 3, "Late"), change(1, "update_postimage", 5, "Wins"), change(1, "insert", 7, "Back")]
-    written = history.add(frame(spark, CHANGES, late)).info
+    deliver(history, late)
 
     spans = [("Old news", at(1), at(3)), ("Late", at(3), at(5)), ("Wins", at(5), at(7)), ("Back", at(7), None)]
     assert_rows(history.read(), "core_feature_news effective_start_date effective_end_date", spans)
     assert keys < bag(history.read(), "start_version", SURROGATE_KEY)
-    assert history.add(frame(spark, CHANGES, late)).info == written
+    rows = bag(history.read())
+    deliver(history, late)
+    assert bag(history.read()) == rows
 
 
-def test_responses_for_unknown_ids_are_set_aside_once(spark, tmp_path):
-    table = LiveFeatureTable(spark, str(tmp_path))
+def test_a_large_batch_with_one_late_row_shuffles_no_stored_rows_of_other_ids(spark, tmp_path, sliced):
+    history = StreamedHistory(spark, str(tmp_path))
+    history.merge(frame(spark, CHANGES, [change(n, "insert", version) for n in range(20) for version in (2, 4, 6)]), 0)
+    batch = frame(spark, CHANGES, [change(0, "insert", 3), *(change(n, "insert", 8) for n in range(18, 2_000))])
+    concerned, others = history.divide(history.read_part(ROWS), batch)
+    assert_rows(concerned, "core_feature_id _commit_version", [(0, 2), (0, 4), (0, 6), (18, 6), (19, 6)])
+    assert (others.count(), shuffles_of(others, "core_feature_news")) == (55, 0)
+
+
+def test_responses_for_unknown_ids_are_set_aside_once(spark, tmp_path, deliver):
+    table = LiveFeatureTable(spark, str(tmp_path / "table"))
     table.start_from(frame(spark, FEATURES, [feature(1), feature(2)]))
     for _ in range(2):
-        table.add(frame(spark, RESPONSES, [response(5, 1, "Newer"), response(4, 1, "Older"), response(6, 99)]))
+        deliver(table, [response(5, 1, "Newer"), response(4, 1, "Older"), response(6, 99)])
     assert_rows(table.read(), "core_feature_id core_feature_news fresh_answers", [(1, "Newer", 2), (2, "Old news", 0)])
     assert_rows(table.unknown_responses(), "response_id core_feature_id text", [(6, 99, "Fresh news")])
 
 
-def test_a_query_that_dies_after_its_merge_counts_nothing_twice(spark, tmp_path):
-    class DyingCallHealth(CallHealth):
-        def merge(self, batch):
-            super().merge(batch)
+@pytest.mark.parametrize("kind, counter", [(CallHealth, "calls"), (LiveFeatureTable, "fresh_answers")])
+def test_a_query_that_dies_after_its_merge_counts_nothing_twice(spark, tmp_path, kind, counter):
+    class Dying(kind):
+        def merge(self, rows, batch_id):
+            super().merge(rows, batch_id)
             raise InterruptedError("stopped before the progress was saved")
 
-    inbox, path = tmp_path / "inbox", str(tmp_path / "health")
+    inbox, sink = tmp_path / "inbox", kind(spark, str(tmp_path / "table"))
+    if kind is LiveFeatureTable:
+        sink.start_from(frame(spark, FEATURES, [feature(1)]))
     (inbox / "search_responses").mkdir(parents=True)
     for number in (1, 2):
         pq.write_table(arrow_table([response(number, 1)], RESPONSES), inbox / "search_responses" / f"{number}.parquet")
     with pytest.raises(StreamingQueryException, match="stopped before"):
-        runner.start(DyingCallHealth(spark, path), str(inbox), files_per_batch=1).awaitTermination()
+        runner.start(Dying(spark, sink.path), str(inbox), files_per_batch=1).awaitTermination()
 
-    health = CallHealth(spark, path)
     for _ in range(2):
-        runner.start(health, str(inbox), files_per_batch=1).awaitTermination()
-        assert len(list(health.commits())) == 3
-    assert_rows(health.read(), "window_start calls", [(at(2), 2)])
+        runner.start(sink, str(inbox), files_per_batch=1).awaitTermination()
+        assert [commit.operation for commit in sink.commits()] == ["MERGE", "MERGE", "CREATE"]
+    assert_rows(sink.read(), counter, [(2,)])
 
 
-def test_the_folders_to_read_grow_with_the_logarithm_of_the_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACTION_FAN_IN", 2)
-    mirror = TableMirror(spark, str(tmp_path))
-    commits = [mirror.add(frame(spark, CHANGES, [change(version % 2, "insert", version)])) for version in range(5)]
-    assert [len(commit.parts[ROWS].folders) for commit in commits] == [1, 1, 2, 1, 2]
-    assert_rows(mirror.read(), "core_feature_id last_version", [(0, 4), (1, 3)])
+def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, deliver):
+    mirror = TableMirror(spark, str(tmp_path / "table"))
+    before = deliver(mirror, [change(n, "insert", 1) for n in range(50)]).parts[ROWS].folders
+    after = deliver(mirror, [change(7, "delete", 2)]).parts[ROWS].folders
+    assert len(before) == len(after) == len(set(before) & set(after)) + 1 > 1
+    assert_rows(mirror.read(), "core_feature_id is_deleted", [(n, n == 7) for n in range(50)])
