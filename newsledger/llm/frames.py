@@ -42,7 +42,7 @@ class Stored:
 
 def with_component(rows: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     """Add ``component_id``: the smallest id that ``edges`` (``node``, ``neighbour``) connect with the row's key."""
-    roots = component_roots(edges, new_scratch_path(rows.sparkSession, "components")).toDF(key, "component_id")
+    roots = component_roots(edges).toDF(key, "component_id")
     found = Stored(roots, roots.count(), {}).joined_to(rows, key, [key])
     return found.withColumn("component_id", F.coalesce("component_id", key))
 
