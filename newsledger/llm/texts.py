@@ -93,11 +93,14 @@ class Texts:
     def hashes(self, spans: Spans) -> np.ndarray:
         return slice_hashes(self.data, spans.starts, spans.ends)
 
+    def pieces(self, spans: Spans) -> pa.Array:
+        """The bytes of each span."""
+        borders = np.append(np.column_stack([spans.starts, spans.ends]).ravel(), len(self.data))
+        return Texts(self.data, borders).to_arrow().take(2 * np.arange(len(spans)))
+
     def joined(self, spans: Spans, separator: bytes) -> pa.Array:
         """Per text, the bytes of its spans with the separator between them."""
-        borders = np.append(np.column_stack([spans.starts, spans.ends]).ravel(), len(self.data))
-        pieces = Texts(self.data, borders).to_arrow().take(2 * np.arange(len(spans)))
-        lists = pa.LargeListArray.from_arrays(spans.offsets, pieces)
+        lists = pa.LargeListArray.from_arrays(spans.offsets, self.pieces(spans))
         return pc.binary_join(lists, pa.scalar(separator, pa.large_binary()))
 
     def listed(self, spans: Spans) -> pa.Array:

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from newsledger.llm.arrays import opens_group
 from newsledger.llm.folding import Skeleton
 from newsledger.llm.frames import per_text, spread, whole_text
-from newsledger.llm.lexicon import STARTER_WEIGHT, Lexicon, Matcher, logistic
-from newsledger.llm.texts import Spans, Texts
+from newsledger.llm.lexicon import Lexicon, Matcher, logistic
+from newsledger.llm.texts import Texts
 
-_FIT_STEPS, _WEIGHT_SPREAD = 300, 30.0
+# Beginnings of so many letters compete with whole words, so that a term can cover forms that were never labelled.
+STEM_LENGTHS = (5, 7)
+
+# A sure term starts at this weight. The fit may move it by about the spread.
+_FIRST_WEIGHT, _WEIGHT_SPREAD, _FIT_STEPS = 12.0, 60.0, 200
 
 
 def toxicity_score(lexicon: Lexicon) -> Column:
@@ -40,9 +44,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon(), threshold: flo
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), max_examples: int = 100_000, max_terms: int = 1_000
+    docs: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), max_examples: int = 100_000, max_terms: int = 2_000
 ) -> Lexicon:
-    """Extend ``start`` by the words that mark toxic documents, and fit all weights by logistic regression.
+    """Extend ``start`` by the words and stems that mark toxic documents, and fit all weights by logistic regression.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_examples`` labelled ids are used, chosen by a hash.
     Spark counts their words and picks at most ``max_terms``; only the hits of those come to the fit.
@@ -74,29 +78,43 @@ def _telling_words(examples: DataFrame, toxic_share: float, limit: int) -> dict[
     The evidence for a word is the log-likelihood ratio of "nearly all of its documents are toxic" against
     "as many as of all documents are".
     """
-    partial = examples.select("text", "toxic").mapInArrow(_count_documents, "word binary, toxic bigint, total bigint")
+    partial = examples.select("text", "toxic").mapInArrow(_count_documents, "word string, toxic bigint, total bigint")
     counts = partial.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     marked_share = 1 - (1 - toxic_share) / 20
     toxic, clean = F.col("toxic"), F.col("total") - F.col("toxic")
     evidence = toxic * float(np.log(marked_share / toxic_share)) - clean * float(np.log(20))
-    ranked = counts.where("toxic > 1").select(F.col("word").cast("string"), evidence.alias("evidence"))
+    ranked = counts.where("toxic > 1").select("word", evidence.alias("evidence"))
     best = ranked.where("evidence > 0").orderBy(F.desc("evidence"), "word").limit(limit).collect()
     # Before any evidence, about one word in a thousand is taken to be a marker.
-    return {word: STARTER_WEIGHT * float(logistic(evidence - np.log(1_000))) for word, evidence in best}
+    return {word: _FIRST_WEIGHT * float(logistic(evidence - np.log(1_000))) for word, evidence in best}
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and folded word, the toxic documents and all documents that hold it."""
+    """Per batch and folded word or stem, the toxic documents and all documents that hold it."""
     skeleton = Skeleton()
     for batch in batches:
         folded, _ = skeleton.of(Texts.of(batch["text"]))
-        spans = folded.words()
-        words = folded.joined(Spans(spans.starts, spans.ends, np.arange(len(spans) + 1)), b"").dictionary_encode()
-        pairs = np.sort(spans.owners << 32 | words.indices.to_numpy())
-        owners, numbers = np.divmod(pairs[opens_group(pairs)], 1 << 32)
-        in_toxic = numbers[batch["toxic"].to_numpy(zero_copy_only=False)[owners]]
-        counts = (np.bincount(found, minlength=len(words.dictionary)) for found in (in_toxic, numbers))
-        yield pa.record_batch([words.dictionary.cast(pa.binary()), *counts], ["word", "toxic", "total"])
+        spans, is_toxic = folded.words(), batch["toxic"].to_numpy(zero_copy_only=False)
+        numbered = folded.pieces(spans).dictionary_encode()
+        words = numbered.dictionary.cast(pa.string())
+        owners, numbers = _distinct_pairs(spans.owners, numbered.indices.to_numpy())
+        yield _tally(words, numbers, is_toxic[owners])
+        for length in STEM_LENGTHS:
+            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "").dictionary_encode()
+            long_enough = pc.utf8_length(words).to_numpy()[numbers] >= length
+            holders, held = _distinct_pairs(owners[long_enough], stems.indices.to_numpy()[numbers[long_enough]])
+            yield _tally(stems.dictionary, held, is_toxic[holders])
+
+
+def _distinct_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(owners << 32 | numbers)
+    pairs = pairs[opens_group(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _tally(terms: pa.Array, numbers: np.ndarray, is_toxic: np.ndarray) -> pa.RecordBatch:
+    toxic, total = (np.bincount(found, minlength=len(terms)) for found in (numbers[is_toxic], numbers))
+    return pa.record_batch([terms, toxic, total], ["word", "toxic", "total"]).filter(total > 0)
 
 
 def _listed_hits(n_texts: int, owners: np.ndarray, terms: np.ndarray, strengths: np.ndarray) -> pa.Array:
