@@ -28,13 +28,13 @@ def find_leaks(
     edit_percent: int = 20,
     min_words: int = 4,
     recall: float = 0.995,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Add ``leaks``, the items of ``benchmark`` (``item_id``, ``text``) that a text quotes, and ``contaminated``.
 
     Words are runs of letters and digits, whatever their case. A passage quotes an item if putting in, dropping or
     replacing at most ``edit_percent`` of the item's words makes them equal. Exact quotes are always found, those
-    at the limit with the chance ``recall``, and nothing beyond it is reported. A leak names the item, its number of
+    at the limit with about the chance ``recall``, and nothing beyond it is reported. A leak names the item, its number of
     words, the least distance, and the word behind that passage. A benchmark of more than ``block_bytes`` is
     searched block after block, which bounds what is broadcast.
 

@@ -16,8 +16,9 @@ from newsledger.llm.texts import CharacterTable, Texts
 
 # A longer item is indexed in pieces, one of which has at most its share of the edits.
 MAX_WINDOW = 64
-# One walk finds a passage with at least this chance, as measured for edits of a quarter of its words.
-CHANCE_PER_WALK = 0.2
+# The chance with which one walk is expected to find a passage. With a fifth of 60 words edited, 0.44 was measured
+# for edits at random places, and 0.09 for the worst pattern tried, evenly spaced deletions.
+CHANCE_PER_WALK = 0.09
 MAX_EDIT_PERCENT = 25
 
 _WIDTHS = np.array([1, 2, 3, 4, 6, 8, 11, 14, 18, 23, 29, 36, 44, 54])
