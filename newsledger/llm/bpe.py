@@ -35,7 +35,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 100_000) -> "Encoder":
-        """Compile the ``lexicon_words`` most frequent words of ``docs``. The encoder is exact for any other texts too."""
+        """Compile the ``lexicon_words`` most frequent words of ``docs``. The encoder is exact for any texts."""
         spark = docs.sparkSession
         words = Texts.of(_frequent_words(docs, list(vocabulary.special), lexicon_words).toArrow()["word"])
         ids = _grouped(len(words), *vocabulary.merge(words))

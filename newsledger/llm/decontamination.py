@@ -34,9 +34,9 @@ def find_leaks(
 
     Words are runs of letters and digits, whatever their case. A passage quotes an item if putting in, dropping or
     replacing at most ``edit_percent`` of the item's words makes them equal. Exact quotes are always found, those
-    at the limit with about the chance ``recall``, and nothing beyond it is reported. A leak names the item, its number of
-    words, the least distance, and the word behind that passage. A benchmark of more than ``block_bytes`` is
-    searched block after block, which bounds what is broadcast.
+    at the limit with about the chance ``recall``, and nothing beyond it is reported. A leak names the item, its
+    number of words, the least distance, and the word behind that passage. A benchmark of more than ``block_bytes``
+    is searched block after block, which bounds what is broadcast.
 
     A null text has no words, and a text of any length is searched whole. Items of fewer than ``min_words`` words,
     null ones too, prove no leak and are not sought. A repeated item counts once, and one without id is reported
@@ -50,7 +50,8 @@ def find_leaks(
 
     def leaks_of_block(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(block.sort_by([("item_id", "ascending"), ("text", "ascending")]))
+        block = block.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        shared = docs.sparkSession.sparkContext.broadcast(block)
         return per_text(lambda: _searcher(shared, edit_percent, min_words, recall), _LEAKS)
 
     docs = spread(docs).withColumn("leaks", leaks_of_block(0))

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from newsledger.llm.arrays import GOLDEN, groups, offsets_of, opens_group, ranges
+from newsledger.llm.arrays import GOLDEN, opens_group, ranges
 from newsledger.llm.texts import CharacterTable, Texts
 
 # A longer item is indexed in pieces, one of which has at most its share of the edits.
@@ -56,7 +56,9 @@ class ItemIndex:
         self._shifts = numbers * lengths // cuts
         sizes = (numbers + 1) * lengths // cuts - self._shifts
         widths = _WIDTHS[np.searchsorted(_WIDTHS, sizes, "right") - 1]
-        self._classes = [_SizeClass(width, sizes[widths == width], edit_percent, walks, random) for width in set(widths)]
+        self._classes = [
+            _SizeClass(width, sizes[widths == width], edit_percent, walks, random) for width in np.unique(widths)
+        ]
         self._grams = [_BitSet(_gram_hashes(symbols, size)) for size in _GRAMS]
 
         members = np.array([widths == size_class.width for size_class in self._classes])
@@ -101,7 +103,8 @@ class ItemIndex:
         lows = np.maximum(begins - slack, offsets[texts])
         highs = np.minimum(begins + self.lengths[items] + slack, offsets[texts + 1])
         opens = opens_group(texts, items) | (lows > np.roll(highs, 1))
-        return zip(*(column.tolist() for column in (texts[opens], items[opens], lows[opens], highs[np.roll(opens, -1)])))
+        merged = texts[opens], items[opens], lows[opens], highs[np.roll(opens, -1)]
+        return zip(*(column.tolist() for column in merged))
 
     def _keys(self, symbols: np.ndarray, starts: np.ndarray, members: np.ndarray) -> Iterator[tuple]:
         """Keys, and the number of each key's window. ``members`` tells in which size classes a window takes part.

@@ -54,7 +54,8 @@ def link_embeddings(
         .groupBy("digest")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-    columns = f"{_VECTOR}, copies bigint, vector {dict(rows.dtypes)['vector']}, code binary, factor float, cells array<bigint>"
+    vector_type = dict(rows.dtypes)["vector"]
+    columns = f"{_VECTOR}, copies bigint, vector {vector_type}, code binary, factor float, cells array<bigint>"
     coded = Stored.of(distinct.mapInArrow(search.encode, columns), "codes").rows
 
     tiles = _tiles(coded, segment_size).groupBy("cell", "first", "second")
@@ -64,7 +65,7 @@ def link_embeddings(
 
     counts = forests.select("digest", "links").union(copied.rows.select("digest", F.col("copies") - 1))
     counts = Stored.of(counts.groupBy("digest").agg(F.sum("links").alias("links")), "link-counts")
-    copy_edges = copied.joined_to(rows.select("digest", "vec_id"), "digest", ["vec_id"], "inner").select("vec_id", "node")
+    copy_edges = copied.joined_to(rows.drop("vector", "row"), "digest", ["vec_id"], "inner").select("vec_id", "node")
     edges = forests.select("node", "neighbour").union(copy_edges)
     linked = with_component(counts.joined_to(rows.drop("vector"), "digest", ["vec_id"]), "vec_id", edges)
     row = (
@@ -79,11 +80,12 @@ def link_embeddings(
 def _with_digest(vectors: DataFrame) -> DataFrame:
     """Each whole ``row`` with its id, its ``vector`` and, if it can link at all, a 128-bit ``digest`` of that."""
     is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
-    vector, key = F.col("embedding").cast("array<float>" if is_single else "array<double>"), F.col("vec_id").cast("long")
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    key, row = F.col("vec_id").cast("long"), F.struct("*")
     finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
     usable = key.isNotNull() & finite & F.exists(vector, lambda number: number != 0)
     digest = F.when(usable, F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.size(vector), vector).alias("low")))
-    return vectors.select(key.alias("vec_id"), vector.alias("vector"), digest.alias("digest"), F.struct("*").alias("row"))
+    return vectors.select(key.alias("vec_id"), vector.alias("vector"), digest.alias("digest"), row.alias("row"))
 
 
 def _tiles(coded: DataFrame, segment_size: int) -> DataFrame:

@@ -95,7 +95,8 @@ TEMPLATES = (
     ),
     Template(
         "zlib",
-        "The origin of this software must not be misrepresented; you must not claim that you wrote the original software",
+        "The origin of this software must not be misrepresented; you must not claim that you wrote the original "
+        "software",
         ("must not be misrepresented",),
     ),
 )

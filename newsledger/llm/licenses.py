@@ -51,7 +51,8 @@ def scan_licenses(
     entries = [_index_entry(template, idf, min_score) for template in templates]
     phrases = [{"words": _split(phrase), "label": label} for phrase, label in names.items()]
     sought = sorted({word for entry in entries for word in entry["postings"]} | {p["words"][0] for p in phrases})
-    index, phrases = _constant(entries, _INDEX), _constant(phrases, "array<struct<words: array<string>, label: string>>")
+    index = _constant(entries, _INDEX)
+    phrases = _constant(phrases, "array<struct<words: array<string>, label: string>>")
 
     def scan(words: Column) -> Column:
         def findings(places: Column) -> Column:

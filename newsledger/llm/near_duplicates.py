@@ -129,7 +129,8 @@ class _Join:
         Segments below ``outer`` hold the outsiders, the other segments that component.
         """
         seated = Stored.of(seated, "heavy-nodes").rows
-        parts = seated.groupBy("node", "component_id").agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
+        totals = F.sum("weight").alias("weight"), F.count("*").alias("members")
+        parts = seated.groupBy("node", "component_id").agg(*totals)
         main = F.max(F.struct("weight", "members", "component_id"))
         outer = self._slices(F.sum("weight") - main.weight, F.sum("members") - main.members)
         split = parts.groupBy("node").agg(
@@ -137,7 +138,8 @@ class _Join:
             outer.alias("outer"),
             (outer + self._slices(main.weight, main.members)).alias("segments"),
         )
-        seated = Stored.of(split.where(F.col("outer") > 0), "split-nodes").joined_to(seated, "node", ["doc_id"], "inner")
+        split = Stored.of(split.where(F.col("outer") > 0), "split-nodes")
+        seated = split.joined_to(seated, "node", ["doc_id"], "inner")
         outer, segments, is_outside = F.col("outer"), F.col("segments"), F.col("component_id") != F.col("main")
         own = F.when(is_outside, F.pmod("text_key", outer)).otherwise(outer + F.pmod("text_key", segments - outer))
         others = _numbers(F.when(is_outside, segments).otherwise(outer))
@@ -152,7 +154,7 @@ class _Join:
         keys = ["doc_id", "text_key"]
         needed = prefiltered(texts, seats.rows.select(*keys), seats.count).dropDuplicates(keys)
         bins = 1 + 2 * (seats.totals["weight"] or 0) // self.task_weight
-        packed = seats.rows.join(needed, keys).select(F.pmod("task", F.lit(bins)).alias("bin"), "label", "nodes", "text")
+        packed = seats.rows.join(needed, keys).select(F.pmod("task", bins).alias("bin"), "label", "nodes", "text")
         return packed.groupBy("bin").applyInArrow(lambda rows: self._link_bin(rows), "node bigint, neighbour bigint")
 
     def _link_bin(self, rows: pa.Table) -> pa.Table:

@@ -64,5 +64,6 @@ class WordSplitter:
 def _character_class(character: str) -> int:
     """Asked of the tokenizers library, whose version of Unicode need not be Python's."""
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    alike = (kind for kind, other in ((_LETTER, "a"), (_DIGIT, "1"), (_OTHER, "!")) if len(split(other + character)) == 1)
+    examples = {_LETTER: "a", _DIGIT: "1", _OTHER: "!"}
+    alike = (kind for kind, example in examples.items() if len(split(example + character)) == 1)
     return next(alike, _SPACE)

@@ -91,7 +91,7 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes benchmark items, how many, and which one most closely."""
     found = find_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    by_distance = F.arrays_zip(F.col("leaks.edit_distance").alias("edit_distance"), F.col("leaks.item_id").alias("item_id"))
+    by_distance = F.arrays_zip(*(F.col("leaks")[name].alias(name) for name in ("edit_distance", "item_id")))
     closest = found.select("doc_id", "contaminated", "leaks", F.array_min(by_distance).alias("closest"))
     return closest.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_items"), "closest.*")
 

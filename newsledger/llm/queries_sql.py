@@ -45,7 +45,7 @@ FROM embeddings LEFT JOIN lowest ON lowest.id = vec_id
 
 MINHASH_NEAR_DEDUP = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_WORDS.format(text=_LOWERED)} AS words FROM documents),
-starts AS (SELECT doc_id, words, unnest(range(1, greatest(len(words) - 2, 2))) AS start FROM split WHERE len(words) > 0),
+starts AS (SELECT *, unnest(range(1, greatest(len(words) - 2, 2))) AS start FROM split WHERE len(words) > 0),
 shingles AS (SELECT DISTINCT doc_id, array_to_string(words[start:start + 3], ' ') AS shingle FROM starts),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (

@@ -32,7 +32,9 @@ _PLACES = Records(block="<i8", position="<u4")
 _RESULT = f"n_words bigint, n_removed bigint, kept_text string, removed_spans {SPANS}"
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 20, period: int = 13, layout: Layout = Layout()) -> DataFrame:
+def remove_repeated_windows(
+    docs: DataFrame, window: int = 20, period: int = 13, layout: Layout = Layout()
+) -> DataFrame:
     """Remove each word within ``window`` consecutive words that also start earlier in the corpus.
 
     Words are what stands between ASCII white space. Earlier means a smaller ``doc_id``, or the same one and a

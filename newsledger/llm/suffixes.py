@@ -115,7 +115,8 @@ class _Sample:
         """The chosen suffixes, and the bytes before each, backwards."""
         data, positions = self._data.tobytes(), self.positions[chosen].tolist()
         suffixes = [data[position:end] for position, end in zip(positions, self.ends[chosen].tolist())]
-        return suffixes, [data[start:position][::-1] for start, position in zip(self.starts[chosen].tolist(), positions)]
+        befores = [data[start:position][::-1] for start, position in zip(self.starts[chosen].tolist(), positions)]
+        return suffixes, befores
 
 
 def _minimizers(data: np.ndarray, reach: int) -> np.ndarray:

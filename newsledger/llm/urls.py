@@ -24,7 +24,7 @@ _NO_TOKEN = ""
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, and the ``verdict`` of the highest rule that fits, else ``default``.
+    """Add each ``url``'s ``host`` and ``path``, and the ``verdict`` of the highest rule that fits, else ``default``.
 
     The deciding rule is named in ``rule`` if it is a site rule, and in ``pattern`` if it is a pattern. The host
     runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path on to ``?`` or ``#``.
@@ -51,9 +51,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -
         for batch in batches:
             yield pa.array([outcome(lowered(row["url"]), row["site"]) for row in batch.to_pylist()], result)
 
-    parts = {"host": ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    parsed = pages.withColumns({"host": ascii_lower(host), "path": path})
     judged = F.arrow_udf(judge, "rule string, verdict string, pattern string").asNondeterministic()
-    return with_fields(pages.withColumns(parts), judged(F.struct(url.alias("url"), F.concat("host", "path").alias("site"))))
+    return with_fields(parsed, judged(F.struct(url.alias("url"), F.concat("host", "path").alias("site"))))
 
 
 def index_rules(rules: Sequence[Rule], url_counts: Mapping[str, int]) -> dict[str, list[tuple]]:

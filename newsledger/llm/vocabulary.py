@@ -118,4 +118,5 @@ def _is_plain_byte_level(spec: dict) -> bool:
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
     ]
-    return splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and "merges" in model and not any(options)
+    splits_as_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    return splits_as_usual and "merges" in model and not any(options)

@@ -33,7 +33,7 @@ def repetitive_corpus(seed: int) -> list[Document]:
     texts += [f"{prose(rng, rng.randint(0, 30))} {rng.choice(passages)}\n{prose(rng, 25)}" for _ in range(120)]
     texts += [edited(rng, text, 2) for text in texts[40:60]] + texts[:8] + [passages[-1]] * 30
     texts += [None, "", " \t\r\n", "a" * 199, "b" * 200, "c" * 201, "la " * 300, "\0" * 450, "é" * 333, "😀 " * 70]
-    texts += ["x" * 5_000, f"{passages[-1]} {passages[-2]}\x0b{passages[-2]}", prose(rng, 6_000)]
+    texts += ["x" * 5_000, f"{passages[-1]}\u00a0{passages[-2]}\x0b{passages[-2]}", prose(rng, 6_000)]
     ids = rng.sample(range(-50, 10**12), len(texts))
     rows = list(zip(ids, texts))
     rows += [rows[10], rows[10], (rows[11][0], prose(rng, 50)), (None, texts[12]), (None, prose(rng, 40)), (None, None)]

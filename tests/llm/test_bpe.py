@@ -20,7 +20,7 @@ from newsledger.llm.vocabulary import DEFAULT_FILE, FOLDER_VARIABLE, Vocabulary
 from tests.llm.corpora import documents, prose, sample_rows
 from tests.support import assert_rows
 
-PIECES = [*"'''stmdSlrve  \t\n\r\x0b\x1c\x85\xa0 　\0a9٣½!é́中😀\U0001e4d0\U00016d43", "'ll", "'re", "'ve"]
+PIECES = [*"'''stmdSlrve  \t\n\r\x0b\x1c\x85\xa0\u2028\u3000\0a9٣½!é\u0301中😀\U0001e4d0\U00016d43", "'ll", "'re", "'ve"]
 SPLITTER = WordSplitter([])
 
 
@@ -55,8 +55,10 @@ def test_the_transducer_shares_endings_and_rejects_other_words(tmp_path):
 @pytest.mark.parametrize("lexicon_words", [0, 300])
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, library, vocabulary, lexicon_words):
     rng = random.Random(1)
-    texts = ["".join(rng.choices([*PIECES, "<|endoftext|>", "<|endof", "text|>"], k=rng.randint(0, 30))) for _ in range(500)]
-    texts += [None, "", "x<|endof", "text|>", prose(rng, 40_000), prose(rng, 3_000).replace(" ", ""), "=" * 9_001, " " * 300]
+    pieces = [*PIECES, "<|endoftext|>", "<|endof", "text|>"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 30))) for _ in range(500)]
+    texts += [None, "", "x<|endof", "text|>", "=" * 9_001, " " * 300]
+    texts += [prose(rng, 40_000), prose(rng, 3_000).replace(" ", "")]
     rows = [*enumerate(texts), (None, "It's"), (3, texts[3])]
     docs = documents(spark, rows)
     found = decode(Encoder.fit(docs, vocabulary, lexicon_words).encode(docs), vocabulary).collect()
@@ -69,7 +71,8 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, library, v
 def test_any_ids_decode_like_in_the_library(spark, library, vocabulary):
     rng = np.random.default_rng(2)
     lists = [rng.integers(0, high, 12).tolist() for high in (256, 60_000) for _ in range(300)]
-    decoded = decode(spark.createDataFrame([(ids,) for ids in [*lists, None, [None, 64]]], "token_ids array<int>"), vocabulary)
+    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, 64]]], "token_ids array<int>")
+    decoded = decode(rows, vocabulary)
     expected = [*(library.decode(ids, skip_special_tokens=False) for ids in lists), "", "a"]
     assert [row.decoded for row in decoded.collect()] == expected
 
@@ -79,7 +82,8 @@ def test_the_query_digests_ids_and_decoded_text(spark, library, sample_data):
     expected = []
     for key, text in sample_rows(folder, "documents", "doc_id", "text"):
         ids = library.encode(text, add_special_tokens=False).ids
-        expected.append((key, len(ids), *(sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))))
+        digests = (sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        expected.append((key, len(ids), *digests))
     assert_rows(queries.bpe_round_trip(spark, folder), "doc_id n_tokens ids_sha256 decoded_sha256", expected)
 
 

@@ -51,7 +51,8 @@ def test_leaks_equal_brute_force(spark, block_bytes):
     sought = [prose(rng, size) for size in (4, 9, 14, 20, 33, 59, 150)] + ["Große Straße, kleine Gasse"]
     items = [*enumerate(sought), (2, sought[2]), (None, sought[3]), (20, None), (21, "?"), (22, "ka")]
     texts = [f"{prose(rng, 30)}\n{edited(rng, item, edits)}!" for item in sought for edits in (0, 1, 2, 3)]
-    texts += [item.upper().replace(" ", " — ") for item in sought] + [None, "", prose(rng, 5_000) + " ".join(["", *sought])]
+    texts += [item.upper().replace(" ", " — ") for item in sought]
+    texts += [None, "", " ".join([prose(rng, 5_000), *sought])]
     texts += [sought[4][:100], sought[4][100:]]
     rows = [*enumerate(texts), (None, texts[0]), (0, texts[0])]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")

@@ -58,4 +58,5 @@ def test_odd_vectors(spark):
     rows += [(22, [1.0, 0.0, 0.0]), (23, [0.0, 1.0]), (23, [-1.0, 0.0]), (24, [-2.0, 0.1])]
     expected = [*((key, 0, key, True) for key in range(12)), (None, 0, None, True), (20, 2, 20, True)]
     expected += [(21, 2, 20, False)] * 2 + [(22, 0, 22, True), (23, 0, 23, True), (23, 1, 23, True), (24, 1, 23, False)]
-    assert_rows(link_embeddings(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")), RESULT, expected)
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    assert_rows(link_embeddings(vectors), RESULT, expected)

@@ -27,7 +27,8 @@ def named_licences(rows):
 
 def test_names_are_found_at_every_place(spark):
     rng = random.Random(1)
-    pieces = ["GNU general", "public", "License", "mit", "MİT", "apache", "CC", "by", "é", "gnu_general-public\nlicense"]
+    pieces = ["GNU general", "public", "License", "mit", "MİT", "apache", "CC", "by", "é"]
+    pieces.append("gnu_general-public\nlicense")
     texts = ["".join(rng.choice(pieces) + rng.choice([" ", "-", "", "\xa0"]) for _ in range(25)) for _ in range(200)]
     rows = [*enumerate([*texts, None, "", "...", "cc", "mit license " * 3_000]), (None, "cc by"), (3, texts[3])]
     assert_rows(scan_licenses(documents(spark, rows)), NAME_COLUMNS, named_licences(rows))
@@ -42,7 +43,7 @@ def test_the_query_scans_the_sample_without_python(spark, sample_data):
 
 def test_every_notice_is_found_within_other_text(spark):
     rng = random.Random(2)
-    rows = [(number, f"{prose(rng, number)} {template.text}. {prose(rng, 9)}") for number, template in enumerate(TEMPLATES)]
+    rows = [(n, f"{prose(rng, n)} {template.text}. {prose(rng, 9)}") for n, template in enumerate(TEMPLATES)]
     for row in scan_licenses(documents(spark, rows)).collect():
         assert (1.0, TEMPLATES[row.doc_id].label, row.doc_id) in row.notices
         assert set(row.labels.split(",")) >= {TEMPLATES[row.doc_id].label, *filter(None, row.base_labels.split(","))}

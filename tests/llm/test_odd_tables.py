@@ -33,7 +33,7 @@ OPERATORS = {
 }
 # Names that operators use inside, names of their results, and names that need quoting.
 INNER_NAMES = ["block", "rows", "row", "target", "word", "count", "digest", "node", "tie", "c0", "a.b", "with space"]
-RESULT_NAMES = ["N_Words", "n_removed", "token_ids", "labels", "score", "host", "rule", "kept", "leaks", "Shard", "slot"]
+RESULT_NAMES = "N_Words n_removed token_ids labels score host rule kept leaks Shard slot".split()
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,8 @@ def test_further_columns_are_kept_or_replaced_and_change_no_result(plain, operat
     further = {name: F.create_map(F.lit("from"), F.lit(name)) for name in INNER_NAMES + RESULT_NAMES}
 
     def by_name(rows):
-        return [{name.lower(): value for name, value in row.asDict().items()} for row in sorted(operator(rows).collect())]
+        found = sorted(operator(rows).collect())
+        return [{name.lower(): value for name, value in row.asDict().items()} for row in found]
 
     untouched = {name.lower(): {"from": name} for name in further}
     assert by_name(plain.withColumns(further)) == [untouched | row for row in by_name(plain)]

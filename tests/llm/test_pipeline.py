@@ -12,7 +12,8 @@ from tests.support import assert_rows
 
 RNG = random.Random(1)
 ORIGINAL, PASSAGE, ITEM = prose(RNG, 300), prose(RNG, 55), prose(RNG, 20)
-CLEAN = [*((key, prose(RNG, 80)) for key in range(40)), (40, ORIGINAL), (41, None), (42, ""), (None, prose(RNG, 30_000))]
+CLEAN = [(key, prose(RNG, 80)) for key in range(40)]
+CLEAN += [(40, ORIGINAL), (41, None), (42, ""), (None, prose(RNG, 30_000))]
 AROUND_PASSAGE = [(50, f"{prose(RNG, 90)} 1"), (51, f"{prose(RNG, 90)} 2")]
 DROPPED = [
     *((key, f"zorp {prose(RNG, 40)} zorp z0rp") for key in range(60, 72)),

@@ -50,7 +50,8 @@ def test_the_query_describes_every_document(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     manifest = queries.jump_hash_shards(spark, folder)
     encoded = [(key, text.encode()) for key, text in sample_rows(folder, "documents", "doc_id", "text")]
-    assert_rows(manifest, "doc_id size text_crc32 law", [(key, len(b) + 16, zlib.crc32(b), "key") for key, b in encoded])
+    expected = [(key, len(data) + 16, zlib.crc32(data), "key") for key, data in encoded]
+    assert_rows(manifest, "doc_id size text_crc32 law", expected)
     rows = manifest.collect()
     assert {row.shard for row in rows} == set(range(40))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {40}

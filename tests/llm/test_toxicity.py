@@ -20,7 +20,7 @@ def scores(*texts):
     return MATCHER.scores(Texts.of(pa.array(texts, pa.string()))).tolist()
 
 
-@pytest.mark.parametrize("word", ["IDIOT", "1d10t", "id!ot!", "іdіоt", "ｉｄｉｏｔ", "id​iot", "ídiöts", "1o$er", "lo5ér"])
+@pytest.mark.parametrize("word", ["IDIOT", "1d10t", "id!ot!", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "ídiöts", "1o$er", "lo5e\u0301r"])
 def test_disguises_score_like_the_plain_word(word):
     disguised, plain = scores(f"what an {word}", "what an idiot")
     assert disguised == plain > 0.5
@@ -44,7 +44,8 @@ def test_markers_are_learned_but_not_the_words_beside_them(spark):
     marks = [*((key, int(key > len(clean))) for key in range(440)), (None, 1), (5, None), (400, 0)]
     lexicon = learn_lexicon(docs, spark.createDataFrame(marks, "doc_id bigint, toxic int"))
     unseen = [(1, f"Z0RP {prose(rng, 40)} zorp"), (2, "bystander " * 2), (3, None), (None, "word " * 200_000)]
-    assert_rows(score_toxicity(documents(spark, unseen), lexicon), "doc_id predicted", [(1, 1), (2, 0), (3, 0), (None, 0)])
+    scored = score_toxicity(documents(spark, unseen), lexicon)
+    assert_rows(scored, "doc_id predicted", [(1, 1), (2, 0), (3, 0), (None, 0)])
 
 
 @pytest.mark.parametrize("marks", [[], [(1, 1)], [(8, 0), (9, 1)]])
@@ -55,7 +56,8 @@ def test_nothing_is_learned_without_examples_of_both_kinds(spark, marks):
 
 def test_held_out_accuracy_on_the_sample(spark, sample_data):
     folder = str(sample_data / "sf0.1")
-    labels, rows = dict(sample_rows(folder, "labels", "doc_id", "toxic")), queries.toxicity_scores(spark, folder).collect()
+    labels = dict(sample_rows(folder, "labels", "doc_id", "toxic"))
+    rows = queries.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     pairs = [(row.predicted, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]

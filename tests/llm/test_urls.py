@@ -68,14 +68,16 @@ def test_the_index_loses_no_rule(spark):
     rng = random.Random(1)
 
     def jumble(signs, length):
-        return "".join(rng.choice(["ad", "ads", "shop", "x1", "News", "img"]) + rng.choice(signs) for _ in range(length))
+        tokens = ["ad", "ads", "shop", "x1", "News", "img"]
+        return "".join(rng.choice(tokens) + rng.choice(signs) for _ in range(length))
 
     urls = [f"http://{jumble('.', 2)}test/{jumble(['/', '?', '-', ''], 4)}" for _ in range(1_000)]
     starts, signs = ["", "||", "/", "@@/"], ["/", "^", "*", ".", "", "|"]
     rules = [pattern_rule(rng.choice(starts) + jumble(signs, rng.randint(2, 3))) for _ in range(150)]
     expected = []
     for url in urls:
-        best = max((rule for rule in rules if re.match(rule.regex, url.lower())), key=lambda rule: rule.rank, default=None)
+        fitting = (rule for rule in rules if re.match(rule.regex, url.lower()))
+        best = max(fitting, key=lambda rule: rule.rank, default=None)
         expected.append((url, best.text, best.verdict) if best else (url, None, "allow"))
     assert len({row[1] for row in expected}) > 20
     pages = spark.createDataFrame([(url,) for url in urls], "url string")
