@@ -43,8 +43,9 @@ def waiting_list(items: DataFrame, asked: DataFrame, item_count: int) -> DataFra
 
 
 def resolve_parameters(parameters: DataFrame, features: DataFrame) -> DataFrame:
-    """Each distinct ``item_param`` with the id that it names, as 'found' among ``features``, 'not_found' or 'bad_param'."""
-    named = parameters.select(F.col("item_param").cast("string")).distinct().withColumn(ID, parse_id(F.col("item_param")))
+    """Each distinct ``item_param`` with the id that it names, as 'found', 'not_found' or 'bad_param'."""
+    parameter = F.col("item_param")
+    named = parameters.select(parameter.cast("string")).distinct().withColumn(ID, parse_id(parameter))
     matched = lookup_join(named, features.select(ID, F.lit(True).alias("known")), ID, ["item_param"])
     return matched.select("item_param", ID, _lookup_status())
 

@@ -81,7 +81,11 @@ def load_first(
 
 
 def extend(
-    history: HistoryTable, feed: DataFrame, up_to: int | None = None, rules: Rules = Rules(), extent: Extent | None = None
+    history: HistoryTable,
+    feed: DataFrame,
+    up_to: int | None = None,
+    rules: Rules = Rules(),
+    extent: Extent | None = None,
 ) -> Commit:
     """Merge the versions of the feed that the history lacks, up to ``up_to`` or else the feed's last.
 
@@ -92,7 +96,11 @@ def extend(
 
 
 def stage_extension(
-    history: HistoryTable, feed: DataFrame, up_to: int | None = None, rules: Rules = Rules(), extent: Extent | None = None
+    history: HistoryTable,
+    feed: DataFrame,
+    up_to: int | None = None,
+    rules: Rules = Rules(),
+    extent: Extent | None = None,
 ) -> StagedHistory | None:
     """The writing half of ``extend``; None if there is nothing new. Readers see nothing until it is committed."""
     base = history.create()
@@ -170,13 +178,15 @@ def catch_up(history: HistoryTable, feed: DataFrame, rules: Rules = Rules()) ->
     if not ends:
         return
     in_order = F.from_json(F.lit(str(ends)), "array<bigint>")
-    changes = with_place(rules.counted(versions_after(backlog, None, ends[-1])), "batch", F.col(VERSION), in_order, len(ends))
+    counted = rules.counted(versions_after(backlog, None, ends[-1]))
+    changes = with_place(counted, "batch", F.col(VERSION), in_order, len(ends))
     with Folder.temporary(history.spark, "backlog") as scratch:
         batches, _ = written(changes, f"{scratch.path}/batches", "batch", rows=F.count("*"))
         measured = batches.groupBy("batch").agg(*Extent.aggregates(Buckets.of(history.spark, base))).collect()
         extents = {number: Extent(*values) for number, *values in measured}
         for number, end in enumerate(ends):
-            extend(history, batches.where(F.col("batch") == number), end, rules, extents.get(number, Extent(end, 0, [])))
+            extent = extents.get(number, Extent(end, 0, []))
+            extend(history, batches.where(F.col("batch") == number), end, rules, extent)
 
 
 def growth_log(history: HistoryTable) -> DataFrame:

@@ -172,7 +172,7 @@ def _features_to_ask(table: FeatureTable, base: Commit, run: RunRecord, choice:
 
 
 def _waiting_from_last_run(table: FeatureTable, options: RunOptions) -> dict[str, Part]:
-    """The order in which to go on, which is published together with a run's news. Priorities wait until all were asked."""
+    """The order in which to go on, published together with a run's news. Priorities wait until all were asked."""
     last = next((commit for commit in table.commits() if commit.info.get("all_features")), None)
     goes_on = last and _WAITING in last.parts and (last.info["unasked"] or options.priorities is None)
     return {_WAITING: last.parts[_WAITING]} if goes_on else {}

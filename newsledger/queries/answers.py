@@ -28,4 +28,5 @@ def cited_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the news that each feature shows, the call and the web pages behind it, or that nothing backs it."""
-    return answer_audits.provenance(*read_tables(spark, data_dir, "feature_changes", "search_responses", "car_features"))
+    tables = read_tables(spark, data_dir, "feature_changes", "search_responses", "car_features")
+    return answer_audits.provenance(*tables)

@@ -161,7 +161,7 @@ def refresh_chosen_features(
     service: SearchService | None = None,
     run_time: datetime = ON_DEMAND_TIME,
 ) -> DataFrame:
-    """The feature table after only the chosen ids were refreshed; by default those of the tasks that did not succeed."""
+    """The feature table after only the chosen ids were refreshed; by default those of the unsuccessful tasks."""
     warehouse = _warehouse_with_features(spark, data_dir)
     if chosen is None:
         chosen = read_table(spark, data_dir, "item_tasks").where(~F.col("result_state").eqNullSafe(SUCCESS))

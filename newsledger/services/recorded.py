@@ -41,7 +41,8 @@ class RecordedService(_LoggedService):
         return requests.join(self._last_replies(F.lit(0)), ID, "left").drop("microseconds")
 
     def _last_replies(self, microseconds: Column) -> DataFrame:
-        logged = self._responses.select(ID, *ANSWER_ORDER, *_CONTENT, "error_message", microseconds.alias("microseconds"))
+        took = microseconds.alias("microseconds")
+        logged = self._responses.select(ID, *ANSWER_ORDER, *_CONTENT, "error_message", took)
         reply = F.struct("response_id", *_CONTENT, "error_message", (F.col("microseconds") / 1e6).alias("seconds"))
         return last_per_key(logged, [ID], ANSWER_ORDER).select(ID, "microseconds", F.to_json(reply).alias("recorded"))
 
@@ -63,7 +64,8 @@ class TimedRecordedService(RecordedService):
         return durations.join(features, ID, "left_semi").agg(F.sum("took")).first()[0] or 0
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        answered, took = requests.join(self._last_replies(self._duration), ID, "left"), F.coalesce("microseconds", F.lit(0))
+        answered = requests.join(self._last_replies(self._duration), ID, "left")
+        took = F.coalesce("microseconds", F.lit(0))
         timed = OrderedGroups(Sample.of(requests), ["task_id"]).scan(answered, ends_after=RunningSum(took))
         return timed.select(*requests.columns, "recorded", (F.col("ends_after") - took).alias(STARTS_AFTER))
 

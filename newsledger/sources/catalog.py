@@ -27,7 +27,8 @@ def publish_view(spark: SparkSession, name: str, columns: StructType, *sources:
     ]
     nothing = f"SELECT {typed} FROM (SELECT {', '.join(f'NULL AS {name}' for name in columns.names)}) WHERE false"
     create_schema(spark, namespace)
-    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{_quoted(table)} AS {' UNION ALL '.join(selects) or nothing}")
+    view = f"{_quoted(namespace)}.{_quoted(table)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects) or nothing}")
 
 
 def _patterns(folders: Sequence[str]) -> list[str]:

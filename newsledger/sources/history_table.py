@@ -36,7 +36,11 @@ OPEN, CLOSED, CHANGES, IDS = "open", "closed", "changes", "ids"
 _KEPT, _OPENED, _REPLACED = "kept", "opened", "replaced"
 _CREATE = "CREATE"
 _NOT_CURRENT = f"{IS_CURRENT} IS NOT TRUE"
-_NO_PARTS = {OPEN: Part.of(STORED_HISTORY), CLOSED: Part.of(STORED_HISTORY), IDS: Part.of(schema(core_feature_id=BIGINT))}
+_NO_PARTS = {
+    OPEN: Part.of(STORED_HISTORY),
+    CLOSED: Part.of(STORED_HISTORY),
+    IDS: Part.of(schema(core_feature_id=BIGINT)),
+}
 _NO_COUNTS = dict.fromkeys(COUNTS, 0)
 
 
@@ -97,7 +101,9 @@ class HistoryTable(VersionedTable):
     def closed_rows(self, state: Commit | StagedHistory) -> DataFrame:
         return self.load(state.parts[CLOSED]).where(_NOT_CURRENT)
 
-    def open_rows(self, state: Commit | StagedHistory | None = None, touched: Collection[int] | None = None) -> DataFrame:
+    def open_rows(
+        self, state: Commit | StagedHistory | None = None, touched: Collection[int] | None = None
+    ) -> DataFrame:
         """The current rows, read without the closed ones; at least those of the ``touched`` buckets, or all."""
         return self.load(self._open_folders(state or self.head(), touched)[0]).where(IS_CURRENT)
 

@@ -42,7 +42,8 @@ class RunRecord:
 
 def last_unfinished(runs: DataFrame) -> Row | None:
     """The run to resume: the last one to start of those that did not succeed."""
-    return runs.where(~F.col("result_state").eqNullSafe(SUCCESS)).orderBy(F.desc("started_at"), F.desc("run_id")).first()
+    unfinished = runs.where(~F.col("result_state").eqNullSafe(SUCCESS))
+    return unfinished.orderBy(F.desc("started_at"), F.desc("run_id")).first()
 
 
 class RunLog(VersionedTable):

@@ -128,7 +128,8 @@ class VersionedTable:
 
     def subfolders(self, staged: Part) -> Part:
         """A staged, partitioned part as the folders of its partitions."""
-        names = [(root, name) for root in staged.folders for name in self._folder.list(root.removeprefix(f"{self.path}/"))]
+        prefix = f"{self.path}/"
+        names = [(root, name) for root in staged.folders for name in self._folder.list(root.removeprefix(prefix))]
         return Part(staged.schema, [f"{root}/{name}" for root, name in names if "=" in name])
 
     def partition(self, staged: Part, column: str, value: str | int) -> Part:

@@ -34,7 +34,8 @@ class UpdateDigest(StreamSink):
 
     def follow(self, feed: DataFrame) -> DataFrame:
         images = feed.where(of_type(PREIMAGE, POSTIMAGE)).dropDuplicates(list(CHANGE_KEY))
-        pairs, before, after = update_pairs(images, F.struct(NEWS), F.struct(NEWS, COMMITTED)), F.col("before"), F.col("after")
+        pairs = update_pairs(images, F.struct(NEWS), F.struct(NEWS, COMMITTED))
+        before, after = F.col("before"), F.col("after")
         return pairs.where(before.isNotNull() & after.isNotNull() & ~before[NEWS].eqNullSafe(after[NEWS])).select(
             ID,
             after[COMMITTED].cast("date").alias("alert_day"),

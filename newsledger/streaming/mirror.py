@@ -18,4 +18,5 @@ class TableMirror(AggregateSink):
     def follow(self, feed: DataFrame) -> DataFrame:
         deleted = of_type(DELETE)
         values = (F.when(~deleted, F.col(name)).alias(name) for name in VALUE_COLUMNS)
-        return latest_events(feed).select(ID, *values, F.col(VERSION).alias("last_version"), deleted.alias("is_deleted"))
+        marks = F.col(VERSION).alias("last_version"), deleted.alias("is_deleted")
+        return latest_events(feed).select(ID, *values, *marks)

@@ -57,7 +57,8 @@ class LiveFeatureTable(StreamSink):
         fresh = _with_start(batch, stored).where("accepted AND (fresh_after IS NULL OR finished_at > fresh_after)")
         newest = F.max(F.struct("finished_at", "response_id", "text")).alias("newest")
         answers = fresh.groupBy(ID).agg(newest, F.count("*").alias("arrived"))
-        news = F.greatest("newest", F.struct(F.col(NEWS_UPDATED).alias("finished_at"), "response_id", F.col(NEWS).alias("text")))
+        present = F.struct(F.col(NEWS_UPDATED).alias("finished_at"), "response_id", F.col(NEWS).alias("text"))
+        news = F.greatest("newest", present)
         return stored.join(answers, ID, "left").withColumns(
             {
                 NEWS: news["text"],

@@ -78,7 +78,8 @@ class StreamSink(VersionedTable, ABC):
             rows, found = written(rows, f"{scratch.path}/rows", count=F.count("*"), touched=touched)
             if not found["count"] or batch_id <= base.info["batch_id"]:
                 return base
-            batch, (rewritten, staying) = Batch(rows, found["count"], base), buckets.split(base.parts[ROWS], found["touched"])
+            batch = Batch(rows, found["count"], base)
+            rewritten, staying = buckets.split(base.parts[ROWS], found["touched"])
             concerned, others = self.divide(self.load(rewritten), rows)
             merged = self.combine(concerned, batch).select(*self.columns.names).unionByName(others)
             part, totals = self._stage_in_buckets(merged, buckets, **self.totals(base))

@@ -98,7 +98,8 @@ def test_after_a_stop_between_waves_only_the_rest_is_asked(spark, warehouse, tmp
 
 @pytest.mark.parametrize("calls_per_wave", [2, 1_000, None])
 def test_no_call_begins_after_the_deadline(spark, warehouse, tmp_path, calls_per_wave):
-    service, answers = NotingService(tmp_path / "calls", lambda request: time.sleep(1) or {}, calls_per_wave), warehouse.answers(1)
+    service = NotingService(tmp_path / "calls", lambda request: time.sleep(1) or {}, calls_per_wave)
+    answers = warehouse.answers(1)
     deadline = time.time() + 5
     calls.ask(answers, requests(spark, 40), service, Limits(calls_at_once=2), deadline=deadline)
     assert len(service.calls()) == answers.totals()["calls"] <= 10
@@ -136,7 +137,8 @@ def test_replayed_blocks_are_shuffled_once_and_never_reach_the_calls(spark, odd_
     service = ReplayService(log)
     prepared = service.prepare(logged_requests(log, RUN_ITEM, attempts=3).selectExpr("*", "1L AS attempt"))
     assert "blocks" not in physical_plan(prepared)
-    shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", physical_plan(call_service(prepared, service, Limits())), re.M)
+    plan = physical_plan(call_service(prepared, service, Limits()))
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", plan, re.MULTILINE)
     assert sum(bool(re.search("blocks#|first#", columns)) for columns in shuffled) == 1
 
 

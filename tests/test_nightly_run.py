@@ -131,21 +131,28 @@ def test_runs_that_are_each_too_short_take_turns_over_all_ids(spark, warehouse):
 
 
 def test_a_run_whose_time_runs_out_keeps_its_news_and_the_next_begins_with_the_rest(loaded, tmp_path):
-    service = NotingService(tmp_path / "calls", lambda request: time.sleep(8 * (request["run_id"] == 1)) or news_about(request))
+    def slow_at_first(request):
+        time.sleep(8 if request["run_id"] == 1 else 0)
+        return news_about(request)
+
+    service = NotingService(tmp_path / "calls", slow_at_first)
     first = refresh.run_nightly(loaded, service, at(5), 1, refresh.RunOptions(Limits(calls_at_once=1, run_seconds=8)))
     assert (first.result_state, first.counts["updated"], first.counts["unasked"]) == (CUT_SHORT, 1, 2)
     second = refresh.run_nightly(loaded, service, at(6), 2, refresh.RunOptions(Limits(calls_at_once=1)))
     assert (second.result_state, [call["core_feature_id"] for call in service.calls()]) == (SUCCESS, [1, 2, 3, 1])
 
 
-@pytest.mark.parametrize("chosen, set_aside", [(2, []), ([" +2", 2, "two", 99], [("two", "bad_param"), ("99", "not_found")])])
+@pytest.mark.parametrize(
+    "chosen, set_aside", [(2, []), ([" +2", 2, "two", 99], [("two", "bad_param"), ("99", "not_found")])]
+)
 def test_only_chosen_features_are_asked_and_changed(loaded, tmp_path, chosen, set_aside):
     service = NotingService(tmp_path / "calls")
     record = refresh.run_nightly(loaded, service, at(5), chosen=chosen)
     assert (service.asked_ids(), record.counts["set_aside"]) == ([2], len(set_aside))
     assert_rows(loaded.features.changes(after=0), "core_feature_id", [(2,), (2,)])
     assert_rows(loaded.statuses(record.run_id).read(), "core_feature_id updated", [(2, True)])
-    assert_rows(loaded.choice(record.run_id).read().where("lookup_status <> 'found'"), "item_param lookup_status", set_aside)
+    parameters = loaded.choice(record.run_id).read()
+    assert_rows(parameters.where("lookup_status <> 'found'"), "item_param lookup_status", set_aside)
 
 
 def test_a_failed_run_is_resumed_after_another_finished_and_spares_the_newer_news(loaded, service, tmp_path):

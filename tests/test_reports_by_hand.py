@@ -35,13 +35,18 @@ def test_misread_answers(spark):
 
 
 def test_retry_success_by_kind_of_error(spark):
-    errors = ["503 busy", "503 down\n at gateway", "Timeout after 30 s", "timeout after 9 s\ntrace", "connection reset", ""]
+    errors = ["503 busy", "503 down\n at gate", "Timeout after 30 s", "timeout after 9 s\nat", "connection reset", ""]
     rows = [response(n, n, error_message=error) for n, error in enumerate(errors)]
     rows += [response(10, 0), response(11, 1, error_message="timeout"), response(12, 2), response(13, 9), rows[4]]
     assert_rows(
         run_reports.retry_success(frame(spark, RESPONSES, rows)),
         "error_kind failed_items retried_items recovery_rate",
-        [("503", 2, 2, 0.5), ("timeout after # s", 2, 1, 1.0), ("connection reset", 1, 0, None), ("no message", 1, 0, None)],
+        [
+            ("503", 2, 2, 0.5),
+            ("timeout after # s", 2, 1, 1.0),
+            ("connection reset", 1, 0, None),
+            ("no message", 1, 0, None),
+        ],
     )
 
 
@@ -57,7 +62,8 @@ def test_repeated_paid_calls(spark):
     rows = [response(1, 7, error_message=""), response(3, 7), response(4, 7), response(9, 7, run_id=2)]
     rows += [response(6, 7, call_usage=usage), response(8, 7, error_message="", call_usage=usage)]
     found = answer_audits.repeated_calls(frame(spark, RESPONSES, rows * 2))
-    assert_rows(found, "run_id answered_at repeated_calls searches input_tokens output_tokens", [(1, at(2, 4), 2, 4, 20, 0)])
+    columns = "run_id answered_at repeated_calls searches input_tokens output_tokens"
+    assert_rows(found, columns, [(1, at(2, 4), 2, 4, 20, 0)])
 
 
 def test_cited_sources(spark):
