@@ -2,6 +2,7 @@
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_NEXT_20_WORDS = " || ' ' || ".join(f"lead(word, {step}) OVER w" for step in range(20))
 _REACHED = """
 reached(id, other) AS (
     SELECT id, other FROM links
@@ -12,13 +13,16 @@ lowest AS (SELECT id, min(other) AS component_id FROM reached GROUP BY id)
 
 SUBSTRING_DEDUP = f"""
 WITH split AS (SELECT doc_id, {_WORDS.format(text="text")} AS words FROM documents),
-starts AS (SELECT doc_id, words, unnest(range(1, len(words) - 18)) AS start FROM split),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM split),
+windows AS (
+    SELECT doc_id, place AS start, {_NEXT_20_WORDS} AS words
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+),
 later AS (
-    SELECT doc_id, start FROM starts
-    QUALIFY row_number() OVER (PARTITION BY array_to_string(words[start:start + 19], ' ') ORDER BY doc_id, start) > 1
+    SELECT doc_id, start FROM windows WHERE words IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY words ORDER BY doc_id, start) > 1
 ),
 removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 20)) AS place FROM later),
-placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM split),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
     FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id

@@ -1,6 +1,8 @@
 """Every operator on an empty table, and on a table whose further columns have awkward names."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,24 +39,29 @@ RESULT_NAMES = "N_Words n_removed token_ids labels score host rule kept leaks Sh
 
 
 @pytest.fixture(scope="module")
-def plain(spark):
+def results(spark):
+    """Every operator's rows for each table. They run side by side, since one alone leaves most cores idle."""
     text = f"{prose(random.Random(1), 60)} MIT license"
     rows = [(key, text if key < 3 else None, key, [1.0, key / 10], "https://a.test/") for key in range(4)]
-    return spark.createDataFrame(rows, "doc_id bigint, text string, vec_id bigint, embedding array<float>, url string")
+    plain = spark.createDataFrame(rows, "doc_id bigint, text string, vec_id bigint, embedding array<float>, url string")
+    plain = spark.createDataFrame(plain.toArrow()).coalesce(1)
+    further = {name: F.create_map(F.lit("from"), F.lit(name)) for name in INNER_NAMES + RESULT_NAMES}
+    tables = {"plain": plain, "empty": plain.limit(0), "wide": plain.withColumns(further)}
 
+    def by_name(operator, table):
+        found = sorted(OPERATORS[operator](tables[table]).collect())
+        return [{name.lower(): value for name, value in row.asDict().items()} for row in found]
 
-@pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS)
-def test_an_empty_table_gives_no_rows(plain, operator):
-    assert operator(plain.limit(0)).collect() == []
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(by_name, *case) for case in product(OPERATORS, tables)}
 
 
-@pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS)
-def test_further_columns_are_kept_or_replaced_and_change_no_result(plain, operator):
-    further = {name: F.create_map(F.lit("from"), F.lit(name)) for name in INNER_NAMES + RESULT_NAMES}
+@pytest.mark.parametrize("operator", OPERATORS)
+def test_an_empty_table_gives_no_rows(results, operator):
+    assert results[operator, "empty"].result() == []
 
-    def by_name(rows):
-        found = sorted(operator(rows).collect())
-        return [{name.lower(): value for name, value in row.asDict().items()} for row in found]
 
-    untouched = {name.lower(): {"from": name} for name in further}
-    assert by_name(plain.withColumns(further)) == [untouched | row for row in by_name(plain)]
+@pytest.mark.parametrize("operator", OPERATORS)
+def test_further_columns_are_kept_or_replaced_and_change_no_result(results, operator):
+    untouched = {name.lower(): {"from": name} for name in INNER_NAMES + RESULT_NAMES}
+    assert results[operator, "wide"].result() == [untouched | row for row in results[operator, "plain"].result()]
