@@ -12,11 +12,12 @@ from pyspark.sql.types import DataType
 
 from newsledger.llm.texts import Texts, byte_slices
 from newsledger.operators.components import component_roots
-from newsledger.operators.skew import lookup_join, pairs_fit_broadcast
+from newsledger.operators.skew import Sample, lookup_join, pairs_fit_broadcast
 from newsledger.sources.files import new_scratch_path, unique_name, written
 
 BATCH_BYTES = 4 << 20
 _SMALL_INPUT_BYTES = 24 << 20
+_SIEVE_WORDS = 1 << 19
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -37,7 +38,15 @@ class Stored:
         """Look up these narrow rows, one per key: by broadcast if they were counted to be few, else salted."""
         if pairs_fit_broadcast(facts.sparkSession, self.count * len(self.rows.columns)):
             return facts.join(F.broadcast(self.rows), key, how)
-        return lookup_join(facts, self.rows, key, spread_by, how)
+        sample = Sample.of(facts)
+        return lookup_join(self.sieve(facts, key) if how == "inner" else facts, self.rows, key, spread_by, how, sample)
+
+    def sieve(self, facts: DataFrame, key: str) -> DataFrame:
+        """Spare a shuffle most facts whose key these rows lack, with a bitmap of fixed size. No match is lost."""
+        word = F.pmod(F.xxhash64(key), _SIEVE_WORDS)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), 64))
+        bitmap = F.broadcast(self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+        return facts.join(bitmap, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
 
 
 def with_component(rows: DataFrame, key: str, edges: DataFrame) -> DataFrame:

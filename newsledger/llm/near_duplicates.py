@@ -24,7 +24,6 @@ from newsledger.llm.arrays import groups
 from newsledger.llm.chosen_path import Forest, NodeLinker, ShingleSets
 from newsledger.llm.frames import Stored, per_text, spread, whole_text, with_component, with_fields
 from newsledger.llm.texts import Texts
-from newsledger.operators.skew import prefiltered
 
 _SKETCH = "struct<n_shingles: bigint, digest: struct<high: bigint, low: bigint>, nodes: array<bigint>>"
 # What a document weighs in a task besides its shingles. It bounds the number of short documents there.
@@ -152,7 +151,7 @@ class _Join:
         seats = seated.groupBy("doc_id", "text_key", "weight", task.alias("task"), label.alias("label"))
         seats = Stored.of(seats.agg(F.collect_set("node").alias("nodes")), "seats", weight=F.sum("weight"))
         keys = ["doc_id", "text_key"]
-        needed = prefiltered(texts, seats.rows.select(*keys), seats.count).dropDuplicates(keys)
+        needed = seats.sieve(texts, "doc_id").dropDuplicates(keys)
         bins = 1 + 2 * (seats.totals["weight"] or 0) // self.task_weight
         packed = seats.rows.join(needed, keys).select(F.pmod("task", bins).alias("bin"), "label", "nodes", "text")
         return packed.groupBy("bin").applyInArrow(lambda rows: self._link_bin(rows), "node bigint, neighbour bigint")
