@@ -8,8 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from newsledger.llm.arrays import mix
+
 # The bound lies so many standard deviations above an estimate for orthogonal vectors, and many more for close ones.
 CONFIDENCE = 3.0
+# Rounding two vectors to four bits leaves about this share of their cosine, or more.
+COSINE_AFTER_ROUNDING = 0.96
 
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
@@ -49,7 +53,7 @@ class Codes:
         return cls(np.packbits(rotated > 0, axis=1), factors.astype(np.float32))
 
     def estimates(self, rotated: np.ndarray) -> np.ndarray:
-        """Unbiased estimates of the inner product of every coded vector with every rotated unit vector."""
+        """Unbiased estimates of the inner product of every coded vector with every rotated, or rounded, unit vector."""
         signs = np.unpackbits(self.bits, axis=1).astype(np.float32) * 2 - 1
         return signs / (self.factors[:, None] * math.sqrt(signs.shape[1])) @ rotated.astype(np.float32).T
 
@@ -57,3 +61,25 @@ class Codes:
         """For each coded vector, how far a true inner product may lie from its estimate."""
         spread = np.sqrt(np.maximum(0, 1 - self.factors**2)) / self.factors
         return CONFIDENCE * spread / math.sqrt(8 * self.bits.shape[1] - 1)
+
+
+@dataclass(frozen=True)
+class Rounded:
+    """Rotated unit vectors at four bits per dimension, the other side of an estimate.
+
+    Numbers are rounded up or down at random, by a hash of themselves, so the estimates stay unbiased.
+    """
+
+    nibbles: np.ndarray
+    steps: np.ndarray
+
+    @classmethod
+    def of(cls, rotated: np.ndarray) -> "Rounded":
+        steps = np.abs(rotated).max(axis=1) / 7.5
+        chances = mix(rotated.view(np.uint64)) / 2.0**64
+        levels = np.floor(rotated / steps[:, None] + 7.5 + chances).clip(0, 15).astype(np.uint8)
+        return cls(levels[:, ::2] << 4 | levels[:, 1::2], steps.astype(np.float32))
+
+    def levels(self) -> np.ndarray:
+        """The vectors in units of their steps: halves, with which sums are exact."""
+        return np.dstack([self.nibbles >> 4, self.nibbles & 15]).reshape(len(self.nibbles), -1) - 7.5

@@ -1,17 +1,20 @@
 """Group near-duplicate embeddings, with binary codes deciding which pairs deserve an exact cosine.
 
-1. Equal vectors are reduced to one with a count. Each gets its code and correction factor, and one cell in each
-   of several tables of random hyperplanes. The number of tables follows from the wanted recall.
-2. A task takes one cell. It estimates inner products from the codes, and recomputes only those whose upper bound
-   reaches the threshold. A pair counts in the first table in which it shares a cell, so it counts once.
-3. Tasks report link counts and a spanning forest, never pairs. The forests are united into components.
+1. Equal vectors are reduced to one with a count. Each gets its code and correction factor, a four-bit rounding,
+   and one cell in each of several tables of random hyperplanes. The wanted recall sets the number of tables.
+2. Only codes and roundings, a sixth of the vectors' size, travel to the cells. A task estimates a cell's inner
+   products and names the vectors of the pairs whose upper bound reaches the threshold. A pair belongs to the first
+   table in which it shares a cell, so it counts once.
+3. The named vectors are fetched, and their pairs recomputed exactly. Tasks report link counts and a spanning
+   forest, never pairs. The forests are united into components.
 
 A cell with many vectors, such as a crowd of near copies, is cut into segments, and a task takes two of them.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.llm.arrays import groups, mix
-from newsledger.llm.binary_codes import Codes, cosines, rotation, unit
+from newsledger.llm.binary_codes import COSINE_AFTER_ROUNDING, Codes, Rounded, cosines, rotation, unit
 from newsledger.llm.frames import Stored, with_component
+from newsledger.llm.texts import Texts
 
 _VECTOR = "digest struct<high: bigint, low: bigint>, node bigint"
+_SKETCH = "code binary, factor float, nibbles binary, step float"
+# A tile is two segments of a cell. A seat is a vector's place in one.
+_TILE = ("cell", "first", "second")
+_SEAT = (*_TILE, "table", "own", "number")
 
 
 def link_embeddings(
@@ -54,12 +62,14 @@ def link_embeddings(
         .groupBy("digest")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-    vector_type = dict(rows.dtypes)["vector"]
-    columns = f"{_VECTOR}, copies bigint, vector {vector_type}, code binary, factor float, cells array<bigint>"
-    coded = Stored.of(distinct.mapInArrow(search.encode, columns), "codes").rows
-
-    tiles = _tiles(coded, segment_size).groupBy("cell", "first", "second")
-    forests = tiles.applyInArrow(lambda tile: search.link(tile), f"{_VECTOR}, links bigint, neighbour bigint")
+    columns = f"{_VECTOR}, copies bigint, vector {dict(rows.dtypes)['vector']}, {_SKETCH}, cells array<bigint>"
+    coded = distinct.mapInArrow(search.encode, columns).withColumn("number", F.monotonically_increasing_id())
+    coded = Stored.of(coded, "codes").rows
+
+    tiles = _tiles(coded.drop("digest", "node", "copies", "vector"), segment_size).groupBy(*_TILE)
+    suspects = tiles.applyInArrow(lambda tile: search.suspects(tile), ", ".join(f"{name} bigint" for name in _SEAT))
+    fetched = suspects.join(coded.drop("cells"), "number").groupBy(*_TILE)
+    forests = fetched.applyInArrow(lambda tile: search.link(tile), f"{_VECTOR}, links bigint, neighbour bigint")
     forests = Stored.of(forests, "links").rows
     copied = Stored.of(coded.where("copies > 1").select("digest", "node", "copies"), "copies")
 
@@ -90,13 +100,14 @@ def _with_digest(vectors: DataFrame) -> DataFrame:
 
 def _tiles(coded: DataFrame, segment_size: int) -> DataFrame:
     """Each vector once for every table, and in a crowded cell once for every pair of segments that has its own."""
-    placed = coded.select("*", F.posexplode("cells").alias("table", "cell"))
+    placed = coded.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells")
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / segment_size).alias("segments"))
-    placed = Stored.of(sizes.where("segments > 1"), "crowded-cells").joined_to(placed, "cell", ["digest"])
+    placed = Stored.of(sizes.where("segments > 1"), "crowded-cells").joined_to(placed, "cell", ["number"])
     segments = F.coalesce("segments", F.lit(1))
-    own, other = F.pmod("digest.high", segments), F.explode(F.sequence(F.lit(0).cast("long"), segments - 1))
+    own, other = F.pmod(F.xxhash64("number"), segments), F.explode(F.sequence(F.lit(0).cast("long"), segments - 1))
     paired = placed.select("*", own.alias("own"), other.alias("other"))
-    return paired.withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")}).drop("other")
+    tile = {"first": F.least("own", "other"), "second": F.greatest("own", "other")}
+    return paired.withColumns(tile).withColumn("table", F.col("table").cast("long")).drop("other")
 
 
 @dataclass(frozen=True)
@@ -105,68 +116,85 @@ class _Search:
     bits: int
     tables: int
     seed: int
-    _rotations: dict = field(default_factory=dict)
 
     @classmethod
     def planned(cls, n_vectors: int, threshold: float, recall: float, cell_size: int, seed: int) -> "_Search":
         """Enough hyperplanes for cells of about ``cell_size``, and enough tables that a pair shares one of them."""
         bits = math.ceil(math.log2(max(1, n_vectors / cell_size)))
-        together = (1 - math.acos(threshold) / math.pi) ** bits
+        together = (1 - math.acos(COSINE_AFTER_ROUNDING * threshold) / math.pi) ** bits
         return cls(threshold, bits, math.ceil(math.log1p(-recall) / math.log1p(-together)) if bits else 1, seed)
 
-    def _rotated(self, vectors: np.ndarray) -> np.ndarray:
-        dimensions = vectors.shape[1]
-        if dimensions not in self._rotations:
-            self._rotations[dimensions] = rotation(dimensions, self.seed)
-        return unit(vectors) @ self._rotations[dimensions]
+    def _sides(self, levels: np.ndarray, tables: int) -> np.ndarray:
+        """For each rounded vector and each of the first tables, its sides of the hyperplanes as one number.
+
+        The planes are whole numbers, so every task computes exactly the same sides, and none need be carried along.
+        """
+        planes = np.round(64 * np.random.default_rng(self.seed).standard_normal((tables * self.bits, levels.shape[1])))
+        return (levels @ planes.T > 0).reshape(len(levels), tables, self.bits) @ (1 << np.arange(self.bits))
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rotations = cache(rotation)
         for batch in batches:
             for same_length in groups(pc.list_value_length(batch["vector"]).to_numpy()):
                 rows = batch.take(same_length)
                 vectors = _matrix(rows["vector"])
-                rotated = self._rotated(vectors)
-                planes = np.random.default_rng(self.seed).standard_normal((rotated.shape[1], self.tables * self.bits))
-                sides = (rotated @ planes > 0).reshape(len(rows), self.tables, self.bits) @ (1 << np.arange(self.bits))
-                cells = mix(mix(np.arange(self.tables) << 32 | vectors.shape[1]) ^ sides.astype(np.uint64))
-                codes = Codes.of(rotated)
+                rotated = unit(vectors) @ rotations(vectors.shape[1], self.seed)
+                codes, rounded = Codes.of(rotated), Rounded.of(rotated)
+                tables = mix(np.arange(self.tables) << 32 | vectors.shape[1])
+                cells = mix(tables ^ self._sides(rounded.levels(), self.tables).astype(np.uint64))
                 added = {
                     "code": pa.array(map(bytes, codes.bits), pa.binary()),
                     "factor": codes.factors,
+                    "nibbles": pa.array(map(bytes, rounded.nibbles), pa.binary()),
+                    "step": rounded.steps,
                     "cells": pa.array(list(cells.view(np.int64))),
                 }
                 yield pa.record_batch([*rows.columns, *added.values()], [*rows.schema.names, *added])
 
+    def suspects(self, tile: pa.Table) -> pa.Table:
+        """The seats of the vectors that may have a link in the tile."""
+        left, right, _ = self._possible_pairs(tile)
+        return tile.select(_SEAT).take(np.union1d(left, right))
+
     def link(self, tile: pa.Table) -> pa.Table:
         """For each vector that has links in the tile: their number, and the least node that they reach."""
-        left, right = self._pairs(tile)
+        (left, right, possible), vectors = self._possible_pairs(tile), _matrix(tile["vector"])
+        one, other = np.nonzero(possible & (cosines(vectors[left], vectors[right]) >= self.threshold))
+        left, right = left[one], right[other]
         copies, nodes = tile["copies"].to_numpy(), tile["node"].to_numpy()
         links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
         found = tile.select(["digest", "node"]).append_column("links", pa.array(links.astype(np.int64)))
         return found.append_column("neighbour", pa.array(_least_reachable(nodes, left, right))).filter(links > 0)
 
-    def _pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def _possible_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of the first and of the second segment, and which of their pairs the bound leaves to this tile."""
         table, first, second = (tile[name][0].as_py() for name in ("table", "first", "second"))
-        own, vectors, cells = tile["own"].to_numpy(), _matrix(tile["vector"]), _matrix(tile["cells"])
-        left, right = np.flatnonzero(own == first), np.flatnonzero(own == second)
-        bits = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
-        codes = Codes(bits[left], tile["factor"].to_numpy()[left])
-        possible = codes.estimates(self._rotated(vectors[right])) >= self.threshold - codes.margins()[:, None]
-        if first == second:
-            possible = np.triu(possible, 1)
-        rows, columns = possible.any(axis=1), possible.any(axis=0)
-        left, right, possible = left[rows], right[columns], possible[rows][:, columns]
-        for earlier in range(table):
-            possible &= cells[left, earlier][:, None] != cells[right, earlier]
-        rows = possible.any(axis=1)
-        one, other = np.nonzero(possible[rows] & (cosines(vectors[left[rows]], vectors[right]) >= self.threshold))
-        return left[rows][one], right[other]
+        left, right = (np.flatnonzero(tile["own"].to_numpy() == segment) for segment in (first, second))
+        codes = Codes(_byte_matrix(tile["code"])[left], tile["factor"].to_numpy()[left])
+        rounded = Rounded(_byte_matrix(tile["nibbles"]), tile["step"].to_numpy())
+        levels = rounded.levels()
+        bounds = codes.estimates(levels[right] * rounded.steps[right, None]) + codes.margins()[:, None]
+        possible = np.triu(bounds >= self.threshold, 1) if first == second else bounds >= self.threshold
+        left, right, possible = _trimmed(left, right, possible)
+        if len(left):
+            for one, other in zip(self._sides(levels[left], table).T, self._sides(levels[right], table).T):
+                possible &= one[:, None] != other
+        return _trimmed(left, right, possible)
+
+
+def _trimmed(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+    return left[rows], right[columns], pairs[rows][:, columns]
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
+def _byte_matrix(strings: pa.ChunkedArray) -> np.ndarray:
+    return Texts.of(strings).data.reshape(len(strings), -1)
+
+
 def _least_reachable(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each node, the least one that the pairs of positions connect it with."""
     order = np.argsort(nodes)

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from newsledger.llm.binary_codes import Codes, rotation, unit
+from newsledger.llm.binary_codes import Codes, Rounded, rotation, unit
 from newsledger.llm.embeddings import link_embeddings
 from tests.llm.corpora import smallest_reachable
 from tests.support import assert_rows
@@ -27,7 +27,8 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     rng = np.random.default_rng(1)
     vectors = unit(rng.standard_normal((1_000, 100)))
     codes = Codes.of(vectors @ rotation(100, seed=0))
-    errors = np.diag(codes.estimates(at_cosine(rng, vectors, 0.9) @ rotation(100, seed=0))) - 0.9
+    others = Rounded.of(at_cosine(rng, vectors, 0.9) @ rotation(100, seed=0))
+    errors = np.diag(codes.estimates(others.levels() * others.steps[:, None])) - 0.9
     assert abs(errors.mean()) < 0.005 and (np.abs(errors) < codes.margins()).all() and codes.margins().max() < 0.3
 
 
