@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from newsledger.llm.frames import ascii_lower, spread, whole_text, with_fields
 from newsledger.llm.license_templates import NAMES, TEMPLATES, Template
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Small letters, digits and all beyond ASCII. Java matches this twice as fast as the same class stated by negation.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 NAME_ONLY_SCORE = 0.5
 # A word of a notice may stand so many places before or after its own.
 DRIFT = 3

@@ -5,7 +5,7 @@ import re
 
 from newsledger.llm import queries
 from newsledger.llm.license_templates import NAMES, TEMPLATES
-from newsledger.llm.licenses import WORD, scan_licenses
+from newsledger.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, prose, sample_rows
 from tests.support import assert_rows, physical_plan
 
@@ -14,7 +14,7 @@ NAME_COLUMNS = "doc_id n_words n_base first_word last_word base_labels"
 
 def named_licences(rows):
     for key, text in rows:
-        words = re.findall(WORD, (text or "").encode().lower().decode())
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
         places = {
             at: label
             for name, label in NAMES.items()
@@ -27,7 +27,7 @@ def named_licences(rows):
 
 def test_names_are_found_at_every_place(spark):
     rng = random.Random(1)
-    pieces = ["GNU general", "public", "License", "mit", "MİT", "apache", "CC", "by", "é"]
+    pieces = ["GNU general", "public", "License", "mit", "MİT", "apache", "CC", "by", "é", "😀", "\x7f", "\x80"]
     pieces.append("gnu_general-public\nlicense")
     texts = ["".join(rng.choice(pieces) + rng.choice([" ", "-", "", "\xa0"]) for _ in range(25)) for _ in range(200)]
     rows = [*enumerate([*texts, None, "", "...", "cc", "mit license " * 3_000]), (None, "cc by"), (3, texts[3])]
