@@ -55,8 +55,7 @@ def learn_lexicon(
     the hits of rows with one id are fitted once. Without examples of both kinds, ``start`` comes back unchanged.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), (F.col("toxic").cast("int") > 0).alias("toxic"))
-    per_id = known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = per_id.orderBy(F.xxhash64("doc_id")).limit(max_examples).toArrow()
+    chosen = _sampled(known.dropna(), max_examples)
     if len(chosen["toxic"].unique()) < 2:
         return start
     chosen_ids = F.broadcast(docs.sparkSession.createDataFrame(chosen))
@@ -72,6 +71,13 @@ def learn_lexicon(
     return _fitted(lexicon, hits.groupBy("doc_id", "toxic").agg(F.max("hits").alias("hits")).toArrow())
 
 
+def _sampled(labels: DataFrame, limit: int) -> pa.Table:
+    """The labelled ids of the lowest hashes. All but about twice as many are dropped before they meet in one task."""
+    n_ids, draw = labels.agg(F.approx_count_distinct("doc_id")).first()[0], F.xxhash64("doc_id")
+    likely = labels.where(draw / 2.0**64 + 0.5 <= 2 * limit / max(n_ids, 1))
+    return likely.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(draw).limit(limit).toArrow()
+
+
 def _telling_words(examples: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
     """The words that lean most surely to toxic documents, each with a first weight.
 

@@ -20,7 +20,9 @@ def scores(*texts):
     return MATCHER.scores(Texts.of(pa.array(texts, pa.string()))).tolist()
 
 
-@pytest.mark.parametrize("word", ["IDIOT", "1d10t", "id!ot!", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "ídiöts", "1o$er", "lo5e\u0301r"])
+@pytest.mark.parametrize(
+    "word", ["IDIOT", "1d10t", "id!ot!", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "ídiöts", "1o$er", "lo5e\u0301r"]
+)
 def test_disguises_score_like_the_plain_word(word):
     disguised, plain = scores(f"what an {word}", "what an idiot")
     assert disguised == plain > 0.5
