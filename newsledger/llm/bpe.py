@@ -7,6 +7,7 @@ that it lacks exactly, so the lexicon changes only the speed. Encoding and decod
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.llm.arrays import offsets_of
-from newsledger.llm.frames import per_text, spread, text_slices, whole_text
+from newsledger.llm.frames import Stored, per_text, spread, text_slices, whole_text
 from newsledger.llm.pretokens import WordSplitter
 from newsledger.llm.texts import Texts
 from newsledger.llm.transducer import Transducer, compile_transducer
@@ -35,7 +36,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 100_000) -> "Encoder":
-        """Compile the ``lexicon_words`` most frequent words of ``docs``. The encoder is exact for any texts."""
+        """Compile the most frequent words of ``docs``, ``lexicon_words`` at most. Any text encodes exactly."""
         spark = docs.sparkSession
         words = Texts.of(_frequent_words(docs, list(vocabulary.special), lexicon_words).toArrow()["word"])
         ids = _grouped(len(words), *vocabulary.merge(words))
@@ -93,6 +94,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _frequent_words(docs: DataFrame, special: list[bytes], limit: int) -> DataFrame:
+    """The most frequent words, in as many grades of frequency as fit the limit. A top-k would pass through one task."""
+
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter(special)
         for batch in batches:
@@ -102,7 +105,10 @@ def _frequent_words(docs: DataFrame, special: list[bytes], limit: int) -> DataFr
     partial = spread(docs).select(whole_text().alias("text")).mapInArrow(count_words, "word binary, count bigint")
     short = partial.where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES)
     counts = short.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
-    return counts.orderBy(F.desc("count"), "word").limit(limit)
+    graded = Stored.of(counts.select("word", F.floor(8 * F.log2("count")).alias("grade")), "word-counts").rows
+    sizes = sorted(graded.groupBy("grade").count().collect(), reverse=True)
+    fitting = [grade for (grade, _), total in zip(sizes, accumulate(size for _, size in sizes)) if total <= limit]
+    return graded.where(F.col("grade").isin(fitting))
 
 
 def _grouped(n_words: int, ids: np.ndarray, owners: np.ndarray) -> pa.Array:
