@@ -5,7 +5,7 @@ from dataclasses import astuple, dataclass
 
 @dataclass(frozen=True)
 class Limits:
-    """Calls at once across the whole cluster; searches, tokens and seconds per item; seconds per run."""
+    """Calls at once across the whole cluster; searches, tokens and seconds per item; seconds for a run's calls."""
 
     calls_at_once: int = 10
     searches: int = 5

@@ -30,14 +30,17 @@ def ask(
     limits: Limits = Limits(),
     attempts: range = range(1, 2),
     item: Sequence[str] = RUN_ITEM,
-    deadline: float = math.inf,
+    time_limited: bool = False,
 ) -> None:
     """Make the numbered ``attempts``, each for the items that have no good answer yet, and store the answers.
 
     ``requests`` has task_id, run_id, core_feature_id and prompt, with one row per ``item``. What is stored is
-    never asked again, so after a stop the same call goes on where it left off. No call begins after the
-    ``deadline`` (seconds since 1970); the items that were not reached by then have no answer.
+    never asked again, so after a stop the same call goes on where it left off.
+
+    If ``time_limited``, no call begins after ``limits.run_seconds``, and the items that were not reached have no
+    answer. The time counts from when the first requests are ready, so preparing a large table cannot use it up.
     """
+    deadline = math.inf
     for attempt in attempts:
         stored, number = answers.read(), F.col("attempt")
         pending, resumed = requests, answers.totals()["attempt"] >= attempt
@@ -50,15 +53,19 @@ def ask(
             continue
 
         failed = 0
-        with closing(_waves(pending.withColumn("attempt", F.lit(attempt).cast("bigint")), service, deadline)) as waves:
+        with closing(_waves(pending.withColumn("attempt", F.lit(attempt).cast("bigint")), service)) as waves:
             for wave in waves:
+                if time.time() > deadline:
+                    return
+                if time_limited:
+                    deadline = min(deadline, time.time() + limits.run_seconds)
                 failed += answers.append(call_service(wave, service, limits, deadline), attempt)
         log.info("attempt %d: %d calls failed", attempt, failed)
         if not failed and not resumed:
             return
 
 
-def _waves(pending: DataFrame, service: SearchService, deadline: float) -> Iterator[DataFrame]:
+def _waves(pending: DataFrame, service: SearchService) -> Iterator[DataFrame]:
     """The prepared requests in portions, in task order. They are written once, and a wave reads only its stretch."""
     prepared = service.prepare(pending)
     if not service.calls_per_wave:
@@ -68,8 +75,6 @@ def _waves(pending: DataFrame, service: SearchService, deadline: float) -> Itera
         in_order = numbered(prepared, REQUEST_KEY, "turn", Sample.of(pending))
         queue, counts = written(in_order, f"{scratch.path}/requests", requests=F.count("*"))
         for done in range(0, counts["requests"], service.calls_per_wave):
-            if time.time() > deadline:
-                return
             yield queue.where(F.col("turn").between(done + 1, done + service.calls_per_wave)).drop("turn")
 
 

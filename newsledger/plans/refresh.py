@@ -1,7 +1,6 @@
 """The nightly refresh: list the ids, ask the service about each, update the table, extend the history."""
 
 import logging
-import time
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -120,17 +119,15 @@ def _publish_choice(table: VersionedTable, chosen: Chosen, features: DataFrame)
     if not isinstance(chosen, DataFrame):
         values = [chosen] if isinstance(chosen, int | str) else chosen
         chosen = records_table(table.spark, PARAMETERS, [{"item_param": str(value)} for value in values])
-    is_found = F.col("lookup_status") == FOUND
-    part, counts = table.stage_measured(
-        resolve_parameters(chosen, features), found=F.count_if(is_found), set_aside=F.count_if(~is_found)
-    )
+    set_aside = F.count_if(F.col("lookup_status") != FOUND)
+    part, counts = table.stage_measured(resolve_parameters(chosen, features), set_aside=set_aside)
     if counts["set_aside"]:
         log.warning("%d parameters name no feature; they are listed in %s", counts["set_aside"], table.path)
     table.publish(None, "CREATE", {ROWS: part}, counts)
 
 
 def _refresh(warehouse: Warehouse, service: SearchService, run: RunRecord, options: RunOptions) -> Commit:
-    deadline, run_time = time.time() + options.limits.run_seconds, datetime.fromisoformat(run.run_time)
+    run_time = datetime.fromisoformat(run.run_time)
     table, items, answers = warehouse.features, warehouse.table(WORK_LIST), warehouse.answers(run.run_id)
     base, choice = table.head(), warehouse.choice(run.run_id).latest()
     features = _features_to_ask(table, base, run, choice)
@@ -140,7 +137,7 @@ def _refresh(warehouse: Warehouse, service: SearchService, run: RunRecord, optio
 
     next_attempt = answers.totals()["attempt"] + 1
     attempts = range(next_attempt, next_attempt + options.attempts)
-    ask(answers, requests(items.read(), features, run.run_id), service, options.limits, attempts, deadline=deadline)
+    ask(answers, requests(items.read(), features, run.run_id), service, options.limits, attempts, time_limited=True)
 
     listed = final_answers(answers.read(), options.pick_text).join(items.read(), ID, "left_semi")
     staged, counts = answers.stage_measured(listed, asked=F.count("*"), unanswered=F.count_if("failed"))

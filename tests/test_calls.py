@@ -100,10 +100,10 @@ def test_after_a_stop_between_waves_only_the_rest_is_asked(spark, warehouse, tmp
 def test_no_call_begins_after_the_deadline(spark, warehouse, tmp_path, calls_per_wave):
     service = NotingService(tmp_path / "calls", lambda request: time.sleep(1) or {}, calls_per_wave)
     answers = warehouse.answers(1)
-    deadline = time.time() + 5
-    calls.ask(answers, requests(spark, 40), service, Limits(calls_at_once=2), deadline=deadline)
-    assert len(service.calls()) == answers.totals()["calls"] <= 10
-    assert all(call["began"] < deadline + 0.5 for call in service.calls())
+    calls.ask(answers, requests(spark, 40), service, Limits(calls_at_once=2, run_seconds=3), time_limited=True)
+    beginnings = [call["began"] for call in service.calls()]
+    assert len(beginnings) == answers.totals()["calls"] <= 6
+    assert all(began < min(beginnings) + 3 for began in beginnings)
 
 
 def test_a_call_that_outlives_its_time_is_stopped_before_the_next_begins(spark, warehouse, tmp_path):

@@ -132,11 +132,11 @@ def test_runs_that_are_each_too_short_take_turns_over_all_ids(spark, warehouse):
 
 def test_a_run_whose_time_runs_out_keeps_its_news_and_the_next_begins_with_the_rest(loaded, tmp_path):
     def slow_at_first(request):
-        time.sleep(8 if request["run_id"] == 1 else 0)
+        time.sleep(6 if request["run_id"] == 1 else 0)
         return news_about(request)
 
     service = NotingService(tmp_path / "calls", slow_at_first)
-    first = refresh.run_nightly(loaded, service, at(5), 1, refresh.RunOptions(Limits(calls_at_once=1, run_seconds=8)))
+    first = refresh.run_nightly(loaded, service, at(5), 1, refresh.RunOptions(Limits(calls_at_once=1, run_seconds=6)))
     assert (first.result_state, first.counts["updated"], first.counts["unasked"]) == (CUT_SHORT, 1, 2)
     second = refresh.run_nightly(loaded, service, at(6), 2, refresh.RunOptions(Limits(calls_at_once=1)))
     assert (second.result_state, [call["core_feature_id"] for call in service.calls()]) == (SUCCESS, [1, 2, 3, 1])
