@@ -81,8 +81,9 @@ class ReplayService(_LoggedService):
         return requests.withColumns({"response_id": reply["response_id"], "recorded": F.to_json(reply)})
 
     def complete(self, answers: DataFrame, prepared: DataFrame) -> DataFrame:
-        named = prepared.select("response_id")
-        logged = prefiltered(self._responses.select("response_id", *_CONTENT), named, named.count())
+        # A first attempt names most of the log, a later one only a small part.
+        named, retries = prepared.select("response_id"), prepared.where("attempt > 1").count()
+        logged = prefiltered(self._responses.select("response_id", *_CONTENT), named, retries or None)
         filled = answers.drop(*_CONTENT).join(logged.dropDuplicates(["response_id"]), "response_id", "left")
         return filled.withColumn("blocks", F.when(F.col("call_status") == OK, F.col("blocks"))).select(*answers.columns)
 
