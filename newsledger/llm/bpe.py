@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.llm.arrays import offsets_of
-from newsledger.llm.frames import Stored, per_text, spread, text_slices, whole_text
+from newsledger.llm.frames import Stored, per_text, spread, text_slices, whole_text, with_fields
 from newsledger.llm.pretokens import WordSplitter
 from newsledger.llm.texts import Texts
 from newsledger.llm.transducer import Transducer, compile_transducer
@@ -56,6 +56,20 @@ class Encoder:
         """
         return spread(docs).withColumn("token_ids", per_text(self._start_task, "array<int>"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like ``decode`` after ``encode``, in one Python worker per task instead of two that wait for each other."""
+
+        def start() -> Callable[[Texts], pa.Array]:
+            encode, to_bytes = self._start_task(), _decoder(self.vocabulary.value.tokens)
+
+            def both(texts: Texts) -> pa.Array:
+                ids = encode(texts)
+                return pa.StructArray.from_arrays([ids, to_bytes(ids)], ["token_ids", "decoded"])
+
+            return both
+
+        return with_fields(spread(docs), per_text(start, "struct<token_ids: array<int>, decoded: string>"))
+
     def _start_task(self) -> Callable[[Texts], pa.Array]:
         vocabulary = self.vocabulary.value
         splitter, lexicon = WordSplitter(vocabulary.special), Transducer(SparkFiles.get(self.lexicon_file))
@@ -82,17 +96,25 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens = vocabulary.tokens
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array([*tokens, b""], pa.large_binary())
-        for lists in batches:
-            ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(tokens))
-            pieces = Texts.of(table.take(ids))
-            borders = pieces.offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-            yield Texts(pieces.data, borders).to_arrow().cast(pa.binary())
+        return map(_decoder(tokens), batches)
 
     content = F.arrow_udf(decode_batches, "binary")(F.col("token_ids").cast("array<int>"))
     return rows.withColumn("decoded", F.make_valid_utf8(content.cast("string")))
 
 
+def _decoder(tokens: list[bytes]) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of 32-bit ids to their bytes."""
+    table = pa.array([*tokens, b""], pa.large_binary())
+
+    def to_bytes(lists: pa.Array) -> pa.Array:
+        ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(tokens))
+        pieces = Texts.of(table.take(ids))
+        borders = pieces.offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        return Texts(pieces.data, borders).to_arrow().cast(pa.binary())
+
+    return to_bytes
+
+
 def _frequent_words(docs: DataFrame, special: list[bytes], limit: int) -> DataFrame:
     """The most frequent words, in as many grades of frequency as fit the limit. A top-k would pass through one task."""
 

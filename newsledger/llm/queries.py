@@ -6,7 +6,7 @@ Long outputs, such as texts and token ids, are reported by their SHA-256, so tha
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsledger.llm.bpe import Encoder, decode
+from newsledger.llm.bpe import Encoder
 from newsledger.llm.decontamination import find_leaks
 from newsledger.llm.embeddings import link_embeddings
 from newsledger.llm.licenses import scan_licenses
@@ -61,9 +61,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
-    docs, vocabulary = _documents(spark, data_dir), Vocabulary.load()
-    encoded = Encoder.fit(docs, vocabulary).encode(docs).drop("text")
-    return decode(encoded, vocabulary).select(
+    docs = _documents(spark, data_dir)
+    return Encoder.fit(docs, Vocabulary.load()).round_trip(docs).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
