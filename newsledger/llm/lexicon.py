@@ -54,8 +54,7 @@ class Lexicon:
     """A term is a whole word or phrase, or with a final ``*`` the beginning of one.
 
     A text's score is the logistic function of ``bias`` plus each term's weight times its strength. That is the
-    root of the term's hits per word, so one word that is repeated counts less than several different ones. A hit
-    within one of the ``exceptions`` does not count.
+    number of its hits, divided by the root of the text's length. A hit within one of the ``exceptions`` does not count.
     """
 
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(STARTER_TERMS, STARTER_WEIGHT))
@@ -92,7 +91,7 @@ class Matcher:
         counted = is_term & ~(excused[firsts] & excused[lasts])
         owners = np.searchsorted(folded.offsets, firsts[counted], "right") - 1
         pairs, counts = np.unique(owners << 32 | terms[counted], return_counts=True)
-        return pairs >> 32, pairs & 0xFFFFFFFF, np.sqrt(counts / (n_words[pairs >> 32] + _BASE_WORDS))
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts / np.sqrt(n_words[pairs >> 32] + _BASE_WORDS)
 
     def scores(self, texts: Texts) -> np.ndarray:
         owners, terms, strengths = self.hits(texts)

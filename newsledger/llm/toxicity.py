@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from newsledger.llm.arrays import opens_group
 from newsledger.llm.folding import Skeleton
 from newsledger.llm.frames import per_text, spread, whole_text
-from newsledger.llm.lexicon import Lexicon, Matcher, logistic
+from newsledger.llm.lexicon import STARTER_WEIGHT, Lexicon, Matcher, logistic
 from newsledger.llm.texts import Texts
 
 # Beginnings of so many letters compete with whole words, so that a term can cover forms that were never labelled.
 STEM_LENGTHS = (5, 7)
 
-# A sure term starts at this weight. The fit may move it by about the spread.
-_FIRST_WEIGHT, _WEIGHT_SPREAD, _FIT_STEPS = 12.0, 60.0, 200
+# The fit may move a term's weight by about the spread.
+_FIT_STEPS, _WEIGHT_SPREAD = 300, 30.0
 
 
 def toxicity_score(lexicon: Lexicon) -> Column:
@@ -92,7 +92,7 @@ def _telling_words(examples: DataFrame, toxic_share: float, limit: int) -> dict[
     ranked = counts.where("toxic > 1").select("word", evidence.alias("evidence"))
     best = ranked.where("evidence > 0").orderBy(F.desc("evidence"), "word").limit(limit).collect()
     # Before any evidence, about one word in a thousand is taken to be a marker.
-    return {word: _FIRST_WEIGHT * float(logistic(evidence - np.log(1_000))) for word, evidence in best}
+    return {word: STARTER_WEIGHT * float(logistic(evidence - np.log(1_000))) for word, evidence in best}
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
