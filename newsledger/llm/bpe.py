@@ -29,11 +29,18 @@ MAX_LEXICON_WORD_BYTES = 32
 
 @dataclass(frozen=True)
 class Encoder:
-    """A vocabulary, and the name under which executors find the transducer that was compiled for it."""
+    """A vocabulary, and the name under which executors find the transducer that was compiled for it.
 
-    vocabulary: Broadcast
+    The vocabulary is broadcast as plain values, which an executor can unpickle without having this library.
+    """
+
+    vocabulary_fields: Broadcast
     lexicon_file: str
 
+    @property
+    def vocabulary(self) -> Vocabulary:
+        return Vocabulary(**self.vocabulary_fields.value)
+
     @classmethod
     def fit(cls, docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 100_000) -> "Encoder":
         """Compile the most frequent words of ``docs``, ``lexicon_words`` at most. Any text encodes exactly."""
@@ -45,7 +52,7 @@ class Encoder:
         folder, name = Folder(spark, new_scratch_path(spark, "lexicon")), f"lexicon-{unique_name()}.bin"
         folder.write_bytes(name, compile_transducer(lexicon))
         spark.sparkContext.addFile(f"{folder.path}/{name}")
-        return cls(spark.sparkContext.broadcast(vocabulary), name)
+        return cls(spark.sparkContext.broadcast(vars(vocabulary)), name)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids``, equal to those of the tokenizers library without added special tokens.
@@ -60,7 +67,7 @@ class Encoder:
         """Like ``decode`` after ``encode``, in one Python worker per task instead of two that wait for each other."""
 
         def start() -> Callable[[Texts], pa.Array]:
-            encode, to_bytes = self._start_task(), _decoder(self.vocabulary.value.tokens)
+            encode, to_bytes = self._start_task(), _decoder(self.vocabulary.tokens)
 
             def both(texts: Texts) -> pa.Array:
                 ids = encode(texts)
@@ -71,7 +78,7 @@ class Encoder:
         return with_fields(spread(docs), per_text(start, "struct<token_ids: array<int>, decoded: string>"))
 
     def _start_task(self) -> Callable[[Texts], pa.Array]:
-        vocabulary = self.vocabulary.value
+        vocabulary = self.vocabulary
         splitter, lexicon = WordSplitter(vocabulary.special), Transducer(SparkFiles.get(self.lexicon_file))
 
         def encode(texts: Texts) -> pa.Array:

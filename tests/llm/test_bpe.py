@@ -1,6 +1,7 @@
 """BPE encoding and decoding, against the tokenizers library."""
 
 import os
+import pickle
 import random
 from hashlib import sha256
 
@@ -87,6 +88,11 @@ def test_the_query_digests_ids_and_decoded_text(spark, library, sample_data):
     assert_rows(queries.bpe_round_trip(spark, folder), "doc_id n_tokens ids_sha256 decoded_sha256", expected)
 
 
+def test_executors_need_not_have_the_library_to_read_the_vocabulary(spark, vocabulary):
+    encoder = Encoder.fit(documents(spark, []), vocabulary)
+    assert b"newsledger" not in pickle.dumps(encoder.vocabulary_fields.value)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load(os.path.join(os.environ[FOLDER_VARIABLE], "word_bpe_49k.json"))
