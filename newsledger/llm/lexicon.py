@@ -54,7 +54,8 @@ class Lexicon:
     """A term is a whole word or phrase, or with a final ``*`` the beginning of one.
 
     A text's score is the logistic function of ``bias`` plus each term's weight times its strength. That is the
-    number of its hits, divided by the root of the text's length. A hit within one of the ``exceptions`` does not count.
+    number of its hits, divided by the root of the text's length. Of the terms that begin at one word only the longest
+    counts, and none within one of the ``exceptions``.
     """
 
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(STARTER_TERMS, STARTER_WEIGHT))
@@ -88,7 +89,9 @@ class Matcher:
         lasts, terms = np.fromiter(sweep, np.dtype((np.int64, 2))).T
         firsts, is_term = lasts - self._lengths[terms] + 2, terms < len(self._weights)
         excused = covered(len(folded.data), firsts[~is_term], lasts[~is_term] + 1)
-        counted = is_term & ~(excused[firsts] & excused[lasts])
+        # Matches come in the order of their ends, so backwards the longest one at each start comes first.
+        counted = np.flatnonzero(is_term & ~(excused[firsts] & excused[lasts]))[::-1]
+        counted = counted[np.unique(firsts[counted], return_index=True)[1]]
         owners = np.searchsorted(folded.offsets, firsts[counted], "right") - 1
         pairs, counts = np.unique(owners << 32 | terms[counted], return_counts=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, counts / np.sqrt(n_words[pairs >> 32] + _BASE_WORDS)

@@ -33,6 +33,11 @@ def test_parts_of_words_numbers_exceptions_and_neighbouring_texts_do_not_count()
     assert scores("idiot-proof, idiot", "GO\n  away") == scores("one two idiot", "you idiot")
 
 
+def test_a_word_counts_once_although_its_stem_is_a_term_too():
+    _, terms, _ = Matcher(Lexicon({"zorp*": 1, "zorping": 1})).hits(Texts.of(pa.array(["zorping", "zorped"])))
+    assert terms.tolist() == [1, 0]
+
+
 def test_hits_are_weighed_against_length():
     short, diluted, dense = scores("you loser", "loser " + "word " * 5_000, "loser " * 100 + "word " * 5_000)
     assert diluted < 0.1 and min(short, dense) > 0.5
