@@ -1,3 +1,10 @@
 """Keep the news on a table of car features fresh, and keep every version it ever had, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The functions that run on executors travel with their task, so the library need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

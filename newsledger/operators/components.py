@@ -1,33 +1,110 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
-edges never grows, and the number of steps grows with the logarithm of a chain's length.
+edges never grows, and the number of steps grows with the logarithm of a chain's length. Two things save work:
+every task turns the edges that it writes into stars, and leaves, such as the plain copies of a document, sit out
+the loop. A few long chains then no longer make all edges travel in every step.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.operators.skew import Sample, lookup_join
-from newsledger.sources.files import Steps
+from newsledger.sources.files import Folder, Steps, written
+
+# A task contracts so many edges at a time, which takes it about 150 MB.
+PORTION_EDGES = 1_000_000
+
+_STARS = "node bigint, neighbour bigint, moved boolean, opens_portion boolean"
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map every ``node`` to the lowest node of its component, its ``root``. Roots themselves get no row.
 
-    ``edges`` has the columns ``node`` and ``neighbour``. Each step is written to the shared folder. That keeps
-    plans short and lets the loop survive the loss of executors.
+    ``edges`` has the integer columns ``node`` and ``neighbour``. Each step is written to the shared folder. That
+    keeps plans short and lets the loop survive the loss of executors.
     """
+    ends, steps = [F.col(name).cast("long") for name in ("node", "neighbour")], Steps(edges.sparkSession, "components")
     downward = edges.where("node <> neighbour").select(
-        F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour")
+        F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"), F.lit(True).alias("moved")
     )
-    links, steps, settled_steps = downward.withColumn("moved", F.lit(True)), Steps(edges.sparkSession, "components"), 0
+    edges, counts = _step(steps, downward)
+    if counts["portions"] <= 1:
+        return edges.withColumnRenamed("neighbour", "root")
+
+    with Folder.temporary(edges.sparkSession, "leaves") as scratch:
+        leaves, found = written(_leaves(edges), f"{scratch.path}/edges", edges=F.count("*"))
+        marked = lookup_join(edges, leaves, "node", ["neighbour"], sample=Sample.of(edges, counts["edges"]))
+        inner = marked.where("parent IS NULL").select("node", "neighbour", F.lit(True).alias("moved"))
+        roots = _settled(steps, inner).toDF("parent", "root")
+        hung = lookup_join(leaves, roots, "parent", ["node"], sample=Sample.of(leaves, found["edges"]))
+        every = hung.select("node", F.coalesce("root", "parent").alias("root")).union(roots)
+        return steps.written(every, nodes=F.count("*"))[0]
+
+
+def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: for each of the nodes 0, 1, ..., the least one that the pairs connect it with."""
+    parents = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
+        while (parents != parents[parents]).any():
+            parents = parents[parents]
+        apart = parents[left] != parents[right]
+        left, right = parents[left[apart]], parents[right[apart]]
+    return parents
+
+
+def _settled(steps: Steps, links: DataFrame) -> DataFrame:
+    """Take steps until neither kind moves an edge, or until the edges are so few that one portion held them all."""
+    quiet_steps = 0
     while True:
-        distinct = links.groupBy("node", "neighbour").agg(F.bool_or("moved").alias("moved"))
-        stored, counts = steps.written(distinct, edges=F.count("*"), moved=F.count_if("moved"))
-        edges, settled_steps = stored.drop("moved"), 0 if counts["moved"] else settled_steps + 1
-        if settled_steps == 2 or counts["edges"] == 0:
-            return edges.withColumnRenamed("neighbour", "root")
-        links = (_small_star if steps.count % 2 else _large_star)(edges, Sample.of(edges, counts["edges"]))
+        edges, counts = _step(steps, links)
+        quiet_steps = 0 if counts["moved"] else quiet_steps + 1
+        if quiet_steps == 2 or counts["portions"] <= 1:
+            return edges
+        links = (_large_star if steps.count % 2 else _small_star)(edges, Sample.of(edges, counts["edges"]))
+
+
+def _step(steps: Steps, links: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Stars depend on the order of a task's rows, so they are made in the writing stage, where one attempt is kept."""
+    distinct = links.groupBy("node", "neighbour").agg(F.bool_or("moved").alias("moved"))
+    totals = {"edges": F.count("*"), "moved": F.count_if("moved"), "portions": F.count_if("opens_portion")}
+    stored, counts = steps.written(distinct.mapInArrow(_contract, _STARS), **totals)
+    return stored.select("node", "neighbour"), counts
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    portion, size = [], 0
+    for batch in batches:
+        portion.append(batch)
+        size += len(batch)
+        if size >= PORTION_EDGES:
+            yield _stars(pa.Table.from_batches(portion))
+            portion, size = [], 0
+    if size:
+        yield _stars(pa.Table.from_batches(portion))
+
+
+def _stars(portion: pa.Table) -> pa.RecordBatch:
+    """Link each node straight to the lowest one that these edges connect it with."""
+    higher, lower, moved = (column.to_numpy() for column in portion.columns)
+    nodes, places = np.unique(np.append(higher, lower), return_inverse=True)
+    left, right = places.reshape(2, -1)
+    roots = nodes[least_reachable(len(nodes), left, right)]
+    any_moved, linked = moved.any() or (roots[left] != lower).any(), np.flatnonzero(roots != nodes)
+    columns = [nodes[linked], roots[linked], np.full(len(linked), any_moved), linked == linked[0]]
+    return pa.record_batch(columns, [*portion.column_names, "opens_portion"])
+
+
+def _leaves(edges: DataFrame) -> DataFrame:
+    """The nodes whose only edge leads down, each with the ``parent`` that it leads to."""
+    ends = edges.union(edges.select("neighbour", F.lit(None)))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("neighbour").alias("parent"))
+    return degrees.where("degree = 1 AND parent IS NOT NULL").drop("degree")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from newsledger.operators.components import component_roots
+from newsledger.operators import components
 from newsledger.schemas import BIGINT, schema
 from newsledger.sources import files
 from tests.support import assert_rows, frame
@@ -14,6 +14,7 @@ GRAPHS = {
     "long chain": list(zip(SHUFFLED, SHUFFLED[1:])),
     "hub above its neighbours": [(500, node) for node in range(100)] + [(500, 3)] * 30,
     "small parts and loops": [(node, node * 7 % 45) for node in range(60)] + [(2**63 - 1, -(2**63))],
+    "only loops": [(1, 1), (2, 2)],
 }
 
 
@@ -25,10 +26,47 @@ def roots_by_merging(edges):
     return [(node, min(group)) for node, group in groups.items() if node != min(group)]
 
 
-@pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
-def test_every_node_finds_the_lowest_of_its_component(spark, tmp_path, monkeypatch, edges):
-    monkeypatch.setattr(files, "new_scratch_path", lambda *_: str(tmp_path / "steps"))
+def assert_roots(spark, edges):
     rows = frame(spark, schema(node=BIGINT, neighbour=BIGINT), [{"node": a, "neighbour": b} for a, b in edges])
-    assert_rows(component_roots(rows), "node root", roots_by_merging(edges))
-    (last_step,) = (tmp_path / "steps").iterdir()
+    assert_rows(components.component_roots(rows), "node root", roots_by_merging(edges))
+
+
+@pytest.fixture
+def step_sizes(monkeypatch):
+    """The number of rows that each step of a test writes."""
+    sizes, write = [], files.Steps.written
+
+    def counted(self, rows, **aggregates):
+        stored, counts = write(self, rows, **aggregates)
+        sizes.append(counts.get("edges", counts.get("nodes")))
+        return stored, counts
+
+    monkeypatch.setattr(files.Steps, "written", counted)
+    return sizes
+
+
+@pytest.fixture
+def small_portions(configure, monkeypatch):
+    """Let a task see only a few edges at a time, as in a large graph."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    monkeypatch.setattr(components, "PORTION_EDGES", 8)
+
+
+@pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
+def test_edges_that_fit_one_portion_take_one_step(spark, step_sizes, edges):
+    assert_roots(spark, edges)
+    assert len(step_sizes) == 1
+
+
+@pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
+def test_every_node_finds_the_lowest_of_its_component(spark, tmp_path, monkeypatch, small_portions, edges):
+    monkeypatch.setattr(files, "new_scratch_path", lambda _, purpose: str(tmp_path / purpose))
+    assert_roots(spark, edges)
+    (last_step,) = tmp_path.glob("*/*")
     assert int(last_step.name.removeprefix("step-")) < 19
+
+
+def test_leaves_sit_out_the_steps_that_a_chain_needs(spark, small_portions, step_sizes):
+    chain = list(zip(SHUFFLED[:12], SHUFFLED[1:]))
+    assert_roots(spark, chain + [(copy, SHUFFLED[copy % 3]) for copy in range(1_000, 1_600)])
+    assert len(step_sizes) > 3 and max(step_sizes[1:-1]) <= len(chain)
