@@ -11,6 +11,8 @@ from newsledger.sources.versioned import Commit, Part
 BUCKET = "bucket"
 BUCKETS_SETTING = "spark.newsledger.buckets"
 DEFAULT_BUCKETS = 4
+BUCKET_ROWS_SETTING = "spark.newsledger.bucketRows"
+DEFAULT_BUCKET_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,15 @@ class Buckets:
         stored = commit and commit.info.get("buckets")
         return cls(stored or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
 
+    def grown_for(self, spark: SparkSession, rows: int) -> "Buckets":
+        """These buckets, doubled until ``rows`` fit. A table is thus dealt out anew once each time that it doubles."""
+        count, bucket_rows = self.count, int(spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+        if bucket_rows < 1:
+            raise ValueError(f"{BUCKET_ROWS_SETTING} must be positive")
+        while count * bucket_rows < rows:
+            count *= 2
+        return Buckets(count)
+
     def of_key(self, key: str) -> Column:
         """Shuffles use the same hash, so if the count divides theirs, a task after one writes to a single bucket."""
         return F.pmod(F.hash(key), F.lit(self.count))

@@ -121,7 +121,7 @@ class HistoryTable(VersionedTable):
     ) -> StagedHistory:
         """Write what becomes of the ``open_rows`` of the ``touched`` buckets. One write serves table and feed."""
         staying = {**base.parts, OPEN: self._open_folders(base, touched)[1]}
-        parts, counts = self._stage_onto(staying, base.info, merged, Buckets.of(self.spark, base))
+        parts, counts = self._stage_onto(staying, base.info, merged, self._next_buckets(base))
         return StagedHistory(base, parts, {"source_version": source_version, **counts})
 
     def stage_whole(self, base: Commit | None, rows: DataFrame, source_version: int | None) -> StagedHistory:
@@ -136,8 +136,14 @@ class HistoryTable(VersionedTable):
         return self.publish(staged.base, operation, {**staged.parts, **parts}, staged.info)
 
     def _open_folders(self, state: Commit | StagedHistory, touched: Collection[int] | None) -> tuple[Part, Part]:
+        """The folders that the next write replaces, and those that stay. None stays if the buckets are outgrown."""
         buckets = Buckets.of(self.spark, state)
-        return buckets.split(state.parts[OPEN], range(buckets.count) if touched is None else touched)
+        if touched is None or buckets != self._next_buckets(state):
+            touched = range(buckets.count)
+        return buckets.split(state.parts[OPEN], touched)
+
+    def _next_buckets(self, state: Commit | StagedHistory) -> Buckets:
+        return Buckets.of(self.spark, state).grown_for(self.spark, state.info["current_records"])
 
     def _stage_onto(
         self, parts: dict[str, Part], counts: dict[str, Any], rows: DataFrame, buckets: Buckets

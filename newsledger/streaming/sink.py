@@ -65,26 +65,30 @@ class StreamSink(VersionedTable, ABC):
         if commit := self.latest():
             return commit
         buckets = Buckets.of(self.spark)
-        part = Part.of(self.columns) if rows is None else self._stage_in_buckets(rows, buckets)[0]
-        return self.publish(None, "CREATE", {ROWS: part}, {"buckets": buckets.count, "batch_id": -1})
+        part, totals = (Part.of(self.columns), {}) if rows is None else self._stage_in_buckets(rows, buckets)
+        info = {"buckets": buckets.count, "rows": totals.get("rows_written", 0), "batch_id": -1}
+        return self.publish(None, "CREATE", {ROWS: part}, info)
 
     def merge(self, rows: DataFrame, batch_id: int) -> Commit:
         """Merge one micro-batch and publish the result."""
         base = self.create()
-        buckets = Buckets.of(self.spark, base)
+        buckets, size = Buckets.of(self.spark, base), base.info.get("rows", 0)
         with Folder.temporary(self.spark, "batch") as scratch:
             # Even a batch that is known already must be read to its end, since Spark saves its state only then.
             touched = F.collect_set(buckets.of_key(self.key))
             rows, found = written(rows, f"{scratch.path}/rows", count=F.count("*"), touched=touched)
             if not found["count"] or batch_id <= base.info["batch_id"]:
                 return base
-            batch = Batch(rows, found["count"], base)
-            rewritten, staying = buckets.split(base.parts[ROWS], found["touched"])
+            batch, grown = Batch(rows, found["count"], base), buckets.grown_for(self.spark, size)
+            due = found["touched"] if grown == buckets else range(buckets.count)
+            rewritten, staying = buckets.split(base.parts[ROWS], due)
             concerned, others = self.divide(self.load(rewritten), rows)
             merged = self.combine(concerned, batch).select(*self.columns.names).unionByName(others)
-            part, totals = self._stage_in_buckets(merged, buckets, **self.totals(base))
+            part, totals = self._stage_in_buckets(merged, grown, **self.totals(base))
             parts = {ROWS: staying + part, **self.side_parts(concerned, batch)}
-        return self.publish(base, "MERGE", parts, {**base.info, **totals, "batch_id": batch_id})
+        unchanged = size - self.load(rewritten).count() if staying.folders else 0
+        info = {"batch_id": batch_id, "buckets": grown.count, "rows": unchanged + totals["rows_written"]}
+        return self.publish(base, "MERGE", parts, {**base.info, **totals, **info})
 
     def divide(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Without a shuffle: the stored rows that a batch may change, and the others, which are only copied."""
