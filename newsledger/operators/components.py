@@ -18,6 +18,8 @@ from newsledger.sources.files import Folder, Steps, written
 
 # A task contracts so many edges at a time, which takes it about 150 MB.
 PORTION_EDGES = 1_000_000
+# Once the edges are counted, a step gets one task for so many, instead of one for every shuffle partition.
+TASK_EDGES = 100_000
 
 _STARS = "node bigint, neighbour bigint, moved boolean, opens_portion boolean"
 
@@ -40,7 +42,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         leaves, found = written(_leaves(edges), f"{scratch.path}/edges", edges=F.count("*"))
         marked = lookup_join(edges, leaves, "node", ["neighbour"], sample=Sample.of(edges, counts["edges"]))
         inner = marked.where("parent IS NULL").select("node", "neighbour", F.lit(True).alias("moved"))
-        roots = _settled(steps, inner).toDF("parent", "root")
+        roots = _settled(steps, inner, counts["edges"] - found["edges"]).toDF("parent", "root")
         hung = lookup_join(leaves, roots, "parent", ["node"], sample=Sample.of(leaves, found["edges"]))
         every = hung.select("node", F.coalesce("root", "parent").alias("root")).union(roots)
         return steps.written(every, nodes=F.count("*"))[0]
@@ -58,20 +60,22 @@ def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return parents
 
 
-def _settled(steps: Steps, links: DataFrame) -> DataFrame:
+def _settled(steps: Steps, links: DataFrame, n_edges: int) -> DataFrame:
     """Take steps until neither kind moves an edge, or until the edges are so few that one portion held them all."""
     quiet_steps = 0
     while True:
-        edges, counts = _step(steps, links)
-        quiet_steps = 0 if counts["moved"] else quiet_steps + 1
+        edges, counts = _step(steps, links, tasks=1 + n_edges // TASK_EDGES)
+        n_edges, quiet_steps = counts["edges"], 0 if counts["moved"] else quiet_steps + 1
         if quiet_steps == 2 or counts["portions"] <= 1:
             return edges
-        links = (_large_star if steps.count % 2 else _small_star)(edges, Sample.of(edges, counts["edges"]))
+        links = (_large_star if steps.count % 2 else _small_star)(edges, Sample.of(edges, n_edges))
 
 
-def _step(steps: Steps, links: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+def _step(steps: Steps, links: DataFrame, tasks: int | None = None) -> tuple[DataFrame, dict[str, int]]:
     """Stars depend on the order of a task's rows, so they are made in the writing stage, where one attempt is kept."""
     distinct = links.groupBy("node", "neighbour").agg(F.bool_or("moved").alias("moved"))
+    if tasks:
+        distinct = distinct.coalesce(tasks)
     totals = {"edges": F.count("*"), "moved": F.count_if("moved"), "portions": F.count_if("opens_portion")}
     stored, counts = steps.written(distinct.mapInArrow(_contract, _STARS), **totals)
     return stored.select("node", "neighbour"), counts
