@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_PROPERTY = "newsledger.scratchScope"
+
 
 class Folder:
     """A folder that every executor can reach. Names are relative to it."""
@@ -107,7 +109,26 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Put this thread's intermediate tables into one new folder, which goes at the end. Write the result before."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with Folder.temporary(spark, purpose) as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path for intermediate files: in the current ``scratch_scope``, or else in the shared folder."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return f"{scope}/{purpose}-{unique_name()}" if scope else new_shared_path(spark, purpose)
+
+
+def new_shared_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the cluster's shared folder. Only a session on one machine may do without such a folder."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
