@@ -2,10 +2,3 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Nothing else in the library imports this package.
 """
-
-from pyspark import cloudpickle
-
-import newsledger
-
-# The code that runs on executors travels with its task, so the library need not be installed there.
-cloudpickle.register_pickle_by_value(newsledger)

@@ -7,6 +7,8 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from newsledger.llm.arrays import mix
 
@@ -16,6 +18,11 @@ CONFIDENCE = 3.0
 COSINE_AFTER_ROUNDING = 0.96
 
 
+def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def scaled(vectors: np.ndarray) -> np.ndarray:
     """The vectors in double precision, times a power of two. That changes no digit, and their squares stay finite."""
     vectors = vectors.astype(np.float64)

@@ -8,7 +8,8 @@
 3. The named vectors are fetched, and their pairs recomputed exactly. Tasks report link counts and a spanning
    forest, never pairs. The forests are united into components.
 
-A cell with many vectors, such as a crowd of near copies, is cut into segments, and a task takes two of them.
+A cell with many vectors is cut into segments, and a task takes two of them. Where near copies fill it, they are
+first gathered around a pivot into a crowd, whose inner links are only counted. Just the others then meet every segment.
 """
 
 import math
@@ -19,19 +20,24 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsledger.llm.arrays import groups, mix
-from newsledger.llm.binary_codes import COSINE_AFTER_ROUNDING, Codes, Rounded, cosines, rotation, unit
+from newsledger.llm.binary_codes import COSINE_AFTER_ROUNDING, Codes, Rounded, cosines, matrix, rotation, unit
+from newsledger.llm.crowds import crowd_links, crowd_members
 from newsledger.llm.frames import Stored, with_component
 from newsledger.llm.texts import Texts
+from newsledger.operators.components import least_reachable
 
 _VECTOR = "digest struct<high: bigint, low: bigint>, node bigint"
 _SKETCH = "code binary, factor float, nibbles binary, step float"
 # A tile is two segments of a cell. A seat is a vector's place in one.
 _TILE = ("cell", "first", "second")
 _SEAT = (*_TILE, "table", "own", "number")
+_COMPARED = ("code", "factor", "nibbles", "step", "crowd")
+# From so many segments on, a cell's tiles cost about as much as fetching its vectors to look for a crowd.
+_CROWD_SEGMENTS = 4
 
 
 def link_embeddings(
@@ -66,10 +72,13 @@ def link_embeddings(
     coded = distinct.mapInArrow(search.encode, columns).withColumn("number", F.monotonically_increasing_id())
     coded = Stored.of(coded, "codes").rows
 
-    tiles = _tiles(coded.drop("digest", "node", "copies", "vector"), segment_size).groupBy(*_TILE)
+    coded, split, has_crowds = _with_crowds(coded, threshold, segment_size)
+    tiles = _tiles(coded, split).groupBy(*_TILE)
     suspects = tiles.applyInArrow(lambda tile: search.suspects(tile), ", ".join(f"{name} bigint" for name in _SEAT))
     fetched = suspects.join(coded.drop("cells"), "number").groupBy(*_TILE)
     forests = fetched.applyInArrow(lambda tile: search.link(tile), f"{_VECTOR}, links bigint, neighbour bigint")
+    if has_crowds:
+        forests = forests.union(crowd_links(coded.select("digest", "node", "copies", "crowd").dropna(subset="crowd")))
     forests = Stored.of(forests, "links").rows
     copied = Stored.of(coded.where("copies > 1").select("digest", "node", "copies"), "copies")
 
@@ -98,16 +107,49 @@ def _with_digest(vectors: DataFrame) -> DataFrame:
     return vectors.select(key.alias("vec_id"), vector.alias("vector"), digest.alias("digest"), row.alias("row"))
 
 
-def _tiles(coded: DataFrame, segment_size: int) -> DataFrame:
-    """Each vector once for every table, and in a crowded cell once for every pair of segments that has its own."""
-    placed = coded.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells")
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / segment_size).alias("segments"))
-    placed = Stored.of(sizes.where("segments > 1"), "crowded-cells").joined_to(placed, "cell", ["number"])
-    segments = F.coalesce("segments", F.lit(1))
-    own, other = F.pmod(F.xxhash64("number"), segments), F.explode(F.sequence(F.lit(0).cast("long"), segments - 1))
+def _placed(coded: DataFrame) -> DataFrame:
+    """Each vector's codes once for every table, with its cell there."""
+    return coded.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells", "vector")
+
+
+def _with_crowds(coded: DataFrame, threshold: float, segment_size: int) -> tuple[DataFrame, Stored, bool]:
+    """The vectors with their ``crowd``, how the large cells are split, and whether any crowd was sought.
+
+    Of a cell's ``segments``, those from ``outer`` on hold its largest crowd and the first ones all other vectors.
+    """
+
+    def segments(size: Column) -> Column:
+        return F.ceil(size / segment_size)
+
+    cells = _placed(coded).groupBy("cell").agg(segments(F.count("*")).alias("segments"), F.min("number").alias("pivot"))
+    large = cells.where("segments > 1").withColumn("outer", F.col("segments"))
+    large = Stored.of(large, "large-cells", crowded=F.count_if(F.col("segments") >= _CROWD_SEGMENTS))
+    if not large.totals["crowded"]:
+        return coded.withColumn("crowd", F.lit(None).cast("long")), large, False
+
+    seated = large.joined_to(_placed(coded).select("cell", "number"), "cell", ["number"], "inner")
+    offers = seated.where(F.col("segments") >= _CROWD_SEGMENTS).select("number", "pivot").distinct()
+    members = crowd_members(coded, Stored.of(offers, "pivots"), threshold)
+    coded = Stored.of(members.joined_to(coded, "number", ["number"]), "crowded-codes").rows
+
+    seated = large.joined_to(_placed(coded).select("cell", "number", "crowd"), "cell", ["number"], "inner")
+    main = F.max(F.struct(F.when(F.col("crowd").isNotNull(), F.col("count")).otherwise(0).alias("size"), "crowd"))
+    outer, inner = segments(F.sum("count") - main["size"]), segments(main["size"])
+    by_cell = seated.groupBy("cell", "crowd").count().groupBy("cell")
+    split = by_cell.agg(outer.alias("outer"), (outer + inner).alias("segments"), main["crowd"].alias("pivot"))
+    return coded, Stored.of(split, "split-cells"), True
+
+
+def _tiles(coded: DataFrame, split: Stored) -> DataFrame:
+    """Seat each vector in every tile that has its segment. Two segments of a cell's largest crowd make no tile."""
+    placed = split.joined_to(_placed(coded), "cell", ["number"])
+    segments, outer, draw = F.coalesce("segments", F.lit(1)), F.coalesce("outer", F.lit(1)), F.xxhash64("number")
+    in_main = F.col("crowd") == F.col("pivot")
+    own = F.when(in_main, outer + F.pmod(draw, segments - outer)).otherwise(F.pmod(draw, outer))
+    other = F.explode(F.array_remove(F.sequence(F.lit(-1), F.when(in_main, outer).otherwise(segments) - 1), -1))
     paired = placed.select("*", own.alias("own"), other.alias("other"))
     tile = {"first": F.least("own", "other"), "second": F.greatest("own", "other")}
-    return paired.withColumns(tile).withColumn("table", F.col("table").cast("long")).drop("other")
+    return paired.withColumns({**tile, "table": F.col("table").cast("long")}).select(*_SEAT, *_COMPARED)
 
 
 @dataclass(frozen=True)
@@ -137,7 +179,7 @@ class _Search:
         for batch in batches:
             for same_length in groups(pc.list_value_length(batch["vector"]).to_numpy()):
                 rows = batch.take(same_length)
-                vectors = _matrix(rows["vector"])
+                vectors = matrix(rows["vector"])
                 rotated = unit(vectors) @ rotations(vectors.shape[1], self.seed)
                 codes, rounded = Codes.of(rotated), Rounded.of(rotated)
                 tables = mix(np.arange(self.tables) << 32 | vectors.shape[1])
@@ -158,7 +200,7 @@ class _Search:
 
     def link(self, tile: pa.Table) -> pa.Table:
         """For each vector that has links in the tile: their number, and the least node that they reach."""
-        (left, right, possible), vectors = self._possible_pairs(tile), _matrix(tile["vector"])
+        (left, right, possible), vectors = self._possible_pairs(tile), matrix(tile["vector"])
         one, other = np.nonzero(possible & (cosines(vectors[left], vectors[right]) >= self.threshold))
         left, right = left[one], right[other]
         copies, nodes = tile["copies"].to_numpy(), tile["node"].to_numpy()
@@ -175,6 +217,8 @@ class _Search:
         levels = rounded.levels()
         bounds = codes.estimates(levels[right] * rounded.steps[right, None]) + codes.margins()[:, None]
         possible = np.triu(bounds >= self.threshold, 1) if first == second else bounds >= self.threshold
+        crowds = tile["crowd"].fill_null(-1).to_numpy()
+        possible &= (crowds[left, None] != crowds[right]) | (crowds[right] < 0)
         left, right, possible = _trimmed(left, right, possible)
         if len(left):
             for one, other in zip(self._sides(levels[left], table).T, self._sides(levels[right], table).T):
@@ -187,10 +231,6 @@ def _trimmed(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np
     return left[rows], right[columns], pairs[rows][:, columns]
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
 def _byte_matrix(strings: pa.ChunkedArray) -> np.ndarray:
     return Texts.of(strings).data.reshape(len(strings), -1)
 
@@ -199,11 +239,4 @@ def _least_reachable(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     """For each node, the least one that the pairs of positions connect it with."""
     order = np.argsort(nodes)
     rank = np.argsort(order)
-    parents, left, right = np.arange(len(nodes)), rank[left], rank[right]
-    while len(left):
-        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
-        while (parents != parents[parents]).any():
-            parents = parents[parents]
-        apart = parents[left] != parents[right]
-        left, right = parents[left[apart]], parents[right[apart]]
-    return nodes[order[parents[rank]]]
+    return nodes[order[least_reachable(len(nodes), rank[left], rank[right])[rank]]]

@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pytest
 
+from newsledger.llm import embeddings
 from newsledger.llm.binary_codes import Codes, Rounded, rotation, unit
 from newsledger.llm.embeddings import link_embeddings
 from tests.llm.corpora import smallest_reachable
-from tests.support import assert_rows
+from tests.support import AS_IF_LARGE, assert_rows
 
 RESULT = "vec_id n_links component_id kept"
 
@@ -23,6 +25,12 @@ def table(spark, vectors):
     return spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<float>")
 
 
+def by_all_pairs(vectors):
+    close = unit(vectors) @ unit(vectors).T >= 0.9
+    lowest = smallest_reachable(range(len(vectors)), np.argwhere(close).tolist())
+    return [(key, int(close[key].sum()) - 1, least, key == least) for key, least in lowest.items()]
+
+
 def test_estimates_are_unbiased_and_within_their_bounds():
     rng = np.random.default_rng(1)
     vectors = unit(rng.standard_normal((1_000, 100)))
@@ -40,10 +48,27 @@ def test_links_equal_brute_force_when_a_crowd_is_cut_into_segments(spark):
         chain.append(at_cosine(rng, chain[-1], 0.93))
     parts = [alone, crowd, *chain, np.tile(crowd[5], (90, 1)), 3 * alone[2:30], at_cosine(rng, alone[30:99], 0.899)]
     vectors = rng.permutation(np.vstack(parts)).astype(np.float32)
-    close = unit(vectors) @ unit(vectors).T >= 0.9
-    lowest = smallest_reachable(range(len(vectors)), np.argwhere(close).tolist())
-    expected = [(key, int(close[key].sum()) - 1, least, key == least) for key, least in lowest.items()]
-    assert_rows(link_embeddings(table(spark, vectors), cell_size=64, segment_size=100), RESULT, expected)
+    assert_rows(link_embeddings(table(spark, vectors), cell_size=64, segment_size=100), RESULT, by_all_pairs(vectors))
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "salted"])
+def test_a_tight_crowd_is_linked_without_seating_its_pairs(spark, configure, monkeypatch, settings):
+    def counted(coded, split):
+        tiles = seat(coded, split)
+        seats_per_table.append(tiles.count() / len(coded.first().cells))
+        return tiles
+
+    seat, seats_per_table, rng = embeddings._tiles, [], np.random.default_rng(4)
+    monkeypatch.setattr(embeddings, "_tiles", counted)
+    for name, value in settings.items():
+        configure(name, value)
+    alone = unit(rng.standard_normal((60, 48)))
+    around = [(0, 600, 0.998), (0, 6, 0.95), (0, 6, 0.902), (1, 5, 0.999)]
+    parts = [at_cosine(rng, np.tile(alone[centre], (size, 1)), cosine) for centre, size, cosine in around]
+    vectors = rng.permutation(np.vstack([alone, *parts, parts[0][:20]])).astype(np.float32)
+    linked = link_embeddings(table(spark, vectors), recall=1 - 1e-7, cell_size=200, segment_size=40)
+    assert_rows(linked, RESULT, by_all_pairs(vectors))
+    assert seats_per_table[0] < 3 * len(vectors)
 
 
 def test_recall_at_the_threshold(spark):
