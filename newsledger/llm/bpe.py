@@ -22,7 +22,7 @@ from newsledger.llm.pretokens import WordSplitter
 from newsledger.llm.texts import Texts
 from newsledger.llm.transducer import Transducer, compile_transducer
 from newsledger.llm.vocabulary import Vocabulary
-from newsledger.sources.files import Folder, new_scratch_path, unique_name
+from newsledger.sources.files import Folder, new_shared_path, unique_name
 
 MAX_LEXICON_WORD_BYTES = 32
 
@@ -49,7 +49,8 @@ class Encoder:
         ids = _grouped(len(words), *vocabulary.merge(words))
         lexicon = dict(zip(words.to_arrow().to_pylist(), map(tuple, ids.to_pylist())))
         lexicon |= {token: (number,) for token, number in vocabulary.special.items()}
-        folder, name = Folder(spark, new_scratch_path(spark, "lexicon")), f"lexicon-{unique_name()}.bin"
+        # Every executor that joins the application later fetches the file, so it must outlast this job.
+        folder, name = Folder(spark, new_shared_path(spark, "lexicon")), f"lexicon-{unique_name()}.bin"
         folder.write_bytes(name, compile_transducer(lexicon))
         spark.sparkContext.addFile(f"{folder.path}/{name}")
         return cls(spark.sparkContext.broadcast(vars(vocabulary)), name)
