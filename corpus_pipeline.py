@@ -10,13 +10,13 @@ text, the near-duplicate stage keeps one. An empty table gives an empty result.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsledger.llm.bpe import Encoder
 from newsledger.llm.decontamination import find_leaks
-from newsledger.llm.frames import Stored
 from newsledger.llm.near_duplicates import drop_near_duplicates
 from newsledger.llm.queries import is_held_out
 from newsledger.llm.suffixes import remove_repeated_bytes
@@ -24,6 +24,9 @@ from newsledger.llm.tables import read_corpus_table
 from newsledger.llm.toxicity import learn_lexicon, score_toxicity
 from newsledger.llm.vocabulary import Vocabulary
 from newsledger.session import build_session
+from newsledger.sources.files import Steps, scratch_scope
+
+log = logging.getLogger(__name__)
 
 _WORKED_ON = ("doc_id", "text")
 
@@ -74,10 +77,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Each result is written to the shared folder and read again.
+
+    Once it is, the stage's intermediate tables and the result before it go, so copies of the corpus do not pile up.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Steps(spark, "pipeline")
     for name, stage in STAGES:
-        docs = Stored.of(stage(spark, docs, sf_dir), name).rows
+        with scratch_scope(spark, name):
+            docs, totals = results.written(stage(spark, docs, sf_dir), documents=F.count("*"))
+        log.info("%s left %d documents", name, totals["documents"])
     return docs
 
 
