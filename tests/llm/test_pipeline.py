@@ -1,12 +1,14 @@
 """The corpus pipeline, on planted cases and odd tables. The insults are made up for the test."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from newsledger.llm.bpe import decode
 from newsledger.llm.vocabulary import Vocabulary
+from newsledger.sources.files import SHARED_FOLDER_SETTING
 from tests.llm.corpora import edited, prose
 from tests.support import assert_rows
 
@@ -41,9 +43,13 @@ def write_inputs(spark, folder, rows) -> str:
 
 
 @pytest.mark.parametrize(("rows", "left"), [(PLANTED, CLEAN + AROUND_PASSAGE), ([], [])], ids=["planted", "empty"])
-def test_only_clean_text_is_encoded(spark, tmp_path, rows, left):
+def test_only_clean_text_is_encoded_and_no_other_table_is_left(spark, tmp_path, rows, left):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    earlier = set(shared.glob("*/*"))
     encoded = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, rows))
     assert_rows(decode(encoded, Vocabulary.load()), "doc_id decoded", [(key, text or "") for key, text in left])
+    made = {folder.name.partition("-")[0]: folder for folder in set(shared.glob("*/*")) - earlier}
+    assert set(made) == {"pipeline", "lexicon"} and len(list(made["pipeline"].iterdir())) == 1
 
 
 def test_the_cleaning_stages_keep_all_columns_as_they_are(spark, tmp_path):
