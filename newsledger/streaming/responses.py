@@ -1,15 +1,15 @@
-"""Tables that follow the stream of the search service's responses. Spark's state drops the repeated ones."""
+"""Tables that follow the stream of the search service's responses. A repeated response counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from newsledger.functions.answers import call_failed
-from newsledger.functions.times import seconds, time_cell
+from newsledger.functions.times import seconds
 from newsledger.limits import Limits
 from newsledger.operators.items import distinct_features
 from newsledger.operators.responses import judged
-from newsledger.operators.skew import Sample, lookup_join
+from newsledger.operators.skew import Sample, last_per_key, lookup_join, prefiltered
 from newsledger.schemas import (
     BIGINT,
     FEATURE_COLUMNS,
@@ -29,8 +29,10 @@ from newsledger.sources.versioned import Commit, Part
 from newsledger.streaming.sink import AggregateSink, Batch, StreamSink
 
 _UNKNOWN = "unknown"
+_RECEIVED = "calls"
 _ANSWERS = schema(narrowed(RESPONSES, "response_id", "run_id", ID, "finished_at"), outcome=TEXT, text=TEXT)
 _TASKS = narrowed(TASKS, "task_id", "run_id", "item_param", "started_at")
+_CALLS = schema(narrowed(RESPONSES, "task_id", "response_id", "finished_at"), failed=FLAG)
 _TEXT_BLOCKS = ArrayType(schema(text=TEXT))
 _CALL_COLUMNS = ("response_id", "finished_at", "error_message")
 
@@ -111,38 +113,55 @@ class CallHealth(AggregateSink):
 
 
 class UnansweredTasks(StreamSink):
-    """The started items without a good answer in time, from a join of the task stream with the call stream.
+    """The started items without a good answer in time, from a join of the streamed tasks with the calls so far.
 
     An item is listed from the moment it is seen and taken off when its answer arrives, however late that is.
+    The calls are stored beside the table and joined batch by batch. A join of the two streams would hold both logs
+    in Spark's state, since without a watermark nothing ever leaves it.
     """
 
     logs = {"item_tasks": _TASKS, "search_responses": narrowed(RESPONSES, *_CALL_COLUMNS, "task_id")}
     columns = schema(_TASKS, failed_calls=BIGINT)
     key = "task_id"
+    #: Each batch adds a folder of calls. So many are written together into one, lest small files pile up.
+    max_call_folders = 100
 
     def __init__(self, spark: SparkSession, path: str, limits: Limits = Limits()):
         super().__init__(spark, path)
         self.limits = limits
 
     def follow(self, tasks: DataFrame, responses: DataFrame) -> DataFrame:
-        """A row for each started item, and one without its columns for each of its timely calls."""
-        started, finished, allowed = F.col("started_at"), F.col("finished_at"), self.limits.item_seconds
-        tasks = tasks.dropDuplicates(["task_id"])
-        # Joining on a stretch of time as well spreads the calls of a hot task. An item can span two stretches.
-        cells = F.explode(F.array(time_cell(started, allowed), time_cell(started, allowed) + 1))
-        calls = responses.dropDuplicates(["response_id"]).select(
-            "task_id", time_cell(finished, allowed).alias("cell"), finished, call_failed().alias("failed")
-        )
-        matched = calls.join(tasks.select("task_id", cells.alias("cell"), started), ["task_id", "cell"])
-        timely = matched.where(finished.between(started, started + seconds(allowed))).select("task_id", "failed")
-        return tasks.unionByName(timely, allowMissingColumns=True)
+        """A row for each started item and each call. Only failed calls are counted, so only they need their id."""
+        failed = call_failed()
+        calls = responses.withColumns({"failed": failed, "response_id": F.when(failed, F.col("response_id"))})
+        return tasks.unionByName(calls.select(*_CALLS.names), allowMissingColumns=True)
 
     def combine(self, stored: DataFrame, batch: Batch) -> DataFrame:
-        """A call never comes out before its item, so one whose item is neither new nor listed was answered before."""
-        rows = stored.unionByName(batch.rows, allowMissingColumns=True)
-        merged = rows.groupBy("task_id").agg(
-            *(F.max(name).alias(name) for name in _TASKS.names[1:]),
-            F.sum(F.coalesce("failed_calls", F.col("failed").cast("int"), F.lit(0))).alias("failed_calls"),
-            F.count_if(~F.col("failed")).alias("answers"),
+        """Every task of the batch is judged anew by all its calls, so neither order nor repeats matter."""
+        arrived = batch.rows.where("started_at IS NOT NULL").select(*_TASKS.names)
+        items = last_per_key(stored.unionByName(arrived, allowMissingColumns=True), ["task_id"], ["failed_calls"])
+        earlier = prefiltered(self.load(_received(batch.base)), batch.rows.select("task_id"), batch.count)
+        calls = earlier.unionByName(_calls_of(batch))
+        started, failed = F.col("started_at"), F.col("failed")
+        countable = calls.where(~failed).unionByName(calls.where(failed).dropDuplicates(["response_id"]))
+        matched = lookup_join(countable, items, "task_id", ["finished_at"], "right", Sample.of(calls))
+        timely = F.col("finished_at").between(started, started + seconds(self.limits.item_seconds))
+        counted = matched.groupBy(*self.columns.names).agg(
+            F.count_if(timely & failed).alias("failures"), F.count_if(timely & ~failed).alias("answers")
         )
-        return merged.where("answers = 0 AND started_at IS NOT NULL")
+        # The calls of a stored item that is not in the batch may not have been read. It keeps its count.
+        return counted.where("answers = 0").withColumn("failed_calls", F.greatest("failed_calls", "failures"))
+
+    def side_parts(self, stored: DataFrame, batch: Batch) -> dict[str, Part]:
+        earlier = _received(batch.base)
+        if len(earlier.folders) >= self.max_call_folders:
+            earlier = self.stage(self.load(earlier))
+        return {_RECEIVED: earlier + self.stage(_calls_of(batch))}
+
+
+def _calls_of(batch: Batch) -> DataFrame:
+    return batch.rows.where("failed IS NOT NULL").select(*_CALLS.names)
+
+
+def _received(commit: Commit) -> Part:
+    return commit.parts.get(_RECEIVED, Part.of(_CALLS))

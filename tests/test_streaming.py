@@ -136,3 +136,50 @@ def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, deli
     after = deliver(mirror, [change(7, "delete", 2)]).parts[ROWS].folders
     assert len(before) == len(after) == len(set(before) & set(after)) + 1 > 1
     assert_rows(mirror.read(), "core_feature_id is_deleted", [(n, n == 7) for n in range(50)])
+
+
+def item(task_id: int) -> dict:
+    return {"task_id": task_id, "run_id": 1, "item_param": str(task_id), "started_at": at(2)}
+
+
+def call(response_id: int, task_id: int, after_seconds: float, failed: bool = False) -> dict:
+    error = "made up for the test" if failed else None
+    return response(response_id, 1, task_id=task_id, finished_at=at(2, after_seconds), error_message=error)
+
+
+def test_matching_items_with_calls_holds_neither_log_in_memory(spark, tmp_path):
+    sink, inbox = UnansweredTasks(spark, str(tmp_path / "table")), tmp_path / "inbox"
+    logs = [item(n) for n in range(200)], [call(n, n, 1, failed=n < 2) for n in range(200)]
+    for (name, columns), rows in zip(sink.logs.items(), logs, strict=True):
+        (inbox / name).mkdir(parents=True)
+        pq.write_table(arrow_table(rows, columns), inbox / name / "0.parquet")
+    query = runner.start(sink, str(inbox))
+    query.awaitTermination()
+
+    assert_rows(sink.read(), "task_id failed_calls", [(0, 1), (1, 1)])
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 0
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_early_late_and_repeated_rows_settle_each_item_once(request, spark, tmp_path, deliver, large):
+    if large:
+        request.getfixturevalue("sliced")
+    sink = UnansweredTasks(spark, str(tmp_path / "table"))
+    sink.max_call_folders = 2
+    early, hot = [call(1, 1, 0), call(2, 2, 5, True)], [call(100 + n, 4, n % 3, True) for n in range(60)]
+    deliver(sink, [], early + hot[:40])
+    deliver(sink, [item(n) for n in (1, 2, 3, 4, 4)], [call(3, 3, -1e-6), call(4, 3, 300.000001), *hot[20:]])
+    assert_rows(sink.read(), "task_id failed_calls", [(2, 1), (3, 0), (4, 60)])
+
+    deliver(sink, [], [call(5, 2, 300), call(6, 3, 300, True), call(7, 3, 301, True), call(8, 1, 9, True)])
+    commit = deliver(sink, [item(n) for n in range(1, 6)], hot)
+    assert_rows(sink.read(), "task_id failed_calls", [(3, 1), (4, 60), (5, 0)])
+    assert len(commit.parts["calls"].folders) == 2
+
+
+def test_an_item_that_only_shares_a_cell_with_the_batch_keeps_its_count(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr("newsledger.streaming.sink._CELLS", 1)
+    sink = UnansweredTasks(spark, str(tmp_path / "table"))
+    deliver(sink, [item(n) for n in range(20)], [call(n, n, 1, True) for n in range(20)])
+    deliver(sink, [], [call(20, 7, 2, True)])
+    assert_rows(sink.read(), "task_id failed_calls", [(n, 1 + (n == 7)) for n in range(20)])
