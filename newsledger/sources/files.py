@@ -124,8 +124,9 @@ def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path for intermediate files: in the current ``scratch_scope``, or else in the shared folder."""
+    shared = new_shared_path(spark, purpose)
     scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
-    return f"{scope}/{purpose}-{unique_name()}" if scope else new_shared_path(spark, purpose)
+    return f"{scope}/{purpose}-{unique_name()}" if scope else shared
 
 
 def new_shared_path(spark: SparkSession, purpose: str) -> str:
