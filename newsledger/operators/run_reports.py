Shuffle the calls once in search_usage_by_maker

Symptom: search_usage_by_maker wrote and read 67 MB of shuffle for 46 MB of input.
Evidence: Nearly every call was shuffled three times: 25 MB to remove copies, 19 MB to sum per run and feature, which only cut 1.25 M rows to 1.03 M, and 20 MB to join the manufacturer.
Fix: Partition the calls by feature once, and remove copies and join in the same sort. Hot features are salted so that copies still meet, and only their bounded list is broadcast. A crowd of copies of one row is still reduced first.
Effect: at 1 GB of input CPU 281 -> 250 s, shuffle 0.69 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.27 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 204 MB; at 6 GB of input CPU 800 -> 576 s, shuffle 4.13 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.64 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 772 -> 445 MB; with hot keys, at 1 GB of input CPU 246 -> 259 s, shuffle 0.62 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.27 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 235 -> 204 MB.

@@ -11,7 +11,7 @@ from newsledger.functions.times import seconds, seconds_between
 from newsledger.limits import Limits
 from newsledger.operators.ordered import OrderedGroups, RunningSum
 from newsledger.operators.responses import RUN_ITEM, judged
-from newsledger.operators.skew import Sample
+from newsledger.operators.skew import KeyPartitioning, Sample
 from newsledger.schemas import ID
 
 USAGE_FIELDS = ("searches", "input_tokens", "output_tokens")
@@ -25,8 +25,11 @@ def usage() -> list[Column]:
     return [F.coalesce(F.col("call_usage")[name], F.lit(0)).alias(name) for name in USAGE_FIELDS]
 
 
-def _distinct_calls(responses: DataFrame, *columns: Column | str) -> DataFrame:
-    return judged(responses).select("response_id", *RUN_ITEM, *columns).distinct()
+def _distinct_calls(
+    responses: DataFrame, *columns: Column | str, partitioning: KeyPartitioning | None = None
+) -> DataFrame:
+    calls = judged(responses).select("response_id", *RUN_ITEM, *columns)
+    return calls.distinct() if partitioning is None else partitioning.distinct(calls)
 
 
 def run_outcomes(runs: DataFrame, tasks: DataFrame, responses: DataFrame) -> DataFrame:
@@ -80,18 +83,17 @@ def _peaks(tasks: DataFrame) -> DataFrame:
 
 
 def search_usage(responses: DataFrame, features: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Calls, searches and tokens per run and manufacturer. They are summed per id before the join."""
+    """Calls, searches and tokens per run and manufacturer. Removing copies and the join share one shuffle."""
     over_limit = (F.col("searches") > limits.searches) | (F.col("output_tokens") > limits.output_tokens)
-    per_feature = _distinct_calls(responses, "accepted", *usage()).groupBy(*RUN_ITEM).agg(
+    by_feature = KeyPartitioning.of(responses, ID, "response_id")
+    calls = _distinct_calls(responses, "accepted", *usage(), partitioning=by_feature)
+    makers = features.select(ID, "car_manufacturer").distinct()
+    per_maker = by_feature.lookup(calls, makers).groupBy("run_id", maker_name()).agg(
         F.count("*").alias("calls"),
         *(F.sum(name).alias(name) for name in USAGE_FIELDS),
         F.count_if(over_limit).alias("over_limit_calls"),
         F.count_if("accepted").alias("accepted_calls"),
     )
-    makers = features.select(ID, "car_manufacturer").distinct()
-    per_maker = per_feature.join(makers, ID, "left").groupBy("run_id", maker_name()).agg(
-        *(F.sum(name).alias(name) for name in per_feature.columns if name not in RUN_ITEM)
-    )
     return per_maker.withColumn("searches_per_update", F.try_divide("searches", "accepted_calls"))
 
 

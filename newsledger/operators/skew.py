@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.newsledger.minSliceRows"
@@ -17,6 +17,8 @@ DEFAULT_MAX_BROADCAST_PAIRS = 500_000
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 20
 _SAMPLE_SEED = 17
+# Keys that each nearly fill a slice can pile up in one task, so a ``KeyPartitioning`` spreads smaller ones too.
+_UNSALTED_SHARE_OF_SLICE = 0.25
 
 
 @dataclass(frozen=True)
@@ -133,6 +135,58 @@ def lookup_join(
     return facts.join(dimension, [key, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class KeyPartitioning:
+    """One shuffle of facts by ``key`` that serves both to remove their copies and to look the key up.
+
+    The facts of a hot key, null included, are salted by their values alone, so they spread and copies still meet.
+    ``crowded`` says that the copies of one row would fill a slice; then an aggregate removes copies beforehand.
+    """
+
+    key: str
+    hot_keys: DataFrame | None = None
+    crowded: bool = False
+
+    @classmethod
+    def of(cls, facts: DataFrame, key: str, row_id: str) -> "KeyPartitioning":
+        """Sample ``facts``, whose copies agree in ``row_id``. A salt per sampled row spreads a hot key evenly."""
+        sample = Sample.of(facts.select(key, row_id))
+        if sample.rows is None:
+            return cls(key)
+        per_row = sample.rows.groupBy(key, row_id).count()
+        per_key = per_row.groupBy(key).agg(F.sum("count").alias("_salts"), F.max("count").alias("_copies"))
+        hot_keys = freeze(per_key.where(F.col("_salts") > _UNSALTED_SHARE_OF_SLICE * sample.rows_per_slice))
+        crowded = hot_keys is not None and not hot_keys.where(F.col("_copies") > sample.rows_per_slice).isEmpty()
+        return cls(key, hot_keys, crowded)
+
+    def distinct(self, facts: DataFrame) -> DataFrame:
+        """The different rows of ``facts``, salted for ``lookup``."""
+        row_hash = F.xxhash64(*facts.columns)
+        # A null key matches nothing, so any salt will do for it.
+        salt = F.when(F.col(self.key).isNull(), row_hash).otherwise(F.pmod(row_hash, F.col("_salts")))
+        if self.crowded:
+            return self._salted(facts.distinct(), salt)
+        # The window shares the join's sort. An aggregate would add two hash tables of all rows to the same task.
+        copies = Window.partitionBy(*self._keys, *facts.drop(self.key).columns).orderBy(self.key)
+        partitioned = self._salted(facts, salt).repartition(*self._keys)
+        return partitioned.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+    def lookup(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
+        """Left-join a result of ``distinct`` to a ``dimension`` of any size, whose hot rows are repeated per salt."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        return facts.join(self._salted(dimension, every_salt), self._keys, "left").drop("_salt")
+
+    @property
+    def _keys(self) -> list[str]:
+        return [self.key] if self.hot_keys is None else [self.key, "_salt"]
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if self.hot_keys is None:
+            return rows
+        marked = rows.join(F.broadcast(self.hot_keys), self.key, "left").fillna(1, "_salts")
+        return marked.select(*rows.columns, salt.alias("_salt"))
+
+
 def _hot_keys(sample: Sample, key: str) -> DataFrame | None:
     """The keys that fill more than one slice, with the number they fill."""
     if sample.rows is None:

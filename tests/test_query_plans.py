@@ -9,7 +9,7 @@ from newsledger.operators import exports, history, items
 from newsledger.operators.skew import MIN_SLICE_ROWS_SETTING
 from newsledger.schemas import EXPORTS, NEWS
 from newsledger.sources.inputs import read_table, read_tables
-from tests.support import at, feature, frame, physical_plan, shuffles_of
+from tests.support import at, feature, frame, physical_plan, response, shuffles_of, write_tables
 
 
 def scans(rows, detail: str) -> str:
@@ -76,3 +76,18 @@ def test_exports_are_reduced_first_only_if_an_id_is_hot(spark, configure, copies
     rows = [feature(feature_id, exported_at=at(1)) for feature_id in [*range(200), *[7] * copies]]
     plan = physical_plan(exports.export_changes(frame(spark, EXPORTS, rows)))
     assert len(re.findall(r"^\(\d+\) Exchange$", plan, re.MULTILINE)) == shuffles
+
+
+@pytest.mark.parametrize("hot_calls", [0, 500])
+def test_search_usage_shuffles_and_sorts_the_calls_once(spark, configure, tmp_path, hot_calls):
+    configure(MIN_SLICE_ROWS_SETTING, 50)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    calls = [response(n, feature_id) for n, feature_id in enumerate([*range(200), *[7] * hot_calls])]
+    data_dir = write_tables(tmp_path, search_responses=calls, car_features=map(feature, range(200)))
+    report = queries.by_name()["search_usage_by_maker"](spark, data_dir)
+    plan = physical_plan(report)
+    # The second shuffle carries the sums per run and maker, and the second sort the features.
+    assert shuffles_of(report, "run_id") == 2
+    assert len(re.findall(r"^\(\d+\) Sort$", plan, re.MULTILINE)) == 2
+    assert "SortMergeJoin" in plan
+    assert ("_salt" in plan) == (hot_calls > 0)

@@ -1,6 +1,9 @@
 """The audits and reports on a few made-up rows, against results that were worked out by hand."""
 
+import pytest
+
 from newsledger.operators import answer_audits, commits, run_reports, updates
+from newsledger.operators.skew import MIN_SLICE_ROWS_SETTING
 from newsledger.schemas import CHANGES, COMMITS, FEATURES, RESPONSES
 from tests.support import assert_rows, at, change, feature, frame, response
 
@@ -50,6 +53,43 @@ def test_retry_success_by_kind_of_error(spark):
     )
 
 
+@pytest.mark.parametrize("slice_rows, copies", [(20_000, 2), (10, 2), (10, 200)], ids=["plain", "salted", "crowded"])
+def test_search_usage_on_null_and_repeated_ids(spark, configure, slice_rows, copies):
+    configure(MIN_SLICE_ROWS_SETTING, slice_rows)
+    usage = {"searches": 2, "input_tokens": 10, "output_tokens": 1024}
+    rows = [response(n, 1, call_usage=usage) for n in [*range(30), *[0] * copies]]
+    rows += [response(n, None, None) for n in range(30, 50)]
+    rows += [
+        # Rows that share a response id but differ in what is counted are different calls.
+        response(50, 2, call_usage={"searches": 6}),
+        response(50, 2, call_usage={"output_tokens": 1025}),
+        response(50, 2, error_message=""),
+        response(51, 3, call_usage=usage),
+        response(52, 99, blocks=None),
+        response(53, 1, "", run_id=None) | {"response_id": None},
+    ]
+    makers = [(1, "Acme"), (2, "Bolt"), (2, ""), (3, None), (4, "Unasked"), (None, "Nameless")]
+    features = [feature(feature_id, car_manufacturer=maker) for feature_id, maker in makers]
+    assert_rows(
+        run_reports.search_usage(frame(spark, RESPONSES, rows * 2), frame(spark, FEATURES, features * 2)),
+        "run_id maker calls searches input_tokens output_tokens over_limit_calls accepted_calls searches_per_update",
+        [
+            (1, "Acme", 30, 60, 300, 30_720, 0, 30, 2.0),
+            (1, "Bolt", 3, 6, 0, 1025, 2, 2, 3.0),
+            (1, "", 3, 6, 0, 1025, 2, 2, 3.0),
+            (1, "unknown", 22, 2, 10, 1024, 0, 1, 2.0),
+            (None, "Acme", 1, 0, 0, 0, 0, 0, None),
+        ],
+    )
+
+
+def test_search_usage_without_calls_or_features(spark):
+    no_calls = run_reports.search_usage(frame(spark, RESPONSES, []), frame(spark, FEATURES, [feature(1)]))
+    assert_rows(no_calls, "maker calls", [])
+    no_features = run_reports.search_usage(frame(spark, RESPONSES, [response(1, 1)]), frame(spark, FEATURES, []))
+    assert_rows(no_features, "maker calls", [("unknown", 1)])
+
+
 def test_boilerplate_answers(spark):
     rows = [*(response(n, n % 3, "Stock") for n in range(4)), *(response(n, 1, "Own") for n in range(4, 9))]
     found = answer_audits.boilerplate_answers(frame(spark, RESPONSES, rows * 2), min_features=3)

@@ -16,6 +16,8 @@ from newsledger.operators.ordered import (
 )
 from newsledger.operators.skew import (
     MAX_BROADCAST_PAIRS_SETTING,
+    MIN_SLICE_ROWS_SETTING,
+    KeyPartitioning,
     Sample,
     broadcast_if_small,
     lookup_join,
@@ -108,6 +110,27 @@ def test_lookup_join_spreads_exact_copies_and_null_keys(spark, skewed, hot_key):
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+@pytest.mark.parametrize("crowded", [False, True])
+def test_a_key_partitioning_equals_distinct_and_join_and_spreads_the_hot_key(spark, skewed, hot_key, crowded):
+    facts = skewed.unionAll(skewed.where("value < 0"))
+    if crowded:
+        facts = facts.unionAll(spark.range(ROWS).selectExpr("0L", "7L", "1"))
+    facts = facts.withColumn("key", F.expr(f"IF(key = 0, {hot_key}, key)"))
+    dimension = spark.range(0, 500, 3).selectExpr("id AS key", "id * 10 AS label")
+    by_key = KeyPartitioning.of(facts, "key", "place")
+    joined, plain = by_key.lookup(by_key.distinct(facts), dimension), facts.distinct().join(dimension, "key", "left")
+    assert by_key.crowded == crowded
+    assert shuffles_of(joined, "value") == (2 if crowded else 1)
+    assert bag(joined) == bag(plain)
+    assert largest_share(joined) < 0.15 < largest_share(plain)
+
+
+def test_a_key_partitioning_spreads_a_key_that_nearly_fills_a_slice(skewed, configure):
+    configure(MIN_SLICE_ROWS_SETTING, ROWS * 2 // 3)
+    assert largest_share(KeyPartitioning.of(skewed, "key", "place").distinct(skewed)) < 0.25
+
+
 def test_only_rows_within_the_bound_are_broadcast(spark, skewed):
     keys = spark.range(10).toDF("key")
     assert "BroadcastHashJoin" in physical_plan(skewed.join(broadcast_if_small(keys, max_rows=10), "key"))
